@@ -15,6 +15,10 @@ class Files:
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def is_local(self) -> bool:
+        return self._fs.getUri().getScheme() == "file"
+
     def absolute(self, path: str) -> str:
         return self._fs.makeQualified(self._path(path)).toString()
 

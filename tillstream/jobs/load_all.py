@@ -1,75 +1,24 @@
-"""The three loading jobs run together on one topic."""
+"""The whole system in one call: publish, then load all three tables."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame
 
+from tillstream.deployment import LOADING_STREAMS, STORED_TABLES, Deployment
 from tillstream.jobs.publishing import publish_pending
+from tillstream.reports.stored import load_totals
 from tillstream.sources.topics import Topic
-from tillstream.streaming.event_log import start_event_log
-from tillstream.streaming.landing import EVENT_TRIGGER, start_raw_landing
-from tillstream.streaming.minute_sales import SALES_TRIGGER, start_minute_sales
 from tillstream.streaming.runner import BACKLOG
-from tillstream.tables import Store, Table, open_table, specs
-
-_WATCH_SECONDS = 1
-
-
-@dataclass(frozen=True)
-class LoadedTables:
-    """Everything that the loading jobs write."""
-
-    raw: Table
-    log: Table
-    mart: Table
-    quarantine: Table
-    log_quarantine: Table
+from tillstream.tables import Store
+from tillstream.tables.specs import QUARANTINE
 
-    @classmethod
-    def open(cls, spark: SparkSession, store: Store) -> LoadedTables:
-        """Open the tables in ``store``, creating those that are absent."""
-        wanted = specs.RAW_EVENTS, specs.EVENT_LOG, specs.MINUTE_SALES, specs.QUARANTINE, specs.EVENT_LOG_QUARANTINE
-        return cls(*(open_table(spark, store, spec) for spec in wanted))
 
+def publish_and_load(pending: DataFrame, topic: Topic, store: Store, checkpoint_root: str) -> DataFrame:
+    """Publish pending events, and let the three loading jobs work off the topic, each with its own checkpoint.
 
-def load_all(
-    topic: Topic,
-    store: Store,
-    checkpoint_root: str,
-    *,
-    event_trigger: str = EVENT_TRIGGER,
-    sales_trigger: str = SALES_TRIGGER,
-) -> LoadedTables:
-    """Run raw landing, the event log and minute sales side by side, each with its own checkpoint.
-
-    Returns when all three have ended. If one fails, the others are stopped and its error is raised.
+    Tables that are absent from ``store`` are created. Returns one row of totals, read from what was written.
     """
-    tables = LoadedTables.open(topic.spark, store)
-    raw_at, log_at, mart_at = (f"{checkpoint_root}/{job}" for job in ("raw-landing", "event-log", "minute-sales"))
-    streams = []
-    try:
-        streams.append(start_raw_landing(topic, tables.raw, tables.quarantine, raw_at, trigger=event_trigger))
-        streams.append(
-            start_event_log(topic, tables.log, log_at, quarantine=tables.log_quarantine, trigger=event_trigger)
-        )
-        streams.append(start_minute_sales(topic, tables.mart, mart_at, trigger=sales_trigger))
-        _watch(streams)
-    finally:
-        for stream in streams:
-            stream.stop()
-    return tables
-
-
-def publish_and_load(pending: DataFrame, topic: Topic, store: Store, checkpoint_root: str) -> LoadedTables:
-    """Publish pending events, and bring all tables up to date with the topic."""
     publish_pending(pending, topic)
-    return load_all(topic, store, checkpoint_root, event_trigger=BACKLOG, sales_trigger=BACKLOG)
-
-
-def _watch(streams: Sequence[StreamingQuery]) -> None:
-    while streams:
-        streams = [stream for stream in streams if not stream.awaitTermination(_WATCH_SECONDS)]
+    deployment = Deployment(topic, store, checkpoint_root)
+    deployment.run(*LOADING_STREAMS, trigger=BACKLOG)
+    return load_totals(topic.read(), *(deployment.table(spec).read() for spec in (QUARANTINE, *STORED_TABLES)))

@@ -25,8 +25,8 @@ def by_window(
     lateness: timedelta | None = None,
 ) -> DataFrame:
     """Aggregate per window and ``keys``. On a stream, ``lateness`` closes old windows and frees their state."""
-    totals = _windowed(events, size, slide or size, lateness).groupBy("window", "_lifted", *keys).agg(*figures)
-    return _with_bounds(totals)
+    windowed = _windowed(events, size, slide or size, lateness)
+    return windowed.groupBy("window", *WINDOW, *keys).agg(*figures).drop("window")
 
 
 def estimated_sales(sales: DataFrame, size: timedelta = utc.MINUTE, lateness: timedelta | None = None) -> DataFrame:
@@ -42,30 +42,26 @@ def exact_sales(sales: DataFrame, size: timedelta = utc.MINUTE, lateness: timede
     """
     per_order = (
         _windowed(sales, size, size, lateness)
-        .groupBy("window", "_lifted", "order_id")
+        .groupBy("window", *WINDOW, "order_id")
         .agg(F.sum("quantity").alias("quantity"), F.sum("line_total").cast(WINDOW_AMOUNT).alias("line_total"))
     )
     figures = [F.count("order_id").alias("orders_count"), metrics.items_count(), metrics.revenue()]
-    return _with_bounds(per_order.groupBy("window", "_lifted").agg(*figures))
+    return per_order.groupBy("window", *WINDOW).agg(*figures).drop("window")
 
 
 def _windowed(events: DataFrame, size: timedelta, slide: timedelta, lateness: timedelta | None) -> DataFrame:
-    """Add each event's ``window``.
+    """Add ``window_start``, ``window_end`` and the ``window`` by which Spark judges lateness.
 
     A watermark starts at the epoch, so Spark would drop times before 1970 as late even in the first
-    batch. They are lifted to the epoch by whole slides, and ``_with_bounds`` takes that back.
+    batch. Their ``window`` is therefore made to end just after the epoch.
     """
-    lifted = -F.least(utc.period_number("event_time", slide), F.lit(0)) * utc.micros(slide)
-    events = events.withColumn("_lifted", lifted)
-    events = events.withColumn("_clock", F.expr("timestamp_micros(unix_micros(event_time) + _lifted)"))
     if lateness is not None:
-        events = events.withWatermark("_clock", utc.interval(lateness))
-    return events.select("*", F.window("_clock", utc.interval(size), utc.interval(slide)))
-
-
-def _with_bounds(totals: DataFrame) -> DataFrame:
-    bounds = [
-        f"timestamp_micros(unix_micros(window.{edge}) - _lifted) AS {name}"
-        for edge, name in zip(("start", "end"), WINDOW)
-    ]
-    return totals.selectExpr(*bounds, "* EXCEPT (window, _lifted)")
+        events = events.withWatermark("event_time", utc.interval(lateness))
+    events = events.select("*", F.window("event_time", utc.interval(size), utc.interval(slide)))
+    held_open = F.expr("struct(window.start AS start, greatest(window.end, timestamp_millis(1)) AS end)")
+    return events.select(
+        *(name for name in events.columns if name != "window"),
+        F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"),
+        held_open.alias("window", metadata=events.schema["window"].metadata),
+    )

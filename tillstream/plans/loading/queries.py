@@ -13,7 +13,7 @@ from tillstream.jobs.publishing import publish_pending
 from tillstream.jobs.quarantine import ACCEPTED_MESSAGES, split_messages
 from tillstream.operators import decoding
 from tillstream.reports.ingestion import takeover_summary
-from tillstream.reports.stored import added_since, load_totals
+from tillstream.reports.stored import added_since
 from tillstream.schemas import EVENT_FIELDS, PARTITION, POSITION, SALES_FIGURES, WINDOW
 from tillstream.sources.commits import LANDING_GROUP, latest_commits
 from tillstream.sources.snapshot import Snapshot
@@ -86,9 +86,7 @@ def publish_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_and_load_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals of a whole run from nothing: pending events to a new topic, and on into three new tables."""
     data = Snapshot(spark, data_dir)
-    topic = data.new_topic()
-    tables = publish_and_load(data.pending, topic, data.scratch, data.checkpoint)
-    return load_totals(topic.read(), tables.quarantine.read(), tables.raw.read(), tables.log.read(), tables.mart.read())
+    return publish_and_load(data.pending, data.new_topic(), data.scratch, data.checkpoint)
 
 
 def decode_order_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,13 +17,6 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Without Hadoop's native library, the default manager starts a shell process for each local rename.
-LOCAL_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-}
-
 
 def build_session(
     name: str = "tillstream", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -32,6 +25,4 @@ def build_session(
     builder = SparkSession.builder.appName(name).config(map=SETTINGS)
     if master:
         builder = builder.master(master)
-        if master.startswith("local"):
-            builder = builder.config(map=LOCAL_SETTINGS)
     return builder.config(map=dict(settings or {})).getOrCreate()

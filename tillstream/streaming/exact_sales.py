@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,8 +16,11 @@ from tillstream.schemas import EVENT_COLUMNS, POSITION_COLUMNS, SALES_FIGURES, W
 from tillstream.sources.topics import Topic
 from tillstream.streaming.runner import BACKLOG, Reporter, log_report, start_stream
 from tillstream.tables import REMOVED, Table, TableSpec, open_table
+from tillstream.tables.specs import MINUTE_SALES
 from tillstream.workspace import cached
 
+EXACT_MINUTE_SALES = replace(MINUTE_SALES, name="minute_sales_exact")
+
 _COUNTED_FIELDS = ("event_id", "order_id", "quantity", "line_total", "event_time")
 
 # The copy of each sale that counts. It is the job's memory, so it lives in the checkpoint folder.

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import logging
 import threading
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillstream.files import Files
 from tillstream.tables import Table
 from tillstream.workspace import shuffle_partitions
 
@@ -19,7 +21,15 @@ logger = logging.getLogger("tillstream")
 # The trigger that works off what the topic holds now, and then stops.
 BACKLOG = "backlog"
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# On a local disk, the default checkpoint manager starts some twenty shell processes per state file,
+# and its checksum files only repeat those that the local file system writes anyway.
+_LOCAL_CHECKPOINT_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 _starting = threading.Lock()
 
 
@@ -74,22 +84,30 @@ def start_stream(
 def launch(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: str, state_partitions: int | None = None
 ) -> StreamingQuery:
-    """Start a configured writer.
-
-    A stream copies the session's settings as it starts, and keeps its first number of state
-    partitions for the life of its checkpoint. ``state_partitions`` is in force for just that moment.
-    """
+    """Start a configured writer. A checkpoint keeps its first number of ``state_partitions`` for life."""
+    settings = dict(_LOCAL_CHECKPOINT_SETTINGS) if Files(spark, checkpoint).is_local else {}
+    if state_partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     timing = {"availableNow": True} if trigger == BACKLOG else {"processingTime": trigger}
-    writer = writer.option("checkpointLocation", checkpoint).trigger(**timing)
+    with _while_starting(spark, settings):
+        return writer.option("checkpointLocation", checkpoint).trigger(**timing).start()
+
+
+@contextmanager
+def _while_starting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so its own need be in force only that long."""
     with _starting:
-        if state_partitions is None:
-            return writer.start()
-        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, state_partitions)
+        usual = {name: spark.conf.get(name, None) for name in settings}
         try:
-            return writer.start()
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
         finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+            for name, value in usual.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def few_state_partitions(spark: SparkSession) -> int:

@@ -27,6 +27,9 @@ from tillstream.workspace import shuffle_partitions
 
 _VERSION = "_version"
 
+# The commit file says that a folder is complete, so it needs no marker of its own.
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 # A stream adds a part per batch. Beyond this many, the newest are merged.
 MAX_PARTS = 24
 
@@ -184,7 +187,7 @@ class FolderTable(Table):
         """Write rows to a new data folder, which is not yet part of the table and is dropped if empty."""
         name, observation = self._files.new_name(), Observation()
         figures = F.expr("count(1) AS written"), F.expr(f"max({self.spec.serial or '0L'}) AS last_serial")
-        rows.observe(observation, *figures).write.parquet(self._folder(name))
+        rows.observe(observation, *figures).write.options(**_WRITE_OPTIONS).parquet(self._folder(name))
         observed = observation.get
         if not observed["written"]:
             self._files.discard(name)
