@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -32,6 +33,13 @@ class Files:
         """Bytes in a file, or in all files below a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
+    def row_groups(self, parquet_file: str) -> int:
+        """The number of row groups in a Parquet file, which is the most tasks that can share in reading it."""
+        input_file = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        with closing(reader.open(input_file.fromPath(self._path(parquet_file), self._fs.getConf()))) as footer:
+            return footer.getRowGroups().size()
+
     def names(self, folder: str) -> list[str]:
         """Names of a folder's direct children; none if the folder is absent."""
         if not self.exists(folder):
@@ -49,21 +57,15 @@ class Files:
         return folder
 
     def read_text(self, path: str) -> str:
-        stream = self._fs.open(self._path(path))
-        try:
+        with closing(self._fs.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def write_new_text(self, path: str, text: str) -> None:
         """Make a file appear whole or not at all. Raises ``FileExistsError`` if it is there."""
         folder, _, _ = path.rpartition("/")
         draft = f"{folder}/_draft-{uuid4().hex}"
-        stream = self._fs.create(self._path(draft), False)
-        try:
+        with closing(self._fs.create(self._path(draft), False)) as stream:
             stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
         self.move(draft, path)
 
     def move(self, source: str, target: str) -> None:

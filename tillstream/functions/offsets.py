@@ -21,3 +21,8 @@ def bits(offset: str, where: Column | None = None) -> Column:
     """Aggregate: the word with a bit set for every offset whose row meets ``where``."""
     bit = F.expr(f"shiftleft(1L, int({offset} & {WORD_BITS - 1}))")
     return F.bit_or(bit if where is None else F.when(where, bit).otherwise(0))
+
+
+def is_set(word_bits: str, offset: str) -> Column:
+    """Whether the offset's bit is set in its word; false if the word is null."""
+    return F.expr(f"getbit({word_bits}, int({offset} & {WORD_BITS - 1})) <=> 1")

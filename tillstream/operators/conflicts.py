@@ -21,24 +21,29 @@ def first_insert_wins(rows: DataFrame, keys: tuple[Sequence[str], Sequence[str]]
 
     The ``order`` columns must identify a row. Raises ``ValueError`` if a key value occurs thrice.
     """
-    by_first, by_second = (Window.partitionBy(*key).orderBy(*order) for key in keys)
+    first_key, second_key = keys
     place = F.struct(*order)
-    linked = rows.withColumns({"_first_rival": F.lag(place).over(by_first), "_nth": F.row_number().over(by_first)})
-    linked = linked.withColumns(
-        {"_second_rival": F.lag(place).over(by_second), "_nth": F.greatest("_nth", F.row_number().over(by_second))}
+    by_first = Window.partitionBy(*first_key).orderBy(*order)
+    by_second = Window.partitionBy(*second_key).orderBy(*order)
+
+    # Most clashes are twins: one event stored twice under both keys. They clash with no other row,
+    # so they are settled after the first shuffle and take no part in the second.
+    second = F.struct(*second_key)
+    is_twin = second.eqNullSafe(F.coalesce(F.lag(second).over(by_first), F.lead(second).over(by_first)))
+    paired = rows.withColumns(
+        {"_twin": is_twin, "_first_rival": F.lag(place).over(by_first), "_nth": F.row_number().over(by_first)}
     )
-    linked = materialize(linked, crowded=F.expr("count_if(_nth > 2)"))
-    if linked.figures["crowded"]:
-        raise ValueError(f"{linked.figures['crowded']} rows are the third or later with their key")
+    paired = materialize(paired, crowded=F.expr("bool_or(_nth > 2)"))
+    if paired.figures["crowded"] or not rows.groupBy(*second_key).count().where("count > 2").isEmpty():
+        raise ValueError("Some rows are the third or later with their key")
+    twins = paired.frame.where("_twin").select(*rows.columns, F.isnull("_first_rival").alias("kept"))
 
-    # Most clashes are one event stored twice under both keys. Such a pair is a chain of its own.
-    later_twin = F.expr("coalesce(_first_rival = _second_rival, false)")
+    chained = paired.frame.where("NOT _twin").withColumn("_second_rival", F.lag(place).over(by_second))
+    chained = materialize(chained).frame.withColumn("_place", place)
     rivals = F.explode(F.array_compact(F.array("_first_rival", "_second_rival")))
-    links = linked.frame.where(~later_twin).select(place.alias("_place"), rivals.alias("target"))
-    blocked = materialize(_odd_walks(links).withColumn("_blocked", F.lit(True)))
-
-    judged = linked.frame.withColumn("_place", place).join(blocked.for_join(), "_place", "left")
-    return judged.select(*rows.columns, (~later_twin & F.col("_blocked").isNull()).alias("kept"))
+    blocked = materialize(_odd_walks(chained.select("_place", rivals.alias("target"))).withColumn("kept", F.lit(False)))
+    judged = chained.join(blocked.for_join(), "_place", "left").fillna({"kept": True})
+    return twins.union(judged.select(*twins.columns))
 
 
 def _odd_walks(links: DataFrame) -> DataFrame:

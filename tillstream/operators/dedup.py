@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.operators.positions import PositionSet
 from tillstream.schemas import POSITION
-from tillstream.workspace import measure
+from tillstream.workspace import Measured, measure
 
 
 def lowest_position(rows: DataFrame, key: Sequence[str] = ("event_id",)) -> DataFrame:
@@ -30,21 +31,19 @@ def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str] = ("event_id",
     Rows that clash with a stored one go first, and only then does the lowest position of each key
     win, so a skipped copy never hides a later good one. ``rows`` is read more than once.
 
-    The stored table is normally vast next to the new rows. If their keys measure small enough, they
-    are broadcast and the table's key columns are scanned in place; the clashes are no more than
-    those keys, so they are broadcast too. Otherwise both sides are shuffled.
+    The stored table is normally vast next to the new rows. While their keys measure small, the table's
+    key columns are scanned in place. Beyond that, the rows and the stored keys are shuffled by ``key``.
     """
-    key, position = list(key), list(POSITION)
-    few = measure(rows.select(*dict.fromkeys(key + position))).small
-
-    def without_stored(candidates: DataFrame, columns: list[str]) -> DataFrame:
-        taken = stored.select(*columns)
-        if few:
-            taken = F.broadcast(taken.join(F.broadcast(rows.select(*columns)), columns, "left_semi"))
-        return candidates.join(taken, columns, "left_anti")
-
-    if key == position:
-        return without_stored(lowest_position(rows, key), key)
-    # Redeliveries are exact copies; dropping them first keeps a hot position out of the shuffle join.
-    at_free_positions = without_stored(rows if few else rows.distinct(), position)
-    return without_stored(lowest_position(at_free_positions, key), key)
+    keys = measure(rows.select(*dict.fromkeys([*key, *POSITION])))
+    if keys.small:
+        at_free_positions = _without_clashes(rows, stored, keys, POSITION)
+        return _without_clashes(lowest_position(at_free_positions, key), stored, keys, key)
+
+    at_free_positions = PositionSet.of(stored, within=rows).mark(rows, "_taken").where("NOT _taken").drop("_taken")
+    return lowest_position(at_free_positions, key).join(stored.select(*key), list(key), "left_anti")
+
+
+def _without_clashes(rows: DataFrame, stored: DataFrame, few_keys: Measured, columns: Sequence[str]) -> DataFrame:
+    """Drop the rows whose ``columns`` are stored. Stored keys are unique, so no more clash than ``few_keys`` has."""
+    clashes = stored.select(*columns).join(few_keys.for_join(*columns), list(columns), "left_semi")
+    return rows.join(F.broadcast(clashes), list(columns), "left_anti")

@@ -28,7 +28,7 @@ from tillstream.streaming.minute_sales import (
     start_minute_sales,
     start_sales_changelog,
 )
-from tillstream.streaming.replay import CrashDrill, replay_by_hour
+from tillstream.streaming.replay import CrashDrill, replay_live, replay_with_restarts
 from tillstream.streaming.runner import BACKLOG
 from tillstream.tables import specs
 from tillstream.workspace import materialize
@@ -107,7 +107,7 @@ def minute_sales_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new mart, loaded by a job that stops after each hour's delivery and restarts from its checkpoint."""
     data = Snapshot(spark, data_dir)
     topic, mart = data.new_topic(), data.new_table(specs.MINUTE_SALES)
-    replay_by_hour(data.messages, topic, partial(start_minute_sales, topic, mart, data.checkpoint))
+    replay_with_restarts(data.messages, topic, partial(start_minute_sales, topic, mart, data.checkpoint))
     return mart.read().select(*WINDOW, *SALES_FIGURES)
 
 
@@ -115,7 +115,7 @@ def minute_sales_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running totals of every minute that each hour's delivery changed."""
     data = Snapshot(spark, data_dir)
     topic, feed = data.new_topic(), data.new_table(SALES_CHANGELOG)
-    replay_by_hour(data.messages, topic, partial(start_sales_changelog, topic, feed, data.checkpoint))
+    replay_live(data.messages, topic, partial(start_sales_changelog, topic, feed, data.checkpoint))
     return feed.read().select("delivery_hour", *WINDOW, *SALES_FIGURES)
 
 
@@ -123,7 +123,7 @@ def minute_sales_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame
     """The minutes that have closed once the topic has been delivered hour by hour, with exact order counts."""
     data = Snapshot(spark, data_dir)
     topic, folder = data.new_topic(), f"{data.scratch}/closed_windows"
-    replay_by_hour(data.messages, topic, partial(start_closed_windows, topic, folder, data.checkpoint))
+    replay_live(data.messages, topic, partial(start_closed_windows, topic, folder, data.checkpoint))
     return read_closed_windows(spark, folder)
 
 
@@ -147,7 +147,7 @@ def event_log_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a new log holds of each delivery and partition, after its job crashed between a write and its commit."""
     data = Snapshot(spark, data_dir)
     topic, log = data.new_topic(), data.new_table(specs.EVENT_LOG)
-    replay_by_hour(data.messages, topic, partial(start_event_log, topic, log, data.checkpoint, report=CrashDrill()))
+    replay_live(data.messages, topic, partial(start_event_log, topic, log, data.checkpoint, report=CrashDrill()))
     delivery_hour = utc.floor_to("kafka_timestamp", utc.HOUR).alias("delivery_hour")
     return (
         log.read()

@@ -18,7 +18,7 @@ from tillstream.schemas import EVENT_FIELDS, PARTITION, POSITION, SALES_FIGURES,
 from tillstream.sources.snapshot import Snapshot
 from tillstream.sources.synthetic import invent_events
 from tillstream.streaming.minute_sales import read_closed_windows, start_closed_windows
-from tillstream.streaming.replay import replay_by_hour
+from tillstream.streaming.replay import replay_with_restarts
 from tillstream.streaming.runner import BACKLOG, few_state_partitions, launch, start_stream, upsert_into
 from tillstream.tables import Table, TableSpec, specs
 from tillstream.workspace import materialize
@@ -201,7 +201,7 @@ def stream_checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = data.new_topic()
     received = _received(topic.read_stream())
     table = data.new_table(TableSpec("received", received.schema, PARTITION))
-    replay_by_hour(data.messages, topic, _upserting(data, received, table))
+    replay_with_restarts(data.messages, topic, _upserting(data, received, table))
     return table.read()
 
 

@@ -13,6 +13,7 @@ from tillstream.operators import decoding
 from tillstream.operators.joins import lookup
 from tillstream.operators.membership import BloomFilter
 from tillstream.operators.ordered import SortedGroups, max_before
+from tillstream.operators.positions import PositionSet
 from tillstream.schemas import PARTITION, POSITION
 from tillstream.workspace import Measured, materialize
 
@@ -35,18 +36,16 @@ def constraint_violations(messages: DataFrame) -> DataFrame:
 
 def ingest_outcomes(messages: DataFrame, raw: DataFrame) -> DataFrame:
     """Per partition and cause, how many records raw landing would insert, skip or reject. Nothing is written."""
-    records = decoding.triage(messages).selectExpr(
-        *PARTITION, "IF(storable, kafka_offset, NULL) AS kafka_offset", "IF(storable, lower(event_id), NULL) AS event_id"
-    )
-    per_position = records.groupBy(*POSITION, "event_id").count()
+    stored_positions = PositionSet.of(raw, within=decoding.with_lineage(messages))
+    storable_id = F.when(rules.is_storable(), F.lower("event_id")).alias("event_id")
     # From here on an event has at most two rows per partition, however often it was sent.
     per_event = (
-        per_position.join(raw.selectExpr(*POSITION, "true AS position_stored"), list(POSITION), "left")
+        stored_positions.mark(decoding.decode(messages).select(*POSITION, storable_id), "position_stored")
         .groupBy("event_id", *PARTITION, "position_stored")
-        .agg(F.sum("count").alias("records"))
+        .agg(F.count("*").alias("records"))
         .join(raw.selectExpr("event_id", "true AS id_stored"), "event_id", "left")
     )
-    free_positions_first = Window.partitionBy("event_id").orderBy(F.asc_nulls_first("position_stored"), *PARTITION)
+    free_positions_first = Window.partitionBy("event_id").orderBy("position_stored", *PARTITION)
     cause = """CASE WHEN event_id IS NULL THEN 'not_storable' WHEN id_stored THEN 'id_stored'
                     WHEN position_stored THEN 'position_stored' ELSE 'seen_earlier' END"""
     labelled = (

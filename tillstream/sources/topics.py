@@ -22,6 +22,9 @@ DEFAULT_TOPIC = "order-events"
 _KAFKA_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
 _KAFKA_EARLIEST = -2
 
+# Below this many bytes of Parquet, decoding costs less than a task of its own.
+_BYTES_WORTH_A_TASK = 1024 * 1024
+
 
 class Topic(ABC):
     """Messages with the ``MESSAGE`` schema."""
@@ -126,7 +129,7 @@ class FolderTopic(Topic):
         return self
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(MESSAGE).parquet(self.path, recursiveFileLookup=True)
+        return self._spread(self.spark.read.schema(MESSAGE).parquet(self.path, recursiveFileLookup=True))
 
     def publish(self, records: DataFrame, order: Sequence[str] = ()) -> None:
         """Publish all records or none. Each task numbers its own messages, so offsets jump between tasks."""
@@ -164,4 +167,12 @@ class FolderTopic(Topic):
         reader = self.spark.readStream.schema(MESSAGE).option("recursiveFileLookup", True)
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        return reader.parquet(path)
+        return self._spread(reader.parquet(path))
+
+    def _spread(self, messages: DataFrame) -> DataFrame:
+        """Deal out the messages of a single file that has too few row groups to keep the cores decoding."""
+        files = Files(self.spark, self.path)
+        if not files.is_file(self.path):
+            return messages
+        tasks = min(self.spark.sparkContext.defaultParallelism, files.size(self.path) // _BYTES_WORTH_A_TASK)
+        return messages.repartition(tasks) if tasks > 2 * files.row_groups(self.path) else messages

@@ -93,7 +93,7 @@ def start_top_products(
         with cached(leaders(changed.drop("window_end"))) as challengers:
             if not challengers.rows:
                 return {"upserted": 0}
-            holders = target.read().join(challengers.for_join("window_start"), "window_start", "left_semi")
+            holders = target.read_matching(challengers, "window_start")
             newest = [F.max(name).alias(name) for name in ("items_count", "revenue")]
             contenders = challengers.frame.unionByName(holders).groupBy("window_start", "product_id").agg(*newest)
             return {"upserted": target.upsert(leaders(contenders), batch_id)}

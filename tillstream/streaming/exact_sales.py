@@ -49,11 +49,10 @@ def start_exact_rebuild(
         return target.upsert(windows.exact_sales(counted.read()), batch_id)
 
     def count_more(sales: DataFrame, batch_id: int) -> int:
-        before = counted.read()
         with cached(lowest_position(sales)) as batch:
-            rivals = batch.frame.unionByName(before.join(batch.for_join("event_id"), "event_id", "left_semi"))
+            rivals = batch.frame.unionByName(counted.read_matching(batch, "event_id"))
             winners = lowest_position(rivals)
-            after = before.join(batch.for_join("event_id"), "event_id", "left_anti").unionByName(winners)
+            after = counted.read().join(batch.for_join("event_id"), "event_id", "left_anti").unionByName(winners)
             with cached(rivals.select(minute).distinct()) as touched:
                 totals = windows.exact_sales(lookup(after.select("*", minute), touched, ["window_start"]))
                 # The mart goes first: a replay must still find the displaced copies to know their minutes.

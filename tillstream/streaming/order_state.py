@@ -50,7 +50,7 @@ def start_order_state(
         with cached(_merged(states)) as batch:
             if not batch.rows:
                 return {"changed": 0}
-            stored = target.read().join(batch.for_join("order_id"), "order_id", "left_semi")
+            stored = target.read_matching(batch, "order_id")
             both = stored.withColumn("before", F.struct(*_COLUMNS)).unionByName(batch.frame, allowMissingColumns=True)
             merged = _merged(both, F.max("before").alias("before"))
             return {"changed": target.upsert(merged.where(~F.struct(*_COLUMNS).eqNullSafe(F.col("before"))), batch_id)}

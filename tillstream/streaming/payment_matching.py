@@ -77,10 +77,9 @@ def start_payment_matching(
             events = batch.frame.where("relevant")
             payments.append(events.where(has_status("paid")).selectExpr("order_id", "event_time AS paid_at"))
 
-            stored = target.read()
             with cached(events.groupBy("order_id").agg(first_time("created").alias("created_at"))) as touched:
-                known = stored.join(touched.for_join("order_id"), "order_id", "left_semi")
-                expiring = stored.where((F.col("outcome") == "waiting") & overdue)
+                known = target.read_matching(touched, "order_id")
+                expiring = target.read().where((F.col("outcome") == "waiting") & overdue)
                 creations = known.union(expiring).select("order_id", "created_at").union(touched.frame).dropna()
                 with cached(creations.groupBy("order_id").agg(F.min("created_at").alias("created_at"))) as orders:
                     outcome = F.when(F.isnotnull("paid_at"), "paid").when(overdue, "expired").otherwise("waiting")

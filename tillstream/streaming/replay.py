@@ -5,15 +5,18 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.sources.deliveries import hourly_deliveries
 from tillstream.sources.topics import FolderTopic
-from tillstream.streaming.runner import BACKLOG, BatchReport, log_report, run_to_end
+from tillstream.streaming.runner import BACKLOG, BatchReport, log_report, logger, run_to_end
 
+_AT_ONCE = "0 seconds"
 
-def replay_by_hour(messages: DataFrame, topic: FolderTopic, start: Callable[..., StreamingQuery]) -> None:
+
+def replay_with_restarts(messages: DataFrame, topic: FolderTopic, start: Callable[..., StreamingQuery]) -> None:
     """Deliver ``messages`` to ``topic`` hour by hour, and run a job to its end after each delivery.
 
     ``start`` takes a ``trigger`` and starts the job on ``topic``. The job stops each time, so all that it
@@ -23,6 +26,27 @@ def replay_by_hour(messages: DataFrame, topic: FolderTopic, start: Callable[...,
         run_to_end(partial(start, trigger=BACKLOG))
 
 
+def replay_live(messages: DataFrame, topic: FolderTopic, start: Callable[..., StreamingQuery]) -> None:
+    """Deliver ``messages`` hour by hour to a job that keeps running, and finishes each before the next.
+
+    If the job fails in a delivery, it is started from its checkpoint and gets one more try at it.
+    """
+    job = None
+    try:
+        for _ in hourly_deliveries(messages, topic):
+            job = job or start(trigger=_AT_ONCE)
+            try:
+                job.processAllAvailable()
+            except StreamingQueryException:
+                logger.warning("The stream failed and restarts from its checkpoint")
+                job.stop()
+                job = start(trigger=_AT_ONCE)
+                job.processAllAvailable()
+    finally:
+        if job:
+            job.stop()
+
+
 class CrashDrill:
     """A batch reporter that fails its job once, at the worst moment: rows stored, progress not yet recorded."""
 

@@ -60,7 +60,7 @@ def start_customer_sessions(
         with cached(_spans(events, gap)) as spans:
             if not spans.rows:
                 return {"changed": 0}
-            stored = target.read().join(spans.for_join("customer_id"), "customer_id", "left_semi")
+            stored = target.read_matching(spans, "customer_id")
             pieces = stored.unionByName(spans.frame, allowMissingColumns=True)
             return {"changed": target.upsert(_changed_sessions(pieces, gap, batch_id), batch_id)}
 

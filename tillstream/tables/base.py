@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillstream.workspace import Measured
+
 # An optional boolean column of the rows given to ``upsert``: where it is true, the key is deleted.
 REMOVED = "_removed"
 
@@ -78,6 +80,10 @@ class Table(ABC):
     def replace(self, rows: DataFrame, batch_id: int = NO_BATCH) -> int:
         """Make ``rows`` the table's whole content."""
 
+    def read_matching(self, wanted: Measured, column: str) -> DataFrame:
+        """The current rows whose ``column``, which must be part of the key, has a value found in ``wanted``."""
+        return self.read().join(wanted.for_join(column), column, "left_semi").select(*self.spec.schema.names)
+
     def check_unique_keys(self) -> None:
         """Raise ``ValueError`` if any key occurs twice."""
         rows = self.read()

@@ -13,6 +13,7 @@ import json
 import time
 from bisect import bisect_left
 from collections import deque
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -23,9 +24,10 @@ from tillstream.files import Files, OwnFolders
 from tillstream.operators.dedup import lowest_position, unseen
 from tillstream.operators.joins import join_on
 from tillstream.tables.base import NO_BATCH, REMOVED, Table, TableSpec, stamp
-from tillstream.workspace import shuffle_partitions
+from tillstream.workspace import Measured, shuffle_partitions
 
 _VERSION = "_version"
+_CHANGE_MARKS = (T.StructField(REMOVED, T.BooleanType()), T.StructField(_VERSION, T.LongType()))
 
 # The commit file says that a folder is complete, so it needs no marker of its own.
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
@@ -71,6 +73,7 @@ class FolderTable(Table):
         super().__init__(spark, spec)
         self.path = path.rstrip("/")
         self._files = OwnFolders(spark, f"{self.path}/data")
+        self._change_schema = T.StructType([*spec.schema, *_CHANGE_MARKS])
         self._known = Commit()
         self._retired: deque[tuple[float, str]] = deque()
 
@@ -98,6 +101,10 @@ class FolderTable(Table):
     def read(self) -> DataFrame:
         return self._rows(self._latest())
 
+    def read_matching(self, wanted: Measured, column: str) -> DataFrame:
+        """The parts are narrowed before they are overlaid, so a small batch never shuffles a large table."""
+        return self._rows(self._latest(), lambda rows: rows.join(wanted.for_join(column), column, "left_semi"))
+
     def append(self, rows: DataFrame, batch_id: int = NO_BATCH) -> int:
         return self._add(self._latest(), rows, batch_id, overlay=False)
 
@@ -130,24 +137,21 @@ class FolderTable(Table):
         in_use = {part.location for part in self._latest().parts}
         return [self._folder(name) for name in self._files.names(f"{self.path}/data") if name not in in_use]
 
-    def _rows(self, commit: Commit) -> DataFrame:
+    def _rows(self, commit: Commit, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         schema, key = self.spec.schema, self.spec.key
-        base = self._scan(commit.base, schema)
+        base = narrow(self._scan(commit.base, schema))
         if not commit.changes:
-            return base
-        changed = self._scan(commit.changes, schema).select(*key)
-        untouched = join_on(base, changed, key, "left_anti", nulls_match=any(schema[name].nullable for name in key))
-        current = self._newest(commit.changes).where(f"NOT {REMOVED}")
-        return untouched.select(*schema.names).union(current.select(*schema.names))
-
-    def _newest(self, changes: tuple[Part, ...]) -> DataFrame:
+            return base.select(*schema.names)
+        changes = narrow(self._scan(commit.changes, self._change_schema))
+        null_keys = any(schema[name].nullable for name in key)
+        untouched = join_on(base, changes.select(*key), key, "left_anti", nulls_match=null_keys)
+        current = self._newest(changes) if len(commit.changes) > 1 else changes
+        return untouched.select(*schema.names).union(current.where(f"NOT {REMOVED}").select(*schema.names))
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
         """The last change of each key. A key has at most one row in each part."""
-        marks = [T.StructField(REMOVED, T.BooleanType()), T.StructField(_VERSION, T.LongType())]
-        rows = self._scan(changes, T.StructType([*self.spec.schema, *marks]))
-        if len(changes) == 1:
-            return rows
         newest_first = Window.partitionBy(*self.spec.key).orderBy(F.desc(_VERSION))
-        return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+        return changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
     def _scan(self, parts: tuple[Part, ...], schema: T.StructType) -> DataFrame:
         if not parts:
@@ -205,7 +209,8 @@ class FolderTable(Table):
                 self.compact()
             else:
                 kept, small = _split_off_small(seen.changes)
-                self._commit(seen, changes=kept + self._write(self._newest(small)).parts)
+                merged = self._write(self._newest(self._scan(small, self._change_schema)))
+                self._commit(seen, changes=kept + merged.parts)
 
     def _commit_path(self, version: int) -> str:
         return f"{self.path}/_commits/{version:012d}.json"
