@@ -19,9 +19,9 @@ def stage() -> Column:
     return F.expr(f"CASE status {branches} ELSE 0 END")
 
 
-def first_time(status: str) -> Column:
-    """Aggregate: the least event time with this status."""
-    return F.min(F.when(has_status(status), F.col("event_time")))
+def first_time(*statuses: str) -> Column:
+    """Aggregate: the least event time with any of these statuses."""
+    return F.min(F.when(has_status(*statuses), F.col("event_time")))
 
 
 def last_time(status: str) -> Column:

@@ -49,6 +49,16 @@ def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read()
 
 
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which status follows which within orders, how often and how soon. It shows skipped and reversed steps."""
+    return orders.status_transitions(Snapshot(spark, data_dir).raw)
+
+
+def open_orders_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the queues of orders waiting for payment, shipping and delivery grow and shrink."""
+    return orders.open_orders_by_hour(Snapshot(spark, data_dir).raw)
+
+
 def order_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's new orders, followed through payment, shipping, delivery and cancellation."""
     return orders.funnel(Snapshot(spark, data_dir).raw)

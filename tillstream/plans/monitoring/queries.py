@@ -31,6 +31,11 @@ def stored_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.event_audit(Snapshot(spark, data_dir).raw)
 
 
+def city_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of a city in the event log, with the spelling that is usual for it."""
+    return stored.city_spellings(Snapshot(spark, data_dir).log)
+
+
 def load_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long events took to reach each event table, hour by hour."""
     data = Snapshot(spark, data_dir)
@@ -77,6 +82,17 @@ def ingest_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.ingest_outcomes(data.messages, data.raw)
 
 
+def pending_event_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many pending events would be stored, skipped or rejected if they were published now, and why."""
+    data = Snapshot(spark, data_dir)
+    return ingestion.pending_outcomes(data.pending, data.raw)
+
+
+def future_dated_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events dated after their own sending, and which of them can make the mart drop punctual sales."""
+    return ingestion.future_dated_events(Snapshot(spark, data_dir).messages)
+
+
 def lateness_allowance_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales and revenue that the mart would lose under each choice of allowed lateness."""
     return ingestion.lateness_tradeoff(Snapshot(spark, data_dir).messages)
@@ -96,6 +112,16 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic.consumer_lag(data.messages, data.commits)
 
 
+def consumer_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When a consumer group went back on a partition, which explains a burst of duplicates."""
+    return topic.consumer_rewinds(Snapshot(spark, data_dir).commits)
+
+
+def replay_start_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where to start reading each partition in order to recompute the sales from a given hour on."""
+    return topic.replay_offsets(Snapshot(spark, data_dir).messages)
+
+
 def partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, redelivery and key skew of each partition."""
     return topic.partition_health(Snapshot(spark, data_dir).messages)

@@ -5,15 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions import metrics, offsets, rules, utc, wire
 from tillstream.operators import decoding
+from tillstream.operators.encoding import priced
 from tillstream.operators.joins import lookup
 from tillstream.operators.membership import BloomFilter
 from tillstream.operators.ordered import SortedGroups, max_before
 from tillstream.operators.positions import PositionSet
+from tillstream.operators.windows import DEFAULT_LATENESS
 from tillstream.schemas import PARTITION, POSITION
 from tillstream.workspace import Measured, materialize
 
@@ -37,28 +39,49 @@ def constraint_violations(messages: DataFrame) -> DataFrame:
 def ingest_outcomes(messages: DataFrame, raw: DataFrame) -> DataFrame:
     """Per partition and cause, how many records raw landing would insert, skip or reject. Nothing is written."""
     stored_positions = PositionSet.of(raw, within=decoding.with_lineage(messages))
-    storable_id = F.when(rules.is_storable(), F.lower("event_id")).alias("event_id")
     # From here on an event has at most two rows per partition, however often it was sent.
     per_event = (
-        stored_positions.mark(decoding.decode(messages).select(*POSITION, storable_id), "position_stored")
+        stored_positions.mark(decoding.decode(messages).select(*POSITION, _storable_id()), "position_stored")
         .groupBy("event_id", *PARTITION, "position_stored")
         .agg(F.count("*").alias("records"))
         .join(raw.selectExpr("event_id", "true AS id_stored"), "event_id", "left")
     )
+    cause = (
+        F.when(F.isnull("event_id"), "not_storable")
+        .when(F.col("id_stored"), "id_stored")
+        .when(F.col("position_stored"), "position_stored")
+        .otherwise("seen_earlier")
+    )
     free_positions_first = Window.partitionBy("event_id").orderBy("position_stored", *PARTITION)
-    cause = """CASE WHEN event_id IS NULL THEN 'not_storable' WHEN id_stored THEN 'id_stored'
-                    WHEN position_stored THEN 'position_stored' ELSE 'seen_earlier' END"""
-    labelled = (
-        per_event.withColumns({"cause": F.expr(cause), "nth": F.row_number().over(free_positions_first)})
-        .withColumn("inserted", F.expr("bigint(cause = 'seen_earlier' AND nth = 1)"))
-        .selectExpr(*PARTITION, "stack(2, 'new', inserted, cause, records - inserted) AS (cause, records)")
+    has_new = (cause == "seen_earlier") & (F.row_number().over(free_positions_first) == 1)
+    return _count_outcomes(per_event.withColumns({"cause": cause, "has_new": has_new}), PARTITION)
+
+
+def pending_outcomes(pending: DataFrame, raw: DataFrame) -> DataFrame:
+    """What raw landing would do with the pending events. An invalid one counts under the first rule it breaks."""
+    per_event = (
+        priced(pending)
+        .groupBy(_storable_id(), F.get(rules.broken_rules(), 0).alias("broken_rule"))
+        .agg(F.count("*").alias("records"))
+        .join(raw.selectExpr("event_id", "true AS id_stored"), "event_id", "left")
     )
-    outcome = "CASE cause WHEN 'new' THEN 'inserted' WHEN 'not_storable' THEN 'invalid' ELSE 'duplicate_skipped' END"
-    return (
-        labelled.where("records > 0")
-        .groupBy(*PARTITION, F.expr(outcome).alias("outcome"), "cause")
-        .agg(F.sum("records").alias("records"))
+    cause = F.coalesce("broken_rule", F.when(F.col("id_stored"), "id_stored"), F.lit("seen_earlier"))
+    return _count_outcomes(per_event.withColumns({"cause": cause, "has_new": cause == "seen_earlier"}))
+
+
+def _storable_id() -> Column:
+    return F.when(rules.is_storable(), F.lower("event_id")).alias("event_id")
+
+
+def _count_outcomes(groups: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Total the ``records`` of ``groups`` by ``cause``. Where ``has_new`` is true, one record is inserted instead."""
+    split = groups.withColumn("inserted", F.col("has_new").cast("long")).selectExpr(
+        *by,
+        """stack(2, 'inserted', 'new', inserted,
+                    IF(event_id IS NULL, 'invalid', 'duplicate_skipped'), cause, records - inserted)
+           AS (outcome, cause, records)""",
     )
+    return split.where("records > 0").groupBy(*by, "outcome", "cause").agg(F.sum("records").alias("records"))
 
 
 def takeover_summary(
@@ -136,6 +159,19 @@ def lateness_tradeoff(
     )
 
 
+def future_dated_events(messages: DataFrame, lateness: timedelta = DEFAULT_LATENESS) -> DataFrame:
+    """The messages whose event is dated after its own sending, which points to a sender's wrong clock.
+
+    A sale that is ahead by more than ``lateness`` ``endangers_mart``: it can close minutes that have
+    not ended yet, and their punctual sales are then dropped.
+    """
+    lead = utc.micros_between("kafka_timestamp", "event_time")
+    endangers_mart = F.coalesce(rules.is_sale() & (lead > utc.micros(lateness)), F.lit(False))
+    ahead = decoding.decode(messages, rules.SALE_FIELDS).where(lead > 0)
+    described = [lead.alias("lead_micros"), endangers_mart.alias("endangers_mart")]
+    return ahead.select(*decoding.LINEAGE, "event_id", "status", "event_time", *described).distinct()
+
+
 def screen_event_ids(messages: DataFrame, stored_ids: BloomFilter) -> DataFrame:
     """Each storable event id with its number of positions, and whether it may be stored already."""
     events = decoding.storable_events(messages).groupBy("event_id").agg(F.count_distinct(*POSITION).alias("positions"))

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions import metrics, utc
-from tillstream.functions.lifecycle import first_time, has_status, last_time, stage
+from tillstream.functions.lifecycle import STATUSES, first_time, has_status, last_time, stage
 from tillstream.operators.joins import lookup
-from tillstream.operators.ordered import SortedGroups, following, previous, rows_before
+from tillstream.operators.ordered import SortedGroups, following, previous, rows_before, total_before
 from tillstream.operators.quantiles import exact_percentiles
 from tillstream.schemas import INSTANT, LONG, TEXT, record
 from tillstream.tables import TableSpec
@@ -42,9 +42,7 @@ _LEGS = {"payment": ("created", "paid"), "shipping": ("paid", "shipped"), "deliv
 
 def status_history(events: DataFrame) -> DataFrame:
     """One row for each unbroken run of one status in an order, with the period in which it held."""
-    timeline = events.select("order_id", "status", "event_time", stage().alias("stage"), "event_id")
-    ordered = SortedGroups.of(timeline, ["order_id"], ["event_time", "stage", "event_id"])
-    numbered = ordered.scan(number=rows_before(), before=previous("status"), after=following("status"))
+    numbered = _timelines(events).scan(number=rows_before(), before=previous("status"), after=following("status"))
 
     # A run reaches up to the next landmark: the start of another run, or the order's very last event.
     starts_run = F.expr("NOT before.status <=> status")
@@ -60,6 +58,48 @@ def status_history(events: DataFrame) -> DataFrame:
     )
 
 
+def status_transitions(events: DataFrame) -> DataFrame:
+    """How often each status is directly followed by each other one in an order, and the median wait between them."""
+    steps = _timelines(events).scan(before=previous("status", "event_time")).rows
+    changes = steps.where("before.status != status").select(
+        F.col("before.status").alias("from_status"),
+        F.col("status").alias("to_status"),
+        utc.whole_periods_between("before.event_time", "event_time", utc.SECOND).alias("seconds"),
+    )
+    waits = exact_percentiles(materialize(changes).frame, ["from_status", "to_status"], "seconds", {"p50_seconds": 50})
+    return waits.withColumnRenamed("row_count", "transitions")
+
+
+def _timelines(events: DataFrame) -> SortedGroups:
+    timeline = events.select("order_id", "status", "event_time", stage().alias("stage"), "event_id")
+    return SortedGroups.of(timeline, ["order_id"], ["event_time", "stage", "event_id"])
+
+
+def open_orders_by_hour(events: DataFrame) -> DataFrame:
+    """The orders waiting for payment, shipping and delivery at the end of each hour in which any came or went.
+
+    An order waits from its first event of the status that starts a leg, until its first of any later status.
+    """
+    waits = []
+    for leg, (start, _) in _LEGS.items():
+        ended = first_time(*STATUSES[STATUSES.index(start) + 1 :])
+        waits.append(F.struct(first_time(start).alias("began"), ended.alias("ended")).alias(leg))
+    moves = (
+        events.groupBy("order_id")
+        .agg(*waits)
+        .unpivot([], list(_LEGS), "waiting_for", "wait")
+        .where("wait.began < wait.ended OR wait.ended IS NULL")
+        .selectExpr("waiting_for", "stack(2, true, wait.began, false, wait.ended) AS (arrives, time)")
+        .where("time IS NOT NULL")
+    )
+    hours = moves.groupBy("waiting_for", utc.floor_to("time", utc.HOUR).alias("hour_start")).agg(
+        F.count_if("arrives").alias("arrived"), F.count_if(~F.col("arrives")).alias("departed")
+    )
+    growth = F.col("arrived") - F.col("departed")
+    queues = SortedGroups.of(materialize(hours), ["waiting_for"], ["hour_start"]).scan(earlier=total_before(growth))
+    return queues.rows.select(*hours.columns, (F.col("earlier") + growth).alias("open_orders"))
+
+
 def funnel(events: DataFrame) -> DataFrame:
     """How many of each day's new orders went on to payment, shipping and delivery, in that sequence.
 

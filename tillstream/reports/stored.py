@@ -99,6 +99,16 @@ def event_audit(raw: DataFrame) -> DataFrame:
     return faulty.select("event_id", "finding", "order_id", total_excess.alias("total_excess"))
 
 
+def city_spellings(events: DataFrame) -> DataFrame:
+    """Each city text beside the commonest one that differs from it only in case, padding or Unicode form.
+
+    Reports compare cities exactly, so this is the table to join by where the spellings should count as one.
+    """
+    spellings = events.where(F.trim("city") != "").groupBy("city").agg(F.count("*").alias("events"))
+    same_name = Window.partitionBy(F.collate(F.trim("city"), "UNICODE_CI")).orderBy(F.desc("events"), "city")
+    return spellings.withColumn("usual_city", F.first("city").over(same_name))
+
+
 def load_latency(raw: DataFrame, log: DataFrame) -> DataFrame:
     """Exact percentiles of the time from an event to its being stored, per table and hour of loading."""
 

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions import offsets, wire
+from tillstream.functions import offsets, utc, wire
 from tillstream.operators import decoding
 from tillstream.operators.frequent import frequent_values
 from tillstream.operators.joins import lookup
+from tillstream.operators.ordered import SortedGroups, previous
 from tillstream.schemas import EVENT_FIELDS, PARTITION, POSITION
 from tillstream.sources.commits import latest_commits
 from tillstream.workspace import materialize
@@ -62,6 +63,26 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
+def consumer_rewinds(commits: DataFrame) -> DataFrame:
+    """The commits by which a group went back on a partition. Of two commits at one instant the lower counts."""
+    reader = ["consumer_group", *PARTITION]
+    in_force = materialize(commits.groupBy(*reader, "committed_at").agg(F.min("next_offset").alias("next_offset")))
+    history = SortedGroups.of(in_force, reader, ["committed_at"]).scan(before=previous("next_offset")).rows
+    moves = history.select(*reader, "committed_at", F.col("before.next_offset").alias("previous_offset"), "next_offset")
+    return moves.where("next_offset < previous_offset")
+
+
+def replay_offsets(messages: DataFrame) -> DataFrame:
+    """Per partition and hour with a sale, the offset to read from to meet all sales of that hour and later.
+
+    A broker can only seek by send time, which misses the sales that were dated ahead of their sending.
+    """
+    hour = utc.floor_to("event_time", utc.HOUR).alias("hour_start")
+    hours = decoding.sales(messages).groupBy(*PARTITION, hour).agg(F.min("kafka_offset").alias("next_offset"))
+    this_and_later = Window.partitionBy(*PARTITION).orderBy(F.desc("hour_start"))
+    return hours.withColumn("next_offset", F.min("next_offset").over(this_and_later))
+
+
 def partition_health(messages: DataFrame) -> DataFrame:
     """Volume, redelivery, key skew and wrongly keyed messages of each partition."""
     described = decoding.decode(messages, ["order_id"], keep=["msg_key", "msg_value"]).selectExpr(
