@@ -52,7 +52,7 @@ def test_a_table_is_broadcast_only_while_it_measures_small(spark, configure):
 
 def test_nested_values_count_towards_a_measured_size(spark):
     nested = spark.sql("SELECT array(struct(repeat('x', 500)), struct(repeat('y', 500))) AS values")
-    assert measure(nested).figures["_bytes"] > 1000
+    assert measure(nested).size > 1000
 
 
 def test_a_global_ranking_never_gathers_its_rows_in_one_task(spark):

@@ -140,7 +140,7 @@ def test_a_basket_with_five_billion_pairs_is_never_paired_up(spark):
 def test_frequent_values_stay_within_their_error_when_the_sketch_overflows(spark):
     value = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 50 = 1 THEN -2 WHEN id % 250 = 2 THEN -3 ELSE id END AS value"
     rows = spark.range(0, 150_000, 1, 5).selectExpr("'field' AS name", value)
-    found = {row.value: row for row in frequent_values(rows, "name", "value", share=0.0075, error=0.001).collect()}
+    found = {row.value: row for row in frequent_values(rows, "value", 0.0075, error=0.001, by=["name"]).collect()}
     assert set(found) == {-1, -2}
     assert found[-1].all_rows == 150_000
     assert abs(found[-1].rows_estimate - 50_000) <= 150 and abs(found[-2].rows_estimate - 2_000) <= 150

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from tests.support import arrow_table, at, bag, frame, records, stored, uuid
 from tillstream.schemas import EVENT_FIELDS, LONG, TEXT, record
 from tillstream.tables import REMOVED, Database, FolderTable, TableSpec, folder, open_table
-from tillstream.tables.jdbc import DIALECTS, Statements
+from tillstream.tables.database import DIALECTS
 from tillstream.tables.specs import EVENT_LOG, MINUTE_SALES, QUARANTINE, RAW_EVENTS
+from tillstream.tables.statements import Statements
+from tillstream.workspace import measure
 
 COUNTS = TableSpec("counts", record({"total": LONG, "city": TEXT}, nullable=("city",)), key=("city",))
 
@@ -84,6 +86,22 @@ def test_upsert_replaces_inserts_and_removes(spark, store):
     assert bag(table.read()) == {(5, "z"): 1}
 
 
+def test_only_matching_rows_are_read_and_only_as_they_are_now(spark, store):
+    table = open_table(spark, store, COUNTS)
+    table.upsert(counts(spark, (1, "a"), (1, "b"), (1, "c"), (1, None)))
+    table.upsert(counts(spark, (2, "a"), (1, "b", True)))
+    wanted = measure(frame(spark, "city string", [("a",), ("a",), ("b",), ("z",)]))
+    assert bag(table.read_matching(wanted, "city")) == {(2, "a"): 1}
+
+
+def test_positions_are_told_apart_by_topic_whatever_its_name(spark, store):
+    raw = open_table(spark, store, RAW_EVENTS)
+    assert raw.insert_new(events(spark)) == 0
+    assert raw.insert_new(events(spark, stored(1, 5, kafka_topic="it's \\ old"))) == 1
+    assert raw.insert_new(events(spark, stored(2, 5, kafka_topic="it's \\ old"), stored(2, 5))) == 1
+    assert bag(raw.read(), "event_id", "kafka_topic") == {(uuid(1), "it's \\ old"): 1, (uuid(2), "order-events"): 1}
+
+
 def test_payloads_are_kept_byte_for_byte(spark, store):
     rejects = [("t", 0, 0, "not_object", None, b"\xc3\x00\xff"), ("t", 0, 1, "not_object", None, None)]
     table = open_table(spark, store, QUARANTINE)

@@ -22,6 +22,7 @@ from tillstream.streaming import (
     price_check,
     sessions,
 )
+from tillstream.streaming.runner import EVENT_TRIGGER
 from tillstream.tables import Store, Table, TableSpec, open_table, specs
 
 # Each stream's name, which is also that of its checkpoint, with its start function and target table.
@@ -53,7 +54,7 @@ class Deployment:
     store: Store
     checkpoint_root: str
     consumer_group: str = LANDING_GROUP
-    event_trigger: str = landing.EVENT_TRIGGER
+    event_trigger: str = EVENT_TRIGGER
 
     def table(self, spec: TableSpec) -> Table:
         """One of the store's tables, created if it is absent."""

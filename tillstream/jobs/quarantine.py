@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions import rules, wire
 from tillstream.operators import decoding
+from tillstream.operators.joins import possible_matches
 from tillstream.schemas import EVENT_COLUMNS, EVENT_FIELDS, INSTANT, POSITION, POSITION_COLUMNS, TEXT, record
 from tillstream.tables import REMOVED, Table, TableSpec
 from tillstream.workspace import cached, materialize
@@ -34,14 +35,20 @@ def repaired_events(rejects: DataFrame) -> DataFrame:
     strings of digits are read. Nothing else is guessed.
     """
     payloads = rejects.withColumn("text", wire.unwrapped(F.col("payload").cast("string")))
-    events = decoding.with_event_fields(payloads, F.col("text"))
-    events = events.withColumn("as_sent", F.explode(F.array(wire.parse("text", dict.fromkeys(_INTEGER_FIELDS, TEXT)))))
-    for name in _INTEGER_FIELDS:
-        digits = F.when(F.col("as_sent")[name].rlike(r"^[0-9]+\z"), F.col("as_sent")[name])
-        events = events.withColumn(name, F.coalesce(name, digits.try_cast(EVENT_COLUMNS[name])))
+    events = _with_quoted_integers(decoding.with_event_fields(payloads, F.col("text")), "text")
     return decoding.with_canonical_id(events.where(rules.is_storable())).select(*rejects.columns, *EVENT_FIELDS)
 
 
+def _with_quoted_integers(events: DataFrame, text: str) -> DataFrame:
+    """Fill in the integer fields that the JSON in column ``text`` gives as strings of ASCII digits."""
+    as_sent = wire.parse(text, dict.fromkeys(_INTEGER_FIELDS, TEXT))
+    repairs = {}
+    for name in _INTEGER_FIELDS:
+        sent = F.col("as_sent")[name]
+        repairs[name] = F.coalesce(name, F.when(sent.rlike(r"^[0-9]+\z"), sent).try_cast(EVENT_COLUMNS[name]))
+    return events.withColumn("as_sent", F.explode(F.array(as_sent))).withColumns(repairs).drop("as_sent")
+
+
 def replay_rejects(quarantine: Table, raw: Table, sent_intact: DataFrame) -> int:
     """Land the repairable messages and release them from quarantine. Returns the number landed.
 
@@ -49,7 +56,14 @@ def replay_rejects(quarantine: Table, raw: Table, sent_intact: DataFrame) -> int
     Rows are landed before they are released, so a run that fails in between can simply be repeated.
     """
     repaired = materialize(repaired_events(quarantine.read()))
-    intact = sent_intact.select("event_id").join(repaired.for_join("event_id"), "event_id", "left_semi").distinct()
-    landed = raw.insert_new(materialize(repaired.frame.join(intact, "event_id", "left_anti")).frame)
+    intact_ids = possible_matches(sent_intact.select("event_id"), repaired, ["event_id"]).distinct()
+    landed = raw.insert_new(materialize(repaired.frame.join(intact_ids, "event_id", "left_anti")).frame)
     quarantine.upsert(repaired.frame.withColumn(REMOVED, F.lit(True)))
     return landed
+
+
+def recover_rejects(messages: DataFrame, quarantine: Table, raw: Table) -> int:
+    """Quarantine the unstorable ``messages`` and replay them at once, decoding the topic only one time."""
+    with cached(decoding.triage(messages).select(*POSITION, "event_id", "storable", "payload")) as triaged:
+        quarantine.upsert(decoding.rejected(triaged.frame))
+        return replay_rejects(quarantine, raw, sent_intact=decoding.accepted(triaged.frame))

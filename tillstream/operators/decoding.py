@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,11 +21,6 @@ def with_lineage(messages: DataFrame) -> DataFrame:
     return messages.withColumnsRenamed(_LINEAGE_NAMES)
 
 
-def as_messages(rows: DataFrame) -> DataFrame:
-    """The inverse of ``with_lineage``."""
-    return rows.withColumnsRenamed({new: old for old, new in _LINEAGE_NAMES.items()})
-
-
 def with_event_fields(rows: DataFrame, text: Column, fields: Collection[str] = EVENT_FIELDS) -> DataFrame:
     """Add the event ``fields`` of the JSON ``text`` as columns.
 
@@ -72,10 +69,14 @@ def accepted(triaged: DataFrame) -> DataFrame:
 
 
 def rejected(triaged: DataFrame) -> DataFrame:
-    """The other side of ``triage``: one row per position, with its reason and untouched payload."""
-    rejects = triaged.where("NOT storable").distinct()
-    keyed = rejects.withColumn("sent_keys", wire.top_level_keys(F.col("payload").cast("string")))
-    return keyed.withColumn("fault", rules.first_fault("sent_keys")).select(*POSITION, "fault.*", "payload")
+    """The other side of ``triage``: one row per position, with its reason and untouched payload.
+
+    Rejects are few, so decoding them again costs less than reading every message's fields from a cache.
+    """
+    text = F.col("payload").cast("string")
+    rejects = triaged.where("NOT storable").select(*POSITION, "payload").distinct()
+    examined = with_event_fields(rejects, text).withColumn("sent_keys", wire.top_level_keys(text))
+    return examined.withColumn("fault", rules.first_fault("sent_keys")).select(*POSITION, "fault.*", "payload")
 
 
 def _may_have_status(messages: DataFrame, statuses: Sequence[str]) -> DataFrame:
@@ -83,7 +84,4 @@ def _may_have_status(messages: DataFrame, statuses: Sequence[str]) -> DataFrame:
     if not statuses:
         return messages
     text = F.col("msg_value").cast("string")
-    possible = F.lit(False)
-    for status in statuses:
-        possible |= wire.may_contain(text, status)
-    return messages.where(possible)
+    return messages.where(reduce(or_, (wire.may_contain(text, status) for status in statuses)))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.operators.joins import possible_matches
 from tillstream.operators.positions import PositionSet
 from tillstream.schemas import POSITION
 from tillstream.workspace import Measured, measure
@@ -28,22 +29,27 @@ def lowest_position(rows: DataFrame, key: Sequence[str] = ("event_id",)) -> Data
 def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str] = ("event_id",)) -> DataFrame:
     """The rows to add to ``stored``, in which ``key`` and the position are each unique.
 
-    Rows that clash with a stored one go first, and only then does the lowest position of each key
-    win, so a skipped copy never hides a later good one. ``rows`` is read more than once.
+    Rows at a stored position go first, and only then does the lowest position of each key win, so a
+    skipped copy never hides a later good one. ``rows`` is read more than once, but shuffled only once.
 
-    The stored table is normally vast next to the new rows. While their keys measure small, the table's
-    key columns are scanned in place. Beyond that, the rows and the stored keys are shuffled by ``key``.
+    The stored table is normally vast next to the new rows. Only its key columns are read, and they
+    are scanned in place, not shuffled, unless the new rows run into the millions.
     """
-    keys = measure(rows.select(*dict.fromkeys([*key, *POSITION])))
-    if keys.small:
-        at_free_positions = _without_clashes(rows, stored, keys, POSITION)
-        return _without_clashes(lowest_position(at_free_positions, key), stored, keys, key)
+    claims = measure(rows.select(*dict.fromkeys([*key, *POSITION])))
+    if claims.small:
+        first_copies = lowest_position(_without_clashes(rows, stored, claims, POSITION), key)
+        return _without_clashes(first_copies, stored, claims, key)
 
-    at_free_positions = PositionSet.of(stored, within=rows).mark(rows, "_taken").where("NOT _taken").drop("_taken")
-    return lowest_position(at_free_positions, key).join(stored.select(*key), list(key), "left_anti")
+    first_copies = lowest_position(PositionSet.of(stored, within=rows).exclude_from(rows), key)
+    # The first copies leave their aggregate partitioned and sorted by key, just as a merge join needs them.
+    stored_keys = possible_matches(stored.select(*key), claims, key).hint("merge")
+    return first_copies.join(stored_keys, list(key), "left_anti")
 
 
-def _without_clashes(rows: DataFrame, stored: DataFrame, few_keys: Measured, columns: Sequence[str]) -> DataFrame:
-    """Drop the rows whose ``columns`` are stored. Stored keys are unique, so no more clash than ``few_keys`` has."""
-    clashes = stored.select(*columns).join(few_keys.for_join(*columns), list(columns), "left_semi")
+def _without_clashes(rows: DataFrame, stored: DataFrame, few_claims: Measured, columns: Sequence[str]) -> DataFrame:
+    """Drop the rows whose ``columns`` are stored.
+
+    Stored keys are unique, so no more of them clash than were claimed, and those too fit a broadcast.
+    """
+    clashes = stored.select(*columns).join(few_claims.for_join(*columns), list(columns), "left_semi")
     return rows.join(F.broadcast(clashes), list(columns), "left_anti")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,21 +15,22 @@ _MERGE_GROUPS = 256
 _SKETCH_ERROR = 3.5
 
 
-def frequent_values(rows: DataFrame, by: str, value: str, share: float, error: float) -> DataFrame:
-    """For each ``by``, the non-null values estimated to fill at least ``share`` of its rows.
+def frequent_values(rows: DataFrame, value: str, share: float, error: float, by: Sequence[str] = ()) -> DataFrame:
+    """The non-null values that are estimated to fill at least ``share`` of the rows of their ``by`` group.
 
     Returns ``by``, ``value``, ``rows_estimate`` and the exact ``all_rows``. An estimate is off by at
     most ``error`` of ``all_rows``, and ``error`` must be under half of ``share``.
     """
     counters = math.ceil(_SKETCH_ERROR / error)
-    most = math.ceil(1 / (share - error))
+    most_values = math.ceil(1 / (share - error))
     partial = (
         rows.where(F.col(value).isNotNull())
-        .groupBy(by, F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy(*by, F.spark_partition_id() % _MERGE_GROUPS)
         .agg(F.expr(f"approx_top_k_accumulate({value}, {counters}) AS sketch"), F.count("*").alias("seen"))
     )
-    merged = partial.groupBy(by).agg(
+    # The constant key keeps an empty input from yielding a row with no sketch in it.
+    merged = partial.groupBy(*by, F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("seen").alias("all_rows")
     )
-    leaders = merged.selectExpr(by, f"inline(approx_top_k_estimate(sketch, {most}))", "all_rows")
-    return leaders.toDF(by, value, "rows_estimate", "all_rows").where(f"rows_estimate >= {share} * all_rows")
+    leaders = merged.selectExpr(*by, f"inline(approx_top_k_estimate(sketch, {most_values}))", "all_rows")
+    return leaders.toDF(*by, value, "rows_estimate", "all_rows").where(f"rows_estimate >= {share} * all_rows")

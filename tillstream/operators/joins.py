@@ -1,20 +1,24 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows, or one side is vast."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.frequent import frequent_values
-from tillstream.workspace import Measured, shuffle_partitions
+from tillstream.session import fits_broadcast, shuffle_partitions
+from tillstream.workspace import Measured
 
 _SALT = "_salt"
 
 # Keys below this share of the rows are never treated as hot, which bounds the list of hot keys.
 _LEAST_HOT_SHARE = 1 / 2000
 
+# The size of a row that holds one 64-bit hash.
+_HASH_ROW_BYTES = 16
+
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", nulls_match: bool = False
@@ -40,15 +44,38 @@ def lookup(
         return join_on(rows, table.for_join(), keys, how, nulls_match)
 
     tasks = shuffle_partitions(rows.sparkSession)
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    share = max(0.5 / tasks, _LEAST_HOT_SHARE)
-    hashes = rows.select(F.lit(0).alias("everything"), key_hash.alias("key_hash"))
-    hot = [row.key_hash for row in frequent_values(hashes, "everything", "key_hash", share, share / 3).collect()]
-    if not hot:
+    key_hash = _key_hash(rows, keys)
+    hot_hashes = _hot_hashes(rows, key_hash, share=max(0.5 / tasks, _LEAST_HOT_SHARE))
+    if not hot_hashes:
         return join_on(rows, table.frame, keys, how, nulls_match)
 
-    is_hot = key_hash.isin(hot)
+    # The salt is the number of the task that reads the row, so a task that runs again salts alike.
+    is_hot = key_hash.isin(hot_hashes)
     salted = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % tasks).otherwise(0))
     salts = F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0))
     repeated = table.frame.withColumn(_SALT, F.explode(salts))
     return join_on(salted, repeated, [*keys, _SALT], how, nulls_match).drop(_SALT)
+
+
+def possible_matches(table: DataFrame, rows: Measured, keys: Sequence[str]) -> DataFrame:
+    """A part of a vast ``table`` that holds every row whose ``keys`` occur in ``rows``, for an exact join to follow.
+
+    While the keys' hashes fit a broadcast, the table is filtered by them where it lies, and only the
+    few rows that pass are shuffled later. Beyond that, the part is the whole table.
+    """
+    if not fits_broadcast(table.sparkSession, rows.rows * _HASH_ROW_BYTES):
+        return table
+    key_hash = _key_hash(table, keys)
+    wanted = F.broadcast(rows.frame.select(key_hash.alias("_wanted")))
+    return table.join(wanted, key_hash == F.col("_wanted"), "left_semi")
+
+
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys in the types that ``rows`` has for them, so that both sides of a join agree on it."""
+    return F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+
+
+def _hot_hashes(rows: DataFrame, key_hash: Column, share: float) -> list[int]:
+    """The hashes of the keys that fill about ``share`` of the rows or more: at most 1.5 / ``share`` numbers."""
+    hashes = rows.select(key_hash.alias("key_hash"))
+    return [row.key_hash for row in frequent_values(hashes, "key_hash", share, error=share / 3).collect()]

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillstream.operators.joins import join_on
-from tillstream.workspace import Measured, materialize, shuffle_partitions
+from tillstream.session import shuffle_partitions
+from tillstream.workspace import Measured, materialize
 
 _WHOLE, _IS_CUT, _SLICE = "_whole", "_is_cut", "_slice"
 

@@ -13,6 +13,14 @@ from tillstream.schemas import PARTITION, POSITION
 from tillstream.workspace import Measured, materialize
 
 
+def offset_spans(rows: DataFrame) -> DataFrame:
+    """The ``first_offset`` and ``last_offset`` that ``rows`` has in each topic partition."""
+    return rows.groupBy(*PARTITION).agg(
+        F.min("kafka_offset").alias("first_offset"),
+        F.max("kafka_offset").alias("last_offset"),
+    )
+
+
 @dataclass(frozen=True)
 class PositionSet:
     """An exact set of positions, packed 64 offsets to a row."""
@@ -20,23 +28,26 @@ class PositionSet:
     words: Measured
 
     @classmethod
-    def of(cls, stored: DataFrame, within: DataFrame) -> PositionSet:
-        """The positions of ``stored`` that lie in the offset range which ``within`` spans in their partition.
+    def of(cls, stored: DataFrame, within: DataFrame | None = None) -> PositionSet:
+        """The positions of ``stored``, or only those in the offset range that ``within`` spans in their partition.
 
-        A table overlaps new messages by no more than a replay, so the set is normally tiny.
+        A table overlaps new messages by no more than a replay, so within their range the set is normally tiny.
         """
-        ends = F.min("kafka_offset").alias("first_offset"), F.max("kafka_offset").alias("last_offset")
-        spans = materialize(within.groupBy(*PARTITION).agg(*ends))
-        words = (
-            lookup(stored.select(*POSITION), spans, PARTITION)
-            .where("kafka_offset BETWEEN first_offset AND last_offset")
-            .groupBy(*PARTITION, offsets.word("kafka_offset").alias("_word"))
-            .agg(offsets.bits("kafka_offset").alias("_bits"))
-        )
-        return cls(materialize(words))
+        positions = stored.select(*POSITION)
+        if within is not None:
+            spanned = lookup(positions, materialize(offset_spans(within)), PARTITION)
+            positions = spanned.where("kafka_offset BETWEEN first_offset AND last_offset")
+        words = positions.groupBy(*PARTITION, offsets.word("kafka_offset").alias("_word"))
+        return cls(materialize(words.agg(offsets.bits("kafka_offset").alias("_bits"))))
 
     def mark(self, rows: DataFrame, verdict: str) -> DataFrame:
         """``rows`` with the boolean column ``verdict``: whether the row's position is in the set."""
+        if not self.words.rows:
+            return rows.withColumn(verdict, F.lit(False))
         asking = rows.withColumn("_word", offsets.word("kafka_offset"))
         answered = lookup(asking, self.words, [*PARTITION, "_word"], "left")
         return answered.select(*rows.columns, offsets.is_set("_bits", "kafka_offset").alias(verdict))
+
+    def exclude_from(self, rows: DataFrame) -> DataFrame:
+        """The rows whose position is not in the set."""
+        return self.mark(rows, "_taken").where("NOT _taken").drop("_taken")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +21,10 @@ from tillstream.sources.snapshot import Snapshot
 from tillstream.sources.synthetic import invent_events
 from tillstream.streaming.minute_sales import read_closed_windows, start_closed_windows
 from tillstream.streaming.replay import replay_with_restarts
-from tillstream.streaming.runner import BACKLOG, few_state_partitions, launch, start_stream, upsert_into
-from tillstream.tables import Table, TableSpec, specs
+from tillstream.streaming.runner import BACKLOG, start_appending, start_stream, upsert_into
+from tillstream.streaming.tuning import State
+from tillstream.tables import Table, TableSpec, open_table, specs
+from tillstream.tables.database import scratch_database
 from tillstream.workspace import materialize
 
 
@@ -109,6 +113,13 @@ def stamp_load_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.read().groupBy("spark_batch_id", *PARTITION).agg(*stamps)
 
 
+def sink_jdbc_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic's exact minute totals, appended to a new table in the scratch database and read back."""
+    mart = open_table(spark, scratch_database(spark), replace(specs.MINUTE_SALES, name=f"sales_{uuid4().hex}"))
+    mart.append(windows.exact_sales(_sales(Snapshot(spark, data_dir))))
+    return mart.read().select(*WINDOW, *SALES_FIGURES)
+
+
 def sink_insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after the log's events were inserted into it, ignoring conflicts."""
     data = Snapshot(spark, data_dir)
@@ -190,8 +201,7 @@ def stream_append_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Snapshot(spark, data_dir)
     folder = f"{data.scratch}/valid_events"
     events = decoding.decode(data.topic.read_stream()).where(rules.is_loggable()).select(*POSITION, *EVENT_FIELDS)
-    writer = events.writeStream.outputMode("append").format("parquet").option("path", folder)
-    launch(spark, writer, data.checkpoint, BACKLOG).awaitTermination()
+    start_appending(events, folder, job="valid_events", checkpoint=data.checkpoint, trigger=BACKLOG).awaitTermination()
     return spark.read.schema(events.schema).parquet(folder)
 
 
@@ -235,5 +245,5 @@ def _upserting(data: Snapshot, totals: DataFrame, table: Table) -> Callable[...,
         job=table.spec.name,
         checkpoint=data.checkpoint,
         mode="update",
-        state_partitions=few_state_partitions(data.spark),
+        state=State.FEW_ROWS,
     )

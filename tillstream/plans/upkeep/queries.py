@@ -9,7 +9,7 @@ from tillstream.jobs.archive import archive_by_day
 from tillstream.jobs.backfill import backfill_minute_sales
 from tillstream.jobs.compaction import snapshot_latest_per_key
 from tillstream.jobs.publishing import republish
-from tillstream.jobs.quarantine import ACCEPTED_MESSAGES, replay_rejects, split_messages
+from tillstream.jobs.quarantine import recover_rejects
 from tillstream.operators import decoding
 from tillstream.operators.ordered import SortedGroups, rows_before
 from tillstream.reports.stored import added_since
@@ -42,10 +42,8 @@ def merge_event_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def reject_repair_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that the raw table gains when quarantined messages are repaired."""
     data = Snapshot(spark, data_dir)
-    accepted, quarantine = data.new_table(ACCEPTED_MESSAGES), data.new_table(specs.QUARANTINE)
     raw = data.copy_of(specs.RAW_EVENTS)
-    split_messages(data.messages, accepted, quarantine)
-    replay_rejects(quarantine, raw, sent_intact=accepted.read())
+    recover_rejects(data.messages, data.new_table(specs.QUARANTINE), raw)
     return added_since(raw.read(), data.raw).select(*EVENT_FIELDS, *POSITION)
 
 

@@ -152,5 +152,5 @@ def hot_keys(
 ) -> DataFrame:
     """The values that dominate each field. All that fill ``share`` of its rows appear, and none under half that."""
     values = decoding.decode(messages, fields).unpivot([], list(fields), "field_name", "hot_value")
-    frequent = frequent_values(values, "field_name", "hot_value", share=0.75 * share, error=share / 10)
+    frequent = frequent_values(values, "hot_value", share=0.75 * share, error=share / 10, by=["field_name"])
     return frequent.withColumnRenamed("all_rows", "field_rows")

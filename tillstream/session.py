@@ -1,4 +1,4 @@
-"""A Spark session with the settings this library runs best under. Any other session works too."""
+"""The Spark session: the settings this library runs best under, and what it needs to know about any session."""
 
 from __future__ import annotations
 
@@ -6,23 +6,51 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Caches live for one batch and hold mostly random ids, so compressing them doubles their cost for little gain.
+BATCH_CACHE_SETTINGS = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
 SETTINGS = {
+    **BATCH_CACHE_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this type has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streams build their plans anew in every batch; noting a call site per expression triples that cost.
+    # Streams build their plans anew in every batch. Noting a call site per expression triples that cost,
+    # and several streams together generate more classes than Spark remembers by default.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+BROADCAST_BYTES_SETTING = "spark.tillstream.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+
 
 def build_session(
     name: str = "tillstream", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Get or create a session. Without ``master``, the choice is left to ``spark-submit``."""
+    """Get or create a session. Without ``master``, the choice is left to ``spark-submit``.
+
+    The settings affect speed only, so the library gives the same results in any other session.
+    """
     builder = SparkSession.builder.appName(name).config(map=SETTINGS)
     if master:
         builder = builder.master(master)
     return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether ``size`` bytes may be broadcast. Nothing may if the session has broadcasts turned off."""
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    return size <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from tillstream.sources.commits import LANDING_GROUP
 from tillstream.sources.topics import DEFAULT_TOPIC
-from tillstream.streaming.landing import EVENT_TRIGGER
+from tillstream.streaming.runner import EVENT_TRIGGER
 from tillstream.tables import Database
 
 

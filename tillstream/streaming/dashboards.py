@@ -14,8 +14,8 @@ from tillstream.operators import decoding
 from tillstream.operators.windows import DEFAULT_LATENESS, by_window
 from tillstream.schemas import INSTANT, INT, LONG, TEXT, WINDOW_AMOUNT, WINDOW_COLUMNS, record
 from tillstream.sources.topics import Topic
-from tillstream.streaming.minute_sales import SALES_TRIGGER
-from tillstream.streaming.runner import Reporter, few_state_partitions, log_report, start_stream, upsert_into
+from tillstream.streaming.runner import SALES_TRIGGER, BatchWriter, Reporter, log_report, start_stream, upsert_into
+from tillstream.streaming.tuning import State
 from tillstream.tables import Table, TableSpec
 from tillstream.workspace import cached
 
@@ -62,6 +62,7 @@ def start_city_sales(
         checkpoint=checkpoint,
         trigger=trigger,
         mode="update",
+        state=State.PER_KEY,
         report=report,
     )
 
@@ -77,33 +78,44 @@ def start_top_products(
     lateness: timedelta = DEFAULT_LATENESS,
     report: Reporter = log_report,
 ) -> StreamingQuery:
-    """Keep a leaderboard of each window's products with the most revenue, ties going to the lowest id.
+    """Keep a leaderboard of each window's products with the most revenue, ties going to the lowest id."""
+    sales = decoding.sales(source.read_stream(), ["product_id"]).where("product_id IS NOT NULL")
+    figures = [metrics.items_count(), metrics.revenue()]
+    return start_stream(
+        by_window(sales, figures, keys=["product_id"], size=window, lateness=lateness).drop("window_end"),
+        _update_leaderboard(target.create(), places),
+        job="top_products",
+        checkpoint=checkpoint,
+        trigger=trigger,
+        mode="update",
+        state=State.PER_KEY,
+        report=report,
+    )
 
-    The state holds every product's total. Totals never fall, so the new leaders are among the old
-    leaders and the products that the batch changed.
-    """
-    target.create()
 
-    def leaders(totals: DataFrame) -> DataFrame:
-        # Spark applies the limit in each task before it shuffles, so a window's products never gather.
-        best_first = Window.partitionBy("window_start").orderBy(F.desc("revenue"), "product_id")
-        return totals.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= places)
+def _update_leaderboard(leaderboard: Table, places: int) -> BatchWriter:
+    """The batch writer for changed product totals.
+
+    Totals never fall, so the new leaders are among the old ones and the products that the batch changed.
+    Rows are keyed by place, so a displaced product is overwritten by the one that takes its place.
+    """
 
     def write(changed: DataFrame, batch_id: int) -> dict[str, int]:
-        with cached(leaders(changed.drop("window_end"))) as challengers:
+        with cached(_leaders(changed, places)) as challengers:
             if not challengers.rows:
                 return {"upserted": 0}
-            holders = target.read_matching(challengers, "window_start")
+            holders = leaderboard.read_matching(challengers, "window_start")
             newest = [F.max(name).alias(name) for name in ("items_count", "revenue")]
             contenders = challengers.frame.unionByName(holders).groupBy("window_start", "product_id").agg(*newest)
-            return {"upserted": target.upsert(leaders(contenders), batch_id)}
+            return {"upserted": leaderboard.upsert(_leaders(contenders, places), batch_id)}
 
-    sales = decoding.sales(source.read_stream(), ["product_id"]).where("product_id IS NOT NULL")
-    figures = [metrics.items_count(), metrics.revenue()]
-    totals = by_window(sales, figures, keys=["product_id"], size=window, lateness=lateness)
-    return start_stream(
-        totals, write, job="top_products", checkpoint=checkpoint, trigger=trigger, mode="update", report=report
-    )
+    return write
+
+
+def _leaders(totals: DataFrame, places: int) -> DataFrame:
+    # Spark applies the limit in each task before it shuffles, so a window's products never gather.
+    best_first = Window.partitionBy("window_start").orderBy(F.desc("revenue"), "product_id")
+    return totals.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= places)
 
 
 def start_topic_health(
@@ -138,6 +150,6 @@ def start_topic_health(
         checkpoint=checkpoint,
         trigger=trigger,
         mode="update",
+        state=State.FEW_ROWS,
         report=report,
-        state_partitions=few_state_partitions(source.spark),
     )

@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.functions import rules
 from tillstream.operators import decoding
 from tillstream.sources.topics import Topic
-from tillstream.streaming.landing import EVENT_TRIGGER, land_into
-from tillstream.streaming.runner import Reporter, log_report, start_stream
+from tillstream.streaming.landing import land_into
+from tillstream.streaming.runner import EVENT_TRIGGER, Reporter, log_report, start_stream
 from tillstream.tables import Table, open_table
 from tillstream.tables.specs import EVENT_LOG_QUARANTINE
 

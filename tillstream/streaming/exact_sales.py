@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,33 +40,46 @@ def start_exact_rebuild(
     lie. It may come in a later batch than a copy it displaces, so the minutes of both are totalled
     again, and a minute that is left without sales is removed.
     """
-    target.create()
-    counted = open_table(source.spark, checkpoint, _COUNTED_SALES)
-    minute = utc.floor_to("event_time", utc.MINUTE).alias("window_start")
-
-    def count_first(sales: DataFrame, batch_id: int) -> int:
-        counted.replace(lowest_position(sales))
-        return target.upsert(windows.exact_sales(counted.read()), batch_id)
-
-    def count_more(sales: DataFrame, batch_id: int) -> int:
+    rebuild = _Rebuild(target.create(), open_table(source.spark, checkpoint, _COUNTED_SALES))
+    sales = decoding.with_canonical_id(decoding.sales(source.read_stream(), ["order_id"]))
+    return start_stream(
+        sales.select(*_COUNTED_SALES.schema.names),
+        rebuild.write,
+        job="exact_rebuild",
+        checkpoint=checkpoint,
+        trigger=trigger,
+        report=report,
+    )
+
+
+@dataclass(frozen=True)
+class _Rebuild:
+    mart: Table
+    counted: Table
+
+    def write(self, sales: DataFrame, batch_id: int) -> dict[str, int]:
+        count = self._count_more if batch_id else self._count_first
+        return {"upserted": count(sales, batch_id)}
+
+    def _count_first(self, sales: DataFrame, batch_id: int) -> int:
+        self.counted.replace(lowest_position(sales))
+        return self.mart.upsert(windows.exact_sales(self.counted.read()), batch_id)
+
+    def _count_more(self, sales: DataFrame, batch_id: int) -> int:
+        """Let the batch's sales compete with the counted copies, and total the minutes of both again."""
+        minute = utc.floor_to("event_time", utc.MINUTE).alias("window_start")
         with cached(lowest_position(sales)) as batch:
-            rivals = batch.frame.unionByName(counted.read_matching(batch, "event_id"))
+            rivals = batch.frame.unionByName(self.counted.read_matching(batch, "event_id"))
             winners = lowest_position(rivals)
-            after = counted.read().join(batch.for_join("event_id"), "event_id", "left_anti").unionByName(winners)
+            unchallenged = self.counted.read().join(batch.for_join("event_id"), "event_id", "left_anti")
+            counting = unchallenged.unionByName(winners).select("*", minute)
             with cached(rivals.select(minute).distinct()) as touched:
-                totals = windows.exact_sales(lookup(after.select("*", minute), touched, ["window_start"]))
+                totals = windows.exact_sales(lookup(counting, touched, ["window_start"]))
                 # The mart goes first: a replay must still find the displaced copies to know their minutes.
-                written = target.upsert(_or_removed(touched.frame, totals), batch_id)
-            counted.upsert(winners)
+                written = self.mart.upsert(_or_removed(touched.frame, totals), batch_id)
+            self.counted.upsert(winners)
         return written
 
-    def write(sales: DataFrame, batch_id: int) -> dict[str, int]:
-        return {"upserted": (count_more if batch_id else count_first)(sales, batch_id)}
-
-    sales = decoding.with_canonical_id(decoding.sales(source.read_stream(), ["order_id"]))
-    stream = sales.select(*_COUNTED_SALES.schema.names)
-    return start_stream(stream, write, job="exact_rebuild", checkpoint=checkpoint, trigger=trigger, report=report)
-
 
 def _or_removed(minutes: DataFrame, totals: DataFrame) -> DataFrame:
     """A row for each of ``minutes``: its totals, or a removal if it has none."""

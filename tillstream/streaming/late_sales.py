@@ -26,6 +26,7 @@ LATE_SALES = TableSpec(
     "late_sales", record({**_SALE, "window_start": INSTANT, "cutoff": INSTANT, "copies": LONG}), key=POSITION
 )
 
+# The job's memory, kept in its checkpoint folder: the newest sale of each delivery so far.
 _NEWEST_SALES = TableSpec("newest_sales", record({"delivery": LONG, "newest": INSTANT}), key=("delivery",))
 
 
@@ -53,13 +54,7 @@ def start_late_sales(
                 return {"dropped": 0}
             seen = newest_sales.read().union(batch.frame.select("delivery", "event_time"))
             newest_sales.replace(seen.groupBy("delivery").agg(F.max("newest").alias("newest")))
-
-            deliveries = SortedGroups.whole(newest_sales.read(), ["delivery"]).scan(clock=max_before(F.col("newest")))
-            cutoffs = materialize(deliveries.rows.select("delivery", utc.shifted("clock", -lateness).alias("cutoff")))
-            judged = lookup(batch.frame, cutoffs, ["delivery"])
-            dropped = judged.where(utc.shifted("window_start", utc.MINUTE) <= F.col("cutoff"))
-            per_position = dropped.groupBy(*_SALE, "window_start", "cutoff").agg(F.count("*").alias("copies"))
-            return {"dropped": target.upsert(per_position, batch_id)}
+            return {"dropped": target.upsert(_dropped(batch.frame, _cutoffs(newest_sales.read(), lateness)), batch_id)}
 
     stream = decoding.sales(source.read_stream()).select(
         *_SALE,
@@ -67,3 +62,13 @@ def start_late_sales(
         utc.period_number("kafka_timestamp", DELIVERY_PERIOD).alias("delivery"),
     )
     return start_stream(stream, write, job="late_sales", checkpoint=checkpoint, trigger=trigger, report=report)
+
+
+def _cutoffs(newest_sales: DataFrame, lateness: timedelta) -> Measured:
+    deliveries = SortedGroups.whole(newest_sales, ["delivery"]).scan(clock=max_before(F.col("newest")))
+    return materialize(deliveries.rows.select("delivery", utc.shifted("clock", -lateness).alias("cutoff")))
+
+
+def _dropped(sales: DataFrame, cutoffs: Measured) -> DataFrame:
+    too_late = lookup(sales, cutoffs, ["delivery"]).where(utc.shifted("window_start", utc.MINUTE) <= F.col("cutoff"))
+    return too_late.groupBy(*_SALE, "window_start", "cutoff").agg(F.count("*").alias("copies"))

@@ -14,8 +14,7 @@ from tillstream.functions.lifecycle import has_status, stage
 from tillstream.operators import decoding
 from tillstream.schemas import INSTANT, LONG, TEXT, record
 from tillstream.sources.topics import Topic
-from tillstream.streaming.landing import EVENT_TRIGGER
-from tillstream.streaming.runner import Reporter, log_report, start_stream
+from tillstream.streaming.runner import EVENT_TRIGGER, Reporter, log_report, start_stream
 from tillstream.tables import Table, TableSpec
 from tillstream.workspace import cached
 
@@ -50,10 +49,8 @@ def start_order_state(
         with cached(_merged(states)) as batch:
             if not batch.rows:
                 return {"changed": 0}
-            stored = target.read_matching(batch, "order_id")
-            both = stored.withColumn("before", F.struct(*_COLUMNS)).unionByName(batch.frame, allowMissingColumns=True)
-            merged = _merged(both, F.max("before").alias("before"))
-            return {"changed": target.upsert(merged.where(~F.struct(*_COLUMNS).eqNullSafe(F.col("before"))), batch_id)}
+            changed = _changed(target.read_matching(batch, "order_id"), batch.frame)
+            return {"changed": target.upsert(changed, batch_id)}
 
     stream = _as_states(decoding.storable_events(source.read_stream()))
     return start_stream(stream, write, job="order_state", checkpoint=checkpoint, trigger=trigger, report=report)
@@ -66,7 +63,15 @@ def _as_states(events: DataFrame) -> DataFrame:
     return events.withColumns(times).select(*_COLUMNS)
 
 
+def _changed(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The merged states that differ from the stored ones."""
+    state = F.struct(*_COLUMNS)
+    both = stored.withColumn("before", state).unionByName(arrived, allowMissingColumns=True)
+    return _merged(both, F.max("before").alias("before")).where(~state.eqNullSafe(F.col("before")))
+
+
 def _merged(states: DataFrame, *extras: Column) -> DataFrame:
+    """One state per order, with any ``extras`` aggregated along."""
     merged = states.groupBy("order_id").agg(
         F.max(F.struct("last_event_time", stage().alias("stage"), "status", "customer_id")).alias("last"),
         F.min("first_event_time").alias("first_event_time"),

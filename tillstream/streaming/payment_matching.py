@@ -6,9 +6,10 @@ job reduces an order to its first creation before it looks at the payments, so t
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,8 +19,7 @@ from tillstream.operators import decoding
 from tillstream.operators.joins import lookup
 from tillstream.schemas import INSTANT, LONG, TEXT, record
 from tillstream.sources.topics import Topic
-from tillstream.streaming.landing import EVENT_TRIGGER
-from tillstream.streaming.runner import Reporter, log_report, start_stream
+from tillstream.streaming.runner import EVENT_TRIGGER, Reporter, log_report, start_stream
 from tillstream.tables import Table, TableSpec, open_table
 from tillstream.workspace import Measured, cached
 
@@ -50,41 +50,12 @@ def start_payment_matching(
     Time is the newest send time of any message, so an order expires without a message of its own,
     and a replay of the topic gives the same outcomes.
     """
-    spark = source.spark
-    target.create()
-    payments, clock = (open_table(spark, checkpoint, spec) for spec in (_PAYMENTS, _CLOCK))
-    deadline = utc.shifted("created_at", time_to_pay)
-
-    def advance_clock(sent_micros: int) -> int:
-        stored = clock.read().first()
-        if stored is not None and stored.sent_micros >= sent_micros:
-            return stored.sent_micros
-        clock.replace(spark.sql("SELECT :sent AS sent_micros", {"sent": sent_micros}))
-        return sent_micros
-
-    def first_payments(orders: Measured) -> DataFrame:
-        in_time = lookup(payments.read(), orders, ["order_id"]).where(
-            F.col("paid_at").between(F.col("created_at"), deadline)
-        )
-        offers = in_time.unionByName(orders.frame, allowMissingColumns=True)
-        return offers.groupBy("order_id", "created_at").agg(F.min("paid_at").alias("paid_at"))
-
-    def write(messages: DataFrame, batch_id: int) -> dict[str, int]:
-        with cached(messages, newest=F.max("sent_micros")) as batch:
-            if not batch.rows:
-                return {"changed": 0}
-            overdue = deadline < utc.instant(advance_clock(batch.figures["newest"]))
-            events = batch.frame.where("relevant")
-            payments.append(events.where(has_status("paid")).selectExpr("order_id", "event_time AS paid_at"))
-
-            with cached(events.groupBy("order_id").agg(first_time("created").alias("created_at"))) as touched:
-                known = target.read_matching(touched, "order_id")
-                expiring = target.read().where((F.col("outcome") == "waiting") & overdue)
-                creations = known.union(expiring).select("order_id", "created_at").union(touched.frame).dropna()
-                with cached(creations.groupBy("order_id").agg(F.min("created_at").alias("created_at"))) as orders:
-                    outcome = F.when(F.isnotnull("paid_at"), "paid").when(overdue, "expired").otherwise("waiting")
-                    return {"changed": target.upsert(first_payments(orders).withColumn("outcome", outcome), batch_id)}
-
+    matcher = _Matcher(
+        matches=target.create(),
+        payments=open_table(source.spark, checkpoint, _PAYMENTS),
+        clock=open_table(source.spark, checkpoint, _CLOCK),
+        time_to_pay=time_to_pay,
+    )
     stream = decoding.decode(source.read_stream()).select(
         F.unix_micros("kafka_timestamp").alias("sent_micros"),
         (rules.is_storable() & has_status("created", "paid")).alias("relevant"),
@@ -92,4 +63,55 @@ def start_payment_matching(
         "status",
         "event_time",
     )
-    return start_stream(stream, write, job="payment_matching", checkpoint=checkpoint, trigger=trigger, report=report)
+    return start_stream(
+        stream, matcher.write, job="payment_matching", checkpoint=checkpoint, trigger=trigger, report=report
+    )
+
+
+@dataclass(frozen=True)
+class _Matcher:
+    matches: Table
+    payments: Table
+    clock: Table
+    time_to_pay: timedelta
+
+    @property
+    def _deadline(self) -> Column:
+        return utc.shifted("created_at", self.time_to_pay)
+
+    def write(self, messages: DataFrame, batch_id: int) -> dict[str, int]:
+        with cached(messages, newest=F.max("sent_micros")) as batch:
+            if not batch.rows:
+                return {"changed": 0}
+            overdue = self._deadline < self._advance_clock(batch.figures["newest"])
+            events = batch.frame.where("relevant")
+            self.payments.append(events.where(has_status("paid")).selectExpr("order_id", "event_time AS paid_at"))
+
+            outcome = F.when(F.isnotnull("paid_at"), "paid").when(overdue, "expired").otherwise("waiting")
+            with (
+                cached(events.groupBy("order_id").agg(first_time("created").alias("created_at"))) as touched,
+                cached(self._orders_to_judge(touched, overdue)) as orders,
+            ):
+                judged = self._with_first_payment(orders).withColumn("outcome", outcome)
+                return {"changed": self.matches.upsert(judged, batch_id)}
+
+    def _advance_clock(self, sent_micros: int) -> Column:
+        """Record a send time if it is the newest so far, and return the newest."""
+        stored = self.clock.read().first()
+        if stored is not None and stored.sent_micros >= sent_micros:
+            return utc.instant(stored.sent_micros)
+        self.clock.replace(self.clock.spark.sql("SELECT :sent AS sent_micros", {"sent": sent_micros}))
+        return utc.instant(sent_micros)
+
+    def _orders_to_judge(self, touched: Measured, overdue: Column) -> DataFrame:
+        """The first creation of each order that the batch has an event of, or whose time has just run out."""
+        known = self.matches.read_matching(touched, "order_id")
+        expiring = self.matches.read().where((F.col("outcome") == "waiting") & overdue)
+        creations = known.union(expiring).select("order_id", "created_at").union(touched.frame).dropna()
+        return creations.groupBy("order_id").agg(F.min("created_at").alias("created_at"))
+
+    def _with_first_payment(self, orders: Measured) -> DataFrame:
+        payments = lookup(self.payments.read(), orders, ["order_id"])
+        in_time = payments.where(F.col("paid_at").between(F.col("created_at"), self._deadline))
+        paid_or_not = in_time.unionByName(orders.frame, allowMissingColumns=True)
+        return paid_or_not.groupBy("order_id", "created_at").agg(F.min("paid_at").alias("paid_at"))

@@ -12,8 +12,7 @@ from tillstream.operators.joins import lookup
 from tillstream.operators.quantiles import exact_percentiles
 from tillstream.schemas import LONG, POSITION, POSITION_COLUMNS, PRICE, TEXT, record
 from tillstream.sources.topics import Topic
-from tillstream.streaming.landing import EVENT_TRIGGER
-from tillstream.streaming.runner import Reporter, log_report, start_stream
+from tillstream.streaming.runner import EVENT_TRIGGER, Reporter, log_report, start_stream
 from tillstream.tables import Table, TableSpec
 from tillstream.workspace import materialize
 

@@ -3,34 +3,24 @@
 from __future__ import annotations
 
 import logging
-import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
 
-from tillstream.files import Files
+from tillstream.streaming.tuning import State, stream_settings, while_starting
 from tillstream.tables import Table
-from tillstream.workspace import shuffle_partitions
 
 logger = logging.getLogger("tillstream")
 
 # The trigger that works off what the topic holds now, and then stops.
 BACKLOG = "backlog"
 
-# On a local disk, the default checkpoint manager starts some twenty shell processes per state file,
-# and its checksum files only repeat those that the local file system writes anyway.
-_LOCAL_CHECKPOINT_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
-
-_starting = threading.Lock()
+# The default triggers of the jobs that store single events, and of those that keep totals.
+EVENT_TRIGGER = "5 seconds"
+SALES_TRIGGER = "10 seconds"
 
 
 @dataclass(frozen=True)
@@ -51,6 +41,30 @@ def log_report(report: BatchReport) -> None:
     logger.info("%s batch %d: %s", report.job, report.batch_id, counts)
 
 
+class ProgressLog(StreamingQueryListener):
+    """Logs what only Spark knows about each batch: its speed, its state and what it dropped as late."""
+
+    def onQueryStarted(self, event) -> None:
+        logger.info("%s has started", event.name)
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+        logger.log(
+            logging.WARNING if dropped else logging.INFO,
+            "%s batch %d: messages=%d milliseconds=%d state_rows=%d late_groups_dropped=%d",
+            progress.name,
+            progress.batchId,
+            progress.numInputRows,
+            progress.batchDuration,
+            sum(state.numRowsTotal for state in progress.stateOperators),
+            dropped,
+        )
+
+    def onQueryTerminated(self, event) -> None:
+        logger.info("Stream %s has %s", event.id, "failed" if event.exception else "stopped")
+
+
 def upsert_into(table: Table) -> BatchWriter:
     """The batch writer for a stream that emits whole, current rows. Replaying a batch is harmless."""
     table.create()
@@ -65,8 +79,8 @@ def start_stream(
     checkpoint: str,
     trigger: str,
     mode: str = "append",
+    state: State = State.NONE,
     report: Reporter = log_report,
-    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Hand each micro-batch of ``stream`` to ``write``, every ``trigger`` interval or as one ``BACKLOG``.
 
@@ -78,45 +92,25 @@ def start_stream(
         report(BatchReport(job, batch_id, write(batch, batch_id)))
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
-    return launch(stream.sparkSession, writer, checkpoint, trigger, state_partitions)
+    return _launch(stream.sparkSession, writer, job, checkpoint, trigger, state)
 
 
-def launch(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: str, state_partitions: int | None = None
+def start_appending(
+    stream: DataFrame, folder: str, *, job: str, checkpoint: str, trigger: str, state: State = State.NONE
 ) -> StreamingQuery:
-    """Start a configured writer. A checkpoint keeps its first number of ``state_partitions`` for life."""
-    settings = dict(_LOCAL_CHECKPOINT_SETTINGS) if Files(spark, checkpoint).is_local else {}
-    if state_partitions is not None:
-        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-    timing = {"availableNow": True} if trigger == BACKLOG else {"processingTime": trigger}
-    with _while_starting(spark, settings):
-        return writer.option("checkpointLocation", checkpoint).trigger(**timing).start()
+    """Append each row of ``stream`` to a Parquet folder exactly once, through Spark's own file sink."""
+    writer = stream.writeStream.outputMode("append").format("parquet").option("path", folder)
+    return _launch(stream.sparkSession, writer, job, checkpoint, trigger, state)
 
 
-@contextmanager
-def _while_starting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so its own need be in force only that long."""
-    with _starting:
-        usual = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in usual.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
-
-
-def few_state_partitions(spark: SparkSession) -> int:
-    """State partitions for totals that are kept per minute and nothing finer.
-
-    Tasks reduce their rows to one per minute before the shuffle, so little reaches the state, while
-    every state partition costs a file in every batch.
-    """
-    return max(2, min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism) // 4)
+def _launch(
+    spark: SparkSession, writer: DataStreamWriter, job: str, checkpoint: str, trigger: str, state: State
+) -> StreamingQuery:
+    timing = {"availableNow": True} if trigger == BACKLOG else {"processingTime": trigger}
+    # Spark wants running streams to have distinct names, and one job may run for several deployments.
+    writer = writer.queryName(f"{job} ({checkpoint})").option("checkpointLocation", checkpoint).trigger(**timing)
+    with while_starting(spark, stream_settings(spark, checkpoint, state)):
+        return writer.start()
 
 
 def run_to_end(start: Callable[[], StreamingQuery], restarts: int = 2) -> None:

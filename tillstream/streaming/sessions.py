@@ -19,8 +19,7 @@ from tillstream.functions.lifecycle import has_status
 from tillstream.operators import decoding
 from tillstream.schemas import INSTANT, LONG, TOTAL_AMOUNT, record
 from tillstream.sources.topics import Topic
-from tillstream.streaming.landing import EVENT_TRIGGER
-from tillstream.streaming.runner import Reporter, log_report, start_stream
+from tillstream.streaming.runner import EVENT_TRIGGER, Reporter, log_report, start_stream
 from tillstream.tables import REMOVED, Table, TableSpec
 from tillstream.workspace import cached
 
@@ -70,6 +69,7 @@ def start_customer_sessions(
 
 
 def _spans(events: DataFrame, gap: timedelta) -> DataFrame:
+    """Each customer's events as one provisional session per stretch of the clock that is ``gap`` long."""
     spans = events.groupBy("customer_id", utc.period_number("event_time", gap).alias("stretch")).agg(
         F.min("event_time").alias("session_start"),
         F.max("event_time").alias("session_end"),
@@ -79,17 +79,23 @@ def _spans(events: DataFrame, gap: timedelta) -> DataFrame:
     return spans.drop("stretch")
 
 
-def _changed_sessions(pieces: DataFrame, gap: timedelta, batch_id: int) -> DataFrame:
-    """Merge new spans (without a batch id) and stored sessions. Returns the rows to write or remove."""
+def _numbered(pieces: DataFrame, gap: timedelta) -> DataFrame:
+    """Add the number of the ``session`` that each piece belongs to, and whether the piece ``opens`` it."""
     in_order = Window.partitionBy("customer_id").orderBy("session_start", "spark_batch_id")
     reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(utc.micros_between(reached, "session_start") > utc.micros(gap), F.lit(True))
-    pieces = pieces.withColumn("opens", opens).withColumn("session", F.count_if("opens").over(in_order))
+    return pieces.withColumn("opens", opens).withColumn("session", F.count_if("opens").over(in_order))
+
 
+def _changed_sessions(pieces: DataFrame, gap: timedelta, batch_id: int) -> DataFrame:
+    """Merge new spans, which have no batch id, and stored sessions. Returns the rows to write or remove.
+
+    The piece that opens a session carries its totals, and stored sessions that start later are removed.
+    """
     session = Window.partitionBy("customer_id", "session")
     is_new = F.col("spark_batch_id").isNull()
     already_counted = F.bool_or(F.col("spark_batch_id").eqNullSafe(batch_id)).over(session)
-    merged = pieces.withColumns(
+    merged = _numbered(pieces, gap).withColumns(
         {
             "grows": F.bool_or(is_new).over(session) & ~already_counted,
             REMOVED: ~is_new & (F.col("session_start") > F.min("session_start").over(session)),

@@ -60,6 +60,10 @@ class Table(ABC):
     def read(self) -> DataFrame:
         """The current rows, with the declared schema."""
 
+    @abstractmethod
+    def read_matching(self, wanted: Measured, column: str) -> DataFrame:
+        """The current rows whose ``column``, which must be part of the key, has a value found in ``wanted``."""
+
     @abstractmethod
     def append(self, rows: DataFrame, batch_id: int = NO_BATCH) -> int:
         """Add rows whose keys the caller knows to be new."""
@@ -69,7 +73,7 @@ class Table(ABC):
         """Add rows read from a topic, ignoring conflicts, so that a replay adds nothing.
 
         Rows whose key or position is already stored are skipped first. Of the rest, each key keeps
-        the row at the lowest position.
+        the row at the lowest position. ``rows`` is read more than once.
         """
 
     @abstractmethod
@@ -80,10 +84,6 @@ class Table(ABC):
     def replace(self, rows: DataFrame, batch_id: int = NO_BATCH) -> int:
         """Make ``rows`` the table's whole content."""
 
-    def read_matching(self, wanted: Measured, column: str) -> DataFrame:
-        """The current rows whose ``column``, which must be part of the key, has a value found in ``wanted``."""
-        return self.read().join(wanted.for_join(column), column, "left_semi").select(*self.spec.schema.names)
-
     def check_unique_keys(self) -> None:
         """Raise ``ValueError`` if any key occurs twice."""
         rows = self.read()
@@ -91,9 +91,9 @@ class Table(ABC):
             rows.groupBy(*key).count().where("count > 1").select(F.to_json(F.struct(*key)).alias("key"))
             for key in self.spec.unique_keys
         ]
-        repeated = reduce(DataFrame.union, repeats).agg(F.count("key"), F.min("key")).first()
-        if repeated[0]:
-            raise ValueError(f"{self.spec.name} holds {repeated[0]} repeated keys, such as {repeated[1]}")
+        count, example = reduce(DataFrame.union, repeats).agg(F.count("key"), F.min("key")).first()
+        if count:
+            raise ValueError(f"{self.spec.name} holds {count} repeated keys, such as {example}")
 
 
 def stamp(rows: DataFrame, spec: TableSpec, batch_id: int = NO_BATCH) -> DataFrame:

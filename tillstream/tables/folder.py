@@ -1,17 +1,14 @@
 """A table kept as Parquet files in a folder.
 
-Plain Parquet has no transactions, so every write goes to a new subfolder of ``data`` and counts
-only once a numbered file in ``_commits`` lists it. A failed write is therefore invisible, nothing
-that is being read is ever overwritten, and a write costs as much as its own rows: an upsert is
-stored as a set of changes, which ``read`` lays over the older rows.
+Every write is one Spark job into a new subfolder of ``data``, followed by a new manifest. It costs
+as much as its own rows, however large the table is: an upsert is stored as a set of changes, which
+``read`` lays over the older rows with an anti join.
 """
 
 from __future__ import annotations
 
 import dataclasses
-import json
 import time
-from bisect import bisect_left
 from collections import deque
 from collections.abc import Callable
 from typing import NamedTuple
@@ -23,14 +20,10 @@ from pyspark.sql import types as T
 from tillstream.files import Files, OwnFolders
 from tillstream.operators.dedup import lowest_position, unseen
 from tillstream.operators.joins import join_on
+from tillstream.session import shuffle_partitions
 from tillstream.tables.base import NO_BATCH, REMOVED, Table, TableSpec, stamp
-from tillstream.workspace import Measured, shuffle_partitions
-
-_VERSION = "_version"
-_CHANGE_MARKS = (T.StructField(REMOVED, T.BooleanType()), T.StructField(_VERSION, T.LongType()))
-
-# The commit file says that a folder is complete, so it needs no marker of its own.
-_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+from tillstream.tables.manifest import Manifest, ManifestFolder, Part
+from tillstream.workspace import Measured
 
 # A stream adds a part per batch. Beyond this many, the newest are merged.
 MAX_PARTS = 24
@@ -38,26 +31,18 @@ MAX_PARTS = 24
 # How long readers may go on using a part after it has left the table.
 RETENTION_SECONDS = 24 * 3600
 
+# Changes are folded into the base rows once they have grown to this share of them.
+_COMPACTION_SHARE = 0.25
 
-class Part(NamedTuple):
-    """Parquet data: a subfolder of ``data`` by name, or files outside the table by full path."""
-
-    location: str
-    size: int
-
-
-@dataclasses.dataclass(frozen=True)
-class Commit:
-    """One version of a table: ``base`` rows, overlaid by ``changes``, each oldest first."""
+# Each changed row carries the version of the table that it was written for.
+_VERSION = "_version"
+_CHANGE_MARKS = (T.StructField(REMOVED, T.BooleanType()), T.StructField(_VERSION, T.LongType()))
 
-    version: int = -1
-    base: tuple[Part, ...] = ()
-    changes: tuple[Part, ...] = ()
-    last_serial: int | None = 0
+# The manifest says that a folder is complete, so it needs no marker of its own.
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
-    @property
-    def parts(self) -> tuple[Part, ...]:
-        return self.base + self.changes
+# The bits of ``monotonically_increasing_id`` that count the rows within a task.
+_ROW_IN_TASK_BITS = 2**33 - 1
 
 
 class _Written(NamedTuple):
@@ -73,13 +58,18 @@ class FolderTable(Table):
         super().__init__(spark, spec)
         self.path = path.rstrip("/")
         self._files = OwnFolders(spark, f"{self.path}/data")
+        self._manifests = ManifestFolder(self._files, f"{self.path}/_manifests")
         self._change_schema = T.StructType([*spec.schema, *_CHANGE_MARKS])
-        self._known = Commit()
         self._retired: deque[tuple[float, str]] = deque()
 
+    @property
+    def version(self) -> int:
+        """Rises with every write that changes the table; -1 while the table is absent."""
+        return self._manifests.latest().version
+
     def create(self) -> FolderTable:
-        if self._latest().version < 0:
-            self._commit(Commit())
+        if self.version < 0:
+            self._publish(Manifest())
         return self
 
     def create_from(self, parquet_path: str) -> FolderTable:
@@ -87,46 +77,41 @@ class FolderTable(Table):
 
         No data moves: the files are read where they lie and are never changed, so they must stay.
         """
-        if self._latest().version < 0:
+        if self.version < 0:
             files = Files(self.spark, parquet_path)
-            origin = Part(files.absolute(parquet_path), files.size(parquet_path))
-            self._commit(Commit(), base=(origin,), last_serial=None)
+            original = Part(files.absolute(parquet_path), files.size(parquet_path))
+            self._publish(Manifest(), base=(original,), last_serial=None)
         return self
 
-    @property
-    def version(self) -> int:
-        """Rises with every write that changes the table; -1 while the table is absent."""
-        return self._latest().version
-
     def read(self) -> DataFrame:
-        return self._rows(self._latest())
+        return self._rows(self._manifests.latest())
 
     def read_matching(self, wanted: Measured, column: str) -> DataFrame:
         """The parts are narrowed before they are overlaid, so a small batch never shuffles a large table."""
-        return self._rows(self._latest(), lambda rows: rows.join(wanted.for_join(column), column, "left_semi"))
+        return self._rows(self._manifests.latest(), lambda rows: rows.join(wanted.for_join(column), column, "semi"))
 
     def append(self, rows: DataFrame, batch_id: int = NO_BATCH) -> int:
-        return self._add(self._latest(), rows, batch_id, overlay=False)
+        return self._add(self._manifests.latest(), rows, batch_id, replacing=False)
 
     def insert_new(self, rows: DataFrame, batch_id: int = NO_BATCH) -> int:
-        seen, key = self._latest(), self.spec.key
-        fresh = unseen(rows, self._rows(seen), key) if seen.parts else lowest_position(rows, key)
-        return self._add(seen, fresh, batch_id, overlay=False)
+        current, key = self._manifests.latest(), self.spec.key
+        new_rows = unseen(rows, self._rows(current), key) if current.parts else lowest_position(rows, key)
+        return self._add(current, new_rows, batch_id, replacing=False)
 
     def upsert(self, rows: DataFrame, batch_id: int = NO_BATCH) -> int:
-        seen = self._latest()
-        return self._add(seen, rows, batch_id, overlay=bool(seen.parts))
+        current = self._manifests.latest()
+        return self._add(current, rows, batch_id, replacing=bool(current.parts))
 
     def replace(self, rows: DataFrame, batch_id: int = NO_BATCH) -> int:
-        seen = self._latest()
-        written = self._write(self._prepared(seen, rows, batch_id))
-        self._commit(seen, base=written.parts, changes=(), last_serial=written.last_serial)
+        current = self._manifests.latest()
+        written = self._write(_without_removals(self._stamped(current, rows, batch_id)))
+        self._publish(current, base=written.parts, changes=(), last_serial=written.last_serial)
         return written.rows
 
     def compact(self) -> None:
         """Rewrite the table as one part, which then reads as plain Parquet with nothing to overlay."""
-        seen = self._latest()
-        self._commit(seen, base=self._write(self._rows(seen)).parts, changes=())
+        current = self._manifests.latest()
+        self._publish(current, base=self._write(self._rows(current)).parts, changes=())
 
     def unused_folders(self) -> list[str]:
         """Data folders outside the current version.
@@ -134,19 +119,21 @@ class FolderTable(Table):
         A writer clears away only what it wrote itself, so those of earlier runs are listed here for
         an operator to remove while no job is using the table.
         """
-        in_use = {part.location for part in self._latest().parts}
+        in_use = {part.location for part in self._manifests.latest().parts}
         return [self._folder(name) for name in self._files.names(f"{self.path}/data") if name not in in_use]
 
-    def _rows(self, commit: Commit, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    # Reading
+
+    def _rows(self, manifest: Manifest, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         schema, key = self.spec.schema, self.spec.key
-        base = narrow(self._scan(commit.base, schema))
-        if not commit.changes:
+        base = narrow(self._scan(manifest.base, schema))
+        if not manifest.changes:
             return base.select(*schema.names)
-        changes = narrow(self._scan(commit.changes, self._change_schema))
-        null_keys = any(schema[name].nullable for name in key)
-        untouched = join_on(base, changes.select(*key), key, "left_anti", nulls_match=null_keys)
-        current = self._newest(changes) if len(commit.changes) > 1 else changes
-        return untouched.select(*schema.names).union(current.where(f"NOT {REMOVED}").select(*schema.names))
+        changes = narrow(self._scan(manifest.changes, self._change_schema))
+        has_null_keys = any(schema[name].nullable for name in key)
+        untouched = join_on(base, changes.select(*key), key, "left_anti", nulls_match=has_null_keys)
+        changed = _without_removals(self._newest(changes) if len(manifest.changes) > 1 else changes)
+        return untouched.select(*schema.names).union(changed.select(*schema.names))
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         """The last change of each key. A key has at most one row in each part."""
@@ -162,30 +149,33 @@ class FolderTable(Table):
     def _folder(self, location: str) -> str:
         return location if "/" in location else f"{self.path}/data/{location}"
 
-    def _add(self, seen: Commit, rows: DataFrame, batch_id: int, overlay: bool) -> int:
-        prepared = self._prepared(seen, rows, batch_id)
-        if overlay or seen.changes:
-            written = self._write(prepared.withColumn(_VERSION, F.lit(seen.version + 1).cast("long")))
-            parts = {"changes": seen.changes + written.parts}
+    # Writing
+
+    def _add(self, current: Manifest, rows: DataFrame, batch_id: int, replacing: bool) -> int:
+        """Add rows to the base, or to the changes if they may replace a stored row or follow its removal."""
+        stamped = self._stamped(current, rows, batch_id)
+        base, changes = current.base, current.changes
+        if replacing or changes:
+            written = self._write(stamped.withColumn(_VERSION, F.lit(current.version + 1).cast("long")))
+            changes += written.parts
         else:
-            written = self._write(prepared.where(f"NOT {REMOVED}").drop(REMOVED))
-            parts = {"base": seen.base + written.parts}
+            written = self._write(_without_removals(stamped))
+            base += written.parts
         if written.rows:
-            self._merge_small_parts(self._commit(seen, **parts, last_serial=written.last_serial))
+            self._merge_small_parts(self._publish(current, base=base, changes=changes, last_serial=written.last_serial))
         return written.rows
 
-    def _prepared(self, seen: Commit, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Stamp the rows and number them. Tasks take turns in the numbering, so none waits for another."""
+    def _stamped(self, current: Manifest, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Stamp the rows and number them. Of n tasks each takes every n-th number, so none waits for another."""
         stamped, serial = stamp(rows, self.spec, batch_id), self.spec.serial
         if serial is None:
             return stamped
-        last = seen.last_serial
+        last = current.last_serial
         if last is None:
-            last = self._rows(seen).agg(F.max(serial)).first()[0] or 0
+            last = self._rows(current).agg(F.max(serial)).first()[0] or 0
         tasks = max(shuffle_partitions(self.spark), self.spark.sparkContext.defaultParallelism)
-        row_in_task = f"(monotonically_increasing_id() & {2**33 - 1})"
-        number = F.expr(f"{last + 1}L + {row_in_task} * {tasks} + spark_partition_id()")
-        return stamped.coalesce(tasks).withColumn(serial, number)
+        row_in_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_BITS)
+        return stamped.coalesce(tasks).withColumn(serial, row_in_task * tasks + F.spark_partition_id() + (last + 1))
 
     def _write(self, rows: DataFrame) -> _Written:
         """Write rows to a new data folder, which is not yet part of the table and is dropped if empty."""
@@ -199,49 +189,38 @@ class FolderTable(Table):
         part = Part(name, self._files.size(self._folder(name)))
         return _Written((part,), observed["written"], observed["last_serial"])
 
-    def _merge_small_parts(self, seen: Commit) -> None:
-        if len(seen.base) > MAX_PARTS:
-            kept, small = _split_off_small(seen.base)
+    def _publish(self, current: Manifest, **changed) -> Manifest:
+        """Make the version after ``current`` visible, and clear away own parts that left the table long ago."""
+        following = dataclasses.replace(current, version=current.version + 1, **changed)
+        self._manifests.publish(following)
+
+        now = time.monotonic()
+        self._retired.extend((now, part.location) for part in current.parts if part not in following.parts)
+        while self._retired and now - self._retired[0][0] >= RETENTION_SECONDS:
+            self._files.discard(self._retired.popleft()[1])
+        return following
+
+    def _merge_small_parts(self, current: Manifest) -> None:
+        """Keep a stream's small files from piling up."""
+        if len(current.base) > MAX_PARTS:
+            large, small = _split_off_small(current.base)
             merged = self._write(self._scan(small, self.spec.schema).hint("rebalance"))
-            self._commit(seen, base=kept + merged.parts)
-        elif len(seen.changes) > MAX_PARTS:
-            if 4 * sum(part.size for part in seen.changes) >= sum(part.size for part in seen.base):
+            self._publish(current, base=large + merged.parts)
+        elif len(current.changes) > MAX_PARTS:
+            if _size(current.changes) >= _COMPACTION_SHARE * _size(current.base):
                 self.compact()
             else:
-                kept, small = _split_off_small(seen.changes)
+                large, small = _split_off_small(current.changes)
                 merged = self._write(self._newest(self._scan(small, self._change_schema)))
-                self._commit(seen, changes=kept + merged.parts)
-
-    def _commit_path(self, version: int) -> str:
-        return f"{self.path}/_commits/{version:012d}.json"
+                self._publish(current, changes=large + merged.parts)
 
-    def _latest(self) -> Commit:
-        """The newest commit. Versions have no gaps, so a binary search finds it without a listing."""
 
-        def absent(version: int) -> bool:
-            return not self._files.exists(self._commit_path(version))
+def _without_removals(rows: DataFrame) -> DataFrame:
+    return rows.where(f"NOT {REMOVED}").drop(REMOVED)
 
-        known, ahead = self._known.version, 1
-        while not absent(known + ahead):
-            ahead *= 2
-        version = known + bisect_left(range(known + 1, known + ahead), True, key=absent)
-        if version != known:
-            saved = json.loads(self._files.read_text(self._commit_path(version)))
-            base, changes = (tuple(Part(*part) for part in saved[kind]) for kind in ("base", "changes"))
-            self._known = Commit(version, base, changes, saved["last_serial"])
-        return self._known
 
-    def _commit(self, seen: Commit, **changed) -> Commit:
-        """Publish the version after ``seen``. Raises ``FileExistsError`` if another writer got there first."""
-        commit = dataclasses.replace(seen, version=seen.version + 1, **changed)
-        self._files.write_new_text(self._commit_path(commit.version), json.dumps(dataclasses.asdict(commit)))
-        self._known = commit
-
-        now = time.monotonic()
-        self._retired.extend((now, part.location) for part in seen.parts if part not in commit.parts)
-        while self._retired and now - self._retired[0][0] >= RETENTION_SECONDS:
-            self._files.discard(self._retired.popleft()[1])
-        return commit
+def _size(parts: tuple[Part, ...]) -> int:
+    return sum(part.size for part in parts)
 
 
 def _split_off_small(parts: tuple[Part, ...]) -> tuple[tuple[Part, ...], tuple[Part, ...]]:
@@ -250,6 +229,5 @@ def _split_off_small(parts: tuple[Part, ...]) -> tuple[tuple[Part, ...], tuple[P
     Merging from there at least doubles that part, so a row is rewritten only a logarithmic number
     of times over the life of the table.
     """
-    sizes = [part.size for part in parts]
-    start = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(parts) - 2)
+    start = next((at for at, part in enumerate(parts) if part.size <= _size(parts[at + 1 :])), len(parts) - 2)
     return parts[:start], parts[start:]

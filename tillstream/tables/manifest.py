@@ -1,0 +1,82 @@
+"""Which Parquet folders make up a table.
+
+Plain Parquet has no transactions. So Spark writes each set of rows to a new folder, and that folder
+counts only once a small numbered JSON file, the manifest, lists it. A failed write is never listed,
+and nothing that is being read is ever overwritten.
+"""
+
+from __future__ import annotations
+
+import json
+from bisect import bisect_left
+from dataclasses import asdict, dataclass
+from typing import NamedTuple
+
+from tillstream.files import Files
+
+
+class Part(NamedTuple):
+    """Parquet data and its bytes: one of the table's own folders by name, or outside files by full path."""
+
+    location: str
+    size: int
+
+
+@dataclass(frozen=True)
+class Manifest:
+    """One version of a table: its ``base`` rows and the upserted ``changes`` to them, each oldest first.
+
+    ``last_serial`` is the greatest serial number handed out, or none if it has to be looked up.
+    """
+
+    version: int = -1
+    base: tuple[Part, ...] = ()
+    changes: tuple[Part, ...] = ()
+    last_serial: int | None = 0
+
+    @property
+    def parts(self) -> tuple[Part, ...]:
+        return self.base + self.changes
+
+    def to_json(self) -> str:
+        return json.dumps(asdict(self))
+
+    @classmethod
+    def from_json(cls, text: str) -> Manifest:
+        saved = json.loads(text)
+        base, changes = (tuple(Part(*part) for part in saved[kind]) for kind in ("base", "changes"))
+        return cls(saved["version"], base, changes, saved["last_serial"])
+
+
+class ManifestFolder:
+    """The manifests of one table, numbered from 0 without gaps."""
+
+    def __init__(self, files: Files, path: str):
+        self._files = files
+        self._path = path
+        self._known = Manifest()
+
+    def latest(self) -> Manifest:
+        """The newest manifest, or an empty one of version -1 if there is none."""
+        version = self._latest_version()
+        if version != self._known.version:
+            self._known = Manifest.from_json(self._files.read_text(self._file(version)))
+        return self._known
+
+    def publish(self, manifest: Manifest) -> None:
+        """Add the next manifest. Raises ``FileExistsError`` if another writer got there first."""
+        self._files.write_new_text(self._file(manifest.version), manifest.to_json())
+        self._known = manifest
+
+    def _latest_version(self) -> int:
+        """A stream adds thousands of manifests a day, so the last is found by bisection and not by a listing."""
+        known, ahead = self._known.version, 1
+        while not self._is_absent(known + ahead):
+            ahead *= 2
+        return known + bisect_left(range(known + 1, known + ahead), True, key=self._is_absent)
+
+    def _is_absent(self, version: int) -> bool:
+        return not self._files.exists(self._file(version))
+
+    def _file(self, version: int) -> str:
+        return f"{self._path}/{version:012d}.json"

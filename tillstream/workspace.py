@@ -18,9 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillstream.files import Files
-
-BROADCAST_BYTES_SETTING = "spark.tillstream.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+from tillstream.session import fits_broadcast, is_local
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="tillstream-")
     if context.getCheckpointDir() is None:
@@ -42,31 +40,19 @@ def run_folder(spark: SparkSession) -> str:
     return Files(spark, parent).make_temporary_folder(parent, "tillstream")
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that may be broadcast; negative if the session has broadcasts turned off."""
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return -1
-    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-
-
 @dataclass(frozen=True)
 class Measured:
-    """A DataFrame with its row count, its size in bytes and any further figures asked for."""
+    """A DataFrame with its number of ``rows``, its ``size`` in bytes and any further ``figures`` asked for."""
 
     frame: DataFrame
+    rows: int
+    size: int
     figures: Mapping[str, Any]
 
-    @property
-    def rows(self) -> int:
-        return self.figures["_rows"]
-
     @property
     def small(self) -> bool:
-        return self.figures["_bytes"] <= broadcast_limit(self.frame.sparkSession)
+        """Whether the rows may be broadcast."""
+        return fits_broadcast(self.frame.sparkSession, self.size)
 
     def for_join(self, *columns: str) -> DataFrame:
         """The given columns, or all, marked for broadcast if the measured size allows it."""
@@ -75,16 +61,19 @@ class Measured:
 
 
 def measure(frame: DataFrame, **figures: Column) -> Measured:
-    """Measure a DataFrame that is cheap to read again, such as a stored or cached one."""
-    return Measured(frame, frame.agg(*_measures(frame, figures)).first().asDict())
+    """Measure a DataFrame that is cheap to read again, such as a stored or cached one.
+
+    ``figures`` are further aggregates over all rows, computed in the same pass.
+    """
+    return _measured(frame, frame.agg(*_aggregates(frame, figures)).first().asDict())
 
 
 def materialize(frame: DataFrame, **figures: Column) -> Measured:
-    """Compute ``frame`` once into the shared folder, cutting its lineage, and measure it."""
+    """Compute ``frame`` once into the shared folder, cutting its lineage, and measure it on the way."""
     shared_folder(frame.sparkSession)
     observation = Observation()
-    kept = frame.observe(observation, *_measures(frame, figures)).checkpoint()
-    return Measured(kept, observation.get)
+    kept = frame.observe(observation, *_aggregates(frame, figures)).checkpoint()
+    return _measured(kept, observation.get)
 
 
 @contextmanager
@@ -97,15 +86,20 @@ def cached(frame: DataFrame, **figures: Column) -> Iterator[Measured]:
         frame.unpersist()
 
 
-def _measures(frame: DataFrame, figures: Mapping[str, Column]) -> list[Column]:
+def _aggregates(frame: DataFrame, figures: Mapping[str, Column]) -> list[Column]:
     row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in frame.schema)
     return [
         F.expr("count(1) AS _rows"),
-        F.expr(f"coalesce(sum(8L + {row_bytes}), 0) AS _bytes"),
+        F.expr(f"coalesce(sum(8L + {row_bytes}), 0) AS _size"),
         *(figure.alias(name) for name, figure in figures.items()),
     ]
 
 
+def _measured(frame: DataFrame, results: Mapping[str, Any]) -> Measured:
+    figures = dict(results)
+    return Measured(frame, figures.pop("_rows"), figures.pop("_size"), figures)
+
+
 def _bytes_of(value: str, kind: T.DataType) -> str:
     """SQL for the bytes that a value takes in a row."""
     if isinstance(kind, (T.StringType, T.BinaryType)):
