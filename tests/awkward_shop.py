@@ -51,7 +51,8 @@ def awkward_shop(seed):
 
 def _event(dice, number, time, order):
     order = 1 if dice.random() < 1 / 3 else order
-    quantity, price = dice.randint(1, 2), Decimal(dice.choice(["10", "10", "10", "10", "5", "4.99", "20", "20.01", "0"]))
+    quantity = dice.randint(1, 2)
+    price = Decimal(dice.choice(["10", "10", "10", "10", "5", "4.99", "20", "20.01", "0"]))
     if dice.random() < 0.03:
         time = at("00:00:00", "1970-01-01") + dice.choice([-400_000, -10.5, -1, 0, 0.5]) * MINUTE
     return event(

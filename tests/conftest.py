@@ -19,7 +19,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder / 'derby.log'}",
     }
-    session = build_session("tillstream-tests", "local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("tillstream-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -3,21 +3,29 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import event, message
+from tests.support import at, bag, event, frame, message
 from tillstream.cli import main
 from tillstream.deployment import STREAMS, Deployment
 from tillstream.plans.catalog import all_plans
+from tillstream.schemas import PENDING_EVENT
 from tillstream.settings import Settings
 from tillstream.streaming.runner import BACKLOG
 from tillstream.tables import FolderTable
 
 
-def test_from_generated_events_to_a_report(spark, tmp_path, capsys):
-    def command(*arguments):
+@pytest.fixture
+def command(spark, tmp_path, capsys):
+    """Runs a subcommand on a topic and tables in the test's folder, and returns what it printed."""
+
+    def run(*arguments):
         places = ["--topic-folder", "topic", "--tables", "tables", "--checkpoints", "checkpoints"]
         main([*(word if word.startswith("--") else str(tmp_path / word) for word in places), *map(str, arguments)])
         return capsys.readouterr().out
 
+    return run
+
+
+def test_from_generated_events_to_a_report(spark, tmp_path, command):
     command("generate", "--count", 200)
     command("stream", "--job", "raw-landing", "--backlog")
     assert "|inserted|  200|" in command("repair-log")
@@ -30,6 +38,21 @@ def test_from_generated_events_to_a_report(spark, tmp_path, capsys):
     assert {row.unread_messages for row in spark.read.parquet(str(tmp_path / "lag")).collect()} == {0}
 
 
+def test_from_pending_events_to_the_copies_for_other_readers(spark, tmp_path, command):
+    pending = [event(1), event(2, order_id=8, event_time=at("10:09:00"))]
+    frame(spark, PENDING_EVENT, pending).write.parquet(str(tmp_path / "pending"))
+    assert " 75.00|" in command("load-all", tmp_path / "pending")
+    assert "Kept 2 rows and skipped 2" in command("merge-tables")
+    assert "|2024-01-01|2 " in command("archive", tmp_path / "archive")
+
+    command("closed-windows", tmp_path / "closed", "--backlog")
+    assert bag(spark.read.parquet(str(tmp_path / "closed")), "window_start") == {(at("10:00:00"),): 1}
+
+    command("republish")
+    command("latest-per-key", tmp_path / "latest")
+    assert bag(spark.read.parquet(str(tmp_path / "latest")), "msg_key") == {(b"7",): 1, (b"8",): 1}
+
+
 def test_every_stream_runs_in_one_deployment(feed):
     feed.send(message(event(1, status="created"), 0), message(event(2), 1))
     deployment = Deployment(feed.topic, str(feed.folder / "tables"), feed.checkpoint)
@@ -62,9 +85,15 @@ def test_settings_default_to_a_local_broker_and_no_database():
     assert settings.database is None
 
 
-def test_a_database_host_means_postgresql_and_its_password_is_never_shown():
-    # The host and credentials are made up for the test.
-    environment = {"JDBC_HOST": "db", "JDBC_DATABASE": "shop", "JDBC_USER": "loader", "JDBC_PASSWORD": "not-a-secret"}
+# The host and credentials are made up for the test.
+@pytest.mark.parametrize(
+    "environment",
+    [
+        {"JDBC_HOST": "db", "JDBC_DATABASE": "shop", "JDBC_USER": "loader", "JDBC_PASSWORD": "not-a-secret"},
+        {"DB_HOST": "db", "DB_NAME": "shop", "DB_USER": "loader", "DB_PASSWORD": "not-a-secret"},
+    ],
+)
+def test_a_database_host_means_postgresql_and_its_password_is_never_shown(environment):
     settings = Settings.from_environment(environment)
     assert settings.database.url == "jdbc:postgresql://db:5432/shop"
     assert settings.database.login == {"user": "loader", "password": "not-a-secret"}

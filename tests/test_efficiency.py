@@ -12,6 +12,8 @@ from tillstream.operators.joins import lookup
 from tillstream.operators.ordered import SortedGroups, rows_before
 from tillstream.reports import sales
 from tillstream.sources.snapshot import Snapshot
+from tillstream.streaming.tuning import State, stream_settings
+from tillstream.tables.database import SCRATCH_DATABASE_SETTING, scratch_database
 from tillstream.workspace import materialize, measure, run_folder, shared_folder
 
 
@@ -65,10 +67,22 @@ def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
     first, second = run_folder(spark), run_folder(spark)
     assert first != second
     assert Path(first).parent == Path(shared_folder(spark))
-    assert shared_folder(spark) == (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    assert shared_folder(spark) == (configured or spark.sparkContext.getCheckpointDir())
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
+@pytest.mark.parametrize(
+    "shared_place, setting", [(shared_folder, "spark.checkpoint.dir"), (scratch_database, SCRATCH_DATABASE_SETTING)]
+)
+def test_a_cluster_never_falls_back_to_a_place_on_one_machine(shared_place, setting):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+    with pytest.raises(ValueError, match=setting):
+        shared_place(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_state_per_key_is_kept_on_disk_unless_the_session_chooses_otherwise(spark, configure, tmp_path):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    assert "RocksDB" in stream_settings(spark, str(tmp_path), State.PER_KEY)[provider]
+    assert provider not in stream_settings(spark, str(tmp_path), State.FEW_ROWS)
+    configure(provider, spark.conf.get(provider))
+    assert provider not in stream_settings(spark, str(tmp_path), State.PER_KEY)

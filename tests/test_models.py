@@ -58,8 +58,8 @@ def recommendations(spark, folder):
 
 def test_the_forecast_beats_yesterday_and_zero(spark, snapshots):
     found, yesterday = predictions(spark, snapshots["large"], "city_orders_forecast")
-    error, yesterdays_error = (sum((row["forecast"] - row["actual"]) ** 2 for row in rows) for rows in (found, yesterday))
-    assert error < min(yesterdays_error, sum(row["actual"] ** 2 for row in found))
+    error, naive_error = (sum((row["forecast"] - row["actual"]) ** 2 for row in rows) for rows in (found, yesterday))
+    assert error < min(naive_error, sum(row["actual"] ** 2 for row in found))
 
 
 def test_cancelled_orders_get_higher_risks(spark, snapshots):
@@ -79,16 +79,18 @@ def test_risk_without_both_outcomes_to_learn_from(spark, tmp_path, past, risk):
 
 
 def test_delivery_estimates_beat_the_overall_median(spark, snapshots):
-    error, baseline_error = (
-        median(abs(row["predicted_seconds"] - row["actual_seconds"]) for row in rows if row["actual_seconds"] is not None)
-        for rows in predictions(spark, snapshots["large"], "delivery_time_estimate")
-    )
-    assert error <= 0.9 * baseline_error
+    def median_error(rows):
+        delivered = [row for row in rows if row["actual_seconds"] is not None]
+        return median(abs(row["predicted_seconds"] - row["actual_seconds"]) for row in delivered)
+
+    found, baseline = predictions(spark, snapshots["large"], "delivery_time_estimate")
+    assert median_error(found) <= 0.9 * median_error(baseline)
 
 
 def test_no_delivery_estimate_without_past_deliveries(spark, tmp_path):
     folder = write_snapshot(tmp_path, raw_order_events=[stored(1, 1, status="shipped")])
-    assert bag(queries.delivery_time_estimate(spark, folder), "actual_seconds", "predicted_seconds") == {(None, None): 1}
+    estimates = queries.delivery_time_estimate(spark, folder)
+    assert bag(estimates, "actual_seconds", "predicted_seconds") == {(None, None): 1}
 
 
 def test_segments_are_compact(spark, snapshots):
@@ -155,6 +157,8 @@ def test_later_events_of_an_order_do_not_change_its_prediction(
     plan, raw = getattr(queries, name), awkward_tables["raw_order_events"]
     before = bag(plan(spark, snapshots["awkward"]), "order_id", PREDICTED[name])
     afterwards = {"event_time": at("00:00:00", "2024-04-01"), "city": "Zwolle", "line_total": Decimal(9999)}
-    later = [stored(0, 0, order_id=order, status=status, **afterwards) for order, _ in before for status in hidden_statuses]
+    later = [
+        stored(0, 0, order_id=order, status=status, **afterwards) for order, _ in before for status in hidden_statuses
+    ]
     folder = write_snapshot(tmp_path, raw_order_events=raw + later)
     assert bag(plan(spark, folder), "order_id", PREDICTED[name]) == before

@@ -1,17 +1,17 @@
 """The skew-proof operators against plain Python, on rows in which one key dominates."""
 
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, frame
-from tillstream.operators import components, cooccurrence
+from tillstream.operators import components, cooccurrence, quantiles
 from tillstream.operators.conflicts import first_insert_wins
 from tillstream.operators.frequent import frequent_values
-from tillstream.operators.joins import lookup
+from tillstream.operators.joins import lookup, possible_matches
 from tillstream.operators.membership import BloomFilter
 from tillstream.operators.ordered import SortedGroups, following, max_before, previous, rows_before, total_before
 from tillstream.operators.quantiles import exact_percentiles
@@ -23,11 +23,12 @@ def dice():
     return random.Random(7)
 
 
-def test_running_figures_equal_those_of_one_sorted_pass(spark, dice):
+@pytest.mark.parametrize("arrange", [SortedGroups.of, SortedGroups.of_small])
+def test_running_figures_equal_those_of_one_sorted_pass(spark, dice, arrange):
     keys = ["hot"] * 8 + [None] * 4 + list("abcdefgh")
     rows = [(dice.choice(keys), dice.randint(0, 3), n, dice.choice([None, *range(-5, 99)])) for n in range(3000)]
     rows += [("alone", 0, 0, 1)]
-    groups = SortedGroups.of(frame(spark, "key string, time int, tie int, value int", rows), ["key"], ["time", "tie"])
+    groups = arrange(frame(spark, "key string, time int, tie int, value int", rows), ["key"], ["time", "tie"])
     found = groups.scan(
         number=rows_before(),
         total=total_before(F.col("value")),
@@ -66,7 +67,17 @@ def test_a_lookup_spreads_a_hot_key_over_tasks(spark, as_if_huge):
     assert len({row.task for row in joined.collect() if row.key == 0}) > 1
 
 
-def test_percentiles_are_the_values_at_their_places(spark, dice):
+@pytest.mark.parametrize("broadcast_bytes, left", [("48", 2), ("47", 1000)])
+def test_a_table_is_narrowed_only_while_the_wanted_hashes_fit_a_broadcast(spark, configure, broadcast_bytes, left):
+    configure("spark.tillstream.broadcastBytes", broadcast_bytes)
+    wanted = materialize(frame(spark, "id int", [(3,), (4,), (-1,)]))
+    found = bag(possible_matches(spark.range(1000), wanted, ["id"]))
+    assert len(found) == left and {(3,), (4,)} <= found.keys()
+
+
+@pytest.mark.parametrize("rows_for_one_task", [1, 1000])
+def test_percentiles_are_the_values_at_their_places(spark, dice, monkeypatch, rows_for_one_task):
+    monkeypatch.setattr(quantiles, "_ROWS_FOR_ONE_TASK", rows_for_one_task)
     groups = {
         "wide": [dice.randint(-(2**63), 2**63 - 1) >> dice.randint(0, 63) for _ in range(1001)],
         "close": [2**62 + dice.randint(0, 300) for _ in range(200)],
@@ -85,6 +96,12 @@ def test_percentiles_are_the_values_at_their_places(spark, dice):
     assert bag(found) == Counter(expected(*group) for group in groups.items())
 
 
+def test_percentiles_of_many_distinct_values_in_one_band(spark):
+    rows = spark.range(1, 100_001).selectExpr("'close' AS key", f"id + {10**15} AS value")
+    found = exact_percentiles(rows, ["key"], "value", {"p50": 50, "p99": 99})
+    assert bag(found) == {("close", 100_000, 10**15 + 50_000, 10**15 + 99_000): 1}
+
+
 def test_components_of_a_long_chain_a_star_and_a_random_graph(spark, dice, as_if_huge, configure, monkeypatch):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "40")
     monkeypatch.setattr(components, "_BATCHES_PER_CHUNK", 1)
@@ -125,7 +142,8 @@ def test_a_key_on_three_rows_is_refused(spark):
 
 def test_frequent_pairs_are_exact_with_several_large_baskets(spark, dice):
     baskets = [dice.sample(range(150), size) for size in [150, 90, 70, 70, 40, 33, 32, *[4] * 200]]
-    contents = frame(spark, "basket bigint, item bigint", [(n, item) for n, items in enumerate(baskets) for item in items])
+    rows = [(number, item) for number, items in enumerate(baskets) for item in items]
+    contents = frame(spark, "basket bigint, item bigint", rows)
     together = Counter(pair for items in baskets for pair in combinations(sorted(items), 2))
     expected = Counter((*pair, count) for pair, count in together.items() if count >= 3)
     assert bag(cooccurrence.frequent_pairs(contents, 3)) == expected
@@ -152,7 +170,7 @@ def test_a_saved_bloom_filter_is_small_and_never_misses(spark, tmp_path):
     BloomFilter.of(ids.where("stored"), "name").save(str(path))
     screened = BloomFilter.load(spark, str(path)).screen(ids, "name", "maybe")
 
-    tally = defaultdict(int, {(row[0], row[1]): row[2] for row in screened.groupBy("stored", "maybe").count().collect()})
+    tally = Counter({row[:2]: row["count"] for row in screened.groupBy("stored", "maybe").count().collect()})
     assert tally[True, False] == 0
     assert tally[False, True] < 300
     assert sum(file.stat().st_size for file in path.iterdir()) < 3 * 100_000

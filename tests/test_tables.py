@@ -59,7 +59,7 @@ def test_appended_events_survive_reopening_and_are_stamped(spark, store):
     assert all(row["loaded_at"] > at("11:00:00") for row in rows)
 
 
-@pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
+@pytest.mark.parametrize("broadcast_bytes", ["0", "200", "1000000"])
 def test_insert_new_skips_conflicts_on_either_key(spark, store, configure, broadcast_bytes):
     configure("spark.tillstream.broadcastBytes", broadcast_bytes)
     raw = open_table(spark, store, RAW_EVENTS)

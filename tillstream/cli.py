@@ -8,11 +8,12 @@ import os
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.deployment import LOADING_STREAMS, STORED_TABLES, STREAMS, Deployment
 from tillstream.functions import utc
-from tillstream.jobs import archive, backfill, consolidation, publishing, quarantine
+from tillstream.jobs import archive, backfill, compaction, consolidation, publishing, quarantine
+from tillstream.jobs.load_all import publish_and_load
 from tillstream.operators import decoding, encoding
 from tillstream.plans.catalog import all_plans
 from tillstream.reports import stored
@@ -21,7 +22,9 @@ from tillstream.session import build_session
 from tillstream.settings import Settings
 from tillstream.sources import synthetic
 from tillstream.sources.topics import FolderTopic, KafkaTopic, Topic
-from tillstream.streaming.runner import BACKLOG
+from tillstream.streaming.minute_sales import start_closed_windows
+from tillstream.streaming.progress import logging_progress
+from tillstream.streaming.runner import BACKLOG, SALES_TRIGGER
 from tillstream.tables import specs
 from tillstream.workspace import shared_folder
 
@@ -52,7 +55,11 @@ class Commands:
 
     def publish(self) -> None:
         """Price the pending events in a Parquet file or folder, and publish them."""
-        publishing.publish_pending(self.spark.read.schema(PENDING_EVENT).parquet(self.options.pending), self._topic())
+        publishing.publish_pending(self._pending(), self._topic())
+
+    def load_all(self) -> None:
+        """Publish the pending events, work off the topic into all three tables, and show the totals."""
+        publish_and_load(self._pending(), self._deployment()).show()
 
     def republish(self) -> None:
         """Publish the raw table again, each order's events in time order."""
@@ -60,8 +67,14 @@ class Commands:
 
     def stream(self) -> None:
         """Run streams side by side; by default the three loading jobs."""
-        trigger = BACKLOG if self.options.backlog else self.options.trigger
-        self._deployment().run(*(self.options.jobs or LOADING_STREAMS), trigger=trigger)
+        with logging_progress(self.spark):
+            self._deployment().run(*(self.options.jobs or LOADING_STREAMS), trigger=self.options.trigger)
+
+    def closed_windows(self) -> None:
+        """Append each minute's sales to a Parquet folder, once lateness can no longer change them."""
+        checkpoint, trigger = f"{self._checkpoint_root()}/closed-windows", self.options.trigger or SALES_TRIGGER
+        with logging_progress(self.spark):
+            start_closed_windows(self._topic(), self.options.folder, checkpoint, trigger=trigger).awaitTermination()
 
     def check(self) -> None:
         """Show each table's size and freshness, and the latest minutes of sales."""
@@ -79,6 +92,13 @@ class Commands:
         raw, log = map(self._deployment().table, (specs.RAW_EVENTS, specs.EVENT_LOG))
         consolidation.repair_event_log(raw.read(), log).groupBy("outcome").count().show()
 
+    def merge_tables(self) -> None:
+        """Merge the raw table and the event log into one table, in which the first stored row wins."""
+        tables = (specs.RAW_EVENTS, specs.EVENT_LOG, consolidation.MERGED_EVENTS, consolidation.SKIPPED_EVENTS)
+        raw, log, merged, skipped = map(self._deployment().table, tables)
+        kept, lost = consolidation.merge_event_tables(raw.read(), log.read(), merged, skipped)
+        print(f"Kept {kept} rows and skipped {lost}")
+
     def replay_rejects(self) -> None:
         """Land the quarantined messages that were only wrapped or quoted wrongly."""
         rejects, raw = map(self._deployment().table, (specs.QUARANTINE, specs.RAW_EVENTS))
@@ -90,6 +110,10 @@ class Commands:
         log = self._deployment().table(specs.EVENT_LOG).read()
         archive.archive_by_day(log, self.options.folder).show(truncate=False)
 
+    def latest_per_key(self) -> None:
+        """Write the last message of each key to a new folder, for new readers to start from."""
+        compaction.write_latest_per_key(self._topic().read(), self.options.folder)
+
     def snapshot(self) -> None:
         """Copy the topic and the tables to a new snapshot folder, for plans to run on."""
         self._deployment().write_snapshot(self.options.folder)
@@ -102,21 +126,24 @@ class Commands:
         else:
             result.show(truncate=False)
 
+    def _pending(self) -> DataFrame:
+        return self.spark.read.schema(PENDING_EVENT).parquet(self.options.pending)
+
     def _topic(self) -> Topic:
-        if self.options.topic_folder:
-            return FolderTopic(self.spark, self.options.topic_folder, self.settings.topic).create()
-        limit = self.options.max_batch_messages
-        return KafkaTopic(self.spark, self.settings.brokers, self.settings.topic, max_messages_per_batch=limit)
+        options, settings = self.options, self.settings
+        if options.topic_folder:
+            return FolderTopic(self.spark, options.topic_folder, settings.topic).create()
+        return KafkaTopic(self.spark, settings.brokers, settings.topic, options.partitions, options.max_batch_messages)
 
     def _checkpoint_root(self) -> str:
         return self.options.checkpoints or self.settings.checkpoint_root or f"{shared_folder(self.spark)}/streams"
 
     def _deployment(self) -> Deployment:
-        settings = self.settings
-        store = self.options.tables or settings.database
+        store = self.options.tables or self.settings.database
         if not store:
             raise SystemExit("Name the tables' folder with --tables, or their database with JDBC_URL or JDBC_HOST")
-        return Deployment(self._topic(), store, self._checkpoint_root(), settings.consumer_group, settings.event_trigger)
+        group, trigger = self.settings.consumer_group, self.settings.event_trigger
+        return Deployment(self._topic(), store, self._checkpoint_root(), group, trigger)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -124,38 +151,57 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--topic-folder", help="use this folder of messages instead of Kafka")
     parser.add_argument("--tables", help="keep the tables in this folder instead of a database")
     parser.add_argument("--checkpoints", help="the root folder of the streams' checkpoints")
+    parser.add_argument("--partitions", type=int, help="the Kafka topic's partitions, so that landing can seek")
     parser.add_argument("--max-batch-messages", type=int, help="the most Kafka messages in one micro-batch")
     subcommands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(method: Callable[[Commands], None], **details) -> argparse.ArgumentParser:
+    def add(method: Callable[[Commands], None], *positionals: str, **details) -> argparse.ArgumentParser:
         name, summary = method.__name__.replace("_", "-"), method.__doc__
         subcommand = subcommands.add_parser(name, help=summary, description=summary, **details)
         subcommand.set_defaults(command=method)
+        for positional in positionals:
+            subcommand.add_argument(positional)
         return subcommand
 
-    add(Commands.create_tables)
     generate = add(Commands.generate)
-    generate.add_argument("--count", type=int)
-    generate.add_argument("--per-second", type=int, default=1)
-    generate.add_argument("--seed", type=int, default=0)
-    add(Commands.publish).add_argument("pending")
-    stream = add(Commands.stream)
+    generate.add_argument("--count", type=int, help="how many events to publish")
+    generate.add_argument("--per-second", type=int, default=1, help="events per second of event time")
+    generate.add_argument("--seed", type=int, default=0, help="the same seed gives the same event ids")
+    add(Commands.publish, "pending")
+    add(Commands.republish)
+
+    add(Commands.create_tables)
+    add(Commands.load_all, "pending")
+    stream = _with_trigger(add(Commands.stream))
     stream.add_argument("--job", dest="jobs", action="append", choices=STREAMS, help="may be given several times")
-    timing = stream.add_mutually_exclusive_group()
-    timing.add_argument("--trigger", help="an interval such as '30 seconds'")
-    timing.add_argument("--backlog", action="store_true", help="stop once the topic is worked off")
-    for method in (Commands.check, Commands.backfill, Commands.repair_log, Commands.replay_rejects, Commands.republish):
-        add(method)
-    add(Commands.archive).add_argument("folder")
-    add(Commands.snapshot).add_argument("folder")
+    _with_trigger(add(Commands.closed_windows, "folder"))
+
+    add(Commands.check)
+    add(Commands.backfill)
+    add(Commands.repair_log)
+    add(Commands.merge_tables)
+    add(Commands.replay_rejects)
+    add(Commands.archive, "folder")
+    add(Commands.latest_per_key, "folder")
+
+    add(Commands.snapshot, "folder")
     listing = "\n".join(f"  {name}\n      {plan.__doc__}" for name, plan in all_plans().items())
     run = add(Commands.run, epilog=f"plans:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)
     run.add_argument("plan", choices=all_plans(), metavar="plan")
     run.add_argument("snapshot")
-    run.add_argument("--output")
+    run.add_argument("--output", help="a new Parquet folder for the result")
     return parser
 
 
+def _with_trigger(subcommand: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    timing = subcommand.add_mutually_exclusive_group()
+    timing.add_argument("--trigger", help="an interval such as '30 seconds'")
+    timing.add_argument(
+        "--backlog", dest="trigger", action="store_const", const=BACKLOG, help="stop once the topic is worked off"
+    )
+    return subcommand
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")

@@ -8,8 +8,11 @@ from pyspark.sql.types import DecimalType
 
 from tillstream.schemas import TOTAL_AMOUNT, WINDOW_AMOUNT
 
+# The standard error of the mart's order count, as a share of the true count.
+ORDERS_ERROR = 0.05
 
-def orders_estimate(relative_error: float = 0.05) -> Column:
+
+def orders_estimate(relative_error: float = ORDERS_ERROR) -> Column:
     """Distinct orders from a sketch of fixed size, which is what a stream can keep up to date."""
     return F.approx_count_distinct("order_id", relative_error).alias("orders_count")
 

@@ -13,17 +13,23 @@ from tillstream.sources.topics import FolderTopic
 _KEY = ["msg_topic", "msg_partition", "msg_key"]
 
 
-def snapshot_latest_per_key(messages: DataFrame, folder: str) -> DataFrame:
-    """Write each key's last message to the new ``folder``, which jobs can then read as a topic.
+def write_latest_per_key(messages: DataFrame, folder: str) -> FolderTopic:
+    """Write each key's last message to the new ``folder``, and return that as a topic for jobs to read.
 
-    Keyless messages are ignored, and a key whose last message is a tombstone is gone. Returns the
-    messages as written, each with the number of offsets of its key that it has ``superseded``.
+    Keyless messages are ignored, and a key whose last message is a tombstone is gone.
     """
-    keyed = messages.where("octet_length(msg_key) > 0")
     content = F.struct(*(name for name in MESSAGE.names if name not in _KEY))
-    latest = keyed.groupBy(*_KEY).agg(F.max_by(content, "msg_offset").alias("last")).select(*_KEY, "last.*")
+    latest = _keyed(messages).groupBy(*_KEY).agg(F.max_by(content, "msg_offset").alias("last")).select(*_KEY, "last.*")
     latest.where("msg_value IS NOT NULL").select(*MESSAGE.names).write.parquet(folder)
+    return FolderTopic(messages.sparkSession, folder)
+
 
-    words = keyed.groupBy(*_KEY, offsets.word("msg_offset")).agg(offsets.bits("msg_offset").alias("bits"))
+def snapshot_latest_per_key(messages: DataFrame, folder: str) -> DataFrame:
+    """Write the last messages and return them, each with the number of its key's offsets that it has ``superseded``."""
+    words = _keyed(messages).groupBy(*_KEY, offsets.word("msg_offset")).agg(offsets.bits("msg_offset").alias("bits"))
     superseded = words.groupBy(*_KEY).agg((F.sum(F.bit_count("bits")) - 1).alias("superseded"))
-    return FolderTopic(messages.sparkSession, folder).read().join(superseded, _KEY)
+    return write_latest_per_key(messages, folder).read().join(superseded, _KEY)
+
+
+def _keyed(messages: DataFrame) -> DataFrame:
+    return messages.where("octet_length(msg_key) > 0")

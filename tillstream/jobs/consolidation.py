@@ -34,16 +34,17 @@ def repair_event_log(raw: DataFrame, log: Table) -> DataFrame:
     return judged
 
 
-def merge_event_tables(raw: DataFrame, log: DataFrame, merged: Table, skipped: Table) -> None:
+def merge_event_tables(raw: DataFrame, log: DataFrame, merged: Table, skipped: Table) -> tuple[int, int]:
     """Fill ``merged`` as if both tables' rows were inserted in the order they were stored, ignoring conflicts.
 
     At equal times raw rows go first, then lower event ids. The rows that lose go to ``skipped``.
+    Returns the number of rows in each of the two.
     """
     common = [*EVENT_FIELDS, *POSITION]
     rows = raw.selectExpr(*common, "'raw' AS origin", "received_at AS stored_at", "0 AS turn").union(
         log.selectExpr(*common, "'log'", "loaded_at", "1")
     )
     judged = first_insert_wins(rows, (["event_id"], POSITION), order=["stored_at", "turn", "event_id"])
-    merged.replace(judged.where("kept"))
-    skipped.replace(judged.where("NOT kept"))
+    written = merged.replace(judged.where("kept")), skipped.replace(judged.where("NOT kept"))
     merged.check_unique_keys()
+    return written

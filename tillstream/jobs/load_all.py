@@ -7,18 +7,17 @@ from pyspark.sql import DataFrame
 from tillstream.deployment import LOADING_STREAMS, STORED_TABLES, Deployment
 from tillstream.jobs.publishing import publish_pending
 from tillstream.reports.stored import load_totals
-from tillstream.sources.topics import Topic
 from tillstream.streaming.runner import BACKLOG
-from tillstream.tables import Store
 from tillstream.tables.specs import QUARANTINE
 
 
-def publish_and_load(pending: DataFrame, topic: Topic, store: Store, checkpoint_root: str) -> DataFrame:
+def publish_and_load(pending: DataFrame, deployment: Deployment) -> DataFrame:
     """Publish pending events, and let the three loading jobs work off the topic, each with its own checkpoint.
 
-    Tables that are absent from ``store`` are created. Returns one row of totals, read from what was written.
+    The ``deployment`` names the topic, the tables' store and the checkpoint root. Absent tables are
+    created. Returns one row of totals, read from what was written.
     """
-    publish_pending(pending, topic)
-    deployment = Deployment(topic, store, checkpoint_root)
+    publish_pending(pending, deployment.topic)
     deployment.run(*LOADING_STREAMS, trigger=BACKLOG)
-    return load_totals(topic.read(), *(deployment.table(spec).read() for spec in (QUARANTINE, *STORED_TABLES)))
+    written = (deployment.table(spec).read() for spec in (QUARANTINE, *STORED_TABLES))
+    return load_totals(deployment.topic.read(), *written)

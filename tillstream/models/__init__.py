@@ -2,4 +2,5 @@
 
 The models are fitted with Spark aggregates over whole numbers and decimals. Such sums do not depend
 on the order of rows, so a rerun gives the same answers on any cluster and after any task retry.
+The estimators of ``pyspark.ml`` add up floating-point numbers as tasks finish, and cannot promise that.
 """

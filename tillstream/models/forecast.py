@@ -6,7 +6,9 @@ cities have too few orders for an hourly pattern of their own, so theirs is blen
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions import metrics, utc
@@ -24,39 +26,80 @@ CITY_FORECASTS = TableSpec(
 # A city with this many orders trusts its own hourly pattern as much as the shop's.
 _PATTERN_ORDERS = 500
 
+_HOURS = range(24)
+
 
 def forecast_last_full_day(raw: DataFrame, training_days: int = 28) -> DataFrame:
     """Forecast the day before the table's last load from the days before that, beside what happened."""
     day = (raw.agg(utc.period_number(F.max("received_at"), utc.DAY)).first()[0] or 0) - 1
+    counts = materialize(_hourly_orders(raw, day, training_days), **_ShopPattern.aggregates())
+    shop = _ShopPattern(**counts.figures)
+
+    shop_share = F.lit(shop.hour_shares)[F.col("hour")]
+    share = (F.col("trained") + _PATTERN_ORDERS * shop_share) / (F.col("city_orders") + _PATTERN_ORDERS)
+    return _every_hour_of_known_cities(counts.frame).select(
+        "city",
+        utc.period_start(day * len(_HOURS) + F.col("hour"), utc.HOUR).alias("hour_start"),
+        "actual",
+        (F.col("city_orders") / shop.days * share * shop.weekday_factor).alias("forecast"),
+    )
+
+
+@dataclass(frozen=True)
+class _ShopPattern:
+    """The whole shop's orders on the training ``days``: in each hour, and on the forecast day's weekday."""
+
+    days: int
+    by_hour: list[int]
+    on_same_weekday: int
+
+    @staticmethod
+    def aggregates() -> dict[str, Column]:
+        def orders_where(condition: str) -> Column:
+            return F.expr(f"coalesce(sum(IF({condition}, trained, 0)), 0)")
+
+        return {
+            "days": F.greatest(F.max("days_back"), F.lit(1)),
+            "by_hour": F.array(*(orders_where(f"hour = {hour}") for hour in _HOURS)),
+            "on_same_weekday": orders_where("days_back % 7 = 0"),
+        }
+
+    @property
+    def hour_shares(self) -> list[float]:
+        return [orders / max(sum(self.by_hour), 1) for orders in self.by_hour]
+
+    @property
+    def weekday_factor(self) -> float:
+        """A weekday has been seen only a few times, so half of its apparent effect is believed."""
+        weeks = self.days // 7
+        if not weeks:
+            return 1.0
+        apparent = (self.on_same_weekday / weeks) / (sum(self.by_hour) / self.days)
+        return (1 + apparent) / 2
+
+
+def _hourly_orders(raw: DataFrame, day: int, training_days: int) -> DataFrame:
+    """Paid orders per city, day and hour: as ``actual`` on the forecast ``day``, and as ``trained`` before it."""
     start, end = (utc.period_start(F.lit(number), utc.DAY) for number in (day - training_days, day + 1))
     paid = raw.where(has_status("paid") & (F.col("event_time") >= start) & (F.col("event_time") < end))
     days_back = (day - utc.period_number("event_time", utc.DAY)).alias("days_back")
     counts = paid.groupBy("city", days_back, utc.hour_of_day("event_time").alias("hour")).agg(metrics.orders_count())
-    counts = materialize(
-        counts.withColumn("trained", F.expr("IF(days_back > 0, orders_count, 0)")),
-        days=F.max("days_back"),
-        same_weekday=F.expr("sum(IF(days_back % 7 = 0, trained, 0))"),
-        **{f"hour_{hour}": F.expr(f"sum(IF(hour = {hour}, trained, 0))") for hour in range(24)},
+    return counts.selectExpr(
+        "city",
+        "days_back",
+        "hour",
+        "IF(days_back > 0, orders_count, 0) AS trained",
+        "IF(days_back = 0, orders_count, 0) AS actual",
     )
 
-    by_hour = [counts.figures[f"hour_{hour}"] or 0 for hour in range(24)]
-    orders, days = max(sum(by_hour), 1), counts.figures["days"] or 1
-    shop_share = F.lit([count / orders for count in by_hour])[F.col("hour")]
-    # A weekday has been seen only a few times, so half of its apparent effect is believed.
-    weekday = (1 + counts.figures["same_weekday"] / (days // 7) / (orders / days)) / 2 if days >= 7 else 1.0
 
-    every_hour = counts.frame.select("city").distinct().selectExpr("city", "explode(sequence(0, 23)) AS hour")
-    hours = (
-        counts.frame.unionByName(every_hour, allowMissingColumns=True)
+def _every_hour_of_known_cities(counts: DataFrame) -> DataFrame:
+    """All hours of each city that has training orders, summed over the days, beside the ``city_orders`` in all."""
+    every_hour = counts.select("city").distinct().withColumn("hour", F.explode(F.lit(list(_HOURS))))
+    return (
+        counts.unionByName(every_hour, allowMissingColumns=True)
         .groupBy("city", "hour")
-        .agg(F.expr("coalesce(sum(trained), 0) AS trained"), F.expr("coalesce(sum(orders_count - trained), 0) AS actual"))
+        .agg(*(metrics.or_zero(F.sum(name)).alias(name) for name in ("trained", "actual")))
         .withColumn("city_orders", F.sum("trained").over(Window.partitionBy("city")))
         .where("city_orders > 0")
     )
-    share = (F.col("trained") + _PATTERN_ORDERS * shop_share) / (F.col("city_orders") + _PATTERN_ORDERS)
-    return hours.select(
-        "city",
-        utc.period_start(day * 24 + F.col("hour"), utc.HOUR).alias("hour_start"),
-        "actual",
-        (F.col("city_orders") / days * share * weekday).alias("forecast"),
-    )

@@ -7,7 +7,9 @@ their purchases. No two customers or products are ever paired, so the cost is li
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.operators.joins import lookup
@@ -35,66 +37,89 @@ _PAGE = 1024
 def recommend_products(payments: DataFrame, places: int = 10, groups: int = 32, passes: int = 3) -> DataFrame:
     """For each customer in ``payments``, the ``places`` best products that they have not paid for yet."""
     purchases = materialize(payments.select("customer_id", "product_id").distinct())
-    members = _seed_groups(purchases.frame, groups)
+    tastes = _TasteGroups.fit(purchases, _seed_members(purchases.frame, groups), groups)
     for _ in range(passes):
-        members = _regrouped(purchases, members, _product_counts(purchases.frame, members, groups), groups)
-    return _best_unowned(purchases, members, _product_counts(purchases.frame, members, groups), places)
+        tastes = _TasteGroups.fit(purchases, tastes.likeliest_members(), groups)
+    return _best_unowned(tastes, places)
 
 
-def _seed_groups(purchases: DataFrame, groups: int) -> Measured:
+def _seed_members(purchases: DataFrame, groups: int) -> DataFrame:
     """Start one group around each best seller, and a last one for customers who bought none of them."""
     best_sellers = purchases.groupBy("product_id").count().orderBy(F.desc("count"), "product_id").head(groups - 1)
-    seeds = ", ".join(f"{row.product_id}L" for row in best_sellers)
-    seed = F.expr(f"int(coalesce(min(nullif(array_position(array({seeds}), product_id), 0)), {groups}) - 1) AS taste")
-    return _as_members(purchases.groupBy("customer_id").agg(seed, F.count("*").alias("owned")))
-
-
-def _as_members(customers: DataFrame) -> Measured:
-    return materialize(customers, most_owned=F.max("owned"))
-
-
-def _product_counts(purchases: DataFrame, members: Measured, groups: int) -> Measured:
-    """Per product, its ``buyers`` and how many there are in each group. The figures hold each group's purchases."""
-    by_taste = ", ".join(f"count_if(taste = {taste})" for taste in range(groups))
-    counts = (
-        lookup(purchases, members, ["customer_id"])
-        .groupBy("product_id")
-        .agg(F.count("*").alias("buyers"), F.expr(f"array({by_taste}) AS by_taste"))
-    )
-    return materialize(counts, **{f"size_{taste}": F.expr(f"sum(by_taste[{taste}])") for taste in range(groups)})
-
-
-def _regrouped(purchases: Measured, members: Measured, counts: Measured, groups: int) -> Measured:
-    """Move each customer to the likeliest group. Their own purchases are left out of their present group's odds."""
-    sizes = ", ".join(f"{counts.figures[f'size_{taste}'] or 0}L" for taste in range(groups))
-    described = lookup(lookup(purchases.frame, members, ["customer_id"]), counts, ["product_id"])
-    options = described.selectExpr("*", "posexplode(by_taste) AS (option, in_group)")
-    product_odds = f"in_group - int(option = taste) + buyers * {_prior_per_buyer(purchases)}"
-    all_odds = f"array({sizes})[option] - IF(option = taste, owned, 0) + {_PRIOR_PURCHASES}"
-    likelihoods = options.groupBy("customer_id", "owned", "option").agg(
-        F.expr(f"sum(bigint(ln(({product_odds}) / ({all_odds})) * {_LOG_UNITS})) AS likelihood")
-    )
-    likeliest = F.expr(f"int(pmod(max(likelihood * {groups} + option), {groups})) AS taste")
-    return _as_members(likelihoods.groupBy("customer_id", "owned").agg(likeliest))
-
-
-def _best_unowned(purchases: Measured, members: Measured, counts: Measured, places: int) -> DataFrame:
-    """Rank all products for each group. A customer who owns n finds their best within the first n + ``places``."""
-    odds = counts.frame.selectExpr("product_id", "buyers", "posexplode(by_taste) AS (taste, in_group)").selectExpr(
-        "taste", "product_id", f"-(in_group + buyers * {_prior_per_buyer(purchases)}) AS descending"
-    )
-    ranking = SortedGroups.of(odds, ["taste"], ["descending", "product_id"]).scan(ahead=rows_before()).rows
-    reachable = F.col("ahead") < (members.figures["most_owned"] or 0) + places
-    ranking = materialize(ranking.where(reachable).drop("descending"))
+    seeds = F.array(*(F.lit(row.product_id) for row in best_sellers)).cast("array<bigint>")
+    best_seed = F.min(F.nullifzero(F.array_position(seeds, F.col("product_id"))))
+    taste = (F.coalesce(best_seed, F.lit(groups)) - 1).cast("int")
+    return purchases.groupBy("customer_id").agg(taste.alias("taste"), F.count("*").alias("owned"))
+
+
+@dataclass(frozen=True)
+class _TasteGroups:
+    """Customers in groups, and what each group buys.
+
+    ``members`` holds each customer's ``taste``, the number of their group, and how many products they
+    have ``owned``. ``products`` holds each product's ``buyers``, in all and as an array ``by_taste``.
+    """
+
+    purchases: Measured
+    members: Measured
+    products: Measured
+    purchases_by_taste: list[int]
+
+    @classmethod
+    def fit(cls, purchases: Measured, customers: DataFrame, groups: int) -> _TasteGroups:
+        members = materialize(customers, most_owned=F.max("owned"))
+        by_taste = F.array(*(F.expr(f"count_if(taste = {taste})") for taste in range(groups)))
+        products = materialize(
+            lookup(purchases.frame, members, ["customer_id"])
+            .groupBy("product_id")
+            .agg(F.count("*").alias("buyers"), by_taste.alias("by_taste")),
+            totals=F.array(*(F.expr(f"coalesce(sum(by_taste[{taste}]), 0)") for taste in range(groups))),
+        )
+        return cls(purchases, members, products, products.figures["totals"])
+
+    @property
+    def _prior(self) -> Column:
+        """A product's share of the purchases that every group starts out with."""
+        return F.col("buyers") * (_PRIOR_PURCHASES / max(self.purchases.rows, 1))
+
+    def likeliest_members(self) -> DataFrame:
+        """Each customer in the group that best explains their purchases, which do not count for their own group."""
+        with_taste = lookup(self.purchases.frame, self.members, ["customer_id"])
+        described = lookup(with_taste, self.products, ["product_id"]).withColumn("prior", self._prior)
+
+        # The chance of a purchase in a group is the product's count there, divided by the group's size.
+        log_counts = [
+            F.expr(f"sum(bigint(ln(by_taste[{group}] - int(taste = {group}) + prior) * {_LOG_UNITS}))")
+            for group in range(len(self.purchases_by_taste))
+        ]
+        customers = described.groupBy("customer_id", "taste", "owned").agg(F.array(*log_counts).alias("log_counts"))
+
+        def option(size: Column, group: Column) -> Column:
+            others = size - F.when(group == F.col("taste"), F.col("owned")).otherwise(0) + _PRIOR_PURCHASES
+            likelihood = F.col("log_counts")[group] / _LOG_UNITS - F.col("owned") * F.log(others)
+            return F.struct(likelihood.alias("likelihood"), group.alias("taste"))
+
+        likeliest = F.array_max(F.transform(F.lit(self.purchases_by_taste), option))
+        return customers.select("customer_id", likeliest["taste"].alias("taste"), "owned")
+
+    def ranking(self) -> DataFrame:
+        """For each taste and product, the number of products that are ``ahead`` of it in that group."""
+        counts = self.products.frame.select("*", F.posexplode("by_taste").alias("taste", "in_group"))
+        odds = counts.select("taste", "product_id", (-F.col("in_group") - self._prior).alias("descending"))
+        ranked = SortedGroups.of(odds, ["taste"], ["descending", "product_id"]).scan(ahead=rows_before())
+        return ranked.rows.drop("descending")
+
+
+def _best_unowned(tastes: _TasteGroups, places: int) -> DataFrame:
+    """A customer who owns n products finds their best new ones within the first n + ``places`` of their group."""
+    within_reach = F.col("ahead") < (tastes.members.figures["most_owned"] or 0) + places
+    ranking = materialize(tastes.ranking().where(within_reach))
 
     last = f"owned + {places - 1}"
-    pages = members.frame.selectExpr("*", f"explode(sequence(0L, {last}, {_PAGE})) AS page").hint("rebalance")
+    pages = tastes.members.frame.selectExpr("*", f"explode(sequence(0L, {last}, {_PAGE})) AS page").hint("rebalance")
     wanted = pages.selectExpr("*", f"explode(sequence(page, least(page + {_PAGE - 1}, {last}))) AS ahead")
     offers = lookup(wanted, ranking, ["taste", "ahead"])
-    unowned = offers.join(purchases.frame, ["customer_id", "product_id"], "left_anti")
+
+    unowned = offers.join(tastes.purchases.frame, ["customer_id", "product_id"], "left_anti")
     place = F.row_number().over(Window.partitionBy("customer_id").orderBy("ahead"))
     return unowned.select("customer_id", place.alias("place"), "product_id").where(F.col("place") <= places)
-
-
-def _prior_per_buyer(purchases: Measured) -> str:
-    return f"{_PRIOR_PURCHASES / max(purchases.rows, 1)!r}D"

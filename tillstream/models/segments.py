@@ -44,14 +44,10 @@ def customer_figures(log: DataFrame) -> DataFrame:
 def train_segments(customers: DataFrame, segments: int = 5) -> DataFrame:
     """Fit the scaling and the centres. Segments are numbered from the one that spends most."""
     means, scales = _scaling(customers)
-    points = customers.select(*_coordinates(means, scales))
+    points = customers.select(_point(means, scales))
 
-    grid = f"least(greatest(floor({{}} * {_CELLS_PER_DEVIATION}), -{_OUTERMOST_CELL}), {_OUTERMOST_CELL})"
-    centres = _starting_centres(*_group_means(points, [F.expr(grid.format(name)) for name in _FIGURES]), segments)
-    for _ in range(_MAX_PASSES if len(centres) else 0):
-        before, (centres, _) = centres, _group_means(points, [_nearest(centres)])
-        if centres.shape == before.shape and np.abs(centres - before).max() < _SETTLED_SHIFT:
-            break
+    cells, cell_sizes = _group_means(points, [_cell(name) for name in _FIGURES])
+    centres = _settled(points, _starting_centres(cells, cell_sizes, segments))
 
     by_spending = sorted(centres.tolist(), key=lambda centre: -centre[_FIGURES.index("revenue")])
     rows = [
@@ -64,48 +60,67 @@ def train_segments(customers: DataFrame, segments: int = 5) -> DataFrame:
 
 
 def assign_segments(customers: DataFrame, model: DataFrame) -> DataFrame:
-    """Add each customer's ``segment``: the one with the nearest centre."""
+    """Add each customer's ``segment``: the one with the nearest centre. The model has three rows a segment."""
     saved = sorted(model.collect(), key=lambda row: (row.segment, _FIGURES.index(row.figure)))
     if not saved:
         return customers.withColumn("segment", F.lit(1))
     scaling = saved[: len(_FIGURES)]
-    point = F.struct(*_coordinates([row.mean for row in scaling], [row.scale for row in scaling]))
+    point = _point([row.mean for row in scaling], [row.scale for row in scaling])
     centres = np.reshape([row.centre for row in saved], (-1, len(_FIGURES)))
-    return customers.withColumn("point", point).withColumn("segment", _nearest(centres, "point.")).drop("point")
+    return customers.select("*", point).withColumn("segment", _nearest(centres)).drop("point")
 
 
 def _scaling(customers: DataFrame) -> tuple[list[float], list[float]]:
     """Mean and inverse standard deviation of each log figure. A constant figure gets scale 0."""
-    moments = []
-    for name in _FIGURES:
-        value = F.log1p(name).cast("decimal(11,9)")
-        moments.append(F.struct(F.sum(value), F.sum(value * value), F.min(value) < F.max(value)))
+    logs = [F.log1p(name).cast("decimal(11,9)") for name in _FIGURES]
+    moments = [F.struct(F.sum(log), F.sum(log * log), F.min(log) < F.max(log)) for log in logs]
     count, *sums = customers.agg(F.count("*"), *moments).first()
-    means = [float(total / count) if count else 0.0 for total, _, _ in sums]
-    scales = [float(squares / count - (total / count) ** 2) ** -0.5 if varies else 0.0 for total, squares, varies in sums]
+
+    means, scales = [], []
+    for total, squares, varies in sums:
+        mean = total / count if count else 0
+        means.append(float(mean))
+        scales.append(float(squares / count - mean**2) ** -0.5 if varies else 0.0)
     return means, scales
 
 
-def _coordinates(means: list[float], scales: list[float]) -> list[Column]:
-    return [((F.log1p(name) - mean) * scale).alias(name) for name, mean, scale in zip(_FIGURES, means, scales)]
+def _point(means: list[float], scales: list[float]) -> Column:
+    scaled = [((F.log1p(name) - mean) * scale).alias(name) for name, mean, scale in zip(_FIGURES, means, scales)]
+    return F.struct(*scaled).alias("point")
 
 
-def _nearest(centres: np.ndarray, prefix: str = "") -> Column:
-    """The number, from 1, of the centre nearest to the row's coordinates."""
-    distances = [
-        " + ".join(f"pow({prefix}{name} - ({value!r}D), 2)" for name, value in zip(_FIGURES, centre))
-        for centre in centres.tolist()
-    ]
-    options = ", ".join(f"struct({distance} AS distance, {at} AS number)" for at, distance in enumerate(distances, 1))
-    return F.expr(f"array_min(array({options})).number")
+def _cell(figure: str) -> Column:
+    """The point's place on one axis of the histogram."""
+    place = F.floor(F.col("point")[figure] * _CELLS_PER_DEVIATION)
+    return F.least(F.greatest(place, F.lit(-_OUTERMOST_CELL)), F.lit(_OUTERMOST_CELL))
+
+
+def _nearest(centres: np.ndarray) -> Column:
+    """The number, from 1, of the centre nearest to the row's point."""
+    options = []
+    for number, centre in enumerate(centres.tolist(), 1):
+        distance = " + ".join(f"pow(point.{name} - ({value!r}D), 2)" for name, value in zip(_FIGURES, centre))
+        options.append(F.expr(f"struct({distance} AS distance, {number} AS number)"))
+    return F.array_min(F.array(*options))["number"]
+
+
+def _settled(points: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Move each centre to the mean of its nearest points, until none moves noticeably."""
+    for _ in range(_MAX_PASSES if len(centres) else 0):
+        before = centres
+        centres, _ = _group_means(points, [_nearest(before)])
+        if centres.shape == before.shape and np.abs(centres - before).max() < _SETTLED_SHIFT:
+            break
+    return centres
 
 
 def _group_means(points: DataFrame, group: list[Column]) -> tuple[np.ndarray, np.ndarray]:
     """The mean point and the size of each group, in group order. There must be boundedly many groups."""
-    sums = [F.sum(F.col(name).cast("decimal(18,9)")) for name in _FIGURES]
+    sums = [F.sum(F.col("point")[name].cast("decimal(18,9)")) for name in _FIGURES]
     rows = sorted(points.groupBy(*group).agg(F.count("*"), *sums).collect())
     table = np.array([row[len(group) :] for row in rows], dtype=float).reshape(-1, 1 + len(_FIGURES))
-    return table[:, 1:] / table[:, :1], table[:, 0]
+    sizes, totals = table[:, 0], table[:, 1:]
+    return totals / sizes[:, None], sizes
 
 
 def _starting_centres(cells: np.ndarray, sizes: np.ndarray, count: int) -> np.ndarray:

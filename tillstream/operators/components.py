@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.joins import lookup
-from tillstream.workspace import materialize
+from tillstream.workspace import Measured, materialize
 
 # Arrow batches that a task contracts at a time: two million edges at Spark's default batch size.
 _BATCHES_PER_CHUNK = 200
@@ -27,26 +27,39 @@ def least_connected(links: DataFrame) -> DataFrame:
 
     ``links`` has two bigint columns, the ends of each link.
     """
+    # Every edge leads from a ``node`` to a lesser ``other``.
     edges = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
     while True:
         edges = materialize(_contracted(edges.distinct())).frame
-        both_ways = edges.union(edges.select("other", "node"))
-        nodes = both_ways.groupBy("node").agg(F.min("other").alias("lowest"), F.count("*").alias("degree"))
-        nodes = materialize(nodes, unsettled=F.expr("count_if(lowest < node AND degree > 1)"))
+        # The edges form stars once no node has both a lesser neighbour and a second one.
+        nodes = materialize(_neighbourhoods(edges), unsettled=F.expr("count_if(lowest < node AND degree > 1)"))
         if not nodes.figures["unsettled"]:
             return edges.toDF("node", "root")
+        edges = _small_star(materialize(_large_star(edges, nodes)).frame)
 
-        # Large star: a node's greater neighbours move to the lowest node that it sees.
-        upward = lookup(edges.toDF("other", "node"), nodes, ["node"])
-        edges = materialize(upward.selectExpr("other AS node", "least(node, lowest) AS other").distinct()).frame
 
-        # Small star: a node and its lesser neighbours move to the lowest of them.
-        lowest = materialize(edges.groupBy("node").agg(F.min("other").alias("lowest")))
-        edges = lookup(edges, lowest, ["node"]).selectExpr("IF(other = lowest, node, other) AS node", "lowest AS other")
+def _neighbourhoods(edges: DataFrame) -> DataFrame:
+    both_ways = edges.union(edges.select("other", "node"))
+    return both_ways.groupBy("node").agg(F.min("other").alias("lowest"), F.count("*").alias("degree"))
+
+
+def _large_star(edges: DataFrame, nodes: Measured) -> DataFrame:
+    """Move each node's greater neighbours to the lowest node that it sees, itself included."""
+    upward = lookup(edges.toDF("other", "node"), nodes, ["node"])
+    return upward.selectExpr("other AS node", "least(node, lowest) AS other").distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Move each node and its lesser neighbours to the lowest of them."""
+    lowest = materialize(edges.groupBy("node").agg(F.min("other").alias("lowest")))
+    return lookup(edges, lowest, ["node"]).selectExpr("IF(other = lowest, node, other) AS node", "lowest AS other")
 
 
 def _contracted(edges: DataFrame) -> DataFrame:
-    """Turn the edges that happen to share a task into stars. It joins the same nodes, in fewer hops."""
+    """Turn the edges that happen to share a task into stars. It joins the same nodes, in fewer hops.
+
+    The task's function refers to nothing else in this package, so executors need not have it installed.
+    """
     batches_per_chunk = _BATCHES_PER_CHUNK
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

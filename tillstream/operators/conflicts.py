@@ -22,28 +22,42 @@ def first_insert_wins(rows: DataFrame, keys: tuple[Sequence[str], Sequence[str]]
     The ``order`` columns must identify a row. Raises ``ValueError`` if a key value occurs thrice.
     """
     first_key, second_key = keys
-    place = F.struct(*order)
-    by_first = Window.partitionBy(*first_key).orderBy(*order)
-    by_second = Window.partitionBy(*second_key).orderBy(*order)
+    paired = materialize(_with_first_rival(rows, first_key, second_key, order), crowded=F.expr("bool_or(_nth > 2)"))
+    if paired.figures["crowded"] or not rows.groupBy(*second_key).count().where("count > 2").isEmpty():
+        raise ValueError("Some rows are the third or later with their key")
 
     # Most clashes are twins: one event stored twice under both keys. They clash with no other row,
     # so they are settled after the first shuffle and take no part in the second.
+    twins = paired.frame.where("_twin").select(*rows.columns, F.isnull("_first_rival").alias("kept"))
+    chains = _settled_chains(paired.frame.where("NOT _twin"), second_key, order)
+    return twins.union(chains.select(*twins.columns))
+
+
+def _with_first_rival(
+    rows: DataFrame, first_key: Sequence[str], second_key: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Add the place of the earlier row with the same first key, and whether the two share the second as well."""
+    by_first = Window.partitionBy(*first_key).orderBy(*order)
     second = F.struct(*second_key)
-    is_twin = second.eqNullSafe(F.coalesce(F.lag(second).over(by_first), F.lead(second).over(by_first)))
-    paired = rows.withColumns(
-        {"_twin": is_twin, "_first_rival": F.lag(place).over(by_first), "_nth": F.row_number().over(by_first)}
+    partners_second = F.coalesce(F.lag(second).over(by_first), F.lead(second).over(by_first))
+    return rows.withColumns(
+        {
+            "_twin": second.eqNullSafe(partners_second),
+            "_first_rival": F.lag(F.struct(*order)).over(by_first),
+            "_nth": F.row_number().over(by_first),
+        }
     )
-    paired = materialize(paired, crowded=F.expr("bool_or(_nth > 2)"))
-    if paired.figures["crowded"] or not rows.groupBy(*second_key).count().where("count > 2").isEmpty():
-        raise ValueError("Some rows are the third or later with their key")
-    twins = paired.frame.where("_twin").select(*rows.columns, F.isnull("_first_rival").alias("kept"))
 
-    chained = paired.frame.where("NOT _twin").withColumn("_second_rival", F.lag(place).over(by_second))
-    chained = materialize(chained).frame.withColumn("_place", place)
+
+def _settled_chains(rows: DataFrame, second_key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Link each row to its earlier rivals under either key, and add whether it is ``kept``."""
+    placed = rows.withColumn("_place", F.struct(*order))
+    second_rival = F.lag("_place").over(Window.partitionBy(*second_key).orderBy(*order))
+    chained = materialize(placed.withColumn("_second_rival", second_rival)).frame
+
     rivals = F.explode(F.array_compact(F.array("_first_rival", "_second_rival")))
     blocked = materialize(_odd_walks(chained.select("_place", rivals.alias("target"))).withColumn("kept", F.lit(False)))
-    judged = chained.join(blocked.for_join(), "_place", "left").fillna({"kept": True})
-    return twins.union(judged.select(*twins.columns))
+    return chained.join(blocked.for_join(), "_place", "left").fillna({"kept": True})
 
 
 def _odd_walks(links: DataFrame) -> DataFrame:

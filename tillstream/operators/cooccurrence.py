@@ -8,15 +8,17 @@ the remaining baskets, and the held-back ones are only asked about those candida
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.operators.joins import lookup
-from tillstream.workspace import materialize
+from tillstream.workspace import Measured, materialize
 
 # Baskets up to this size are paired directly. Larger ones are held back or paired in tiles of this side.
 TILE = 32
 
+_PAIR = ("item_a", "item_b")
+
 
 def frequent_pairs(contents: DataFrame, min_baskets: int) -> DataFrame:
     """``(item_a, item_b, baskets)`` with ``item_a < item_b``, for pairs in at least ``min_baskets`` baskets.
@@ -25,43 +27,63 @@ def frequent_pairs(contents: DataFrame, min_baskets: int) -> DataFrame:
     """
     large_baskets = materialize(contents.groupBy("basket").agg(F.count("*").alias("size")).where(f"size > {TILE}"))
     sized = lookup(contents, large_baskets, ["basket"], "left")
-    in_large = materialize(sized.where("size IS NOT NULL"))
+    in_large_baskets = materialize(sized.where("size IS NOT NULL"))
+
+    held_back = materialize(_largest_baskets(in_large_baskets.frame, min_baskets - 1))
+    candidates = materialize(_candidates(lookup(sized, held_back, ["item"], "left"), min_baskets)).frame
+
+    counts = candidates.select(*_PAIR, "baskets").union(_in_held_baskets(candidates, in_large_baskets))
+    return counts.groupBy(*_PAIR).agg(F.sum("baskets").alias("baskets")).where(F.col("baskets") >= min_baskets)
+
 
+def _largest_baskets(contents: DataFrame, count: int) -> DataFrame:
+    """For each item, the ``count`` largest baskets that it is in, as the array ``held``."""
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
-    held = in_large.frame.withColumn("nth", F.row_number().over(largest_first)).where(f"nth < {min_baskets}")
-    held = materialize(held.groupBy("item").agg(F.collect_list("basket").alias("held")))
-
-    offered = lookup(sized, held, ["item"], "left").withColumn("held", F.expr("coalesce(held, array())"))
-    candidates = (
-        _pairs_by_tile(offered.where("NOT array_contains(held, basket)"))
-        .groupBy("item_a", "item_b", "held_a", "held_b")
-        .agg(F.count("*").alias("baskets"))
-        .where(f"baskets + size(array_union(held_a, held_b)) >= {min_baskets}")
-    )
-    candidates = materialize(candidates).frame
+    largest = contents.withColumn("nth", F.row_number().over(largest_first)).where(F.col("nth") <= count)
+    return largest.groupBy("item").agg(F.collect_list("basket").alias("held"))
 
-    # A basket held back for both items counts at once; one held back for either may hold the other too.
-    certain = candidates.selectExpr("item_a", "item_b", "baskets + size(array_intersect(held_a, held_b)) AS baskets")
-    ask = "transform(array_except(held_{0}, held_{1}), basket -> struct(basket AS basket, item_{1} AS item))"
-    questions = candidates.selectExpr("item_a", "item_b", f"inline({ask.format(*'ab')} || {ask.format(*'ba')})")
-    confirmed = lookup(questions, in_large, ["basket", "item"]).selectExpr("item_a", "item_b", "1L AS baskets")
 
-    totals = certain.union(confirmed).groupBy("item_a", "item_b").agg(F.sum("baskets").alias("baskets"))
-    return totals.where(f"baskets >= {min_baskets}")
+def _candidates(contents: DataFrame, min_baskets: int) -> DataFrame:
+    """The pairs that could reach ``min_baskets``, with their count in the baskets that neither item holds back."""
+    offered = contents.withColumn("held", F.coalesce("held", F.array())).where("NOT array_contains(held, basket)")
+    counted = _pairs_by_tile(offered).groupBy(*_PAIR, "held_a", "held_b").agg(F.count("*").alias("baskets"))
+    return counted.where(F.col("baskets") + F.size(F.array_union("held_a", "held_b")) >= min_baskets)
 
 
 def _pairs_by_tile(offered: DataFrame) -> DataFrame:
-    """Pair the items of each basket. Items are dealt into hands, and every two hands meet in a tile of their own."""
-    hands = f"int(ceil(coalesce(size, 1) / {TILE}))"
-    dealt = offered.selectExpr(
-        "basket", "item", "held", f"pmod(hash(item), {hands}) AS hand", f"explode(sequence(0, {hands} - 1)) AS partner"
+    """Pair the offered items of each basket, no task taking more than a tile's worth at a time.
+
+    A basket's items are dealt into hands of about ``TILE``, and every two hands meet in a tile of their own.
+    """
+    hands = F.ceil(F.coalesce("size", F.lit(1)) / TILE).cast("int")
+    dealt = offered.select(
+        "basket",
+        "item",
+        "held",
+        F.pmod(F.hash("item"), hands).alias("hand"),
+        F.explode(F.sequence(F.lit(0), hands - 1)).alias("partner"),
     )
-    tiles = dealt.groupBy(
-        "basket", F.least("hand", "partner").alias("low"), F.greatest("hand", "partner").alias("high")
-    ).agg(F.collect_list(F.struct("item", "held", "hand")).alias("members"))
+    tile = F.least("hand", "partner").alias("low"), F.greatest("hand", "partner").alias("high")
+    tiles = dealt.groupBy("basket", *tile).agg(F.collect_list(F.struct("item", "held", "hand")).alias("members"))
     return (
         tiles.withColumn("a", F.explode("members"))
         .withColumn("b", F.explode("members"))
         .where("a.item < b.item AND (low = high OR a.hand != b.hand)")
         .selectExpr("a.item AS item_a", "b.item AS item_b", "a.held AS held_a", "b.held AS held_b")
     )
+
+
+def _in_held_baskets(candidates: DataFrame, in_large_baskets: Measured) -> DataFrame:
+    """Counts of the held-back baskets that hold both items of a candidate.
+
+    A basket that both items hold back counts at once. If only one does, it is asked for the other.
+    """
+
+    def questions(held: str, not_held: str, item: str) -> Column:
+        baskets = F.array_except(held, not_held)
+        return F.transform(baskets, lambda basket: F.struct(basket.alias("basket"), F.col(item).alias("item")))
+
+    both_ways = F.concat(questions("held_a", "held_b", "item_b"), questions("held_b", "held_a", "item_a"))
+    confirmed = lookup(candidates.select(*_PAIR, F.inline(both_ways)), in_large_baskets, ["basket", "item"])
+    held_by_both = candidates.select(*_PAIR, F.size(F.array_intersect("held_a", "held_b")).alias("baskets"))
+    return held_by_both.union(confirmed.select(*_PAIR, F.lit(1)))

@@ -7,17 +7,18 @@ what it needs to know about the other slices arrives as one summary row per slic
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillstream.functions.metrics import or_zero
 from tillstream.operators.joins import join_on
 from tillstream.session import shuffle_partitions
 from tillstream.workspace import Measured, materialize
 
-_WHOLE, _IS_CUT, _SLICE = "_whole", "_is_cut", "_slice"
+_WHOLE, _IS_CUT, _SLICE, _CARRIED = "_whole", "_is_cut", "_slice", "_carried"
 
 _SLICES_PER_TASK = 4
 _PROBES_PER_SLICE = 16
@@ -48,9 +49,9 @@ def total_before(value: Column) -> Running:
     """The sum over all earlier rows of the group; 0 for the first row."""
     return Running(
         value,
-        over=lambda column, window: F.sum(column).over(_earlier(window)),
+        over=lambda column, window: or_zero(F.sum(column).over(_earlier(window))),
         summary=lambda column, _: F.sum(column),
-        combine=lambda own, others: F.coalesce(own, F.lit(0)) + F.coalesce(others, F.lit(0)),
+        combine=lambda own, others: own + or_zero(others),
     )
 
 
@@ -80,7 +81,13 @@ def following(*columns: str) -> Running:
 
 @dataclass(frozen=True)
 class SortedGroups:
-    """Rows grouped by ``keys`` and sorted by the ascending ``order`` columns, which must not tie."""
+    """Rows grouped by ``keys`` and sorted by the ascending ``order`` columns, which must not tie.
+
+    For example, this numbers each order's events from 0 and looks at the status before each::
+
+        timelines = SortedGroups.of(events, ["order_id"], ["event_time", "event_id"])
+        timelines.scan(number=rows_before(), before=previous("status")).rows
+    """
 
     sliced: DataFrame
     keys: tuple[str, ...]
@@ -92,15 +99,22 @@ class SortedGroups:
         frame, count = (rows.frame, rows.rows) if isinstance(rows, Measured) else (rows, rows.count())
         place = f"struct({', '.join(order)})"
         cuts = _cut_points(frame.selectExpr(*keys, f"{place} AS place"), count, keys)
+        if not cuts.rows:
+            return cls.of_small(frame, keys, order)
 
         sliced = join_on(frame, F.broadcast(cuts.frame), keys, "left", nulls_match=True)
         sliced = sliced.selectExpr("*", f"_cuts IS NOT NULL AS {_IS_CUT}", f"0 AS {_SLICE}")
         # A binary search among the group's cut points, one projection per step.
-        for step in (2**power for power in reversed(range((cuts.figures["most"] or 0).bit_length()))):
+        for step in (2**power for power in reversed(range(cuts.figures["most"].bit_length()))):
             passed = f"get(_cuts, {_SLICE} + {step - 1}) <= {place}"
             sliced = sliced.withColumn(_SLICE, F.expr(f"{_SLICE} + IF({passed}, {step}, 0)"))
         return cls(sliced.drop("_cuts"), tuple(keys), tuple(order))
 
+    @classmethod
+    def of_small(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> SortedGroups:
+        """Groups that are each known to fit one task, and so need no slicing."""
+        return cls(rows, tuple(keys), tuple(order))
+
     @classmethod
     def whole(cls, rows: DataFrame, order: Sequence[str]) -> SortedGroups:
         """All of ``rows`` as one sorted group."""
@@ -108,24 +122,15 @@ class SortedGroups:
 
     def scan(self, **figures: Running) -> SortedGroups:
         """Add a column for each running figure."""
-        in_slice = Window.partitionBy(*self.keys, _IS_CUT, _SLICE).orderBy(*self.order)
+        slice_keys = [_IS_CUT, _SLICE] if _SLICE in self.sliced.columns else []
+        in_slice = Window.partitionBy(*self.keys, *slice_keys).orderBy(*self.order)
         own = self.sliced.withColumns({name: figure.over(figure.value, in_slice) for name, figure in figures.items()})
+        if not slice_keys:
+            return replace(self, sliced=own)
 
-        place = F.struct(*self.order)
-        summaries = (
-            self.sliced.where(_IS_CUT)
-            .groupBy(*self.keys, _SLICE)
-            .agg(*(figure.summary(figure.value, place).alias(name) for name, figure in figures.items()))
-        )
-        in_group = Window.partitionBy(*self.keys).orderBy(_SLICE)
-        carried = {name: f"_carried_{name}" for name in figures}
-        carries = summaries.select(
-            *self.keys, _SLICE, *(figures[name].over(F.col(name), in_group).alias(carried[name]) for name in figures)
-        )
-
-        joined = join_on(own, F.broadcast(carries), [*self.keys, _SLICE], "left", nulls_match=True)
-        combined = {name: figure.combine(F.col(name), F.col(carried[name])) for name, figure in figures.items()}
-        return replace(self, sliced=joined.withColumns(combined).drop(*carried.values()))
+        joined = join_on(own, F.broadcast(self._carries(figures)), [*self.keys, _SLICE], "left", nulls_match=True)
+        combined = {name: figure.combine(F.col(name), F.col(_CARRIED)[name]) for name, figure in figures.items()}
+        return replace(self, sliced=joined.withColumns(combined).drop(_CARRIED))
 
     def where(self, condition: Column) -> SortedGroups:
         """Keep some rows. A further ``scan`` sees only those, and needs no new shuffle."""
@@ -135,6 +140,18 @@ class SortedGroups:
     def rows(self) -> DataFrame:
         return self.sliced.drop(_WHOLE, _IS_CUT, _SLICE)
 
+    def _carries(self, figures: Mapping[str, Running]) -> DataFrame:
+        """For each slice of a cut group, what the group's other slices contribute to each figure."""
+        place = F.struct(*self.order)
+        summaries = (
+            self.sliced.where(_IS_CUT)
+            .groupBy(*self.keys, _SLICE)
+            .agg(*(figure.summary(figure.value, place).alias(name) for name, figure in figures.items()))
+        )
+        in_group = Window.partitionBy(*self.keys).orderBy(_SLICE)
+        carried = F.struct(*(figure.over(F.col(name), in_group).alias(name) for name, figure in figures.items()))
+        return summaries.select(*self.keys, _SLICE, carried.alias(_CARRIED))
+
 
 def _cut_points(places: DataFrame, count: int, keys: Sequence[str]) -> Measured:
     """Evenly spaced places in each large group, probed at random as a range partitioner does.

@@ -8,11 +8,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.operators.joins import lookup
+from tillstream.operators.ordered import SortedGroups, total_before
 from tillstream.workspace import materialize
 
 # A band spans about a thousandth of its values' size, so all 64-bit numbers fit in 90,000 bands.
 _BANDS_PER_E_FOLD = 1024
 
+# Values can crowd into one band. Beyond this many rows, a band is sorted by several tasks.
+_ROWS_FOR_ONE_TASK = 20_000
+
 
 def exact_percentiles(
     rows: DataFrame,
@@ -29,32 +33,48 @@ def exact_percentiles(
     and only the distinct values of those bands are then put in order.
     """
     counts = counts or {}
-    size = f"floor(log1p(abs(double({value}))) * {_BANDS_PER_E_FOLD})"
-    banded = rows.withColumn("_band", F.expr(f"IF({value} < 0, -{size}, {size})"))
+    banded = rows.withColumn("_band", _band(F.col(value)))
+    wanted = materialize(_wanted_bands(_histogram(banded, keys, counts), percentiles), fullest=F.max("_in_band"))
+
+    band = [*keys, "_band"]
+    in_wanted_bands = lookup(banded.select(*band, value), wanted, band, nulls_match=True)
+    distinct_values = in_wanted_bands.groupBy(*in_wanted_bands.columns).count()
+    if (wanted.figures["fullest"] or 0) > _ROWS_FOR_ONE_TASK:
+        in_order = SortedGroups.of(materialize(distinct_values), band, [value])
+    else:
+        in_order = SortedGroups.of_small(distinct_values, band, [value])
+
+    placed = in_order.scan(_lower=total_before(F.col("count"))).rows
+    picked = [F.max(F.when(F.col("_lower") < F.col(name), F.col(value))).alias(name) for name in percentiles]
+    return placed.groupBy(*keys, "row_count", *counts).agg(*picked).select(*keys, "row_count", *percentiles, *counts)
+
 
-    histogram = banded.groupBy(*keys, "_band").agg(
-        F.count("*").alias("_in_band"), *(F.count_if(condition).alias(name) for name, condition in counts.items())
+def _band(value: Column) -> Column:
+    """A number that never falls as the value rises."""
+    magnitude = F.floor(F.log1p(F.abs(value.cast("double"))) * _BANDS_PER_E_FOLD)
+    return F.when(value < 0, -magnitude).otherwise(magnitude)
+
+
+def _histogram(banded: DataFrame, keys: Sequence[str], counts: Mapping[str, Column]) -> DataFrame:
+    """The rows in and below each band of a group, beside the totals of the whole group."""
+    bands = banded.groupBy(*keys, "_band").agg(
+        F.count("*").alias("_in_band"),
+        *(F.count_if(condition).alias(name) for name, condition in counts.items()),
     )
     group = Window.partitionBy(*keys)
-    histogram = histogram.withColumns(
+    return bands.withColumns(
         {
             "row_count": F.sum("_in_band").over(group),
             "_below": F.sum("_in_band").over(group.orderBy("_band")) - F.col("_in_band"),
             **{name: F.sum(name).over(group) for name in counts},
         }
     )
-    # Each percentile's column holds its place within the band, in the one band that contains it.
-    places = {name: f"({percent} * row_count + 99) DIV 100 - _below" for name, percent in percentiles.items()}
-    wanted = histogram.selectExpr(
-        *keys,
-        "_band",
-        "row_count",
-        *counts,
-        *(f"IF({place} BETWEEN 1 AND _in_band, {place}, NULL) AS {name}" for name, place in places.items()),
-    ).where(F.coalesce(*percentiles).isNotNull())
-
-    near = lookup(banded.select(*keys, "_band", value), materialize(wanted), [*keys, "_band"], nulls_match=True)
-    values = near.groupBy(*near.columns).count()
-    values = values.withColumn("_reached", F.sum("count").over(Window.partitionBy(*keys, "_band").orderBy(value)))
-    picked = [F.expr(f"min(IF(_reached >= {name}, {value}, NULL)) AS {name}") for name in percentiles]
-    return values.groupBy(*keys, "row_count", *counts).agg(*picked).select(*keys, "row_count", *percentiles, *counts)
+
+
+def _wanted_bands(histogram: DataFrame, percentiles: Mapping[str, int]) -> DataFrame:
+    """The bands that hold a percentile. That percentile's column gives its place within the band."""
+    places = {}
+    for name, percent in percentiles.items():
+        place = F.expr(f"({percent} * row_count + 99) DIV 100 - _below")
+        places[name] = F.when(place.between(1, F.col("_in_band")), place)
+    return histogram.withColumns(places).where(F.coalesce(*percentiles).isNotNull()).drop("_below")

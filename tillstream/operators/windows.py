@@ -29,9 +29,14 @@ def by_window(
     return windowed.groupBy("window", *WINDOW, *keys).agg(*figures).drop("window")
 
 
-def estimated_sales(sales: DataFrame, size: timedelta = utc.MINUTE, lateness: timedelta | None = None) -> DataFrame:
+def estimated_sales(
+    sales: DataFrame,
+    size: timedelta = utc.MINUTE,
+    lateness: timedelta | None = None,
+    orders_error: float = metrics.ORDERS_ERROR,
+) -> DataFrame:
     """Estimated orders, items and revenue per window. Its state per window has a fixed size."""
-    figures = [metrics.orders_estimate(), metrics.items_count(), metrics.revenue()]
+    figures = [metrics.orders_estimate(orders_error), metrics.items_count(), metrics.revenue()]
     return by_window(sales, figures, size=size, lateness=lateness)
 
 
@@ -60,7 +65,7 @@ def _windowed(events: DataFrame, size: timedelta, slide: timedelta, lateness: ti
     events = events.select("*", F.window("event_time", utc.interval(size), utc.interval(slide)))
     held_open = F.expr("struct(window.start AS start, greatest(window.end, timestamp_millis(1)) AS end)")
     return events.select(
-        *(name for name in events.columns if name != "window"),
+        *(name for name in events.columns if name not in ("window", *WINDOW)),
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
         held_open.alias("window", metadata=events.schema["window"].metadata),

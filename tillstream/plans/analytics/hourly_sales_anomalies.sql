@@ -28,7 +28,8 @@ SELECT
     total / 14 AS expected,
     sqrt(14 * squares - total * total) / 14 AS spread,
     CASE
-        WHEN (14 * orders_count - total) * (14 * orders_count - total) <= 9 * (14 * squares - total * total) THEN 'normal'
+        WHEN (14 * orders_count - total) * (14 * orders_count - total) <= 9 * (14 * squares - total * total)
+            THEN 'normal'
         WHEN 14 * orders_count > total THEN 'high'
         ELSE 'low'
     END AS verdict

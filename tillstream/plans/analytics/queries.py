@@ -74,6 +74,11 @@ def stalled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.stalled_orders(Snapshot(spark, data_dir).raw)
 
 
+def unbalanced_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that were paid more or less than was ordered."""
+    return orders.unbalanced_orders(Snapshot(spark, data_dir).raw)
+
+
 def double_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments that were probably recorded twice under different event ids."""
     return orders.double_payments(Snapshot(spark, data_dir).raw)
@@ -84,6 +89,11 @@ def product_revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.revenue_ranking(Snapshot(spark, data_dir).log)
 
 
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's going prices, with the days on which each held."""
+    return products.price_history(Snapshot(spark, data_dir).log)
+
+
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product pairs that share at least three orders, and how far that exceeds chance."""
     return products.bought_together(Snapshot(spark, data_dir).log)

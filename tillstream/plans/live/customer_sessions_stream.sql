@@ -1,5 +1,7 @@
 WITH marked AS (
-    SELECT *, event_time > lag(event_time) OVER (PARTITION BY customer_id ORDER BY event_time) + INTERVAL 15 MINUTE AS opens
+    SELECT
+        *,
+        event_time > lag(event_time) OVER (PARTITION BY customer_id ORDER BY event_time) + INTERVAL 15 MINUTE AS opens
     FROM storable
     WHERE status IN ('created', 'paid')
 ),

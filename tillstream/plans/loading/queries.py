@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.deployment import Deployment
 from tillstream.functions import metrics, utc, wire
 from tillstream.jobs.load_all import publish_and_load
 from tillstream.jobs.publishing import publish_pending
@@ -86,7 +87,7 @@ def publish_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_and_load_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals of a whole run from nothing: pending events to a new topic, and on into three new tables."""
     data = Snapshot(spark, data_dir)
-    return publish_and_load(data.pending, data.new_topic(), data.scratch, data.checkpoint)
+    return publish_and_load(data.pending, Deployment(data.new_topic(), data.scratch, data.checkpoint))
 
 
 def decode_order_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,8 @@
 WITH latencies AS (
-    SELECT 'raw_order_events' AS table_name, received_at AS loaded_at, epoch_us(received_at) - epoch_us(event_time) AS micros
+    SELECT
+        'raw_order_events' AS table_name,
+        received_at AS loaded_at,
+        epoch_us(received_at) - epoch_us(event_time) AS micros
     FROM raw_order_events
     UNION ALL
     SELECT 'spark_order_events', loaded_at, epoch_us(loaded_at) - epoch_us(event_time) FROM spark_order_events

@@ -15,5 +15,6 @@ SELECT
     count(*) AS messages,
     min(kafka_timestamp) AS first_seen,
     max(kafka_timestamp) AS last_seen
-FROM (SELECT DISTINCT kafka_topic, kafka_partition, kafka_offset, kafka_timestamp, doc FROM decoded), json_each(doc) entry
+FROM (SELECT DISTINCT kafka_topic, kafka_partition, kafka_offset, kafka_timestamp, doc FROM decoded),
+    json_each(doc) entry
 GROUP BY ALL

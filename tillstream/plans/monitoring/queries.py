@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.operators.membership import BloomFilter
-from tillstream.reports import ingestion, reconciliation, stored, topic
+from tillstream.reports import consumers, gaps, ingestion, lateness, reconciliation, sketches, stored, topic
 from tillstream.sources.snapshot import Snapshot
 from tillstream.tables.specs import EVENT_LOG, MINUTE_SALES, RAW_EVENTS
 
@@ -45,7 +45,7 @@ def load_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offset ranges missing from each event table, for telling skipped messages from outages."""
     data = Snapshot(spark, data_dir)
-    return stored.offset_gaps(data.raw, data.log)
+    return gaps.offset_gaps(data.raw, data.log)
 
 
 def mart_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,12 +90,27 @@ def pending_event_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def future_dated_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events dated after their own sending, and which of them can make the mart drop punctual sales."""
-    return ingestion.future_dated_events(Snapshot(spark, data_dir).messages)
+    return lateness.future_dated_events(Snapshot(spark, data_dir).messages)
+
+
+def out_of_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages that reached their partition after a newer event of the same order."""
+    return lateness.out_of_order_events(Snapshot(spark, data_dir).messages)
+
+
+def batch_sizes_by_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usual and the largest micro-batch under each choice of trigger interval, for sizing a cluster."""
+    return topic.batch_sizes(Snapshot(spark, data_dir).messages)
+
+
+def orders_estimate_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the mart's order counts would be off under each choice of precision."""
+    return sketches.orders_estimate_errors(Snapshot(spark, data_dir).log)
 
 
 def lateness_allowance_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales and revenue that the mart would lose under each choice of allowed lateness."""
-    return ingestion.lateness_tradeoff(Snapshot(spark, data_dir).messages)
+    return lateness.lateness_tradeoff(Snapshot(spark, data_dir).messages)
 
 
 def seen_event_screen_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,17 +124,22 @@ def seen_event_screen_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each consumer group is behind on each partition."""
     data = Snapshot(spark, data_dir)
-    return topic.consumer_lag(data.messages, data.commits)
+    return consumers.consumer_lag(data.messages, data.commits)
 
 
 def consumer_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """When a consumer group went back on a partition, which explains a burst of duplicates."""
-    return topic.consumer_rewinds(Snapshot(spark, data_dir).commits)
+    return consumers.consumer_rewinds(Snapshot(spark, data_dir).commits)
+
+
+def consumer_pauses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When a consumer group committed nothing for over half an hour, which points to an outage."""
+    return consumers.consumer_pauses(Snapshot(spark, data_dir).commits)
 
 
 def replay_start_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where to start reading each partition in order to recompute the sales from a given hour on."""
-    return topic.replay_offsets(Snapshot(spark, data_dir).messages)
+    return consumers.replay_offsets(Snapshot(spark, data_dir).messages)
 
 
 def partition_health(spark: SparkSession, data_dir: str) -> DataFrame:

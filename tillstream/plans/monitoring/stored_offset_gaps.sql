@@ -5,7 +5,8 @@ WITH positions AS (
 ),
 gaps AS (
     SELECT table_name, kafka_topic, kafka_partition, kafka_offset + 1 AS gap_start,
-        lead(kafka_offset) OVER (PARTITION BY table_name, kafka_topic, kafka_partition ORDER BY kafka_offset) - 1 AS gap_end
+        lead(kafka_offset) OVER (PARTITION BY table_name, kafka_topic, kafka_partition ORDER BY kafka_offset) - 1
+            AS gap_end
     FROM positions
     QUALIFY gap_start <= gap_end
 )

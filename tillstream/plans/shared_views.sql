@@ -12,7 +12,8 @@ fields AS (
         msg_timestamp AS kafka_timestamp, msg_key, msg_value, document, doc,
         doc ->> 'event_id' AS event_id,
         IF(json_type(doc, '$.order_id') LIKE '%BIGINT', TRY_CAST(doc ->> 'order_id' AS BIGINT), NULL) AS order_id,
-        IF(json_type(doc, '$.customer_id') LIKE '%BIGINT', TRY_CAST(doc ->> 'customer_id' AS BIGINT), NULL) AS customer_id,
+        IF(json_type(doc, '$.customer_id') LIKE '%BIGINT', TRY_CAST(doc ->> 'customer_id' AS BIGINT), NULL)
+            AS customer_id,
         IF(json_type(doc, '$.product_id') LIKE '%BIGINT', TRY_CAST(doc ->> 'product_id' AS BIGINT), NULL) AS product_id,
         IF(json_type(doc, '$.quantity') LIKE '%BIGINT', TRY_CAST(doc ->> 'quantity' AS INTEGER), NULL) AS quantity,
         TRY_CAST(round(TRY_CAST(doc ->> 'unit_price' AS DECIMAL(38, 20)), 2) AS DECIMAL(12, 2)) AS unit_price,

@@ -105,10 +105,10 @@ def dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stamp_load_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batch id, unique ids and load times that the raw events get when they are written to a new log."""
+    """The batch id, unique ids and load times that the logged events get when they are written to a new log."""
     data = Snapshot(spark, data_dir)
     log = data.new_table(specs.EVENT_LOG)
-    log.append(data.raw.withColumn("kafka_timestamp", F.lit(None)), batch_id=0)
+    log.append(data.log, batch_id=0)
     stamps = [F.count("*").alias("row_count"), F.count_distinct("id").alias("ids"), F.count("loaded_at").alias("timed")]
     return log.read().groupBy("spark_batch_id", *PARTITION).agg(*stamps)
 

@@ -18,7 +18,8 @@ SELECT
     CASE
         WHEN m.revenue IS NULL THEN 'inserted'
         WHEN l.revenue IS NULL THEN 'kept'
-        WHEN l.orders_count = m.orders_count AND l.items_count = m.items_count AND l.revenue = m.revenue THEN 'unchanged'
+        WHEN l.orders_count = m.orders_count AND l.items_count = m.items_count AND l.revenue = m.revenue
+            THEN 'unchanged'
         ELSE 'replaced'
     END AS merge_action
 FROM from_log l FULL JOIN minute_sales_agg m USING (window_start, window_end)

@@ -3,23 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions import metrics, offsets, rules, utc, wire
+from tillstream.functions import offsets, rules, wire
 from tillstream.operators import decoding
 from tillstream.operators.encoding import priced
 from tillstream.operators.joins import lookup
 from tillstream.operators.membership import BloomFilter
-from tillstream.operators.ordered import SortedGroups, max_before
+from tillstream.operators.padding import with_every_value
 from tillstream.operators.positions import PositionSet
-from tillstream.operators.windows import DEFAULT_LATENESS
 from tillstream.schemas import PARTITION, POSITION
-from tillstream.workspace import Measured, materialize
-
-ALLOWANCE_SECONDS = (0, 30, 60, 120, 300, 900, 3600)
+from tillstream.workspace import Measured
 
 
 def constraint_violations(messages: DataFrame) -> DataFrame:
@@ -31,9 +27,8 @@ def constraint_violations(messages: DataFrame) -> DataFrame:
         rules.passes_sales_filter().alias("pass_sales_filter"),
         F.explode(rules.broken_rules()).alias("rule_name"),
     )
-    every_rule = messages.sparkSession.tvf.explode(F.lit(list(rules.TABLE_RULES))).toDF("rule_name")
     counts = [F.count_if(flag).alias(flag) for flag in ("violations", "pass_log_filter", "pass_sales_filter")]
-    return flagged.unionByName(every_rule, allowMissingColumns=True).groupBy("rule_name").agg(*counts)
+    return with_every_value(flagged, "rule_name", rules.TABLE_RULES).groupBy("rule_name").agg(*counts)
 
 
 def ingest_outcomes(messages: DataFrame, raw: DataFrame) -> DataFrame:
@@ -92,84 +87,27 @@ def takeover_summary(
     ``inserted`` and ``quarantined`` are the rows that the run wrote; every other message that it read
     was a duplicate.
     """
+    written = inserted.selectExpr(*PARTITION, "true AS stored").union(quarantined.selectExpr(*PARTITION, "false"))
+    outcomes = written.groupBy(*PARTITION).agg(
+        F.count_if("stored").alias("inserted"),
+        F.count_if(~F.col("stored")).alias("invalid"),
+    )
+    summary = _messages_read(messages, resumed_from).join(outcomes, list(PARTITION), "left")
+    summary = summary.fillna(0, ["inserted", "invalid"]).join(reached, list(PARTITION), "left")
+    skipped = "read - inserted - invalid AS duplicate_skipped"
+    return summary.selectExpr(*PARTITION, "resume_offset", "inserted", skipped, "invalid", "next_offset")
+
+
+def _messages_read(messages: DataFrame, resumed_from: Measured) -> DataFrame:
+    """Each partition's ``resume_offset``, and the number of distinct offsets that are ``read`` from there."""
     started = lookup(decoding.with_lineage(messages).select(*POSITION), resumed_from, PARTITION, "left")
     was_read = F.expr("next_offset IS NULL OR kafka_offset >= next_offset")
-    summary = (
+    return (
         started.groupBy(*PARTITION, F.col("next_offset").alias("resume_offset"), offsets.word("kafka_offset"))
         .agg(offsets.bits("kafka_offset", was_read).alias("bits"))
         .groupBy(*PARTITION, "resume_offset")
         .agg(F.sum(F.bit_count("bits")).alias("read"))
     )
-    written = inserted.selectExpr(*PARTITION, "true AS stored").union(quarantined.selectExpr(*PARTITION, "false"))
-    written = written.groupBy(*PARTITION).agg(
-        F.expr("count_if(stored) AS inserted"), F.expr("count_if(NOT stored) AS invalid")
-    )
-    summary = summary.join(written, list(PARTITION), "left").fillna(0, ["inserted", "invalid"])
-    return summary.join(reached, list(PARTITION), "left").selectExpr(
-        *PARTITION,
-        "resume_offset",
-        "inserted",
-        "read - inserted - invalid AS duplicate_skipped",
-        "invalid",
-        "next_offset",
-    )
-
-
-def lateness_tradeoff(
-    messages: DataFrame, allowances: Sequence[int] = ALLOWANCE_SECONDS, trigger: timedelta = timedelta(seconds=10)
-) -> DataFrame:
-    """The sales that a live mart would lose under each allowed lateness, given in seconds.
-
-    Sales that share a batch and a minute share their fate, so they are totalled first and all
-    allowances are judged in one pass.
-    """
-    batch = utc.period_number("kafka_timestamp", trigger).alias("batch")
-    window_end = utc.shifted(utc.floor_to("event_time", utc.MINUTE), utc.MINUTE).alias("window_end")
-    cells = (
-        decoding.sales(messages)
-        .groupBy(batch, window_end)
-        .agg(F.count("*").alias("sales"), F.sum("line_total").alias("revenue"), F.max("event_time").alias("newest"))
-    )
-    cells = materialize(cells).frame
-    batches = SortedGroups.whole(cells.groupBy("batch").agg(F.max("newest").alias("newest")), ["batch"])
-    clocks = materialize(batches.scan(clock=max_before(F.col("newest"))).rows.drop("newest"))
-
-    lost = utc.micros_between("window_end", "clock") >= F.expr("allowance_seconds * 1000000L")
-    choices = F.lit(list(allowances))
-    per_window = (
-        lookup(cells, clocks, ["batch"])
-        .withColumn("allowance_seconds", F.explode(choices))
-        .groupBy("allowance_seconds", "window_end")
-        .agg(
-            F.sum("sales").alias("all_sales"),
-            F.sum(F.when(lost, F.col("sales"))).alias("lost_sales"),
-            metrics.amount("revenue", lost).alias("lost_revenue"),
-        )
-    )
-    every_choice = messages.sparkSession.tvf.explode(choices).toDF("allowance_seconds")
-    return (
-        per_window.unionByName(every_choice, allowMissingColumns=True)
-        .groupBy("allowance_seconds")
-        .agg(
-            metrics.or_zero(F.sum("all_sales")).alias("all_sales"),
-            metrics.or_zero(F.sum("lost_sales")).alias("lost_sales"),
-            metrics.amount("lost_revenue").alias("lost_revenue"),
-            F.count("lost_sales").alias("windows_affected"),
-        )
-    )
-
-
-def future_dated_events(messages: DataFrame, lateness: timedelta = DEFAULT_LATENESS) -> DataFrame:
-    """The messages whose event is dated after its own sending, which points to a sender's wrong clock.
-
-    A sale that is ahead by more than ``lateness`` ``endangers_mart``: it can close minutes that have
-    not ended yet, and their punctual sales are then dropped.
-    """
-    lead = utc.micros_between("kafka_timestamp", "event_time")
-    endangers_mart = F.coalesce(rules.is_sale() & (lead > utc.micros(lateness)), F.lit(False))
-    ahead = decoding.decode(messages, rules.SALE_FIELDS).where(lead > 0)
-    described = [lead.alias("lead_micros"), endangers_mart.alias("endangers_mart")]
-    return ahead.select(*decoding.LINEAGE, "event_id", "status", "event_time", *described).distinct()
 
 
 def screen_event_ids(messages: DataFrame, stored_ids: BloomFilter) -> DataFrame:

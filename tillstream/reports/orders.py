@@ -54,6 +54,7 @@ def status_history(events: DataFrame) -> DataFrame:
         "status",
         "event_time AS valid_from",
         "IF(next.status != status, next.event_time, NULL) AS valid_to",
+        # A next landmark with the same status is the order's last event, and belongs to this run.
         "coalesce(next.number - number + int(next.status = status), 1) AS event_count",
     )
 
@@ -159,6 +160,24 @@ def stalled_orders(raw: DataFrame, silence: timedelta = utc.DAY) -> DataFrame:
     return orders.where(F.isnotnull("paid_at") & ~F.col("closed") & is_silent).drop("closed")
 
 
+def unbalanced_orders(events: DataFrame) -> DataFrame:
+    """Orders, not cancelled, that were paid a different amount than their created lines add up to."""
+    orders = (
+        events.where(has_status("created", "paid", "cancelled"))
+        .groupBy("order_id")
+        .agg(
+            first_time("created").alias("created_at"),
+            last_time("paid").alias("last_paid_at"),
+            metrics.amount("line_total", has_status("created")).alias("ordered_amount"),
+            metrics.amount("line_total", has_status("paid")).alias("paid_amount"),
+            F.bool_or(has_status("cancelled")).alias("cancelled"),
+        )
+    )
+    settled = orders.where("created_at IS NOT NULL AND last_paid_at IS NOT NULL AND NOT cancelled").drop("cancelled")
+    verdict = F.expr("IF(paid_amount > ordered_amount, 'overpaid', 'underpaid')")
+    return settled.where("paid_amount != ordered_amount").withColumn("verdict", verdict)
+
+
 def double_payments(events: DataFrame, within: timedelta = timedelta(minutes=2)) -> DataFrame:
     """Payments that closely follow another with the same content but a different event id."""
     content = ["order_id", "customer_id", "product_id", "quantity", "line_total", "city"]

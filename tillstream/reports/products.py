@@ -1,15 +1,15 @@
-"""Which products sell, alone and together."""
+"""Which products sell, alone and together, and at what price."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions import metrics
+from tillstream.functions import metrics, utc
 from tillstream.functions.lifecycle import has_status
 from tillstream.operators.cooccurrence import frequent_pairs
 from tillstream.operators.joins import lookup
-from tillstream.operators.ordered import SortedGroups, rows_before, total_before
+from tillstream.operators.ordered import SortedGroups, following, previous, rows_before, total_before
 from tillstream.schemas import TOTAL_AMOUNT
 from tillstream.workspace import materialize
 
@@ -28,6 +28,22 @@ def revenue_ranking(events: DataFrame) -> DataFrame:
     )
 
 
+def price_history(events: DataFrame) -> DataFrame:
+    """The periods in which each product had one going price, for valuing orders as of their date.
+
+    A day's going price is the one paid most often that day, or the lowest of several. It holds until a
+    day with another; ``valid_to`` is that day, or null for the present price.
+    """
+    paid = events.where(has_status("paid"))
+    prices = paid.groupBy("product_id", utc.date_of("event_time").alias("day"), "unit_price").count()
+    going_price = F.min_by("unit_price", F.struct(-F.col("count"), "unit_price")).alias("unit_price")
+    days = SortedGroups.of(materialize(prices.groupBy("product_id", "day").agg(going_price)), ["product_id"], ["day"])
+
+    changes = days.scan(before=previous("unit_price")).where(F.expr("NOT before.unit_price <=> unit_price"))
+    periods = changes.scan(after=following("day")).rows
+    return periods.selectExpr("product_id", "unit_price", "day AS valid_from", "after.day AS valid_to")
+
+
 def bought_together(events: DataFrame, min_orders: int = 3) -> DataFrame:
     """Product pairs paid for in at least ``min_orders`` orders. A lift of 1 is what chance would give."""
     paid = events.where(has_status("paid"))

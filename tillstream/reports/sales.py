@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tillstream.functions import metrics, utc
 from tillstream.functions.lifecycle import has_status
 from tillstream.operators.joins import lookup
-from tillstream.schemas import TOTAL_AMOUNT
+from tillstream.operators.padding import with_every_value
+from tillstream.schemas import SALES_FIGURES, TOTAL_AMOUNT
 from tillstream.workspace import materialize
 
 _MINUTES_A_DAY = 24 * 60
@@ -21,34 +22,51 @@ def sales_rollup(events: DataFrame) -> DataFrame:
     figures = [metrics.orders_count(), metrics.items_count(), metrics.revenue(TOTAL_AMOUNT)]
     cube = paid.cube("sale_date", "city").agg(grain.alias("grain"), *figures)
 
-    # A cube of no rows has no grand total, so a row of zeros stands by for it.
-    nothing = events.sparkSession.sql("SELECT 'total' AS grain, 0L AS orders_count, 0L AS items_count, 0.00 AS revenue")
+    # A cube of no rows has no grand total.
     return (
-        cube.unionByName(nothing, allowMissingColumns=True)
+        with_every_value(cube, "grain", ["total"])
         .groupBy("grain", "sale_date", "city")
-        .agg(*(F.max(name).alias(name) for name in ("orders_count", "items_count", "revenue")))
+        .agg(*(metrics.or_zero(F.max(name)).alias(name) for name in SALES_FIGURES))
     )
 
 
 def minute_trend(events: DataFrame, trailing_minutes: int = 15) -> DataFrame:
     """Revenue for every minute of each day that has a sale, with trailing, day-to-date and week-earlier sums.
 
-    Each minute is also handed to the next day, if it trails into it, and to the day a week later. A
-    day then has all it needs in about 1,440 rows, and days are computed side by side.
+    A minute is a ``slot`` of its ``day``. Each day is given all the slots that it needs, about 1,440
+    rows, so that days are computed side by side and no window spans the whole series.
     """
     day = utc.period_number("event_time", utc.DAY)
     slot = utc.period_number("event_time", utc.MINUTE) - day * _MINUTES_A_DAY
     paid = events.where(has_status("paid"))
     minutes = materialize(paid.groupBy(day.alias("day"), slot.alias("slot")).agg(metrics.revenue(TOTAL_AMOUNT))).frame
 
+    in_day = Window.partitionBy("day").orderBy("slot")
+    trailing = F.sum("revenue").over(in_day.rangeBetween(1 - trailing_minutes, 0))
+    since_midnight = F.sum(F.expr("IF(slot >= 0, revenue, 0)")).over(in_day)
+    series = _slots_of_each_day(minutes, trailing_minutes).select(
+        utc.period_start(F.col("day") * _MINUTES_A_DAY + F.col("slot"), utc.MINUTE).alias("window_start"),
+        "revenue",
+        trailing.cast(TOTAL_AMOUNT).alias("trailing_revenue"),
+        since_midnight.cast(TOTAL_AMOUNT).alias("day_revenue"),
+        "week_before_revenue",
+        "shown",
+    )
+    return series.where("shown").drop("shown")
+
+
+def _slots_of_each_day(minutes: DataFrame, trailing_minutes: int) -> DataFrame:
+    """Every ``shown`` slot of the days with a sale, after the previous day's last ones under negative numbers."""
     shown = minutes.select("day").distinct().selectExpr("day", f"explode(sequence(0L, {_MINUTES_A_DAY - 1})) AS slot")
+    # A minute counts on its own day, trails into the next, and is looked back on a week later.
     handed_on = minutes.selectExpr(
         f"""stack(3, day, slot, revenue, NULL,
                      day + 1, slot - {_MINUTES_A_DAY}, revenue, NULL,
                      day + 7, slot, NULL, revenue) AS (day, slot, own, week_before)"""
-    ).where(F.col("slot") > -trailing_minutes)
-    slots = (
-        handed_on.unionByName(shown.withColumn("shown", F.lit(True)), allowMissingColumns=True)
+    )
+    return (
+        handed_on.where(F.col("slot") > -trailing_minutes)
+        .unionByName(shown.withColumn("shown", F.lit(True)), allowMissingColumns=True)
         .groupBy("day", "slot")
         .agg(
             metrics.amount("own").alias("revenue"),
@@ -56,18 +74,6 @@ def minute_trend(events: DataFrame, trailing_minutes: int = 15) -> DataFrame:
             F.bool_or("shown").alias("shown"),
         )
     )
-    in_day = Window.partitionBy("day").orderBy("slot")
-    trailing = F.sum("revenue").over(in_day.rangeBetween(1 - trailing_minutes, 0))
-    since_midnight = F.sum(F.expr("IF(slot >= 0, revenue, 0)")).over(in_day)
-    series = slots.select(
-        utc.period_start(F.col("day") * _MINUTES_A_DAY + F.col("slot"), utc.MINUTE).alias("window_start"),
-        "revenue",
-        trailing.cast(TOTAL_AMOUNT).alias("trailing_revenue"),
-        since_midnight.cast(TOTAL_AMOUNT).alias("day_revenue"),
-        "week_before_revenue",
-        "shown",
-    )
-    return series.where("shown").drop("shown")
 
 
 def net_revenue_daily(events: DataFrame) -> DataFrame:
@@ -89,15 +95,8 @@ def hourly_anomalies(log: DataFrame, baseline_days: int = 14, spreads: int = 3)
 
     Only hours whose whole baseline lies within the time that the log was being loaded are judged.
     """
-    loaded = log.agg(F.unix_micros(F.min("loaded_at")), F.unix_micros(F.max("loaded_at"))).first()
-    loaded_from, loaded_to = (time or 0 for time in loaded)
-    first_hour, end_hour = -(-loaded_from // utc.micros(utc.HOUR)), loaded_to // utc.micros(utc.HOUR)
-
-    hour = utc.period_number("event_time", utc.HOUR).alias("hour")
-    counts = log.where(has_status("paid")).groupBy(hour).agg(metrics.orders_count())
-    hours = log.sparkSession.range(first_hour, end_hour).selectExpr("id AS hour", "0L AS orders_count")
-    counts = hours.union(counts.where(F.col("hour").between(first_hour, end_hour - 1)))
-    counts = counts.groupBy("hour").agg(F.sum("orders_count").alias("orders_count"))
+    hours = _whole_hours_loaded(log)
+    counts = _orders_in_each_hour(log, hours)
 
     baseline = Window.partitionBy(F.pmod("hour", F.lit(24))).orderBy("hour").rowsBetween(-baseline_days, -1)
     count = F.col("orders_count").cast("decimal(14,0)")
@@ -106,10 +105,27 @@ def hourly_anomalies(log: DataFrame, baseline_days: int = 14, spreads: int = 3)
     deviation = baseline_days * count - F.col("total")
     variance = baseline_days * F.col("squares") - F.col("total") * F.col("total")
     is_normal = deviation * deviation <= spreads**2 * variance
-    return sums.where(F.col("hour") >= first_hour + 24 * baseline_days).select(
+    return sums.where(F.col("hour") >= hours.start + 24 * baseline_days).select(
         utc.period_start(F.col("hour"), utc.HOUR).alias("hour_start"),
         "orders_count",
         (F.col("total").cast("double") / baseline_days).alias("expected"),
         (F.sqrt(variance) / baseline_days).alias("spread"),
         F.when(is_normal, "normal").when(deviation > 0, "high").otherwise("low").alias("verdict"),
     )
+
+
+def _whole_hours_loaded(log: DataFrame) -> range:
+    """The numbers since the epoch of the hours that lie wholly between the log's first and last load."""
+    first_load, last_load = log.agg(F.unix_micros(F.min("loaded_at")), F.unix_micros(F.max("loaded_at"))).first()
+    if first_load is None:
+        return range(0)
+    hour = utc.micros(utc.HOUR)
+    return range((first_load + hour - 1) // hour, last_load // hour)
+
+
+def _orders_in_each_hour(log: DataFrame, hours: range) -> DataFrame:
+    hour = utc.period_number("event_time", utc.HOUR).alias("hour")
+    counted = log.where(has_status("paid")).groupBy(hour).agg(metrics.orders_count())
+    zeros = log.sparkSession.range(hours.start, hours.stop).selectExpr("id AS hour", "0L AS orders_count")
+    both = zeros.union(counted.where(F.col("hour").between(hours.start, hours.stop - 1)))
+    return both.groupBy("hour").agg(F.sum("orders_count").alias("orders_count"))

@@ -64,3 +64,29 @@ def line_total_quantiles(events: DataFrame, percentiles: Sequence[int] = (50, 90
     )
     found = days.select("*", F.explode("found").alias("percentile", "estimate"))
     return found.select("sale_date", "percentile", "paid_lines", "estimate")
+
+
+def orders_estimate_errors(events: DataFrame, relative_errors: Sequence[float] = (0.1, 0.05, 0.025)) -> DataFrame:
+    """How far the mart's order count would be off, over all minutes, at each precision of its sketch.
+
+    Halving the sketch's ``relative_error`` quadruples the state of every open minute.
+    """
+    minute = utc.period_number("event_time", utc.MINUTE).alias("minute")
+    orders = events.where(has_status("paid")).select(minute, "order_id").distinct()
+    estimates = [
+        F.struct(F.lit(error).alias("relative_error"), metrics.orders_estimate(error)) for error in relative_errors
+    ]
+    minutes = orders.groupBy("minute").agg(F.count("order_id").alias("exact"), F.array(*estimates).alias("estimates"))
+
+    error = F.abs(F.col("orders_count") - F.col("exact"))
+    return (
+        minutes.select("exact", F.inline("estimates"))
+        .groupBy("relative_error")
+        .agg(
+            F.count("*").alias("minutes"),
+            F.sum("exact").alias("exact_orders"),
+            F.count_if(error > 0).alias("minutes_off"),
+            F.sum(error).alias("orders_off"),
+            F.max(error).alias("most_off"),
+        )
+    )

@@ -1,4 +1,4 @@
-"""The state of the stored tables: size, freshness, batches, faults and gaps."""
+"""The state of the stored tables: size, freshness, batches and faults."""
 
 from __future__ import annotations
 
@@ -9,14 +9,12 @@ from operator import or_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions import metrics, offsets, utc
+from tillstream.functions import metrics, utc
 from tillstream.functions.lifecycle import STATUSES, has_status
-from tillstream.operators.ordered import SortedGroups, total_before
 from tillstream.operators.quantiles import exact_percentiles
-from tillstream.schemas import PARTITION, POSITION, TOTAL_AMOUNT
+from tillstream.schemas import PARTITION, TOTAL_AMOUNT, WINDOW
 from tillstream.tables import TableSpec
 from tillstream.tables.specs import EVENT_LOG, MINUTE_SALES, RAW_EVENTS
-from tillstream.workspace import materialize
 
 _TWO_MINUTES = utc.micros(timedelta(minutes=2))
 
@@ -57,9 +55,11 @@ def added_since(events: DataFrame, earlier: DataFrame) -> DataFrame:
 
 def latest_windows(mart: DataFrame, count: int = 10) -> DataFrame:
     """The most recent rows of the mart, numbered from the newest."""
-    newest_first = [F.desc("window_start"), F.desc("window_end")]
-    recency = F.row_number().over(Window.orderBy(*newest_first))
-    return mart.orderBy(*newest_first).limit(count).select(recency.alias("recency"), "*")
+    newest = mart.orderBy(F.desc("window_start"), F.desc("window_end")).limit(count)
+    # Only these few rows meet, as one sorted array, to be numbered.
+    row = F.struct(*WINDOW, *(name for name in mart.columns if name not in WINDOW))
+    ranked = newest.agg(F.sort_array(F.collect_list(row), asc=False).alias("rows")).select(F.posexplode("rows"))
+    return ranked.select((F.col("pos") + 1).alias("recency"), "col.*")
 
 
 def rows_per_batch(log: DataFrame) -> DataFrame:
@@ -105,8 +105,10 @@ def city_spellings(events: DataFrame) -> DataFrame:
     Reports compare cities exactly, so this is the table to join by where the spellings should count as one.
     """
     spellings = events.where(F.trim("city") != "").groupBy("city").agg(F.count("*").alias("events"))
-    same_name = Window.partitionBy(F.collate(F.trim("city"), "UNICODE_CI")).orderBy(F.desc("events"), "city")
-    return spellings.withColumn("usual_city", F.first("city").over(same_name))
+    # The collation alone would keep "ß" apart from its upper case, "SS".
+    name = F.collate(F.upper(F.trim("city")), "UNICODE_CI")
+    commonest_first = Window.partitionBy(name).orderBy(F.desc("events"), "city")
+    return spellings.withColumn("usual_city", F.first("city").over(commonest_first))
 
 
 def load_latency(raw: DataFrame, log: DataFrame) -> DataFrame:
@@ -126,42 +128,3 @@ def load_latency(raw: DataFrame, log: DataFrame) -> DataFrame:
         {"p50_micros": 50, "p95_micros": 95, "p99_micros": 99},
         counts={"over_two_minutes": F.col("latency") > _TWO_MINUTES},
     )
-
-
-def offset_gaps(raw: DataFrame, log: DataFrame) -> DataFrame:
-    """The offset ranges missing between each event table's rows, and how many of them the other table has.
-
-    Offsets are packed into words and counted along each partition. The k-th stored offset and the
-    next one then meet by grouping on k, with no range join, and the other table's rows in between
-    are a difference of two running counts.
-    """
-    stored = raw.selectExpr(*POSITION, "true AS in_raw").union(log.selectExpr(*POSITION, "false"))
-    words = stored.groupBy(*PARTITION, offsets.word("kafka_offset").alias("word")).agg(
-        offsets.bits("kafka_offset", F.col("in_raw")).alias("raw_bits"),
-        offsets.bits("kafka_offset", ~F.col("in_raw")).alias("log_bits"),
-    )
-    counted = SortedGroups.of(materialize(words), PARTITION, ["word"]).scan(
-        raw_before=total_before(F.bit_count("raw_bits")), log_before=total_before(F.bit_count("log_bits"))
-    )
-    sides = counted.rows.selectExpr(
-        *PARTITION,
-        "word",
-        f"""stack(2, '{RAW_EVENTS.name}', raw_bits, raw_before, log_bits, log_before,
-                     '{EVENT_LOG.name}', log_bits, log_before, raw_bits, raw_before)
-            AS (table_name, own, own_before, other, other_before)""",
-    )
-    # The last offset of a run of stored ones opens a gap, and the first of the next run closes it.
-    edges = (
-        sides.selectExpr("*", "stack(2, true, own & ~(own >>> 1), false, own & ~(own << 1)) AS (opens, edges)")
-        .selectExpr("*", f"explode(sequence(0, {offsets.WORD_BITS - 1})) AS bit")
-        .where("getbit(edges, bit) = 1")
-        .selectExpr("*", f"word * {offsets.WORD_BITS} + bit AS offset", "~(IF(opens, -2L, -1L) << bit) AS passed")
-    )
-    gaps = edges.groupBy("table_name", *PARTITION, F.expr("own_before + bit_count(own & passed)")).agg(
-        F.expr("max(IF(opens, try_add(offset, 1), NULL)) AS gap_start"),
-        F.expr("max(IF(opens, NULL, offset - 1)) AS gap_end"),
-        F.expr("sum(IF(opens, -1, 1) * (other_before + bit_count(other & passed))) AS in_other_table"),
-    )
-    return gaps.where("gap_start <= gap_end").selectExpr(
-        "table_name", *PARTITION, "gap_start", "gap_end", "gap_end - gap_start + 1 AS missing", "in_other_table"
-    )

@@ -1,4 +1,4 @@
-"""The topic itself: its partitions, its senders and its readers."""
+"""The topic itself: its partitions and its senders."""
 
 from __future__ import annotations
 
@@ -11,76 +11,11 @@ from tillstream.functions import offsets, utc, wire
 from tillstream.operators import decoding
 from tillstream.operators.frequent import frequent_values
 from tillstream.operators.joins import lookup
-from tillstream.operators.ordered import SortedGroups, previous
+from tillstream.operators.quantiles import exact_percentiles
 from tillstream.schemas import EVENT_FIELDS, PARTITION, POSITION
-from tillstream.sources.commits import latest_commits
 from tillstream.workspace import materialize
 
-
-def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
-    """For every consumer group and partition: what is unread, and whether the group's place has expired.
-
-    The groups' commits cut each partition into stretches. Messages are counted once per stretch, and a
-    group's lag is the sum of the stretches from its commit on, so more groups mean no more message rows.
-    """
-    latest = materialize(latest_commits(commits)).frame
-    marks = materialize(latest.groupBy(*PARTITION).agg(F.collect_set("next_offset").alias("marks")))
-    placed = lookup(decoding.with_lineage(messages).select(*decoding.LINEAGE), marks, PARTITION, "left")
-    stretch = F.expr("array_max(filter(marks, mark -> mark <= kafka_offset)) AS next_offset")
-    words = placed.groupBy(*PARTITION, stretch, offsets.word("kafka_offset")).agg(
-        F.bit_count(offsets.bits("kafka_offset")).alias("messages"),
-        F.min("kafka_timestamp").alias("oldest"),
-        F.min("kafka_offset").alias("first_offset"),
-        F.max("kafka_offset").alias("last_offset"),
-    )
-    totals = [
-        F.sum("messages").alias("messages"),
-        F.min("oldest").alias("oldest"),
-        F.min("first_offset").alias("first_offset"),
-        F.max("last_offset").alias("last_offset"),
-    ]
-    stretches = materialize(words.groupBy(*PARTITION, "next_offset").agg(*totals)).frame
-
-    from_here_on = Window.partitionBy(*PARTITION).orderBy(F.desc_nulls_last("next_offset"))
-    lags = latest.unionByName(stretches, allowMissingColumns=True).select(
-        "consumer_group",
-        *PARTITION,
-        F.col("next_offset").alias("committed_offset"),
-        F.sum("messages").over(from_here_on).alias("unread"),
-        F.min("oldest").over(from_here_on).alias("unread_since"),
-    )
-    groups = latest.agg(F.collect_set("consumer_group")).scalar()
-    partitions = stretches.groupBy(*PARTITION).agg(*totals).withColumn("groups", groups)
-    places = partitions.withColumn("consumer_group", F.explode("groups"))
-    return places.join(lags, ["consumer_group", *PARTITION], "left").selectExpr(
-        "consumer_group",
-        *PARTITION,
-        "committed_offset",
-        "last_offset + 1 AS end_offset",
-        "IF(committed_offset IS NULL, messages, coalesce(unread, 0)) AS unread_messages",
-        "IF(committed_offset IS NULL, oldest, unread_since) AS oldest_unread",
-        "coalesce(committed_offset < first_offset, false) AS expired",
-    )
-
-
-def consumer_rewinds(commits: DataFrame) -> DataFrame:
-    """The commits by which a group went back on a partition. Of two commits at one instant the lower counts."""
-    reader = ["consumer_group", *PARTITION]
-    in_force = materialize(commits.groupBy(*reader, "committed_at").agg(F.min("next_offset").alias("next_offset")))
-    history = SortedGroups.of(in_force, reader, ["committed_at"]).scan(before=previous("next_offset")).rows
-    moves = history.select(*reader, "committed_at", F.col("before.next_offset").alias("previous_offset"), "next_offset")
-    return moves.where("next_offset < previous_offset")
-
-
-def replay_offsets(messages: DataFrame) -> DataFrame:
-    """Per partition and hour with a sale, the offset to read from to meet all sales of that hour and later.
-
-    A broker can only seek by send time, which misses the sales that were dated ahead of their sending.
-    """
-    hour = utc.floor_to("event_time", utc.HOUR).alias("hour_start")
-    hours = decoding.sales(messages).groupBy(*PARTITION, hour).agg(F.min("kafka_offset").alias("next_offset"))
-    this_and_later = Window.partitionBy(*PARTITION).orderBy(F.desc("hour_start"))
-    return hours.withColumn("next_offset", F.min("next_offset").over(this_and_later))
+TRIGGER_SECONDS = (1, 5, 10, 30, 60, 300)
 
 
 def partition_health(messages: DataFrame) -> DataFrame:
@@ -110,6 +45,24 @@ def partition_health(messages: DataFrame) -> DataFrame:
     return per_partition.withColumn("topic_share", F.col("messages") / topic_messages)
 
 
+def batch_sizes(messages: DataFrame, triggers: Sequence[int] = TRIGGER_SECONDS) -> DataFrame:
+    """How many messages a stream's non-empty batches would hold under each trigger interval, given in seconds.
+
+    A cluster has to work off the largest batches within one interval, or it falls behind.
+    """
+    second = utc.period_number("msg_timestamp", utc.SECOND).alias("second")
+    batches = (
+        messages.groupBy(second)
+        .agg(F.count("*").alias("messages"))
+        .withColumn("trigger_seconds", F.explode(F.lit(list(triggers))))
+        .groupBy("trigger_seconds", F.floor(F.col("second") / F.col("trigger_seconds")).alias("batch"))
+        .agg(F.sum("messages").alias("messages"))
+    )
+    wanted = {"p50_messages": 50, "p99_messages": 99, "most_messages": 100}
+    sizes = exact_percentiles(materialize(batches).frame, ["trigger_seconds"], "messages", wanted)
+    return sizes.withColumnRenamed("row_count", "batches")
+
+
 def resent_events(messages: DataFrame) -> DataFrame:
     """Storable events found at several positions. More than one version means that the copies disagree.
 

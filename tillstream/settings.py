@@ -10,6 +10,12 @@ from tillstream.sources.topics import DEFAULT_TOPIC
 from tillstream.streaming.runner import EVENT_TRIGGER
 from tillstream.tables import Database
 
+# Two ways to name a PostgreSQL host, port, database, user and password. The first that has a host counts.
+_POSTGRESQL_VARIABLES = (
+    ("JDBC_HOST", "JDBC_PORT", "JDBC_DATABASE", "JDBC_USER", "JDBC_PASSWORD"),
+    ("DB_HOST", "DB_PORT", "DB_NAME", "DB_USER", "DB_PASSWORD"),
+)
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -33,9 +39,11 @@ class Settings:
 
 
 def _database(environment: Mapping[str, str]) -> Database | None:
-    """The database at ``JDBC_URL``, or the PostgreSQL one at ``JDBC_HOST``; none if neither is set."""
-    url = environment.get("JDBC_URL")
-    if not url and "JDBC_HOST" in environment:
-        address = f"{environment['JDBC_HOST']}:{environment.get('JDBC_PORT', '5432')}"
-        url = f"jdbc:postgresql://{address}/{environment.get('JDBC_DATABASE', '')}"
-    return Database(url, environment.get("JDBC_USER"), environment.get("JDBC_PASSWORD")) if url else None
+    """The database at ``JDBC_URL``, or the PostgreSQL one at ``JDBC_HOST`` or ``DB_HOST``; none if all are unset."""
+    if url := environment.get("JDBC_URL"):
+        return Database(url, environment.get("JDBC_USER"), environment.get("JDBC_PASSWORD"))
+    for names in _POSTGRESQL_VARIABLES:
+        host, port, database, user, password = map(environment.get, names)
+        if host:
+            return Database(f"jdbc:postgresql://{host}:{port or 5432}/{database or ''}", user, password)
+    return None

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from functools import partial
 
@@ -11,7 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.sources.deliveries import hourly_deliveries
 from tillstream.sources.topics import FolderTopic
-from tillstream.streaming.runner import BACKLOG, BatchReport, log_report, logger, run_to_end
+from tillstream.streaming.runner import BACKLOG, BatchReport, log_report, run_to_end
+
+logger = logging.getLogger(__name__)
 
 _AT_ONCE = "0 seconds"
 

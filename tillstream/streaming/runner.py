@@ -8,12 +8,12 @@ from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstream.streaming.tuning import State, stream_settings, while_starting
 from tillstream.tables import Table
 
-logger = logging.getLogger("tillstream")
+logger = logging.getLogger(__name__)
 
 # The trigger that works off what the topic holds now, and then stops.
 BACKLOG = "backlog"
@@ -41,30 +41,6 @@ def log_report(report: BatchReport) -> None:
     logger.info("%s batch %d: %s", report.job, report.batch_id, counts)
 
 
-class ProgressLog(StreamingQueryListener):
-    """Logs what only Spark knows about each batch: its speed, its state and what it dropped as late."""
-
-    def onQueryStarted(self, event) -> None:
-        logger.info("%s has started", event.name)
-
-    def onQueryProgress(self, event) -> None:
-        progress = event.progress
-        dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
-        logger.log(
-            logging.WARNING if dropped else logging.INFO,
-            "%s batch %d: messages=%d milliseconds=%d state_rows=%d late_groups_dropped=%d",
-            progress.name,
-            progress.batchId,
-            progress.numInputRows,
-            progress.batchDuration,
-            sum(state.numRowsTotal for state in progress.stateOperators),
-            dropped,
-        )
-
-    def onQueryTerminated(self, event) -> None:
-        logger.info("Stream %s has %s", event.id, "failed" if event.exception else "stopped")
-
-
 def upsert_into(table: Table) -> BatchWriter:
     """The batch writer for a stream that emits whole, current rows. Replaying a batch is harmless."""
     table.create()
