@@ -7,6 +7,9 @@ from tests.awkward_shop import awkward_shop
 from tests.support import Feed, write_snapshot
 from tillstream.session import build_session
 
+# The tests run thousands of tiny queries, on which the JVM's optimising compiler never pays off.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,7 +20,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder / 'derby.log'}",
+        "spark.driver.extraJavaOptions": f"{QUICK_JVM} -Dderby.stream.error.file={folder / 'derby.log'}",
     }
     # As on a cluster, a task that fails is tried again.
     session = build_session("tillstream-tests", "local[*,2]", settings)

@@ -71,6 +71,7 @@ def test_generated_events_are_valid_and_evenly_spread(spark):
     statuses = Counter(row["status"] for row in events)
     assert all(900 < statuses[status] < 1100 for status in STATUSES)
     assert not bag(generate_events(spark, 50, at("10:00:00"), seed=1), "event_id") & bag(events, "event_id")
+    assert not bag(generate_events(spark, 50, at("12:00:00")), "event_id") & bag(events, "event_id")
 
 
 def test_load_test_events_follow_real_arrivals_under_any_partitioning(spark, snapshots, awkward_tables, request):

@@ -1,6 +1,7 @@
 """Folder and database tables behave alike. The database is an in-memory Derby inside the Spark process."""
 
 from decimal import Decimal
+from itertools import pairwise
 from pathlib import Path
 from uuid import uuid4
 
@@ -181,6 +182,17 @@ def test_many_small_writes_are_merged_without_changing_the_rows(spark, tmp_path,
     assert len(list((tmp_path / "data").iterdir())) <= 4
 
 
+def test_merged_files_cover_separate_periods(spark, tmp_path, as_if_huge):
+    log = FolderTable(spark, str(tmp_path), EVENT_LOG).create()
+    log.append(events(spark, *(stored(n, n, event_time=at(f"10:{n * 7 % 60:02}:00")) for n in range(60))))
+    log.compact()
+
+    files = log.read().withColumn("file", F.input_file_name()).groupBy("file")
+    periods = sorted(row[1:] for row in files.agg(F.min("event_time"), F.max("event_time")).collect())
+    assert len(periods) > 1
+    assert all(end < next_start for (_, end), (next_start, _) in pairwise(periods))
+
+
 def test_a_writer_removes_no_folder_of_an_earlier_run(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(folder, "RETENTION_SECONDS", 0)
     FolderTable(spark, str(tmp_path), COUNTS).create().replace(counts(spark, (1, "a")))

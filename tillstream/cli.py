@@ -132,7 +132,8 @@ class Commands:
     def _topic(self) -> Topic:
         options, settings = self.options, self.settings
         if options.topic_folder:
-            return FolderTopic(self.spark, options.topic_folder, settings.topic).create()
+            limit = options.max_batch_files
+            return FolderTopic(self.spark, options.topic_folder, settings.topic, max_files_per_batch=limit).create()
         return KafkaTopic(self.spark, settings.brokers, settings.topic, options.partitions, options.max_batch_messages)
 
     def _checkpoint_root(self) -> str:
@@ -153,6 +154,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--checkpoints", help="the root folder of the streams' checkpoints")
     parser.add_argument("--partitions", type=int, help="the Kafka topic's partitions, so that landing can seek")
     parser.add_argument("--max-batch-messages", type=int, help="the most Kafka messages in one micro-batch")
+    parser.add_argument("--max-batch-files", type=int, help="the most files of a topic folder in one micro-batch")
     subcommands = parser.add_subparsers(required=True, metavar="command")
 
     def add(method: Callable[[Commands], None], *positionals: str, **details) -> argparse.ArgumentParser:
@@ -166,7 +168,7 @@ def build_parser() -> argparse.ArgumentParser:
     generate = add(Commands.generate)
     generate.add_argument("--count", type=int, help="how many events to publish")
     generate.add_argument("--per-second", type=int, default=1, help="events per second of event time")
-    generate.add_argument("--seed", type=int, default=0, help="the same seed gives the same event ids")
+    generate.add_argument("--seed", type=int, default=0, help="give generators that run at once different seeds")
     add(Commands.publish, "pending")
     add(Commands.republish)
 

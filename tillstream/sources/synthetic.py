@@ -38,7 +38,7 @@ def invent_events(arrivals: DataFrame, identity: Sequence[str], time: str, seed:
     def one_of(purpose: str, choices: Sequence[str]) -> Column:
         return F.element_at(F.lit(list(choices)), between(purpose, (1, len(choices))).cast("int"))
 
-    digits = F.md5(F.concat_ws("/", F.lit(seed), *identity))
+    digits = F.md5(F.concat_ws("/", noise("id/high"), noise("id/low")))
     version_4_uuid = F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "$1-$2-4$3-8$4-$5")
     return priced(
         arrivals.select(
@@ -56,9 +56,9 @@ def invent_events(arrivals: DataFrame, identity: Sequence[str], time: str, seed:
 def generate_events(
     spark: SparkSession, count: int, start: datetime, spacing: timedelta = utc.SECOND, seed: int = 0
 ) -> DataFrame:
-    """``count`` events, evenly spaced from ``start``."""
+    """``count`` events, evenly spaced from ``start``. Another ``start`` gives other events."""
     time = F.timestamp_micros(F.unix_micros(F.lit(start)) + F.col("id") * utc.micros(spacing))
-    return invent_events(spark.range(count).withColumn("time", time), ["id"], "time", seed)
+    return invent_events(spark.range(count).withColumn("time", time), ["id", "time"], "time", seed)
 
 
 def generate_event_stream(spark: SparkSession, per_second: int = 1, seed: int = 0) -> DataFrame:

@@ -7,6 +7,7 @@ import re
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import ClassVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,15 +73,17 @@ class KafkaTopic(Topic):
     max_messages_per_batch: int | None = None
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    connector: ClassVar[str] = "kafka"
+
     def read(self) -> DataFrame:
-        return _from_kafka(self.spark.read.format("kafka").options(**self.read_options()).load())
+        return _from_kafka(self.spark.read.format(self.connector).load(**self.read_options()))
 
     def publish(self, records: DataFrame, order: Sequence[str] = ()) -> None:
         if order:
             # A broker numbers messages as they arrive, so a key's order survives only with one sender per key.
             records = records.repartition("msg_key").sortWithinPartitions(*order)
         records = records.selectExpr("msg_key AS key", "msg_value AS value")
-        records.write.format("kafka").options(**self.write_options()).save()
+        records.write.format(self.connector).save(mode="append", **self.write_options())
 
     def read_options(self, start: Measured | None = None) -> dict[str, str]:
         options = {
@@ -93,10 +96,7 @@ class KafkaTopic(Topic):
         if self.max_messages_per_batch:
             options["maxOffsetsPerTrigger"] = str(self.max_messages_per_batch)
         if start is not None and self.partitions:
-            own = start.frame.where((F.col("kafka_topic") == self.name) & (F.col("kafka_partition") < self.partitions))
-            committed = {row.kafka_partition: row.next_offset for row in own.collect()}
-            offsets = {number: committed.get(number, _KAFKA_EARLIEST) for number in range(self.partitions)}
-            options["startingOffsets"] = json.dumps({self.name: offsets})
+            options["startingOffsets"] = json.dumps({self.name: self._starting_offsets(start)})
         return {**options, **self.options}
 
     def write_options(self) -> dict[str, str]:
@@ -104,7 +104,13 @@ class KafkaTopic(Topic):
         return {"kafka.bootstrap.servers": self.brokers, "topic": self.name, **delivery, **self.options}
 
     def _subscribe(self, start: Measured | None) -> DataFrame:
-        return _from_kafka(self.spark.readStream.format("kafka").options(**self.read_options(start)).load())
+        return _from_kafka(self.spark.readStream.format(self.connector).load(**self.read_options(start)))
+
+    def _starting_offsets(self, start: Measured) -> dict[int, int]:
+        """One offset for each of the topic's partitions, as the connector wants them."""
+        own = start.frame.where((F.col("kafka_topic") == self.name) & (F.col("kafka_partition") < self.partitions))
+        committed = {row.kafka_partition: row.next_offset for row in own.collect()}
+        return {number: committed.get(number, _KAFKA_EARLIEST) for number in range(self.partitions)}
 
 
 def _from_kafka(records: DataFrame) -> DataFrame:
@@ -133,11 +139,6 @@ class FolderTopic(Topic):
 
     def publish(self, records: DataFrame, order: Sequence[str] = ()) -> None:
         """Publish all records or none. Each task numbers its own messages, so offsets jump between tasks."""
-        last = None
-        if Files(self.spark, self.path).names(self.path):
-            last = self.read().agg(F.max("msg_offset")).first()[0]
-        first = 0 if last is None else last + 1
-
         home = F.pmod(F.hash(F.coalesce("msg_key", "msg_value")), F.lit(self.partitions))
         records = records.withColumn("msg_partition", home)
         if order:
@@ -145,7 +146,7 @@ class FolderTopic(Topic):
         messages = records.sortWithinPartitions("msg_partition", *order).withColumns(
             {
                 "msg_topic": F.lit(self.name),
-                "msg_offset": F.monotonically_increasing_id() + first,
+                "msg_offset": F.monotonically_increasing_id() + self._next_offset(),
                 "msg_timestamp": F.current_timestamp(),
                 "msg_timestamp_type": F.lit(0),
             }
@@ -169,6 +170,11 @@ class FolderTopic(Topic):
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         return self._spread(reader.parquet(path))
 
+    def _next_offset(self) -> int:
+        if not Files(self.spark, self.path).names(self.path):
+            return 0
+        return self.read().agg(F.expr("coalesce(max(msg_offset) + 1, 0)")).first()[0]
+
     def _spread(self, messages: DataFrame) -> DataFrame:
         """Deal out the messages of a single file that has too few row groups to keep the cores decoding."""
         files = Files(self.spark, self.path)

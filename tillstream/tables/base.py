@@ -29,6 +29,7 @@ class TableSpec:
     ``key`` identifies a row and ``also_unique`` is an independent second key. The table itself fills
     in ``serial`` (a unique number), ``load_time`` and, if the schema has it, ``spark_batch_id``.
     ``checks`` maps a column to the comparison it must meet, and ``uuids`` lists the UUID columns.
+    ``sort_by`` is what readers filter on, if that is not the key. Merged files are kept in its order.
     """
 
     name: str
@@ -39,6 +40,7 @@ class TableSpec:
     load_time: str | None = None
     checks: Mapping[str, str] = field(default_factory=dict)
     uuids: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
 
     @property
     def unique_keys(self) -> list[tuple[str, ...]]:

@@ -111,7 +111,7 @@ class FolderTable(Table):
     def compact(self) -> None:
         """Rewrite the table as one part, which then reads as plain Parquet with nothing to overlay."""
         current = self._manifests.latest()
-        self._publish(current, base=self._write(self._rows(current)).parts, changes=())
+        self._publish(current, base=self._write(self._sorted(self._rows(current))).parts, changes=())
 
     def unused_folders(self) -> list[str]:
         """Data folders outside the current version.
@@ -204,7 +204,7 @@ class FolderTable(Table):
         """Keep a stream's small files from piling up."""
         if len(current.base) > MAX_PARTS:
             large, small = _split_off_small(current.base)
-            merged = self._write(self._scan(small, self.spec.schema).hint("rebalance"))
+            merged = self._write(self._sorted(self._scan(small, self.spec.schema)))
             self._publish(current, base=large + merged.parts)
         elif len(current.changes) > MAX_PARTS:
             if _size(current.changes) >= _COMPACTION_SHARE * _size(current.base):
@@ -214,6 +214,11 @@ class FolderTable(Table):
                 merged = self._write(self._newest(self._scan(small, self._change_schema)))
                 self._publish(current, changes=large + merged.parts)
 
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        """Files of even size that each cover a narrow range, so that Parquet statistics let filters skip most."""
+        order = self.spec.sort_by or self.spec.key
+        return rows.orderBy(*order) if order else rows.hint("rebalance")
+
 
 def _without_removals(rows: DataFrame) -> DataFrame:
     return rows.where(f"NOT {REMOVED}").drop(REMOVED)

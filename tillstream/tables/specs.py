@@ -20,6 +20,9 @@ from tillstream.tables.base import TableSpec
 _STORED_EVENT = {**EVENT_COLUMNS, "id": LONG, **POSITION_COLUMNS}
 LOAD_COLUMNS = {"spark_batch_id": LONG, "loaded_at": INSTANT}
 
+# The id lets events of one instant be spread over several files.
+_BY_TIME = ("event_time", "event_id")
+
 RAW_EVENTS = TableSpec(
     "raw_order_events",
     record({**_STORED_EVENT, "received_at": INSTANT}, nullable=("city",)),
@@ -29,6 +32,7 @@ RAW_EVENTS = TableSpec(
     load_time="received_at",
     checks=RANGES,
     uuids=("event_id",),
+    sort_by=_BY_TIME,
 )
 
 EVENT_LOG = TableSpec(
@@ -40,6 +44,7 @@ EVENT_LOG = TableSpec(
     load_time="loaded_at",
     checks=RANGES,
     uuids=("event_id",),
+    sort_by=_BY_TIME,
 )
 
 MINUTE_SALES = TableSpec(
