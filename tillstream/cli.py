@@ -155,6 +155,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--partitions", type=int, help="the Kafka topic's partitions, so that landing can seek")
     parser.add_argument("--max-batch-messages", type=int, help="the most Kafka messages in one micro-batch")
     parser.add_argument("--max-batch-files", type=int, help="the most files of a topic folder in one micro-batch")
+    parser.add_argument("--spark-log-level", default="WARN", help="how much Spark itself logs (default: WARN)")
     subcommands = parser.add_subparsers(required=True, metavar="command")
 
     def add(method: Callable[[Commands], None], *positionals: str, **details) -> argparse.ArgumentParser:
@@ -208,5 +209,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillstream").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session()
+    spark = SparkSession.getActiveSession() or build_session(settings={"spark.log.level": options.spark_log_level})
     options.command(Commands(spark, options, Settings.from_environment(os.environ)))

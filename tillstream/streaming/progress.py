@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
+from uuid import UUID
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQueryListener
@@ -12,12 +14,20 @@ from pyspark.sql.streaming.listener import QueryProgressEvent, QueryStartedEvent
 
 logger = logging.getLogger(__name__)
 
+_LAST_EVENTS_SECONDS = 10
+
 
 class ProgressLog(StreamingQueryListener):
     """One line per batch. It is a warning if the batch dropped late events, since their revenue is lost."""
 
+    def __init__(self) -> None:
+        self._running: set[UUID] = set()
+        self._changed = threading.Condition()
+
     def onQueryStarted(self, event: QueryStartedEvent) -> None:
         logger.info("%s has started as stream %s", event.name, event.id)
+        with self._changed:
+            self._running.add(event.runId)
 
     def onQueryProgress(self, event: QueryProgressEvent) -> None:
         progress = event.progress
@@ -36,6 +46,14 @@ class ProgressLog(StreamingQueryListener):
 
     def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
         logger.info("Stream %s has %s", event.id, "failed" if event.exception else "stopped")
+        with self._changed:
+            self._running.discard(event.runId)
+            self._changed.notify_all()
+
+    def await_last_events(self) -> None:
+        """Spark reports with a delay, so wait a little for the end of every stream that was seen to start."""
+        with self._changed:
+            self._changed.wait_for(lambda: not self._running, _LAST_EVENTS_SECONDS)
 
 
 @contextmanager
@@ -46,4 +64,5 @@ def logging_progress(spark: SparkSession) -> Iterator[None]:
     try:
         yield
     finally:
+        listener.await_last_events()
         spark.streams.removeListener(listener)
