@@ -1,12 +1,14 @@
 """The command line and its settings."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import at, bag, event, frame, message
 from tillstream.cli import main
 from tillstream.deployment import STREAMS, Deployment
-from tillstream.plans.catalog import all_plans
+from tillstream.plans.catalog import all_plans, summary
 from tillstream.schemas import PENDING_EVENT
 from tillstream.settings import Settings
 from tillstream.streaming.runner import BACKLOG
@@ -79,6 +81,11 @@ def test_every_plan_is_described_in_the_help(capsys):
     assert all(name in shown and plan.__doc__ for name, plan in all_plans().items())
 
 
+def test_every_plan_is_listed_in_the_guide():
+    guide = (Path(__file__).parents[1] / "docs" / "plans.md").read_text()
+    assert [name for name, plan in all_plans().items() if f"| `{name}` | {summary(plan)} |" not in guide] == []
+
+
 def test_settings_default_to_a_local_broker_and_no_database():
     settings = Settings.from_environment({})
     assert (settings.brokers, settings.topic, settings.event_trigger) == ("localhost:9092", "order-events", "5 seconds")

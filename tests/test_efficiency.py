@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import frame
 from tillstream.operators import decoding
+from tillstream.operators.components import least_connected
 from tillstream.operators.dedup import unseen
 from tillstream.operators.joins import lookup
 from tillstream.operators.ordered import SortedGroups, rows_before
@@ -63,6 +64,12 @@ def test_a_global_ranking_never_gathers_its_rows_in_one_task(spark):
     assert ranked.where("ahead != id").isEmpty()
 
 
+def test_the_passes_of_a_loop_do_not_inflate_the_size_estimate(spark, as_if_huge):
+    chain = spark.range(300).selectExpr("id", "id + 1")
+    roots = least_connected(chain)
+    assert roots._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**6
+
+
 def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
     first, second = run_folder(spark), run_folder(spark)
     assert first != second

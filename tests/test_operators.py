@@ -135,6 +135,12 @@ def test_conflict_chains_of_any_shape_end_as_row_by_row_inserts_do(spark, dice,
     assert bag(found) == expected
 
 
+def test_a_chain_of_a_hundred_thousand_conflicts_keeps_every_other_row(spark):
+    chain = spark.range(100_000).selectExpr("id DIV 2 AS a", "(id + 1) DIV 2 AS b", "id AS turn")
+    judged = first_insert_wins(chain, (["a"], ["b"]), ["turn"])
+    assert bag(judged.groupBy("kept", F.col("turn") % 2).count()) == {(True, 0, 50_000): 1, (False, 1, 50_000): 1}
+
+
 def test_a_key_on_three_rows_is_refused(spark):
     with pytest.raises(ValueError, match="third or later"):
         first_insert_wins(spark.range(3).withColumn("same", F.lit(1)), (["id"], ["same"]), ["id"])

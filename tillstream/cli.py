@@ -15,7 +15,7 @@ from tillstream.functions import utc
 from tillstream.jobs import archive, backfill, compaction, consolidation, publishing, quarantine
 from tillstream.jobs.load_all import publish_and_load
 from tillstream.operators import decoding, encoding
-from tillstream.plans.catalog import all_plans
+from tillstream.plans.catalog import all_plans, summary
 from tillstream.reports import stored
 from tillstream.schemas import PENDING_EVENT
 from tillstream.session import build_session
@@ -159,8 +159,8 @@ def build_parser() -> argparse.ArgumentParser:
     subcommands = parser.add_subparsers(required=True, metavar="command")
 
     def add(method: Callable[[Commands], None], *positionals: str, **details) -> argparse.ArgumentParser:
-        name, summary = method.__name__.replace("_", "-"), method.__doc__
-        subcommand = subcommands.add_parser(name, help=summary, description=summary, **details)
+        name, purpose = method.__name__.replace("_", "-"), method.__doc__
+        subcommand = subcommands.add_parser(name, help=purpose, description=purpose, **details)
         subcommand.set_defaults(command=method)
         for positional in positionals:
             subcommand.add_argument(positional)
@@ -188,7 +188,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(Commands.latest_per_key, "folder")
 
     add(Commands.snapshot, "folder")
-    listing = "\n".join(f"  {name}\n      {plan.__doc__}" for name, plan in all_plans().items())
+    listing = "\n".join(f"  {name}\n      {summary(plan)}" for name, plan in all_plans().items())
     run = add(Commands.run, epilog=f"plans:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)
     run.add_argument("plan", choices=all_plans(), metavar="plan")
     run.add_argument("snapshot")

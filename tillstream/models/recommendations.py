@@ -16,7 +16,7 @@ from tillstream.operators.joins import lookup
 from tillstream.operators.ordered import SortedGroups, rows_before
 from tillstream.schemas import INT, LONG, record
 from tillstream.tables import TableSpec
-from tillstream.workspace import Measured, materialize
+from tillstream.workspace import Measured, materialize, materialize_pass
 
 RECOMMENDATIONS = TableSpec(
     "product_recommendations",
@@ -67,7 +67,7 @@ class _TasteGroups:
 
     @classmethod
     def fit(cls, purchases: Measured, customers: DataFrame, groups: int) -> _TasteGroups:
-        members = materialize(customers, most_owned=F.max("owned"))
+        members = materialize_pass(customers, most_owned=F.max("owned"))
         by_taste = F.array(*(F.expr(f"count_if(taste = {taste})") for taste in range(groups)))
         products = materialize(
             lookup(purchases.frame, members, ["customer_id"])

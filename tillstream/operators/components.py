@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.joins import lookup
-from tillstream.workspace import Measured, materialize
+from tillstream.workspace import Measured, materialize, materialize_pass
 
 # Arrow batches that a task contracts at a time: two million edges at Spark's default batch size.
 _BATCHES_PER_CHUNK = 200
@@ -30,7 +30,7 @@ def least_connected(links: DataFrame) -> DataFrame:
     # Every edge leads from a ``node`` to a lesser ``other``.
     edges = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
     while True:
-        edges = materialize(_contracted(edges.distinct())).frame
+        edges = materialize_pass(_contracted(edges.distinct())).frame
         # The edges form stars once no node has both a lesser neighbour and a second one.
         nodes = materialize(_neighbourhoods(edges), unsettled=F.expr("count_if(lowest < node AND degree > 1)"))
         if not nodes.figures["unsettled"]:

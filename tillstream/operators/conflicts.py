@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.workspace import materialize
+from tillstream.workspace import materialize, materialize_pass
 
 
 def first_insert_wins(rows: DataFrame, keys: tuple[Sequence[str], Sequence[str]], order: Sequence[str]) -> DataFrame:
@@ -36,14 +36,19 @@ def first_insert_wins(rows: DataFrame, keys: tuple[Sequence[str], Sequence[str]]
 def _with_first_rival(
     rows: DataFrame, first_key: Sequence[str], second_key: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """Add the place of the earlier row with the same first key, and whether the two share the second as well."""
+    """Add a unique ``_place``, that of the earlier row with the same first key, and whether the two are twins.
+
+    Rows are numbered after the shuffle, by the task that pairs them. If that task runs again the numbers
+    may differ, but they agree with one another.
+    """
+    placed = rows.repartition(*first_key).withColumn("_place", F.monotonically_increasing_id())
     by_first = Window.partitionBy(*first_key).orderBy(*order)
     second = F.struct(*second_key)
     partners_second = F.coalesce(F.lag(second).over(by_first), F.lead(second).over(by_first))
-    return rows.withColumns(
+    return placed.withColumns(
         {
             "_twin": second.eqNullSafe(partners_second),
-            "_first_rival": F.lag(F.struct(*order)).over(by_first),
+            "_first_rival": F.lag("_place").over(by_first),
             "_nth": F.row_number().over(by_first),
         }
     )
@@ -51,9 +56,8 @@ def _with_first_rival(
 
 def _settled_chains(rows: DataFrame, second_key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Link each row to its earlier rivals under either key, and add whether it is ``kept``."""
-    placed = rows.withColumn("_place", F.struct(*order))
     second_rival = F.lag("_place").over(Window.partitionBy(*second_key).orderBy(*order))
-    chained = materialize(placed.withColumn("_second_rival", second_rival)).frame
+    chained = materialize(rows.withColumn("_second_rival", second_rival)).frame
 
     rivals = F.explode(F.array_compact(F.array("_first_rival", "_second_rival")))
     blocked = materialize(_odd_walks(chained.select("_place", rivals.alias("target"))).withColumn("kept", F.lit(False)))
@@ -61,10 +65,13 @@ def _settled_chains(rows: DataFrame, second_key: Sequence[str], order: Sequence[
 
 
 def _odd_walks(links: DataFrame) -> DataFrame:
-    """The places from which following ``target`` links to their end takes an odd number of steps."""
+    """The places from which following ``target`` links to their end takes an odd number of steps.
+
+    In each pass, every ``open`` walk is extended by the walk from its target, which doubles its length.
+    """
     walks = links.selectExpr("*", "true AS odd", "true AS open")
     while True:
-        state = materialize(walks, open=F.count_if("open"))
+        state = materialize_pass(walks, open=F.count_if("open"))
         walks = state.frame
         if not state.figures["open"]:
             return walks.where("odd").select("_place").distinct()

@@ -9,27 +9,47 @@ from tillstream.sources.snapshot import Snapshot
 
 
 def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact paid orders, items and revenue by day and city, with subtotals and a grand total."""
+    """Exact paid orders, items and revenue by day and city, with subtotals and a grand total.
+
+    ``grain`` is ``day_city``, ``day``, ``city`` or ``total``. Items and revenue add up across rows of one
+    grain, but an order that spans days or cities counts in each.
+    """
     return sales.sales_rollup(Snapshot(spark, data_dir).log)
 
 
 def minute_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A gap-free minute series of revenue, with trailing, day-to-date and week-earlier figures."""
+    """A gap-free minute series of revenue, with trailing, day-to-date and week-earlier figures.
+
+    Every day with a sale has all its 1,440 minutes, so that a chart shows quiet ones as zero. The trailing
+    sum covers 15 minutes and reaches across midnight.
+    """
     return sales.minute_trend(Snapshot(spark, data_dir).log)
 
 
 def net_revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily revenue net of cancellations, which the mart never subtracts."""
+    """Daily revenue net of cancellations, which the mart never subtracts.
+
+    One row per day of payment. A payment is reversed, once, if the same product of the same order is
+    cancelled at that time or any later one.
+    """
     return sales.net_revenue_daily(Snapshot(spark, data_dir).log)
 
 
 def hourly_sales_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hour's paid orders, judged high, low or normal for its time of day."""
+    """Each hour's paid orders, judged high, low or normal for its time of day.
+
+    It catches surges and outages, so empty hours have rows too. An hour is unusual if it lies over three
+    standard deviations from the same hour of the 14 days before.
+    """
     return sales.hourly_anomalies(Snapshot(spark, data_dir).log)
 
 
 def distinct_counts_rollup_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated paying orders and customers per hour, day and overall, from stored hourly sketches."""
+    """Estimated paying orders and customers per hour, day and overall, from stored hourly sketches.
+
+    Distinct counts cannot be added up, but sketches can be merged. So days and the total need no second
+    pass over the events, and a customer who pays in several hours counts once.
+    """
     data = Snapshot(spark, data_dir)
     hourly = data.new_table(sketches.HOURLY_SKETCHES)
     hourly.upsert(sketches.hourly_sketches(data.log))
@@ -37,12 +57,20 @@ def distinct_counts_rollup_approx(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def line_total_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated median, 90th and 99th percentile of each day's paid line totals."""
+    """Estimated median, 90th and 99th percentile of each day's paid line totals.
+
+    Three rows per day, to tell more sales from larger ones. Each estimate is a total that really occurs,
+    within a two-thousandth of the day's lines in rank.
+    """
     return sketches.line_total_quantiles(Snapshot(spark, data_dir).log)
 
 
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order's history of statuses, written as a table and read back."""
+    """Each order's history of statuses, written as a table and read back.
+
+    One row per unbroken run of a status, with the period in which it held, so that orders can be looked at
+    as of any moment. The present run has no ``valid_to``.
+    """
     data = Snapshot(spark, data_dir)
     history = data.new_table(orders.STATUS_HISTORY)
     history.replace(orders.status_history(data.raw))
@@ -50,60 +78,107 @@ def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which status follows which within orders, how often and how soon. It shows skipped and reversed steps."""
+    """Which status follows which within orders, how often and how soon. It shows skipped and reversed steps.
+
+    One row per pair of different statuses that directly follow one another, with the median wait in
+    seconds.
+    """
     return orders.status_transitions(Snapshot(spark, data_dir).raw)
 
 
 def open_orders_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the queues of orders waiting for payment, shipping and delivery grow and shrink."""
+    """How the queues of orders waiting for payment, shipping and delivery grow and shrink.
+
+    One row per queue and hour in which any order came or went, for planning staff.
+    """
     return orders.open_orders_by_hour(Snapshot(spark, data_dir).raw)
 
 
 def order_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's new orders, followed through payment, shipping, delivery and cancellation."""
+    """Each day's new orders, followed through payment, shipping, delivery and cancellation.
+
+    One row per day of creation, which shows where orders drop out. A step counts only if it is no earlier
+    than the one before; a cancellation counts whatever else happened.
+    """
     return orders.funnel(Snapshot(spark, data_dir).raw)
 
 
 def fulfilment_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long orders take to be paid, shipped and delivered in each city."""
+    """How long orders take to be paid, shipped and delivered in each city.
+
+    One row per city and leg, with the exact median and 90th percentile in seconds, to find slow regions. A
+    leg runs between an order's first events of two statuses.
+    """
     return orders.fulfilment_times(Snapshot(spark, data_dir).raw)
 
 
 def stalled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Paid orders that are still open and have been silent for over a day."""
+    """Paid orders that are still open and have been silent for over a day.
+
+    One row per order for customer service to chase, with whether it waits for shipping or delivery. The
+    table's last load stands for the present.
+    """
     return orders.stalled_orders(Snapshot(spark, data_dir).raw)
 
 
 def unbalanced_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders that were paid more or less than was ordered."""
+    """Orders that were paid more or less than was ordered.
+
+    One row per created and paid order that was not cancelled, as ``overpaid`` or ``underpaid``, for the
+    accounts to follow up.
+    """
     return orders.unbalanced_orders(Snapshot(spark, data_dir).raw)
 
 
 def double_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payments that were probably recorded twice under different event ids."""
+    """Payments that were probably recorded twice under different event ids.
+
+    One row per payment that repeats another's order, customer, product, quantity, total and city within two
+    minutes. The unique keys cannot catch these, and they may call for a refund.
+    """
     return orders.double_payments(Snapshot(spark, data_dir).raw)
 
 
 def product_revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All products ranked by paid revenue, with its cumulative share."""
+    """All products ranked by paid revenue, with its cumulative share.
+
+    It shows how much of the business rests on the first few. Ranks have no gaps, and a tie goes to the
+    lowest product id.
+    """
     return products.revenue_ranking(Snapshot(spark, data_dir).log)
 
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's going prices, with the days on which each held."""
+    """Each product's going prices, with the days on which each held.
+
+    One row per product and period. A day's going price is the one paid most often, so a single mistake
+    among several payments starts no new period.
+    """
     return products.price_history(Snapshot(spark, data_dir).log)
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Product pairs that share at least three orders, and how far that exceeds chance."""
+    """Product pairs that share at least three orders, and how far that exceeds chance.
+
+    One row per pair, for bundles and cross-selling. No order is left out for its size. A lift of 1 is what
+    chance alone would give.
+    """
     return products.bought_together(Snapshot(spark, data_dir).log)
 
 
 def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each week's new paying customers pay again in later weeks."""
+    """How many of each week's new paying customers pay again in later weeks.
+
+    One row per week of first payment and number of weeks since, with the share still active and what they
+    spend. Weeks start on Monday.
+    """
     return customers.weekly_cohorts(Snapshot(spark, data_dir).log)
 
 
 def linked_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of customer ids that share orders, which point to split or shared accounts."""
+    """Groups of customer ids that share orders, which point to split or shared accounts.
+
+    One row per customer. A group holds everyone who is connected through any number of orders, and is named
+    after its lowest customer id.
+    """
     return customers.linked_customers(Snapshot(spark, data_dir).raw)

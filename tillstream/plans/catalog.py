@@ -22,3 +22,8 @@ def all_plans() -> dict[str, Plan]:
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def summary(plan: Plan) -> str:
+    """The first line of the plan's description."""
+    return inspect.getdoc(plan).partition("\n")[0]

@@ -18,38 +18,66 @@ from tillstream.tables import TableSpec
 
 
 def sliding_city_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-minute sales per city, advancing every minute."""
+    """Five-minute sales per city, advancing every minute.
+
+    One row per window and city, which is smoother on a dashboard than single minutes. Each sale counts in
+    five windows, and sales without a city form a group of their own.
+    """
     return _caught_up(Snapshot(spark, data_dir), dashboards.start_city_sales, dashboards.CITY_SALES)
 
 
 def topic_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Traffic, invalid messages and late events per minute."""
+    """Traffic, invalid messages and late events per minute.
+
+    One row per minute of send time and category, to notice a broken sender early. The category is the
+    status, ``other`` for an unknown one, or ``invalid``. An event is late if it was sent over two minutes
+    after it happened.
+    """
     return _caught_up(Snapshot(spark, data_dir), dashboards.start_topic_health, dashboards.TOPIC_HEALTH)
 
 
 def top_products_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five best-selling products of every ten minutes."""
+    """The five best-selling products of every ten minutes.
+
+    One row per window and place, by revenue and then by lowest product id.
+    """
     return _caught_up(Snapshot(spark, data_dir), dashboards.start_top_products, dashboards.TOP_PRODUCTS)
 
 
 def order_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current state of every order in the raw table or on the topic."""
+    """The current state of every order in the raw table or on the topic.
+
+    One row per order, to answer where an order stands without reading its events. Status and customer are
+    those of its latest event, a tie going to the later stage of the life cycle.
+    """
     data = Snapshot(spark, data_dir)
     return _caught_up(data, start_order_state, ORDER_STATE, history=data.raw)
 
 
 def payment_matching_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each new order as paid within 30 minutes, expired or still waiting."""
+    """Each new order as paid within 30 minutes, expired or still waiting.
+
+    One row per created order, for sending reminders and releasing stock. The time runs from the order's
+    first creation, and the newest message on the topic says what time it is.
+    """
     return _caught_up(Snapshot(spark, data_dir), start_payment_matching, PAYMENT_MATCHES)
 
 
 def customer_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's sessions of ordering and paying."""
+    """Each customer's sessions of ordering and paying.
+
+    One row per visit, with its events and the amount paid. More than 15 minutes of silence end a session;
+    those that may still go on are included.
+    """
     return _caught_up(Snapshot(spark, data_dir), start_customer_sessions, CUSTOMER_SESSIONS).drop("spark_batch_id")
 
 
 def price_check_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payments at under half or over twice the price that the product usually has in the event log."""
+    """Payments at under half or over twice the price that the product usually has in the event log.
+
+    One alert per position, to catch mistyped prices while they are still being charged. The usual price is
+    the median paid one, and a product needs three payments to have one.
+    """
     data = Snapshot(spark, data_dir)
     return _caught_up(data, start_price_check, PRICE_ALERTS, history=data.log)
 

@@ -36,7 +36,12 @@ from tillstream.workspace import materialize
 
 
 def minute_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales mart after the minute sales job has worked off the topic."""
+    """The sales mart after the minute sales job has worked off the topic.
+
+    One row per minute, so that dashboards need not read events. A minute with a sale on the topic gets new
+    figures, which replace the stored ones; all other minutes stay. Orders are an estimate, while items and
+    revenue are exact and count a re-sent sale again.
+    """
     data = Snapshot(spark, data_dir)
     mart = data.copy_of(specs.MINUTE_SALES)
     start_minute_sales(data.topic, mart, data.checkpoint, trigger=BACKLOG).awaitTermination()
@@ -44,7 +49,12 @@ def minute_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event log after its job has worked off the topic."""
+    """The event log after its job has worked off the topic.
+
+    One row per event id, with the position and send time of the message that it came from, so that any
+    figure can be traced to the broker. Stored rows never change, and of several new copies the lowest
+    position wins.
+    """
     data = Snapshot(spark, data_dir)
     log = data.copy_of(specs.EVENT_LOG)
     start_event_log(data.topic, log, data.checkpoint, trigger=BACKLOG).awaitTermination()
@@ -52,7 +62,11 @@ def event_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table after raw landing has worked off the topic."""
+    """The raw table after raw landing has worked off the topic.
+
+    One row per event id: the shop's record of what happened. An event whose id or position is stored
+    already is skipped, and a message that cannot be stored goes to quarantine instead of stopping the job.
+    """
     data = Snapshot(spark, data_dir)
     raw, quarantine = data.copy_of(specs.RAW_EVENTS), data.new_table(specs.QUARANTINE)
     start_raw_landing(data.topic, raw, quarantine, data.checkpoint, trigger=BACKLOG).awaitTermination()
@@ -60,7 +74,12 @@ def raw_landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_landing_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What raw landing does on each partition when it takes over from the stopped consumer group."""
+    """What raw landing does on each partition when it takes over from the stopped consumer group.
+
+    The job starts at the group's latest commit, or at the beginning where there is none. Each partition's
+    row counts the messages inserted, skipped and invalid from there, and gives the offset that is committed
+    afterwards.
+    """
     data = Snapshot(spark, data_dir)
     raw, commits = data.copy_of(specs.RAW_EVENTS), data.copy_of(specs.OFFSET_COMMITS)
     quarantine = data.new_table(specs.QUARANTINE)
@@ -75,7 +94,11 @@ def raw_landing_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pending events, published to a new topic and read back, both as text and decoded."""
+    """The pending events, published to a new topic and read back, both as text and decoded.
+
+    One row per pending event, valid or not, which shows what readers will receive. Prices are rounded to
+    cents before line totals are derived, and the order id is the key.
+    """
     data = Snapshot(spark, data_dir)
     topic = data.new_topic()
     publish_pending(data.pending, topic)
@@ -85,19 +108,32 @@ def publish_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_and_load_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The totals of a whole run from nothing: pending events to a new topic, and on into three new tables."""
+    """The totals of a whole run from nothing: pending events to a new topic, and on into three new tables.
+
+    A smoke test of the whole system in one row. The raw table and the event log should hold the same number
+    of events, and every other message should be a reject or a duplicate.
+    """
     data = Snapshot(spark, data_dir)
     return publish_and_load(data.pending, Deployment(data.new_topic(), data.scratch, data.checkpoint))
 
 
 def decode_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message as a typed event with its key and lineage, whether it is valid or not."""
+    """Every message as a typed event with its key and lineage, whether it is valid or not.
+
+    One row per row of the topic, for looking into what senders really sent. A value that cannot be read is
+    null, and a payload that is not a JSON object has ten nulls.
+    """
     events = decoding.decode(Snapshot(spark, data_dir).messages, keep=["msg_key"])
     return events.select(*decoding.LINEAGE, wire.key_text(F.col("msg_key")).alias("message_key"), *EVENT_FIELDS)
 
 
 def quarantine_invalid_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages that cannot be stored, each with its reason and untouched payload."""
+    """The messages that cannot be stored, each with its reason and untouched payload.
+
+    One row per position, so that the sender can be told and the message replayed. The reason is the most
+    basic fault: ``not_object``, ``missing_key``, ``bad_value``, ``bad_event_id`` or ``out_of_range``, with
+    the first field that has it.
+    """
     data = Snapshot(spark, data_dir)
     quarantine = data.new_table(specs.QUARANTINE)
     split_messages(data.messages, data.new_table(ACCEPTED_MESSAGES), quarantine)
@@ -105,7 +141,11 @@ def quarantine_invalid_messages(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def minute_sales_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A new mart, loaded by a job that stops after each hour's delivery and restarts from its checkpoint."""
+    """A new mart, loaded by a job that stops after each hour's delivery and restarts from its checkpoint.
+
+    Open minutes and the lateness limit survive each stop, so the mart is that of a job that never stopped.
+    A sale is left out if its minute ended two minutes or more before the newest sale of earlier deliveries.
+    """
     data = Snapshot(spark, data_dir)
     topic, mart = data.new_topic(), data.new_table(specs.MINUTE_SALES)
     replay_with_restarts(data.messages, topic, partial(start_minute_sales, topic, mart, data.checkpoint))
@@ -113,7 +153,11 @@ def minute_sales_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def minute_sales_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The running totals of every minute that each hour's delivery changed."""
+    """The running totals of every minute that each hour's delivery changed.
+
+    One row per delivery and minute, for downstream systems that follow changes. Each row holds totals and
+    not increments, so a reader that applies one twice comes to no harm.
+    """
     data = Snapshot(spark, data_dir)
     topic, feed = data.new_topic(), data.new_table(SALES_CHANGELOG)
     replay_live(data.messages, topic, partial(start_sales_changelog, topic, feed, data.checkpoint))
@@ -121,7 +165,11 @@ def minute_sales_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def minute_sales_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The minutes that have closed once the topic has been delivered hour by hour, with exact order counts."""
+    """The minutes that have closed once the topic has been delivered hour by hour, with exact order counts.
+
+    A minute closes when a sale two minutes past its end has been seen. It is written then and never again,
+    which suits readers that cannot take updates. Minutes that are still open wait in the checkpoint.
+    """
     data = Snapshot(spark, data_dir)
     topic, folder = data.new_topic(), f"{data.scratch}/closed_windows"
     replay_live(data.messages, topic, partial(start_closed_windows, topic, folder, data.checkpoint))
@@ -129,7 +177,11 @@ def minute_sales_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def late_sales_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales that come too late for a mart that is loaded hour by hour."""
+    """The sales that come too late for a mart that is loaded hour by hour.
+
+    One row per position, with the cutoff that its minute missed and the number of copies, so that the lost
+    revenue can be booked afterwards.
+    """
     data = Snapshot(spark, data_dir)
     dropped = data.new_table(LATE_SALES)
     start_late_sales(data.topic, dropped, data.checkpoint, trigger=BACKLOG).awaitTermination()
@@ -137,7 +189,11 @@ def late_sales_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def minute_sales_exact_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A new mart that counts each event once and its orders exactly."""
+    """A new mart that counts each event once and its orders exactly.
+
+    One row per minute, for when figures must be right rather than prompt. No sale is late, and of the sales
+    that share an event id only the one at the lowest position counts.
+    """
     data = Snapshot(spark, data_dir)
     mart = data.new_table(specs.MINUTE_SALES)
     start_exact_rebuild(data.topic, mart, data.checkpoint, trigger=BACKLOG).awaitTermination()
@@ -145,7 +201,11 @@ def minute_sales_exact_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_log_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a new log holds of each delivery and partition, after its job crashed between a write and its commit."""
+    """What a new log holds of each delivery and partition, after its job crashed between a write and its commit.
+
+    A drill for the worst moment to fail. The batch is delivered again after the restart and must add
+    nothing, so the figures equal those of an undisturbed run.
+    """
     data = Snapshot(spark, data_dir)
     topic, log = data.new_topic(), data.new_table(specs.EVENT_LOG)
     replay_live(data.messages, topic, partial(start_event_log, topic, log, data.checkpoint, report=CrashDrill()))

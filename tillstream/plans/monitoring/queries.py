@@ -11,110 +11,187 @@ from tillstream.tables.specs import EVENT_LOG, MINUTE_SALES, RAW_EVENTS
 
 
 def stored_table_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size, time span and freshness of the three tables. One that is absent counts as empty."""
+    """Size, time span and freshness of the three tables. One that is absent counts as empty.
+
+    One row per table: the first thing to look at when a loading job may have stopped.
+    """
     data = Snapshot(spark, data_dir)
     return stored.table_checks(*(data.copy_of(spec).read() for spec in (RAW_EVENTS, EVENT_LOG, MINUTE_SALES)))
 
 
 def latest_sales_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most recent rows of the sales mart."""
+    """The ten most recent rows of the sales mart.
+
+    A quick look at whether sales are coming in. ``recency`` is 1 for the newest, and minutes without a row
+    are not filled in.
+    """
     return stored.latest_windows(Snapshot(spark, data_dir).mart)
 
 
 def rows_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each batch wrote to the event log, for spotting catch-up batches and stalls."""
+    """What each batch wrote to the event log, for spotting catch-up batches and stalls.
+
+    One row per load date and batch id, since a new checkpoint starts the numbering again.
+    """
     return stored.rows_per_batch(Snapshot(spark, data_dir).log)
 
 
 def stored_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw events with a wrong total, an unknown status, a future time or a blank city."""
+    """Raw events with a wrong total, an unknown status, a future time or a blank city.
+
+    One row per event and finding. The table's own rules allow all four, yet each distorts some report.
+    ``total_excess`` is how far a total exceeds quantity times price.
+    """
     return stored.event_audit(Snapshot(spark, data_dir).raw)
 
 
 def city_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every spelling of a city in the event log, with the spelling that is usual for it."""
+    """Every spelling of a city in the event log, with the spelling that is usual for it.
+
+    Reports compare cities exactly. Joining to this lets case, padding and Unicode form count as one city.
+    """
     return stored.city_spellings(Snapshot(spark, data_dir).log)
 
 
 def load_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long events took to reach each event table, hour by hour."""
+    """How long events took to reach each event table, hour by hour.
+
+    One row per table and hour of loading, with exact percentiles and the number of events that took over
+    two minutes. It shows when a job fell behind.
+    """
     data = Snapshot(spark, data_dir)
     return stored.load_latency(data.raw, data.log)
 
 
 def stored_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The offset ranges missing from each event table, for telling skipped messages from outages."""
+    """The offset ranges missing from each event table, for telling skipped messages from outages.
+
+    One row per gap between two stored offsets of a partition. ``in_other_table`` says how many of its
+    offsets the other table has, and so whether the gap can be repaired from there.
+    """
     data = Snapshot(spark, data_dir)
     return gaps.offset_gaps(data.raw, data.log)
 
 
 def mart_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mart checked against the event log, minute by minute."""
+    """The mart checked against the event log, minute by minute.
+
+    One row per minute that either has within the mart's span, to decide whether a backfill is due. The
+    verdict is ``match``, ``differs``, ``mart_only`` or ``log_only``, and ignores the estimated order count.
+    """
     data = Snapshot(spark, data_dir)
     return reconciliation.mart_against_log(data.mart, data.log)
 
 
 def raw_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events on which the raw table and the event log disagree."""
+    """The events on which the raw table and the event log disagree.
+
+    Both are loaded from one topic, so every row points to a failover or a correction. The verdict is
+    ``raw_only``, ``log_only`` or ``differs``, with the names of the unequal columns.
+    """
     data = Snapshot(spark, data_dir)
     return reconciliation.raw_against_log(data.raw, data.log)
 
 
 def lost_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid messages that raw landing has committed past without storing their events."""
+    """Valid messages that raw landing has committed past without storing their events.
+
+    One row per position. The job will never read these again, so they need a replay; ``position_taken``
+    marks those whose position another event holds.
+    """
     data = Snapshot(spark, data_dir)
     return reconciliation.lost_messages(data.messages, data.commits, data.raw)
 
 
 def revenue_gap_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why the mart shows more revenue than the event tables, hour by hour."""
+    """Why the mart shows more revenue than the event tables, hour by hour.
+
+    The mart's revenue is split into four parts that add up to it: rows that the broker repeated, sales that
+    no event table accepts, events that were sent again, and the clean rest.
+    """
     return reconciliation.revenue_gap(Snapshot(spark, data_dir).messages)
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each table rule is broken, and how often the jobs' filters miss it."""
+    """How often each table rule is broken, and how often the jobs' filters miss it.
+
+    One row for each of the 13 rules, over the positions that hold a JSON object. A breach that passes the
+    log's filter ends in quarantine, and one that passes the sales filter can count as revenue.
+    """
     return ingestion.constraint_violations(Snapshot(spark, data_dir).messages)
 
 
 def ingest_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many records of each partition raw landing would insert, skip or reject, and why."""
+    """How many records of each partition raw landing would insert, skip or reject, and why.
+
+    A preview that writes nothing. Each row of the topic has one cause: ``not_storable``, ``id_stored``,
+    ``position_stored``, ``seen_earlier`` or ``new``.
+    """
     data = Snapshot(spark, data_dir)
     return ingestion.ingest_outcomes(data.messages, data.raw)
 
 
 def pending_event_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many pending events would be stored, skipped or rejected if they were published now, and why."""
+    """How many pending events would be stored, skipped or rejected if they were published now, and why.
+
+    One row per cause, so that faults can be mended before they reach the topic. An invalid event counts
+    under the first rule that it breaks.
+    """
     data = Snapshot(spark, data_dir)
     return ingestion.pending_outcomes(data.pending, data.raw)
 
 
 def future_dated_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events dated after their own sending, and which of them can make the mart drop punctual sales."""
+    """Events dated after their own sending, and which of them can make the mart drop punctual sales.
+
+    One row per position. A sender's wrong clock is harmless in the event tables, but a sale that is over
+    two minutes ahead closes minutes that have not ended yet.
+    """
     return lateness.future_dated_events(Snapshot(spark, data_dir).messages)
 
 
 def out_of_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages that reached their partition after a newer event of the same order."""
+    """Messages that reached their partition after a newer event of the same order.
+
+    One row per position, with the newest event time before it. It shows how often a reader that trusts
+    arrival order would get an order's status wrong.
+    """
     return lateness.out_of_order_events(Snapshot(spark, data_dir).messages)
 
 
 def batch_sizes_by_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usual and the largest micro-batch under each choice of trigger interval, for sizing a cluster."""
+    """The usual and the largest micro-batch under each choice of trigger interval, for sizing a cluster.
+
+    One row per interval from a second to five minutes. Messages are batched by send time, and empty batches
+    do not count.
+    """
     return topic.batch_sizes(Snapshot(spark, data_dir).messages)
 
 
 def orders_estimate_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the mart's order counts would be off under each choice of precision."""
+    """How far the mart's order counts would be off under each choice of precision.
+
+    One row per precision, over all minutes of the event log. It helps to choose the minute sales job's
+    ``orders_error``, where more precision means more state.
+    """
     return sketches.orders_estimate_errors(Snapshot(spark, data_dir).log)
 
 
 def lateness_allowance_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales and revenue that the mart would lose under each choice of allowed lateness."""
+    """The sales and revenue that the mart would lose under each choice of allowed lateness.
+
+    One row per allowance from nothing to an hour, for a job that runs every ten seconds. A longer allowance
+    loses less, but keeps more minutes open.
+    """
     return lateness.lateness_tradeoff(Snapshot(spark, data_dir).messages)
 
 
 def seen_event_screen_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic's event ids, screened against a saved Bloom filter of those in the raw table."""
+    """The topic's event ids, screened against a saved Bloom filter of those in the raw table.
+
+    One row per storable event id. An id that is not ``maybe_stored`` is certainly new and needs no further
+    check; about one new id in a thousand is flagged by mistake.
+    """
     data = Snapshot(spark, data_dir)
     path = f"{data.scratch}/stored_ids"
     BloomFilter.of(data.raw, "event_id").save(path)
@@ -122,41 +199,71 @@ def seen_event_screen_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each consumer group is behind on each partition."""
+    """How far each consumer group is behind on each partition.
+
+    One row per group and partition, with the number and age of unread messages. The latest commit counts,
+    not the highest, and it has ``expired`` if it lies before the partition's first message.
+    """
     data = Snapshot(spark, data_dir)
     return consumers.consumer_lag(data.messages, data.commits)
 
 
 def consumer_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When a consumer group went back on a partition, which explains a burst of duplicates."""
+    """When a consumer group went back on a partition, which explains a burst of duplicates.
+
+    One row per commit that is lower than the one before it.
+    """
     return consumers.consumer_rewinds(Snapshot(spark, data_dir).commits)
 
 
 def consumer_pauses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When a consumer group committed nothing for over half an hour, which points to an outage."""
+    """When a consumer group committed nothing for over half an hour, which points to an outage.
+
+    One row per silence between two commits of a group, on whichever partitions.
+    """
     return consumers.consumer_pauses(Snapshot(spark, data_dir).commits)
 
 
 def replay_start_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where to start reading each partition in order to recompute the sales from a given hour on."""
+    """Where to start reading each partition in order to recompute the sales from a given hour on.
+
+    One row per partition and hour with a sale. Unlike a seek by send time, it also reaches the sales that
+    were dated ahead.
+    """
     return consumers.replay_offsets(Snapshot(spark, data_dir).messages)
 
 
 def partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, redelivery and key skew of each partition."""
+    """Volume, redelivery and key skew of each partition.
+
+    One row per partition, to find the one that holds a job back and senders that key messages by something
+    other than the order id. A redelivered message counts once.
+    """
     return topic.partition_health(Snapshot(spark, data_dir).messages)
 
 
 def resent_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events that were sent more than once, and whether their copies agree."""
+    """Events that were sent more than once, and whether their copies agree.
+
+    One row per event id that has several positions. A single version is a harmless retry; with more, the
+    tables hold only one of several conflicting copies.
+    """
     return topic.resent_events(Snapshot(spark, data_dir).messages)
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys and JSON types that senders really use."""
+    """The keys and JSON types that senders really use.
+
+    One row per top-level key and type, with when it was first and last seen. It shows new, renamed and
+    retyped fields, which decoding would silently ignore or turn into nulls.
+    """
     return topic.schema_drift(Snapshot(spark, data_dir).messages)
 
 
 def hot_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders, customers and products that each fill about 1% of the topic or more."""
+    """The orders, customers and products that each fill about 1% of the topic or more.
+
+    One row per field and value, from a sketch of fixed size. These are the keys that would overload one
+    task in a plain join or window.
+    """
     return topic.hot_keys(Snapshot(spark, data_dir).messages)

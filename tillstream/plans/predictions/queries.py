@@ -13,13 +13,21 @@ from tillstream.tables import TableSpec
 
 
 def city_orders_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last full day's paid orders per city and hour, as forecast from the four weeks before and as they were."""
+    """The last full day's paid orders per city and hour, as forecast from the four weeks before and as they were.
+
+    One row per known city and hour. The day plays no part in its own forecast, so the comparison shows how
+    far the method can be trusted for planning.
+    """
     data = Snapshot(spark, data_dir)
     return _saved(data, forecast.CITY_FORECASTS, forecast.forecast_last_full_day(data.raw))
 
 
 def cancellation_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The risk of cancellation for the last week's orders, learnt from earlier ones."""
+    """The risk of cancellation for the last week's orders, learnt from earlier ones.
+
+    One row per order, with a risk from 0 to 1 beside what really happened. It rests on the amount, hour and
+    city at creation, so it is known before the order is packed.
+    """
     data = Snapshot(spark, data_dir)
     cutoff = cutoff_before_last_load(data.raw, "received_at")
     scorecard = _saved(data, cancellation.SCORECARD, cancellation.train_scorecard(data.raw, cutoff))
@@ -27,7 +35,11 @@ def cancellation_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_time_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted delivery times for the last week's shipments, learnt from earlier deliveries."""
+    """Predicted delivery times for the last week's shipments, learnt from earlier deliveries.
+
+    One row per shipped order, for telling customers when to expect it. ``actual_seconds`` is there to
+    compare with, and is null while the order is under way.
+    """
     data = Snapshot(spark, data_dir)
     cutoff = cutoff_before_last_load(data.raw, "received_at")
     shipped = delivery.shipments(data.raw)
@@ -36,14 +48,22 @@ def delivery_time_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Paying customers in five segments by frequency, spending and recency."""
+    """Paying customers in five segments by frequency, spending and recency.
+
+    One row per customer, for addressing like customers alike. Segment 1 spends most, and a rerun gives the
+    same segments.
+    """
     data = Snapshot(spark, data_dir)
     customers = segments.customer_figures(data.log)
     return segments.assign_segments(customers, _saved(data, segments.SEGMENT_MODEL, segments.train_segments(customers)))
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten new products for each customer, learnt without the last week's payments."""
+    """Ten new products for each customer, learnt without the last week's payments.
+
+    One row per customer and place, best first, from what customers of the same taste paid for. The week
+    that is left out serves to judge the result.
+    """
     data = Snapshot(spark, data_dir)
     cutoff = cutoff_before_last_load(data.log, "loaded_at")
     payments = data.log.where(has_status("paid") & (F.col("event_time") < cutoff))

@@ -19,20 +19,32 @@ from tillstream.tables import specs
 
 
 def minute_sales_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mart after exact figures from the event log were merged in, with what happened to each window."""
+    """The mart after exact figures from the event log were merged in, with what happened to each window.
+
+    It restores what the live job lost to lateness or counted twice. Each window is ``inserted``,
+    ``replaced``, ``unchanged``, or ``kept`` if the log has no sale in it.
+    """
     data = Snapshot(spark, data_dir)
     mart = backfill_minute_sales(data.log, data.copy_of(specs.MINUTE_SALES))
     return mart.select(*WINDOW, *SALES_FIGURES, "merge_action")
 
 
 def event_log_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw events that the log lacked, and whether each could be added to it."""
+    """The raw events that the log lacked, and whether each could be added to it.
+
+    It closes holes that an outage left in the log. An event is ``inserted`` unless another holds its
+    position; it is then ``position_taken``, and that other event is named.
+    """
     data = Snapshot(spark, data_dir)
     return consolidation.repair_event_log(data.raw, data.copy_of(specs.EVENT_LOG))
 
 
 def merge_event_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both event tables as one, in which the first stored row wins each event id and position."""
+    """Both event tables as one, in which the first stored row wins each event id and position.
+
+    One row per surviving event, with the table that it came from, for retiring one of the two. The outcome
+    is that of inserting all rows in the order they were stored and ignoring conflicts.
+    """
     data = Snapshot(spark, data_dir)
     merged = data.new_table(consolidation.MERGED_EVENTS)
     consolidation.merge_event_tables(data.raw, data.log, merged, data.new_table(consolidation.SKIPPED_EVENTS))
@@ -40,7 +52,11 @@ def merge_event_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_repair_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events that the raw table gains when quarantined messages are repaired."""
+    """The events that the raw table gains when quarantined messages are repaired.
+
+    One row per recovered event, at its original position. Only a needless array or string around the event
+    and quotes around integers are undone, and an event that also arrived intact is left to that copy.
+    """
     data = Snapshot(spark, data_dir)
     raw = data.copy_of(specs.RAW_EVENTS)
     recover_rejects(data.messages, data.new_table(specs.QUARANTINE), raw)
@@ -48,7 +64,11 @@ def reject_repair_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def republish_stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table replayed onto a new topic and read back, with each message's place among its key's."""
+    """The raw table replayed onto a new topic and read back, with each message's place among its key's.
+
+    It gives a new reader the history that the broker has deleted. An order's events share a partition and
+    follow event time, so ``key_sequence`` is their place in the order's life.
+    """
     data = Snapshot(spark, data_dir)
     topic = data.new_topic()
     republish(data.raw, topic)
@@ -58,13 +78,21 @@ def republish_stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_archive_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The manifest of a new archive of the event log."""
+    """The manifest of a new archive of the event log.
+
+    The archive has a folder per event date, for cheap long-term storage. Each date's row is computed from
+    the files as written, and the row total must equal the log's.
+    """
     data = Snapshot(spark, data_dir)
     return archive_by_day(data.log, f"{data.scratch}/archive").drop("run")
 
 
 def topic_latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last message of every key that has not been deleted."""
+    """The last message of every key that has not been deleted.
+
+    A new reader can start from these instead of the whole topic. A null value deletes its key, keyless
+    messages are left out, and ``superseded`` counts the key's earlier messages in the partition.
+    """
     data = Snapshot(spark, data_dir)
     latest = snapshot_latest_per_key(data.messages, f"{data.scratch}/latest_per_key")
     return decoding.with_lineage(latest).select(*decoding.LINEAGE, "msg_key", "msg_value", "superseded")

@@ -76,6 +76,18 @@ def materialize(frame: DataFrame, **figures: Column) -> Measured:
     return _measured(kept, observation.get)
 
 
+def materialize_pass(frame: DataFrame, **figures: Column) -> Measured:
+    """Like ``materialize``, but as Parquet files. A loop must keep one result of every pass this way.
+
+    A checkpoint hands on its plan's size estimate, and each join multiplies estimates. After a dozen
+    passes that number has millions of digits and planning never ends. Files start again from their real size.
+    """
+    spark, observation = frame.sparkSession, Observation()
+    folder = f"{run_folder(spark)}/rows"
+    frame.observe(observation, *_aggregates(frame, figures)).write.parquet(folder)
+    return _measured(spark.read.schema(frame.schema).parquet(folder), observation.get)
+
+
 @contextmanager
 def cached(frame: DataFrame, **figures: Column) -> Iterator[Measured]:
     """Keep ``frame`` on the executors for the length of a block. Lost pieces are recomputed."""
