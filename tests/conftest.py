@@ -1,11 +1,13 @@
 import os
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 
 from tests.awkward_shop import awkward_shop
 from tests.support import Feed, write_snapshot
 from tillstream.session import build_session
+from tillstream.tables import Database
 
 # The tests run thousands of tiny queries, on which the JVM's optimising compiler never pays off.
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -77,3 +79,9 @@ def as_if_huge(configure):
 @pytest.fixture
 def feed(spark, tmp_path):
     return Feed(spark, tmp_path)
+
+
+@pytest.fixture
+def database():
+    """A new in-memory Derby database inside the Spark process."""
+    return Database(f"jdbc:derby:memory:{uuid4().hex};create=true", connections=2)

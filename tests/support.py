@@ -132,6 +132,7 @@ class Feed:
         self.folder = folder
         self.topic = FolderTopic(spark, str(folder / "topic"), max_files_per_batch=1).create()
         self.checkpoint = str(folder / "checkpoint")
+        self.store = str(folder / "tables")
         self._files = 0
 
     def send(self, *messages):
@@ -143,7 +144,7 @@ class Feed:
         os.utime(path, (arrived, arrived))
 
     def table(self, spec):
-        return open_table(self.spark, str(self.folder / "tables"), spec)
+        return open_table(self.spark, self.store, spec)
 
     def run(self, start, *targets, **options):
         """Run a job until it has worked off the topic."""

@@ -1,9 +1,9 @@
 """Folder and database tables behave alike. The database is an in-memory Derby inside the Spark process."""
 
+from dataclasses import replace
 from decimal import Decimal
 from itertools import pairwise
 from pathlib import Path
-from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import arrow_table, at, bag, frame, records, stored, uuid
 from tillstream.schemas import EVENT_FIELDS, LONG, TEXT, record
-from tillstream.tables import REMOVED, Database, FolderTable, TableSpec, folder, open_table
+from tillstream.tables import REMOVED, FolderTable, TableSpec, folder, open_table
 from tillstream.tables.database import DIALECTS
 from tillstream.tables.specs import EVENT_LOG, MINUTE_SALES, QUARANTINE, RAW_EVENTS
 from tillstream.tables.statements import Statements
@@ -21,11 +21,6 @@ from tillstream.workspace import measure
 COUNTS = TableSpec("counts", record({"total": LONG, "city": TEXT}, nullable=("city",)), key=("city",))
 
 
-@pytest.fixture
-def database():
-    return Database(f"jdbc:derby:memory:{uuid4().hex};create=true", connections=2)
-
-
 @pytest.fixture(params=["folder", "database"])
 def store(request, tmp_path, database):
     return database if request.param == "database" else str(tmp_path)
@@ -132,6 +127,13 @@ def test_a_database_ignores_rows_that_a_repeated_task_staged_twice(spark, databa
     assert table.upsert(counts(spark, (1, "a"), (1, "a"), (2, None), (2, None))) == 2
 
 
+def test_a_nul_character_is_replaced_for_a_database_that_would_refuse_it(spark, database, monkeypatch):
+    monkeypatch.setitem(DIALECTS, "derby", replace(DIALECTS["derby"], stores_nul_characters=False))
+    table = open_table(spark, database, COUNTS)
+    table.upsert(counts(spark, (1, "Os\x00lo"), (2, None)))
+    assert bag(table.read()) == {(1, "Os\ufffdlo"): 1, (2, None): 1}
+
+
 def test_postgresql_gets_native_types_and_all_constraints():
     statements = Statements(RAW_EVENTS, DIALECTS["postgresql"])
     for part in (

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.conflicts import first_insert_wins
+from tillstream.operators.joins import possible_matches
 from tillstream.schemas import EVENT_COLUMNS, EVENT_FIELDS, INSTANT, POSITION, POSITION_COLUMNS, TEXT, record
 from tillstream.tables import Table, TableSpec
 from tillstream.workspace import materialize
@@ -23,10 +24,10 @@ def repair_event_log(raw: DataFrame, log: Table) -> DataFrame:
     the ``blocking_event_id`` that the log holds at its position.
     """
     logged = log.read()
-    missing = raw.select(*EVENT_FIELDS, *POSITION).join(logged.select("event_id"), "event_id", "left_anti")
-    occupants = logged.select(*POSITION, F.col("event_id").alias("blocking_event_id"))
+    missing = materialize(raw.select(*EVENT_FIELDS, *POSITION).join(logged.select("event_id"), "event_id", "left_anti"))
+    occupants = possible_matches(logged.selectExpr(*POSITION, "event_id AS blocking_event_id"), missing, POSITION)
     outcome = F.expr("IF(blocking_event_id IS NULL, 'inserted', 'position_taken') AS outcome")
-    judged = missing.join(occupants, list(POSITION), "left")
+    judged = missing.frame.join(occupants, list(POSITION), "left")
     judged = materialize(judged.select(*EVENT_FIELDS, *POSITION, outcome, "blocking_event_id")).frame
 
     log.append(judged.where("outcome = 'inserted'").withColumn("kafka_timestamp", F.lit(None)))

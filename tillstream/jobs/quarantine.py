@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions import rules, wire
 from tillstream.operators import decoding
-from tillstream.operators.joins import possible_matches
+from tillstream.operators.joins import lookup, possible_matches
 from tillstream.schemas import EVENT_COLUMNS, EVENT_FIELDS, INSTANT, POSITION, POSITION_COLUMNS, TEXT, record
 from tillstream.tables import REMOVED, Table, TableSpec
 from tillstream.workspace import cached, materialize
@@ -56,8 +56,8 @@ def replay_rejects(quarantine: Table, raw: Table, sent_intact: DataFrame) -> int
     Rows are landed before they are released, so a run that fails in between can simply be repeated.
     """
     repaired = materialize(repaired_events(quarantine.read()))
-    intact_ids = possible_matches(sent_intact.select("event_id"), repaired, ["event_id"]).distinct()
-    landed = raw.insert_new(materialize(repaired.frame.join(intact_ids, "event_id", "left_anti")).frame)
+    intact_ids = materialize(possible_matches(sent_intact.select("event_id"), repaired, ["event_id"]).distinct())
+    landed = raw.insert_new(materialize(lookup(repaired.frame, intact_ids, ["event_id"], "left_anti")).frame)
     quarantine.upsert(repaired.frame.withColumn(REMOVED, F.lit(True)))
     return landed
 

@@ -88,19 +88,19 @@ class _TasteGroups:
         described = lookup(with_taste, self.products, ["product_id"]).withColumn("prior", self._prior)
 
         # The chance of a purchase in a group is the product's count there, divided by the group's size.
+        groups, customer = len(self.purchases_by_taste), ["customer_id", "taste", "owned"]
         log_counts = [
             F.expr(f"sum(bigint(ln(by_taste[{group}] - int(taste = {group}) + prior) * {_LOG_UNITS}))")
-            for group in range(len(self.purchases_by_taste))
+            for group in range(groups)
         ]
-        customers = described.groupBy("customer_id", "taste", "owned").agg(F.array(*log_counts).alias("log_counts"))
-
-        def option(size: Column, group: Column) -> Column:
-            others = size - F.when(group == F.col("taste"), F.col("owned")).otherwise(0) + _PRIOR_PURCHASES
-            likelihood = F.col("log_counts")[group] / _LOG_UNITS - F.col("owned") * F.log(others)
-            return F.struct(likelihood.alias("likelihood"), group.alias("taste"))
-
-        likeliest = F.array_max(F.transform(F.lit(self.purchases_by_taste), option))
-        return customers.select("customer_id", likeliest["taste"].alias("taste"), "owned")
+        summed = described.groupBy(*customer).agg(F.array(*log_counts).alias("log_counts"))
+        options = summed.select(*customer, F.posexplode("log_counts").alias("option", "log_count"))
+
+        size = F.lit(self.purchases_by_taste)[F.col("option")] - F.expr("IF(option = taste, owned, 0)")
+        likelihood = F.col("log_count") - F.col("owned") * (F.log(size + _PRIOR_PURCHASES) * _LOG_UNITS).cast("long")
+        likeliest = F.max_by("option", likelihood * groups + F.col("option")).alias("likeliest")
+        # Grouping by the same columns again needs no second shuffle.
+        return options.groupBy(*customer).agg(likeliest).selectExpr("customer_id", "likeliest AS taste", "owned")
 
     def ranking(self) -> DataFrame:
         """For each taste and product, the number of products that are ``ahead`` of it in that group."""

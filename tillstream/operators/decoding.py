@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions import rules, wire
+from tillstream.functions.lifecycle import has_status
 from tillstream.schemas import EVENT_COLUMNS, EVENT_FIELDS, POSITION
 
 LINEAGE = (*POSITION, "kafka_timestamp")
@@ -47,13 +48,14 @@ def with_canonical_id(events: DataFrame) -> DataFrame:
 
 def storable_events(messages: DataFrame, statuses: Sequence[str] = ()) -> DataFrame:
     """The events that the event tables would accept, of any status or only of ``statuses``."""
-    events = with_canonical_id(decode(_may_have_status(messages, statuses)).where(rules.is_storable()))
-    return events.where(F.col("status").isin(*statuses)) if statuses else events
+    if statuses:
+        return storable_events(messages.where(may_have_status(*statuses))).where(has_status(*statuses))
+    return with_canonical_id(decode(messages).where(rules.is_storable()))
 
 
 def sales(messages: DataFrame, fields: Collection[str] = (), status: str = "paid") -> DataFrame:
     """The events that count as sales, with the fields that define a sale and any further ``fields``."""
-    candidates = _may_have_status(messages, [status])
+    candidates = messages.where(may_have_status(status))
     return decode(candidates, {*rules.SALE_FIELDS, *fields}).where(rules.is_sale(status))
 
 
@@ -79,9 +81,7 @@ def rejected(triaged: DataFrame) -> DataFrame:
     return examined.withColumn("fault", rules.first_fault("sent_keys")).select(*POSITION, "fault.*", "payload")
 
 
-def _may_have_status(messages: DataFrame, statuses: Sequence[str]) -> DataFrame:
-    """Skip, unparsed, the messages that cannot have any of ``statuses``."""
-    if not statuses:
-        return messages
+def may_have_status(*statuses: str) -> Column:
+    """False for the messages that cannot have any of ``statuses``, and so need not be parsed."""
     text = F.col("msg_value").cast("string")
-    return messages.where(reduce(or_, (wire.may_contain(text, status) for status in statuses)))
+    return reduce(or_, (wire.may_contain(text, status) for status in statuses))

@@ -9,7 +9,8 @@ from tillstream.functions import metrics, rules, utc
 from tillstream.functions.lifecycle import has_status
 from tillstream.operators import decoding
 from tillstream.operators.dedup import lowest_position
-from tillstream.operators.joins import lookup
+from tillstream.operators.joins import lookup, possible_matches
+from tillstream.operators.positions import PositionSet
 from tillstream.operators.windows import exact_sales
 from tillstream.schemas import EVENT_FIELDS, PARTITION, POSITION, SALES_FIGURES, TOTAL_AMOUNT, WINDOW
 from tillstream.sources.commits import LANDING_GROUP, latest_commits
@@ -69,9 +70,12 @@ def lost_messages(messages: DataFrame, commits: DataFrame, raw: DataFrame, group
     committed = lookup(decoding.with_lineage(messages), materialize(latest_commits(commits, group)), PARTITION)
     passed = decoding.storable_events(committed.where("kafka_offset < next_offset"))
     columns = [*POSITION, "event_id", "order_id", "status", "line_total"]
-    lost = passed.select(*columns).distinct().join(raw.select("event_id"), "event_id", "left_anti")
-    occupied = lost.join(raw.selectExpr(*POSITION, "true AS taken"), list(POSITION), "left")
-    return occupied.selectExpr(*columns, "taken IS NOT NULL AS position_taken")
+    expected = materialize(passed.select(*columns).distinct())
+
+    stored_ids = possible_matches(raw.select("event_id"), expected, ["event_id"])
+    lost_ids = materialize(expected.frame.select("event_id").distinct().join(stored_ids, "event_id", "left_anti"))
+    lost = lookup(expected.frame, lost_ids, ["event_id"]).select(*columns)
+    return PositionSet.of(raw, within=expected.frame).mark(lost, "position_taken")
 
 
 def revenue_gap(messages: DataFrame) -> DataFrame:
@@ -80,24 +84,9 @@ def revenue_gap(messages: DataFrame) -> DataFrame:
     It goes to repeated rows, to sales that are not storable, and to events that were stored from an
     earlier message. What remains is clean.
     """
-    hour = utc.floor_to("event_time", utc.HOUR)
-    sales = decoding.sales(messages, EVENT_FIELDS)
-    per_position = sales.groupBy(
-        *POSITION, hour.alias("hour_start"), "line_total", rules.is_storable().alias("storable")
-    ).agg(F.count("*").alias("copies"))
-    counted = per_position.groupBy("hour_start").agg(
-        metrics.amount(F.expr("line_total * copies")).alias("mart_revenue"),
-        metrics.amount(F.expr("line_total * (copies - 1)")).alias("repeated_revenue"),
-        metrics.amount("line_total", ~F.col("storable")).alias("unstorable_revenue"),
-        metrics.amount("line_total", F.col("storable")).alias("storable_revenue"),
-    )
-
-    storable = decoding.storable_events(messages).withColumn("hour_start", F.when(rules.is_sale(), hour))
-    first_copies = lowest_position(storable.select("event_id", *POSITION, "hour_start", "line_total"))
-    stored = first_copies.groupBy("hour_start").agg(metrics.amount("line_total").alias("stored_revenue"))
-
     clean = metrics.or_zero("stored_revenue")
-    return counted.join(stored, "hour_start", "left").select(
+    both = _counted_revenue(messages).join(_stored_revenue(messages), "hour_start", "left")
+    return both.select(
         "hour_start",
         "mart_revenue",
         "repeated_revenue",
@@ -105,3 +94,26 @@ def revenue_gap(messages: DataFrame) -> DataFrame:
         (F.col("storable_revenue") - clean).cast(TOTAL_AMOUNT).alias("resent_revenue"),
         clean.alias("clean_revenue"),
     )
+
+
+def _counted_revenue(messages: DataFrame) -> DataFrame:
+    """Each hour's sales as the mart counts them, split into repeated rows and unstorable and storable messages."""
+    hour = utc.floor_to("event_time", utc.HOUR).alias("hour_start")
+    per_position = (
+        decoding.sales(messages, EVENT_FIELDS)
+        .groupBy(*POSITION, hour, "line_total", rules.is_storable().alias("storable"))
+        .agg(F.count("*").alias("copies"))
+    )
+    return per_position.groupBy("hour_start").agg(
+        metrics.amount(F.expr("line_total * copies")).alias("mart_revenue"),
+        metrics.amount(F.expr("line_total * (copies - 1)")).alias("repeated_revenue"),
+        metrics.amount("line_total", ~F.col("storable")).alias("unstorable_revenue"),
+        metrics.amount("line_total", F.col("storable")).alias("storable_revenue"),
+    )
+
+
+def _stored_revenue(messages: DataFrame) -> DataFrame:
+    """Each hour's sales as an event table would hold them. A first copy of any status keeps later ones out."""
+    sale_hour = F.when(rules.is_sale(), utc.floor_to("event_time", utc.HOUR)).alias("hour_start")
+    copies = decoding.storable_events(messages).select("event_id", *POSITION, sale_hour, "line_total")
+    return lowest_position(copies).groupBy("hour_start").agg(metrics.amount("line_total").alias("stored_revenue"))

@@ -24,7 +24,7 @@ _KAFKA_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "
 _KAFKA_EARLIEST = -2
 
 # Below this many bytes of Parquet, decoding costs less than a task of its own.
-_BYTES_WORTH_A_TASK = 1024 * 1024
+_BYTES_WORTH_A_TASK = 512 * 1024
 
 
 class Topic(ABC):

@@ -56,7 +56,9 @@ def start_payment_matching(
         clock=open_table(source.spark, checkpoint, _CLOCK),
         time_to_pay=time_to_pay,
     )
-    stream = decoding.decode(source.read_stream()).select(
+    # Every message moves the clock, but only those that may create or pay an order are worth parsing.
+    payload = F.when(decoding.may_have_status("created", "paid"), F.col("msg_value"))
+    stream = decoding.decode(source.read_stream().withColumn("msg_value", payload)).select(
         F.unix_micros("kafka_timestamp").alias("sent_micros"),
         (rules.is_storable() & has_status("created", "paid")).alias("relevant"),
         "order_id",

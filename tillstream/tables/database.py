@@ -23,6 +23,7 @@ class Dialect:
     types: Mapping[str, str]
     uuid: str
     staged_nullable_text: str
+    stores_nul_characters: bool = True
 
 
 DIALECTS = {
@@ -31,6 +32,7 @@ DIALECTS = {
         {"string": "TEXT", "binary": "BYTEA", "timestamp": "TIMESTAMPTZ", "double": "DOUBLE PRECISION"},
         uuid="UUID",
         staged_nullable_text="TEXT",
+        stores_nul_characters=False,
     ),
     # Spark sends null text to Derby as a CLOB, which a VARCHAR column refuses.
     "derby": Dialect(
