@@ -9,7 +9,7 @@ from tests.support import Feed, write_snapshot
 from tillstream.session import build_session
 from tillstream.tables import Database
 
-# The tests run thousands of tiny queries, on which the JVM's optimising compiler never pays off.
+# Without its optimising compiler the JVM warms up sooner, which speeds up a run of a few tests.
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
