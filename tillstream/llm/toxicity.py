@@ -21,15 +21,18 @@ from tillstream.llm.examples import training_examples
 from tillstream.llm.tasks import code_points, map_texts, text_chunks
 from tillstream.workspace import Measured, materialize_pass
 
-_SHORTEST, _LONGEST = 3, 5
+_SHORTEST, _LONGEST = 4, 8
 _HASH_BITS = 22
 
 # The prime nearest to 2^32 divided by the golden ratio, a usual multiplier for hashing.
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
-# An n-gram must be about three times likelier in toxic texts, and pass a G-test at about one in a thousand.
-_LEAST_RATIO = 1.0
-_LEAST_EVIDENCE = 10.8
+# Which code points separate words; the last entry stands for all beyond ASCII.
+_SEPARATES = np.array([*(not chr(point).isalnum() for point in range(128)), False])
+
+# An n-gram must be about seven times likelier in toxic texts, and pass a G-test at one in ten thousand.
+_LEAST_RATIO = 2.0
+_LEAST_EVIDENCE = 15.1
 
 _STEPS, _STEP_EXAMPLES, _STEP_SIZE = 600, 512, 0.5
 
@@ -47,7 +50,7 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_features: int = 4096, penalty: float = 1.0, max_examples: int = 30_000
+    docs: DataFrame, labels: DataFrame, max_features: int = 4096, penalty: float = 0.2, max_examples: int = 30_000
 ) -> ToxicityModel:
     """Learn from up to ``max_examples`` of ``labels`` (``doc_id``, ``label``), where 1 is toxic and 0 is clean.
 
@@ -81,8 +84,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: Sequence[str] =
 
 
 def _gram_hashes(text: str) -> np.ndarray:
-    """The hash of every n-gram of the lower-cased text, with a space added at both ends."""
+    """The hash of every n-gram of the lower-cased text, in which a space marks every edge of a word."""
     points = code_points(f" {text.lower()} ")
+    points = np.where(_SEPARATES.take(points, mode="clip"), np.uint32(ord(" ")), points)
     rolling, hashes = points * _MULTIPLIER, []
     for length in range(2, _LONGEST + 1):
         rolling = (rolling[:-1] ^ (rolling[:-1] >> 15) ^ points[length - 1 :]) * _MULTIPLIER
