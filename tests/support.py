@@ -3,6 +3,7 @@
 import json
 import os
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 from uuid import UUID
@@ -124,6 +125,20 @@ def assert_matches_sql(result, folder, plan):
     assert bag(result) == bag(expected)
 
 
+@contextmanager
+def unreadable(paths):
+    """Spoil files for the length of a block, so that whatever reads one of them fails."""
+    contents = {path: path.read_bytes() for path in paths}
+    assert contents
+    for path in contents:
+        path.write_bytes(b"spoilt")
+    try:
+        yield
+    finally:
+        for path, content in contents.items():
+            path.write_bytes(content)
+
+
 class Feed:
     """A folder topic that a test fills one file at a time, with a place for tables and a checkpoint."""
 
@@ -133,15 +148,17 @@ class Feed:
         self.topic = FolderTopic(spark, str(folder / "topic"), max_files_per_batch=1).create()
         self.checkpoint = str(folder / "checkpoint")
         self.store = str(folder / "tables")
+        self.due = []
         self._files = 0
 
     def send(self, *messages):
-        """Add one file, which a stream takes as one batch."""
+        """Add one file, which a stream takes as one batch unless it judges lateness."""
         self._files += 1
-        path = self.folder / "topic" / f"{self._files}.parquet"
+        path = self.folder / f"{self._files}.parquet"
         pq.write_table(arrow_table(MESSAGE, messages), path)
         arrived = (at("00:00:00") + timedelta(seconds=self._files)).timestamp()
         os.utime(path, (arrived, arrived))
+        path.rename(self.folder / "topic" / path.name)
 
     def table(self, spec):
         return open_table(self.spark, self.store, spec)

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import at, bag, event, frame, message
+from tests.support import at, bag, event, expected_rows, frame, message
 from tillstream.cli import main
 from tillstream.deployment import STREAMS, Deployment
 from tillstream.plans.catalog import all_plans, summary
@@ -35,7 +35,11 @@ def test_from_generated_events_to_a_report(spark, tmp_path, command):
     assert "Recovered 0 events" in command("replay-rejects")
     assert "|spark_order_events|200 " in command("check")
 
+    assert "Moved 0 rows" in command("retire-orders")
+    command("compact-tables")
+
     command("snapshot", tmp_path / "snapshot")
+    assert "|resumed|" in command("import-offsets", tmp_path / "snapshot" / "offset_commits.parquet")
     command("run", "consumer_lag", tmp_path / "snapshot", "--output", tmp_path / "lag")
     assert {row.unread_messages for row in spark.read.parquet(str(tmp_path / "lag")).collect()} == {0}
 
@@ -60,7 +64,25 @@ def test_every_stream_runs_in_one_deployment(feed):
     deployment = Deployment(feed.topic, str(feed.folder / "tables"), feed.checkpoint)
     deployment.run(*STREAMS, trigger=BACKLOG)
     without_rows = {name for name, (_, spec) in STREAMS.items() if deployment.table(spec).read().isEmpty()}
-    assert without_rows == {"late-sales", "price-check"}
+    assert without_rows == {"late-sales", "price-check", "payment-bursts"}
+
+
+@pytest.mark.parametrize("order", ["msg_timestamp", "msg_partition"])
+def test_a_batch_limit_makes_no_sale_late(feed, command, snapshots, awkward_tables, order):
+    messages = sorted(awkward_tables["order_topic"], key=lambda row: row[order])
+    step = len(messages) // 4 + 1
+    for start in range(0, len(messages), step):
+        feed.send(*messages[start : start + step])
+    views = {
+        "city-sales": "sliding_city_sales_stream",
+        "top-products": "top_products_stream",
+        "late-sales": "late_sales_dropped",
+        "minute-sales": "agg_revenue",
+    }
+    command("--max-batch-files", 1, "stream", "--backlog", *(f"--job={name}" for name in views))
+    for name, plan in views.items():
+        expected = expected_rows(snapshots["awkward"], plan)
+        assert bag(feed.table(STREAMS[name][1]).read(), *expected[0]) == bag(expected)
 
 
 def test_one_failing_stream_stops_the_others(spark, feed, monkeypatch):

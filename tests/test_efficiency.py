@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import frame
 from tillstream.operators import decoding
@@ -53,6 +54,13 @@ def test_a_table_is_broadcast_only_while_it_measures_small(spark, configure):
         assert ("Broadcast" in plan_of(lookup(spark.range(10), table, ["id"]))) == broadcast
 
 
+def test_a_lookup_in_a_large_table_computes_its_input_once(spark, as_if_huge):
+    calls = spark.sparkContext.accumulator(0)
+    costly = spark.range(50).select(F.udf(lambda number: calls.add(1) or number % 2, "long")("id").alias("id"))
+    table = materialize(spark.range(2))
+    assert len(lookup(lookup(costly, table, ["id"]), table, ["id"]).collect()) == calls.value == 50
+
+
 def test_nested_values_count_towards_a_measured_size(spark):
     nested = spark.sql("SELECT array(struct(repeat('x', 500)), struct(repeat('y', 500))) AS values")
     assert measure(nested).size > 1000

@@ -1,5 +1,6 @@
 """What the batch jobs leave in their tables, and what a second run does. Payloads are made up for the tests."""
 
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -9,12 +10,15 @@ from tillstream.jobs import consolidation
 from tillstream.jobs.archive import archive_by_day, read_archive
 from tillstream.jobs.backfill import backfill_minute_sales
 from tillstream.jobs.compaction import snapshot_latest_per_key
+from tillstream.jobs.offsets_import import import_offsets
 from tillstream.jobs.quarantine import ACCEPTED_MESSAGES, replay_rejects, split_messages
+from tillstream.jobs.retention import COLD_EVENTS, move_expired_orders
 from tillstream.plans.upkeep.queries import merge_event_tables
 from tillstream.schemas import MESSAGE, POSITION
 from tillstream.sources.snapshot import Snapshot
 from tillstream.sources.topics import FolderTopic
-from tillstream.tables.specs import EVENT_LOG, MINUTE_SALES, QUARANTINE, RAW_EVENTS
+from tillstream.streaming.landing import start_raw_landing
+from tillstream.tables.specs import EVENT_LOG, MINUTE_SALES, OFFSET_COMMITS, QUARANTINE, RAW_EVENTS
 
 
 def test_every_position_is_either_accepted_or_quarantined(spark, snapshots):
@@ -102,7 +106,7 @@ def test_merging_keeps_the_losers_in_a_side_table(spark, snapshots):
 def test_an_archive_rerun_replaces_its_dates_and_keeps_the_others(spark, tmp_path):
     old, new = stored(1, 1, event_time=at("23:59:59", "1969-12-31")), stored(2, 2, city=None)
     archive_by_day(frame(spark, EVENT_LOG.schema, [old, new]), str(tmp_path))
-    assert {path.name for path in tmp_path.glob("days/*/event_date=*")} == {
+    assert {path.name for path in tmp_path.glob("days/event_date=*")} == {
         "event_date=1969-12-31",
         "event_date=2024-01-01",
     }
@@ -111,6 +115,16 @@ def test_an_archive_rerun_replaces_its_dates_and_keeps_the_others(spark, tmp_pat
     columns = EVENT_LOG.schema.names
     assert sorted(bag(manifest, "row_count")) == [(1,), (2,)]
     assert bag(read_archive(spark, str(tmp_path)), *columns) == bag([old, new, stored(3, 3)], *columns)
+    assert spark.read.parquet(str(tmp_path / "days")).count() == 3
+    assert [path.name for path in tmp_path.glob("superseded/*/*")] == ["event_date=2024-01-01"]
+
+
+def test_an_archive_rerun_of_the_same_log_leaves_no_second_copy(spark, tmp_path):
+    log = frame(spark, EVENT_LOG.schema, [stored(1, 1), stored(2, 2)])
+    for _ in range(2):
+        archive_by_day(log, str(tmp_path))
+    assert list(tmp_path.glob("**/event_date=*")) == [tmp_path / "days" / "event_date=2024-01-01"]
+    assert spark.read.parquet(str(tmp_path / "days")).count() == 2
 
 
 def test_an_incomplete_archive_run_is_not_recorded(spark, tmp_path, monkeypatch):
@@ -128,3 +142,51 @@ def test_the_latest_messages_form_a_topic(spark, tmp_path):
     assert bag(snapshot_latest_per_key(frame(spark, MESSAGE, messages * 2), folder), "superseded") == {(2,): 1}
     assert records(FolderTopic(spark, folder).read()) == [messages[2]]
     assert spark.read.parquet(folder).schema.simpleString() == MESSAGE.simpleString()
+
+
+def test_landing_starts_at_imported_offsets_and_a_second_import_does_not_rewind_it(feed):
+    raw, quarantine, progress = map(feed.table, (RAW_EVENTS, QUARANTINE, OFFSET_COMMITS))
+    feed.send(*(message(event(number), offset=number, partition=number // 10) for number in (1, 3, 11, 21)))
+    commits = [f"old,order-events,{partition},{offset},2024-01-01T09:00:00" for partition, offset in [(0, 2), (1, 13)]]
+    export = feed.folder / "offsets.csv"
+    export.write_text("\n".join([",".join(OFFSET_COMMITS.schema.names), *commits, "old,gone,0,5,2024-01-01T09:00:00"]))
+
+    assert set(bag(import_offsets(str(export), feed.topic, progress), "verdict", "start_offset")) == {
+        ("resumed", 2),
+        ("out_of_range", 11),
+        ("no_commit", 21),
+        ("partition_gone", None),
+    }
+    feed.run(start_raw_landing, raw, quarantine, commits=progress, group="old")
+    assert sorted(bag(raw.read(), "kafka_offset")) == [(3,), (11,), (21,)]
+
+    version = progress.version
+    assert ("resumed", 4) in bag(import_offsets(str(export), feed.topic, progress), "verdict", "start_offset")
+    assert progress.version == version
+
+
+@pytest.mark.parametrize("in_database", [False, True], ids=["folder", "database"])
+def test_retention_survives_a_failure_and_moved_events_are_not_landed_again(
+    spark, feed, database, monkeypatch, in_database
+):
+    feed.store = database if in_database else feed.store
+    old, edge, new = (at("10:00:00", day) for day in ("2023-12-01", "2023-12-18", "2024-01-01"))
+    orders = [(1, "created", old), (1, "delivered", old), (2, "paid", old), (3, "cancelled", edge), (4, "paid", new)]
+    rows = [stored(n, n, received, order_id=order, status=status) for n, (order, status, received) in enumerate(orders)]
+    feed.table(replace(RAW_EVENTS, load_time=None)).append(frame(spark, RAW_EVENTS.schema, rows))
+    raw, cold = feed.table(RAW_EVENTS), feed.table(COLD_EVENTS)
+    before = bag(raw.read())
+
+    def refuse(rows):
+        raise OSError("the table is unreachable")
+
+    with monkeypatch.context() as outage, pytest.raises(OSError):
+        outage.setattr(raw, "upsert", refuse)
+        move_expired_orders(raw, cold)
+    assert [move_expired_orders(raw, cold) for _ in range(2)] == [2, 0]
+    assert bag(cold.read(), "order_id") == {(1,): 2}
+    assert bag(raw.read()) + bag(cold.read().drop("cold_id")) == before
+
+    feed.send(message(event(0), 50), message(event(60), 1), message(event(60), 61))
+    feed.run(start_raw_landing, raw, feed.table(QUARANTINE), cold=cold)
+    assert sorted(bag(raw.read(), "kafka_offset")) == [(2,), (3,), (4,), (61,)]

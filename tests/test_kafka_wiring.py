@@ -4,6 +4,7 @@ This covers the columns and options that pass between the two. It says nothing a
 """
 
 import pickle
+import time
 from pathlib import Path
 from uuid import uuid4
 
@@ -40,7 +41,8 @@ def stand_in_connector(folder, sent):
             return iter(messages(self.topic))
 
         def write(self, rows):
-            Path(folder, f"{self.topic}.{uuid4().hex}").write_bytes(pickle.dumps([(r.key, r.value) for r in rows]))
+            sent = pickle.dumps([(row.key, row.value) for row in rows])
+            Path(folder, f"{self.topic}.{time.time_ns()}.{uuid4().hex}").write_bytes(sent)
             return WriterCommitMessage()
 
     class Subscription(SimpleDataSourceStreamReader):
@@ -95,3 +97,14 @@ def test_republished_events_keep_their_order_and_reach_the_event_log(spark, topi
         job.stop()
     assert bag(log.read(), *EVENT_FIELDS) == bag(events, *EVENT_FIELDS)
     assert bag(log.read(), "kafka_topic", "kafka_timestamp") == {("replayed-events", at("12:00:00")): 5}
+
+
+def test_a_hot_key_is_sent_in_order_but_not_by_one_task(spark, topic, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", "2")
+    keyed = spark.range(600).selectExpr("binary(string(IF(id % 2 = 0, 0, id))) AS msg_key", "-id AS place")
+    topic.publish(keyed.selectExpr("*", "binary(string(place)) AS msg_value"), order=["place"])
+
+    received = [int(row.msg_value) for row in topic.read().orderBy("msg_offset").collect() if row.msg_key == b"0"]
+    assert received == list(range(-598, 1, 2))
+    by_task = [[key for key, _ in pickle.loads(path.read_bytes())] for path in tmp_path.glob(f"{topic.name}.*")]
+    assert sum(map(len, by_task)) == 600 and max(keys.count(b"0") for keys in by_task) < 200

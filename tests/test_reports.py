@@ -77,3 +77,24 @@ def test_the_funnel_counts_a_step_only_if_it_follows_the_one_before(spark):
         for minute, status in enumerate(statuses)
     ]
     assert bag(orders.funnel(events(spark, *log))) == {(date(2024, 1, 1), 3, 2, 2, 1, 0): 1}
+
+
+def test_a_group_that_never_comes_back_has_an_open_pause(spark):
+    times = [("stopped", "20:20:00"), ("running", "20:50:00"), ("running", "21:20:00")]
+    commits = frame(spark, OFFSET_COMMITS.schema, [(group, "t", 0, 1, at(clock)) for group, clock in times])
+    assert bag(consumers.consumer_pauses(commits)) == {("stopped", at("20:20:00"), None, 3600): 1}
+
+
+def test_a_sale_endangers_the_mart_only_if_it_closes_its_own_send_minute(spark):
+    clocks = ("10:02:11", "10:02:59.999999", "10:03:00")
+    sent = [message(event(event_time=at(clock)), offset, sent=at("10:00:10")) for offset, clock in enumerate(clocks)]
+    flagged = lateness.future_dated_events(frame(spark, MESSAGE, sent))
+    assert sorted(bag(flagged, "kafka_offset", "endangers_mart")) == [(0, False), (1, False), (2, True)]
+
+
+def test_a_partition_has_a_replay_offset_for_an_hour_in_which_only_others_sold(spark):
+    sales = [(0, 1, "10:05:00"), (0, 2, "12:05:00"), (1, 7, "11:05:00")]
+    sent = [message(event(event_time=at(clock)), offset, partition) for partition, offset, clock in sales]
+    starts = bag(consumers.replay_offsets(frame(spark, MESSAGE, sent)), "kafka_partition", "hour_start", "next_offset")
+    expected = [(0, 10, 1), (0, 11, 2), (0, 12, 2), (1, 10, 7), (1, 11, 7)]
+    assert [(partition, hour.hour, offset) for partition, hour, offset in sorted(starts)] == expected

@@ -1,8 +1,8 @@
 """Folder and database tables behave alike. The database is an in-memory Derby inside the Spark process."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from decimal import Decimal
-from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,9 +10,9 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from tests.support import arrow_table, at, bag, frame, records, stored, uuid
+from tests.support import arrow_table, at, bag, frame, records, stored, unreadable, uuid
 from tillstream.schemas import EVENT_FIELDS, LONG, TEXT, record
-from tillstream.tables import REMOVED, FolderTable, TableSpec, folder, open_table
+from tillstream.tables import REMOVED, FolderTable, Partitioning, TableSpec, folder, open_table, stored_keys
 from tillstream.tables.database import DIALECTS
 from tillstream.tables.specs import EVENT_LOG, MINUTE_SALES, QUARANTINE, RAW_EVENTS
 from tillstream.tables.statements import Statements
@@ -139,6 +139,7 @@ def test_postgresql_gets_native_types_and_all_constraints():
     for part in (
         '"event_id" UUID NOT NULL',
         '"city" TEXT, "event_time" TIMESTAMPTZ NOT NULL',
+        '"received_at" TIMESTAMPTZ NOT NULL DEFAULT NOW()',
         'UNIQUE ("event_id"), UNIQUE ("kafka_topic", "kafka_partition", "kafka_offset")',
         'CHECK ("quantity" > 0), CHECK ("unit_price" >= 0), CHECK ("line_total" >= 0)',
     ):
@@ -146,6 +147,41 @@ def test_postgresql_gets_native_types_and_all_constraints():
     assert 'SELECT CAST(staged."event_id" AS UUID)' in statements.insert_new("staging")[-1]
 
 
+def test_postgresql_settles_conflicts_within_the_insert():
+    (insert,) = Statements(RAW_EVENTS, DIALECTS["postgresql"]).insert_new("staging")
+    assert insert.startswith("INSERT") and insert.endswith("ON CONFLICT DO NOTHING")
+
+    removal, upsert = Statements(MINUTE_SALES, DIALECTS["postgresql"]).upsert("staging")
+    assert f'WHERE staging."{REMOVED}" AND' in removal
+    assert 'ON CONFLICT ("window_start", "window_end") DO UPDATE SET "orders_count" = EXCLUDED."orders_count"' in upsert
+    assert upsert.endswith('"loaded_at" = EXCLUDED."loaded_at"')
+
+
+def test_another_writer_may_omit_the_load_time(spark, database):
+    mart = open_table(spark, database, MINUTE_SALES)
+    columns = ", ".join(f'"{name}"' for name in MINUTE_SALES.schema.names[:-1])
+    values = "'2024-01-01 10:00:00', '2024-01-01 10:01:00', 1, 1, 1, 0"
+    database.execute(spark, [f"INSERT INTO {MINUTE_SALES.name} ({columns}) VALUES ({values})"])
+    assert records(mart.read())[0]["loaded_at"] > at("00:00:00", "2025-01-01")
+
+
+def test_writers_that_race_for_the_same_keys_all_succeed(spark, database):
+    writers = [open_table(spark, database, RAW_EVENTS) for _ in range(3)]
+    batch = events(spark, *(stored(number, number) for number in range(300)))
+    with ThreadPoolExecutor() as threads:
+        assert sum(threads.map(lambda table: table.insert_new(batch), writers)) == 300
+
+
+def test_database_reads_are_split_by_a_time_or_an_offset(spark, database):
+    mart, quarantine = open_table(spark, database, MINUTE_SALES), open_table(spark, database, QUARANTINE)
+    minutes = [(at(f"10:0{n}:00"), at(f"10:0{n + 1}:00"), 1, 1, Decimal(1), 0, None) for n in range(8)]
+    mart.append(frame(spark, MINUTE_SALES.schema, minutes))
+    quarantine.append(frame(spark, QUARANTINE.schema, [("t", 0, n, "not_object", None, None) for n in range(8)]))
+    for table in (mart, quarantine):
+        rows_by_task = bag(table.read().select(F.spark_partition_id()))
+        assert (len(rows_by_task), rows_by_task.total()) == (database.connections, 8)
+
+
 def test_an_empty_write_leaves_no_trace_in_a_folder(spark, tmp_path):
     table = FolderTable(spark, str(tmp_path), COUNTS).create()
     assert table.upsert(counts(spark)) == 0
@@ -167,7 +203,7 @@ def test_a_copy_leaves_its_original_alone_and_continues_its_ids(spark, tmp_path,
 
 
 def test_many_small_writes_are_merged_without_changing_the_rows(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(folder, "MAX_PARTS", 2)
+    monkeypatch.setattr(folder, "MAX_SMALL_FOLDERS", 2)
     monkeypatch.setattr(folder, "RETENTION_SECONDS", 0)
     table = FolderTable(spark, str(tmp_path), COUNTS).create()
     expected = {str(number): number for number in range(5000)}
@@ -175,24 +211,53 @@ def test_many_small_writes_are_merged_without_changing_the_rows(spark, tmp_path,
     for step in range(3):
         table.append(counts(spark, (step, f"new {step}")))
         expected[f"new {step}"] = step
+    assert len(list((tmp_path / "data").iterdir())) == 1
     for step in range(5):
         table.upsert(counts(spark, (step, "busy"), (0, str(step), True)).coalesce(1))
         expected["busy"] = step
         del expected[str(step)]
 
     assert {row.city: row.total for row in FolderTable(spark, str(tmp_path), COUNTS).read().collect()} == expected
-    assert len(list((tmp_path / "data").iterdir())) <= 4
+    assert len(list((tmp_path / "data").iterdir())) == 1
+    assert len(list((tmp_path / "_markers").glob("[0-9]*"))) < table.version
+
+
+def test_an_upsert_touches_only_its_own_partitions(spark, tmp_path):
+    spec = TableSpec("tens", record({"id": LONG, "total": LONG}), key=("id",), partitioning=Partitioning("id", 10))
+    table = FolderTable(spark, str(tmp_path), spec).create()
+    table.append(spark.range(-20, 30).selectExpr("id", "0 AS total"))
+    with unreadable(tmp_path.glob("data/*/part=[02]/*.parquet")):
+        table.upsert(frame(spark, spec.schema, [(15, 1), (-15, 1), (77, 1)]))
+        assert bag(table.read_matching(measure(spark.range(14, 16)), "id")) == {(14, 0): 1, (15, 1): 1}
+    assert bag(table.read(), "total") == {(0,): 48, (1,): 3}
+    assert "Join" not in table.read()._jdf.queryExecution().executedPlan().toString()
+
+
+def test_old_events_are_recognised_without_reading_their_rows(spark, tmp_path, monkeypatch, configure):
+    configure("spark.sql.maxMetadataStringLength", "2000")
+    monkeypatch.setattr(stored_keys, "CATCH_UP_WRITES", 2)
+    raw = FolderTable(spark, str(tmp_path), replace(RAW_EVENTS, partitioning=Partitioning("id", 1))).create()
+    raw.insert_new(events(spark, stored(1, 1)))
+    oldest = list(tmp_path.glob("data/*/*/*.parquet"))
+    for number in (2, 3):
+        raw.insert_new(events(spark, stored(number, number)))
+
+    with unreadable(oldest):
+        assert raw.insert_new(events(spark, stored(1, 10), stored(3, 11), stored(4, 12), stored(5, 3))) == 1
+        assert raw.insert_new(events(spark, stored(1, 13), stored(4, 14))) == 0
+    assert raw.insert_new(events(spark, stored(6, 1))) == 0
 
+    plan = raw.new_rows(events(spark, stored(1, 20), stored(7, 25)))._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(kafka_offset,20), LessThanOrEqual(kafka_offset,25)" in plan
+    assert any("stored_ids" in line and "In(event_id" in line for line in plan.splitlines())
 
-def test_merged_files_cover_separate_periods(spark, tmp_path, as_if_huge):
-    log = FolderTable(spark, str(tmp_path), EVENT_LOG).create()
-    log.append(events(spark, *(stored(n, n, event_time=at(f"10:{n * 7 % 60:02}:00")) for n in range(60))))
-    log.compact()
 
-    files = log.read().withColumn("file", F.input_file_name()).groupBy("file")
-    periods = sorted(row[1:] for row in files.agg(F.min("event_time"), F.max("event_time")).collect())
-    assert len(periods) > 1
-    assert all(end < next_start for (_, end), (next_start, _) in pairwise(periods))
+def test_a_removed_event_is_not_remembered(spark, tmp_path):
+    raw = FolderTable(spark, str(tmp_path), RAW_EVENTS).create()
+    raw.insert_new(events(spark, stored(1, 1), stored(2, 2)))
+    raw.compact()
+    raw.upsert(events(spark, stored(1, 1)).withColumn(REMOVED, F.lit(True)))
+    assert raw.insert_new(events(spark, stored(1, 3), stored(2, 4))) == 1
 
 
 def test_a_writer_removes_no_folder_of_an_earlier_run(spark, tmp_path, monkeypatch):
@@ -210,9 +275,9 @@ def test_the_slower_of_two_writers_fails_instead_of_losing_rows(spark, tmp_path,
     slow, fast = (FolderTable(spark, str(tmp_path), COUNTS).create() for _ in range(2))
     write = slow._write
 
-    def overtaken(rows):
+    def overtaken(*arguments, **options):
         fast.append(counts(spark, (1, "fast")))
-        return write(rows)
+        return write(*arguments, **options)
 
     monkeypatch.setattr(slow, "_write", overtaken)
     with pytest.raises(FileExistsError):

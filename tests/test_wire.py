@@ -164,3 +164,25 @@ def test_decoding_inverts_encoding(spark, events):
     encoded = encoding.encode(frame(spark, record(EVENT_COLUMNS), events))
     decoded = decoding.with_event_fields(encoded, F.col("msg_value").cast("string"))
     assert bag(decoded, *EVENT_FIELDS) == bag(events, *EVENT_FIELDS)
+
+
+# Amounts as they stand in a payload, and their cents.
+AMOUNTS = {
+    "1e99999999": None,
+    "-1E+999999999": None,
+    "1e-99999999": Decimal("0.00"),
+    "0e99999999": Decimal("0.00"),
+    "125e-1": Decimal("12.50"),
+    "1.00499999999999999999999999999999999999999": Decimal("1.00"),
+    "1.00500000000000000000001": Decimal("1.01"),
+    "-0.00499999999999999999": Decimal("0.00"),
+    "9999999999.99499999999999": Decimal("9999999999.99"),
+}
+
+
+@pytest.mark.parametrize("quote", ["", '"'], ids=["bare", "quoted"])
+def test_no_amount_stalls_decoding_or_loses_digits(spark, quote):
+    payloads = [as_json(event(unit_price="?")).replace('"?"', f"{quote}{sent}{quote}").encode() for sent in AMOUNTS]
+    triaged = decoding.triage(frame(spark, MESSAGE, [message(payload, n) for n, payload in enumerate(payloads)]))
+    assert [row.unit_price for row in triaged.orderBy("kafka_offset").collect()] == list(AMOUNTS.values())
+    assert bag(decoding.rejected(triaged), "reason", "field_name") == {("bad_value", "unit_price"): 2}

@@ -6,14 +6,15 @@ import argparse
 import logging
 import os
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.deployment import LOADING_STREAMS, STORED_TABLES, STREAMS, Deployment
 from tillstream.functions import utc
-from tillstream.jobs import archive, backfill, compaction, consolidation, publishing, quarantine
+from tillstream.jobs import archive, backfill, compaction, consolidation, publishing, quarantine, retention
 from tillstream.jobs.load_all import publish_and_load
+from tillstream.jobs.offsets_import import import_offsets
 from tillstream.operators import decoding, encoding
 from tillstream.plans.catalog import all_plans, summary
 from tillstream.reports import stored
@@ -25,7 +26,7 @@ from tillstream.sources.topics import FolderTopic, KafkaTopic, Topic
 from tillstream.streaming.minute_sales import start_closed_windows
 from tillstream.streaming.progress import logging_progress
 from tillstream.streaming.runner import BACKLOG, SALES_TRIGGER
-from tillstream.tables import specs
+from tillstream.tables import FolderTable, specs
 from tillstream.workspace import shared_folder
 
 
@@ -101,10 +102,26 @@ class Commands:
 
     def replay_rejects(self) -> None:
         """Land the quarantined messages that were only wrapped or quoted wrongly."""
-        rejects, raw = map(self._deployment().table, (specs.QUARANTINE, specs.RAW_EVENTS))
-        landed = quarantine.replay_rejects(rejects, raw, decoding.storable_events(self._topic().read()))
+        rejects, raw, cold = map(self._deployment().table, (specs.QUARANTINE, specs.RAW_EVENTS, retention.COLD_EVENTS))
+        landed = quarantine.replay_rejects(rejects, raw, decoding.storable_events(self._topic().read()), cold)
         print(f"Recovered {landed} events")
 
+    def import_offsets(self) -> None:
+        """Load consumer groups' exported commits from Parquet or CSV, so that raw landing starts where they stopped."""
+        starts = import_offsets(self.options.export, self._topic(), self._deployment().table(specs.OFFSET_COMMITS))
+        starts.groupBy("consumer_group", "verdict").count().show(truncate=False)
+
+    def retire_orders(self) -> None:
+        """Move long-finished orders from the raw table to the cold table."""
+        raw, cold = map(self._deployment().table, (specs.RAW_EVENTS, retention.COLD_EVENTS))
+        print(f"Moved {retention.move_expired_orders(raw, cold, self.options.days * utc.DAY)} rows")
+
+    def compact_tables(self) -> None:
+        """Merge the files of the event tables and the mart in a folder, while their jobs are stopped."""
+        for table in map(self._deployment().table, (*STORED_TABLES, retention.COLD_EVENTS)):
+            if isinstance(table, FolderTable):
+                table.compact()
+
     def archive(self) -> None:
         """Archive the event log in one folder per event date."""
         log = self._deployment().table(specs.EVENT_LOG).read()
@@ -144,7 +161,7 @@ class Commands:
         if not store:
             raise SystemExit("Name the tables' folder with --tables, or their database with JDBC_URL or JDBC_HOST")
         group, trigger = self.settings.consumer_group, self.settings.event_trigger
-        return Deployment(self._topic(), store, self._checkpoint_root(), group, trigger)
+        return Deployment(self._topic(), store, self._checkpoint_root(), group, trigger, self.options.max_lead)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -153,8 +170,12 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--tables", help="keep the tables in this folder instead of a database")
     parser.add_argument("--checkpoints", help="the root folder of the streams' checkpoints")
     parser.add_argument("--partitions", type=int, help="the Kafka topic's partitions, so that landing can seek")
-    parser.add_argument("--max-batch-messages", type=int, help="the most Kafka messages in one micro-batch")
-    parser.add_argument("--max-batch-files", type=int, help="the most files of a topic folder in one micro-batch")
+    limits = parser.add_argument_group("batch limits", "Streams that judge lateness always take all that is waiting.")
+    limits.add_argument("--max-batch-messages", type=int, help="the most Kafka messages in one micro-batch")
+    limits.add_argument("--max-batch-files", type=int, help="the most files of a topic folder in one micro-batch")
+    parser.add_argument(
+        "--max-lead", type=_seconds, metavar="SECONDS", help="set sales aside that are dated further ahead than this"
+    )
     parser.add_argument("--spark-log-level", default="WARN", help="how much Spark itself logs (default: WARN)")
     subcommands = parser.add_subparsers(required=True, metavar="command")
 
@@ -184,6 +205,10 @@ def build_parser() -> argparse.ArgumentParser:
     add(Commands.repair_log)
     add(Commands.merge_tables)
     add(Commands.replay_rejects)
+    add(Commands.import_offsets, "export")
+    retire = add(Commands.retire_orders)
+    retire.add_argument("--days", type=int, default=retention.DEFAULT_RETENTION.days, help="how long orders stay")
+    add(Commands.compact_tables)
     add(Commands.archive, "folder")
     add(Commands.latest_per_key, "folder")
 
@@ -196,6 +221,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=int(text))
+
+
 def _with_trigger(subcommand: argparse.ArgumentParser) -> argparse.ArgumentParser:
     timing = subcommand.add_mutually_exclusive_group()
     timing.add_argument("--trigger", help="an interval such as '30 seconds'")

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstream.jobs.retention import COLD_EVENTS
 from tillstream.sources.commits import LANDING_GROUP
 from tillstream.sources.snapshot import TOPIC_FILE, Snapshot
 from tillstream.sources.topics import Topic
@@ -18,11 +21,12 @@ from tillstream.streaming import (
     late_sales,
     minute_sales,
     order_state,
+    payment_bursts,
     payment_matching,
     price_check,
     sessions,
 )
-from tillstream.streaming.runner import EVENT_TRIGGER
+from tillstream.streaming.runner import EVENT_TRIGGER, run_side_by_side
 from tillstream.tables import Store, Table, TableSpec, open_table, specs
 
 # Each stream's name, which is also that of its checkpoint, with its start function and target table.
@@ -38,6 +42,7 @@ STREAMS: dict[str, tuple[Callable[..., StreamingQuery], TableSpec]] = {
     "topic-health": (dashboards.start_topic_health, dashboards.TOPIC_HEALTH),
     "order-state": (order_state.start_order_state, order_state.ORDER_STATE),
     "payment-matching": (payment_matching.start_payment_matching, payment_matching.PAYMENT_MATCHES),
+    "payment-bursts": (payment_bursts.start_payment_bursts, payment_bursts.PAYMENT_BURSTS),
     "customer-sessions": (sessions.start_customer_sessions, sessions.CUSTOMER_SESSIONS),
     "price-check": (price_check.start_price_check, price_check.PRICE_ALERTS),
 }
@@ -45,8 +50,6 @@ STREAMS: dict[str, tuple[Callable[..., StreamingQuery], TableSpec]] = {
 LOADING_STREAMS = ("raw-landing", "event-log", "minute-sales")
 STORED_TABLES = (specs.RAW_EVENTS, specs.EVENT_LOG, specs.MINUTE_SALES)
 
-_WATCH_SECONDS = 1
-
 
 @dataclass(frozen=True)
 class Deployment:
@@ -55,6 +58,7 @@ class Deployment:
     checkpoint_root: str
     consumer_group: str = LANDING_GROUP
     event_trigger: str = EVENT_TRIGGER
+    max_lead: timedelta | None = None
 
     def table(self, spec: TableSpec) -> Table:
         """One of the store's tables, created if it is absent."""
@@ -68,15 +72,7 @@ class Deployment:
 
     def run(self, *names: str, trigger: str | None = None) -> None:
         """Run streams side by side until all have ended. If one fails, stop the others and raise its error."""
-        running: list[StreamingQuery] = []
-        try:
-            for name in names:
-                running.append(self.start(name, trigger))
-            while running:
-                running = [stream for stream in running if not stream.awaitTermination(_WATCH_SECONDS)]
-        finally:
-            for stream in running:
-                stream.stop()
+        run_side_by_side(*(partial(self.start, name, trigger) for name in names))
 
     def write_snapshot(self, folder: str) -> Snapshot:
         """Copy the topic and the stored tables to a new snapshot folder."""
@@ -89,10 +85,13 @@ class Deployment:
     def _options(self, name: str) -> dict[str, object]:
         match name:
             case "raw-landing":
-                tables = {"quarantine": self.table(specs.QUARANTINE), "commits": self.table(specs.OFFSET_COMMITS)}
+                roles = {"quarantine": specs.QUARANTINE, "commits": specs.OFFSET_COMMITS, "cold": COLD_EVENTS}
+                tables = {role: self.table(spec) for role, spec in roles.items()}
                 return {**tables, "group": self.consumer_group, "trigger": self.event_trigger}
             case "event-log":
                 return {"quarantine": self.table(specs.EVENT_LOG_QUARANTINE), "trigger": self.event_trigger}
+            case "minute-sales" if self.max_lead is not None:
+                return {"max_lead": self.max_lead, "left_out": self.table(minute_sales.FUTURE_SALES)}
             case "order-state":
                 return {"history": self.table(specs.RAW_EVENTS).read()}
             case "price-check":

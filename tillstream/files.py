@@ -77,19 +77,29 @@ class Files:
 
 
 class OwnFolders(Files):
-    """Hands out new folder names below ``parent``, and can remove those folders and no others."""
+    """Hands out new names below ``parent``, and can remove what bears those names and nothing else."""
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, parent)
         self._parent = parent
-        self._made: dict[str, str] = {}
+        self._made: set[str] = set()
 
     def new_name(self) -> str:
         name = uuid4().hex
-        self._made[name] = f"{self._parent}/{name}"
+        self._made.add(name)
         return name
 
+    def write_own_text(self, name: str, text: str) -> None:
+        """Like ``write_new_text``, for a file that may be discarded later."""
+        self.write_new_text(f"{self._parent}/{name}", text)
+        self._made.add(name)
+
     def discard(self, name: str) -> None:
-        """Remove the folder if this object named it; otherwise do nothing."""
-        if name in self._made:
-            self._fs.delete(self._path(self._made.pop(name)), True)
+        """Remove what this object named, or a subfolder of it; otherwise do nothing."""
+        own = name.partition("/")[0]
+        if own not in self._made:
+            return
+        self._fs.delete(self._path(f"{self._parent}/{name}"), True)
+        if not self.names(f"{self._parent}/{own}"):
+            self._fs.delete(self._path(f"{self._parent}/{own}"), True)
+            self._made.remove(own)

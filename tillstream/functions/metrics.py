@@ -35,5 +35,16 @@ def amount(value: Column | str, where: Column | None = None, kind: DecimalType =
     return or_zero(F.sum(value if where is None else F.when(where, value))).cast(kind)
 
 
+def scaled_amount(value: Column, numerator: Column, denominator: Column) -> Column:
+    """Money times a ratio of whole numbers, rounded to cents with halves away from zero.
+
+    It works on whole cents, since a decimal division would round once before the rounding that counts.
+    """
+    cents = (value * 100).cast("decimal(24)") * numerator
+    doubled, step = 2 * F.abs(cents) + denominator, 2 * denominator
+    size = ((doubled - doubled % step) / step / 100).cast(TOTAL_AMOUNT)
+    return F.when(cents < 0, -size).otherwise(size)
+
+
 def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, DecimalType
 
 from tillstream.schemas import EVENT_FIELDS, record
 
@@ -16,12 +16,31 @@ _WRITE_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.S
 # Epoch seconds of the first and last second of the years 1 to 9999, the range of a SQL timestamp.
 _FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
 
+# The JSON reader refuses bare numbers with more characters than this, and quoted ones get the same limit.
+_LONGEST_NUMBER = 1000
+
 
 def parse(text: Column | str, columns: Mapping[str, DataType]) -> Column:
     """A struct of the given top-level fields. A bad value nulls its field, a bad payload all of them."""
     return F.from_json(text, record(columns, nullable=columns), _READ_OPTIONS)
 
 
+def amount(field: str, kind: DecimalType, text: Column) -> Column:
+    """The money ``field`` of the JSON ``text`` in cents, from the column of that name that holds it as a string.
+
+    Rounding ``1e99999999`` as a decimal takes many minutes, so a number's size is first judged as a
+    double. A bare number has also passed through a double on its way to the string. That can change
+    its cents only next to a half cent, so only there are its digits fetched from the payload.
+    """
+    parsed = F.col(field)
+    roughly = parsed.try_cast("double")
+    size = F.abs(roughly)
+    as_sent = F.regexp_extract(text, rf'"{field}"\s*+:\s*+(-?[0-9][0-9.eE+-]{{0,{_LONGEST_NUMBER}}})', 1)
+    is_doubtful = (F.abs(size * 100 % 1 - 0.5) < 0.05) & (as_sent.try_cast("double") == roughly)
+    cents = F.when(size < 0.004, F.lit("0")).when(is_doubtful, as_sent).otherwise(parsed).try_cast(kind)
+    return F.when((F.octet_length(parsed) <= _LONGEST_NUMBER) & (size < 10.0**kind.precision), cents)
+
+
 def checked_event_time(parsed: Column, text: Column) -> Column:
     """The parsed event time, or null if the sender's value overflows a timestamp.
 

@@ -1,23 +1,22 @@
-"""An archive of the event log with one folder per event date.
+"""An archive of the event log: plain Parquet below ``days``, with one folder per event date.
 
-Each run writes its dates below ``days/run=<id>``, and only then records in the manifest which run
-holds each date. So a rerun replaces a date's folder without touching the old one, and a run that
-fails or comes out incomplete leaves the archive as it was.
+A run writes to a staging folder and checks it, so one that fails or comes out incomplete leaves the
+archive as it was. It then puts each date in place whose rows differ from the archived ones. An
+archive may be the last copy of its rows, so the folder that a date had before is kept below ``superseded``.
 """
 
 from __future__ import annotations
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillstream.files import Files, OwnFolders
 from tillstream.functions import metrics, utc
-from tillstream.schemas import DATE, INSTANT, LONG, TEXT, TOTAL_AMOUNT, record
+from tillstream.schemas import DATE, INSTANT, LONG, TOTAL_AMOUNT, record
 from tillstream.tables import TableSpec, open_table
 from tillstream.tables.specs import EVENT_LOG
-from tillstream.workspace import materialize, measure
+from tillstream.workspace import materialize
 
 MANIFEST = TableSpec(
     "manifest",
@@ -30,44 +29,65 @@ MANIFEST = TableSpec(
             "amount": TOTAL_AMOUNT,
             "first_time": INSTANT,
             "last_time": INSTANT,
-            "run": TEXT,
         }
     ),
     key=("event_date",),
 )
 
-_ARCHIVED = StructType([*EVENT_LOG.schema, *record({"run": TEXT, "event_date": DATE})])
+_ARCHIVED = StructType([*EVENT_LOG.schema, *record({"event_date": DATE})])
 
 
 def archive_by_day(log: DataFrame, folder: str) -> DataFrame:
     """Archive all dates of ``log``, leave other archived dates alone, and return the manifest."""
-    spark, run = log.sparkSession, uuid4().hex
-    run_path = f"{folder}/days/run={run}"
-    # Rebalancing gives each date few files, and still splits a huge date over many tasks.
-    dated = log.withColumn("event_date", utc.date_of("event_time")).hint("rebalance", "event_date")
-    dated.write.partitionBy("event_date").parquet(run_path)
+    spark = log.sparkSession
+    staging = OwnFolders(spark, f"{folder}/staging")
+    run = staging.new_name()
+    staged = f"{folder}/staging/{run}"
+    try:
+        # Rebalancing gives each date few files, and still splits a huge date over many tasks.
+        dated = log.withColumn("event_date", utc.date_of("event_time")).hint("rebalance", "event_date")
+        dated.write.partitionBy("event_date").parquet(staged)
+        written = spark.read.schema(_ARCHIVED).parquet(staged)
+        entries = materialize(_entries(written), archived=metrics.or_zero(F.sum("row_count")))
+        archived, expected = entries.figures["archived"], log.count()
+        if archived != expected:
+            raise ValueError(f"The archive run holds {archived} rows, but the log has {expected}")
+        _put_in_place(entries.frame, staged, f"{folder}/days", f"{folder}/superseded/{run}")
+    finally:
+        staging.discard(run)
+
+    manifest = open_table(spark, folder, MANIFEST)
+    manifest.upsert(entries.frame)
+    return manifest.read()
+
+
+def read_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """The archived events, with ``event_date``. A filter on that column reads only its folders."""
+    Files(spark, folder).make_folder(f"{folder}/days")
+    return spark.read.schema(_ARCHIVED).parquet(f"{folder}/days")
+
 
-    written = spark.read.schema(_ARCHIVED).parquet(run_path)
-    entries = written.groupBy("event_date").agg(
+def _entries(archived: DataFrame) -> DataFrame:
+    return archived.groupBy("event_date").agg(
         F.count("*").alias("row_count"),
         F.count_if(utc.date_of("loaded_at") > F.col("event_date")).alias("late_rows"),
         F.count_if(F.isnull("city")).alias("null_cities"),
         metrics.amount("line_total").alias("amount"),
         F.min("event_time").alias("first_time"),
         F.max("event_time").alias("last_time"),
+        F.sum(F.xxhash64(*EVENT_LOG.schema.names).cast("decimal(20)")).alias("checksum"),
     )
-    entries = materialize(entries, archived=metrics.or_zero(F.sum("row_count")))
-    archived, expected = entries.figures["archived"], log.count()
-    if archived != expected:
-        raise ValueError(f"The archive run in {run_path} holds {archived} rows, but the log has {expected}")
 
-    manifest = open_table(spark, folder, MANIFEST)
-    manifest.upsert(entries.frame.withColumn("run", F.lit(run)))
-    return manifest.read()
 
-
-def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """The archived events, with ``event_date``. A filter on that column reads only its folders."""
-    current = measure(open_table(spark, folder, MANIFEST).read()).for_join("run", "event_date")
-    every_run = spark.read.schema(_ARCHIVED).parquet(f"{folder}/days")
-    return every_run.join(current, ["run", "event_date"], "left_semi").select(*EVENT_LOG.schema.names, "event_date")
+def _put_in_place(entries: DataFrame, staged: str, days: str, superseded: str) -> None:
+    """Rename the staged folder of each new or changed date into ``days``. A run that stops halfway can be repeated."""
+    spark = entries.sparkSession
+    files = Files(spark, days)
+    if files.names(days):
+        entries = entries.subtract(_entries(spark.read.schema(_ARCHIVED).parquet(days)))
+    files.make_folder(days)
+    for (name,) in entries.selectExpr("concat('event_date=', event_date)").toLocalIterator():
+        if files.exists(f"{days}/{name}"):
+            files.make_folder(superseded)
+            files.move(f"{days}/{name}", f"{superseded}/{name}")
+        files.move(f"{staged}/{name}", f"{days}/{name}")

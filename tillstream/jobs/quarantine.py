@@ -49,15 +49,17 @@ def _with_quoted_integers(events: DataFrame, text: str) -> DataFrame:
     return events.withColumn("as_sent", F.explode(F.array(as_sent))).withColumns(repairs).drop("as_sent")
 
 
-def replay_rejects(quarantine: Table, raw: Table, sent_intact: DataFrame) -> int:
+def replay_rejects(quarantine: Table, raw: Table, sent_intact: DataFrame, cold: Table | None = None) -> int:
     """Land the repairable messages and release them from quarantine. Returns the number landed.
 
     An event whose id is among those of ``sent_intact`` is left to that copy, which needed no repair.
+    One that has moved to the ``cold`` table is not landed again.
     Rows are landed before they are released, so a run that fails in between can simply be repeated.
     """
-    repaired = materialize(repaired_events(quarantine.read()))
+    repaired = materialize(repaired_events(quarantine.read()).where(decoding.refused_field(raw.refuses).isNull()))
     intact_ids = materialize(possible_matches(sent_intact.select("event_id"), repaired, ["event_id"]).distinct())
-    landed = raw.insert_new(materialize(lookup(repaired.frame, intact_ids, ["event_id"], "left_anti")).frame)
+    missing = materialize(lookup(repaired.frame, intact_ids, ["event_id"], "left_anti", keys_from=repaired.frame)).frame
+    landed = raw.insert_new(cold.not_stored(missing) if cold else missing)
     quarantine.upsert(repaired.frame.withColumn(REMOVED, F.lit(True)))
     return landed
 

@@ -29,7 +29,8 @@ _PRIOR_DELIVERIES = 0.5
 def shipments(events: DataFrame) -> DataFrame:
     """Each shipped order with the first city it named up to its shipping, and its delivery if it has one."""
     shipped = events.where(has_status("shipped")).groupBy("order_id").agg(F.min("event_time").alias("shipped_at"))
-    timeline = lookup(events, materialize(shipped), ["order_id"]).withColumn("city", F.lower(F.trim("city")))
+    timeline = lookup(events, materialize(shipped), ["order_id"], keys_from=events)
+    timeline = timeline.withColumn("city", F.lower(F.trim("city")))
     orders = timeline.groupBy("order_id", "shipped_at").agg(
         F.expr("min(IF(event_time <= shipped_at AND city != '', struct(event_time, city), NULL)).city AS city"),
         F.expr("min(IF(status = 'delivered' AND event_time >= shipped_at, event_time, NULL)) AS delivered_at"),

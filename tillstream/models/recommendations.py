@@ -70,7 +70,7 @@ class _TasteGroups:
         members = materialize_pass(customers, most_owned=F.max("owned"))
         by_taste = F.array(*(F.expr(f"count_if(taste = {taste})") for taste in range(groups)))
         products = materialize(
-            lookup(purchases.frame, members, ["customer_id"])
+            lookup(purchases.frame, members, ["customer_id"], keys_from=purchases.frame)
             .groupBy("product_id")
             .agg(F.count("*").alias("buyers"), by_taste.alias("by_taste")),
             totals=F.array(*(F.expr(f"coalesce(sum(by_taste[{taste}]), 0)") for taste in range(groups))),
@@ -84,8 +84,9 @@ class _TasteGroups:
 
     def likeliest_members(self) -> DataFrame:
         """Each customer in the group that best explains their purchases, which do not count for their own group."""
-        with_taste = lookup(self.purchases.frame, self.members, ["customer_id"])
-        described = lookup(with_taste, self.products, ["product_id"]).withColumn("prior", self._prior)
+        bought = self.purchases.frame
+        with_taste = lookup(bought, self.members, ["customer_id"], keys_from=bought)
+        described = lookup(with_taste, self.products, ["product_id"], keys_from=bought).withColumn("prior", self._prior)
 
         # The chance of a purchase in a group is the product's count there, divided by the group's size.
         groups, customer = len(self.purchases_by_taste), ["customer_id", "taste", "owned"]

@@ -6,6 +6,8 @@ centres come from a histogram of the customers, whose size is fixed by its grid
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,8 @@ from tillstream.schemas import DOUBLE, INT, TEXT, TOTAL_AMOUNT, record
 from tillstream.tables import TableSpec
 from tillstream.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 # A figure's coordinate is (ln(1 + figure) - mean) * scale.
 SEGMENT_MODEL = TableSpec(
     "customer_segment_model",
@@ -105,12 +109,15 @@ def _nearest(centres: np.ndarray) -> Column:
 
 
 def _settled(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Move each centre to the mean of its nearest points, until none moves noticeably."""
-    for _ in range(_MAX_PASSES if len(centres) else 0):
+    """Move each centre to the mean of its nearest points, until none moves noticeably. Warns if they keep moving."""
+    if not len(centres):
+        return centres
+    for _ in range(_MAX_PASSES):
         before = centres
         centres, _ = _group_means(points, [_nearest(before)])
         if centres.shape == before.shape and np.abs(centres - before).max() < _SETTLED_SHIFT:
-            break
+            return centres
+    logger.warning("The customer segments had not settled after %d passes; the last centres are used", _MAX_PASSES)
     return centres
 
 

@@ -45,14 +45,16 @@ def _neighbourhoods(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame, nodes: Measured) -> DataFrame:
     """Move each node's greater neighbours to the lowest node that it sees, itself included."""
-    upward = lookup(edges.toDF("other", "node"), nodes, ["node"])
+    reversed_edges = edges.toDF("other", "node")
+    upward = lookup(reversed_edges, nodes, ["node"], keys_from=reversed_edges)
     return upward.selectExpr("other AS node", "least(node, lowest) AS other").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Move each node and its lesser neighbours to the lowest of them."""
     lowest = materialize(edges.groupBy("node").agg(F.min("other").alias("lowest")))
-    return lookup(edges, lowest, ["node"]).selectExpr("IF(other = lowest, node, other) AS node", "lowest AS other")
+    attached = lookup(edges, lowest, ["node"], keys_from=edges)
+    return attached.selectExpr("IF(other = lowest, node, other) AS node", "lowest AS other")
 
 
 def _contracted(edges: DataFrame) -> DataFrame:

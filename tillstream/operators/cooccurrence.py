@@ -26,11 +26,12 @@ def frequent_pairs(contents: DataFrame, min_baskets: int) -> DataFrame:
     ``contents`` has distinct rows of ``basket`` and ``item``, and is read more than once.
     """
     large_baskets = materialize(contents.groupBy("basket").agg(F.count("*").alias("size")).where(f"size > {TILE}"))
-    sized = lookup(contents, large_baskets, ["basket"], "left")
+    sized = lookup(contents, large_baskets, ["basket"], "left", keys_from=contents)
     in_large_baskets = materialize(sized.where("size IS NOT NULL"))
 
     held_back = materialize(_largest_baskets(in_large_baskets.frame, min_baskets - 1))
-    candidates = materialize(_candidates(lookup(sized, held_back, ["item"], "left"), min_baskets)).frame
+    marked = lookup(sized, held_back, ["item"], "left", keys_from=contents)
+    candidates = materialize(_candidates(marked, min_baskets)).frame
 
     counts = candidates.select(*_PAIR, "baskets").union(_in_held_baskets(candidates, in_large_baskets))
     return counts.groupBy(*_PAIR).agg(F.sum("baskets").alias("baskets")).where(F.col("baskets") >= min_baskets)

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from tillstream.functions import rules, wire
 from tillstream.functions.lifecycle import has_status
-from tillstream.schemas import EVENT_COLUMNS, EVENT_FIELDS, POSITION
+from tillstream.schemas import EVENT_COLUMNS, EVENT_FIELDS, POSITION, TEXT
 
 LINEAGE = (*POSITION, "kafka_timestamp")
 _LINEAGE_NAMES = dict(zip(("msg_topic", "msg_partition", "msg_offset", "msg_timestamp"), LINEAGE))
 
+# Says whether the table that events are meant for cannot hold a text.
+Refuses = Callable[[Column], Column]
+
 
 def with_lineage(messages: DataFrame) -> DataFrame:
     """Give a message's position and send time the names that the tables have for them."""
@@ -29,7 +33,12 @@ def with_event_fields(rows: DataFrame, text: Column, fields: Collection[str] = E
     parse into every later filter and read each payload several times.
     """
     columns = {name: kind for name, kind in EVENT_COLUMNS.items() if name in fields}
-    events = rows.select("*", F.inline(F.array(wire.parse(text, columns))))
+    amounts = {name: kind for name, kind in columns.items() if isinstance(kind, DecimalType)}
+    events = rows.select("*", F.inline(F.array(wire.parse(text, columns | dict.fromkeys(amounts, TEXT)))))
+    if amounts:
+        rounded = F.struct(*(wire.amount(name, kind, text).alias(name) for name, kind in amounts.items()))
+        events = events.withColumn("_amounts", F.explode(F.array(rounded)))
+        events = events.withColumns({name: F.col("_amounts")[name] for name in amounts}).drop("_amounts")
     if "event_time" not in columns:
         return events
     return events.withColumn("event_time", wire.checked_event_time(F.col("event_time"), text))
@@ -59,9 +68,17 @@ def sales(messages: DataFrame, fields: Collection[str] = (), status: str = "paid
     return decode(candidates, {*rules.SALE_FIELDS, *fields}).where(rules.is_sale(status))
 
 
-def triage(messages: DataFrame) -> DataFrame:
+def refused_field(refuses: Refuses | None) -> Column:
+    """The name of the event's first field of free text that is refused; null if there is none."""
+    if refuses is None:
+        return F.lit(None).cast(TEXT)
+    return F.coalesce(*(F.when(refuses(F.col(name)), name) for name in ("status", "city")))
+
+
+def triage(messages: DataFrame, refuses: Refuses | None = None) -> DataFrame:
     """Every message decoded and marked ``storable`` or not. Only the others keep their ``payload``."""
-    events = decode(messages, keep=["msg_value"]).withColumn("storable", rules.is_storable())
+    storable = rules.is_storable() & refused_field(refuses).isNull()
+    events = decode(messages, keep=["msg_value"]).withColumn("storable", storable)
     return events.withColumn("payload", F.expr("IF(storable, NULL, msg_value)")).drop("msg_value")
 
 
@@ -70,7 +87,7 @@ def accepted(triaged: DataFrame) -> DataFrame:
     return with_canonical_id(triaged.where("storable").drop("storable", "payload"))
 
 
-def rejected(triaged: DataFrame) -> DataFrame:
+def rejected(triaged: DataFrame, refuses: Refuses | None = None) -> DataFrame:
     """The other side of ``triage``: one row per position, with its reason and untouched payload.
 
     Rejects are few, so decoding them again costs less than reading every message's fields from a cache.
@@ -78,7 +95,9 @@ def rejected(triaged: DataFrame) -> DataFrame:
     text = F.col("payload").cast("string")
     rejects = triaged.where("NOT storable").select(*POSITION, "payload").distinct()
     examined = with_event_fields(rejects, text).withColumn("sent_keys", wire.top_level_keys(text))
-    return examined.withColumn("fault", rules.first_fault("sent_keys")).select(*POSITION, "fault.*", "payload")
+    refusal = F.struct(F.lit("refused_text").alias("reason"), refused_field(refuses).alias("field_name"))
+    fault = F.coalesce(rules.first_fault("sent_keys"), refusal)
+    return examined.withColumn("fault", fault).select(*POSITION, "fault.*", "payload")
 
 
 def may_have_status(*statuses: str) -> Column:

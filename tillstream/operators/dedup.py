@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.operators.joins import possible_matches
+from tillstream.operators.joins import lookup, possible_matches
 from tillstream.operators.positions import PositionSet
 from tillstream.schemas import POSITION
-from tillstream.workspace import Measured, measure
+from tillstream.workspace import Measured, materialize, measure
 
 
 def lowest_position(rows: DataFrame, key: Sequence[str] = ("event_id",)) -> DataFrame:
@@ -26,24 +26,33 @@ def lowest_position(rows: DataFrame, key: Sequence[str] = ("event_id",)) -> Data
     return first.select(*(name if name in key else f"_first.{name}" for name in rows.columns))
 
 
-def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str] = ("event_id",)) -> DataFrame:
+def unseen(
+    rows: DataFrame, stored: DataFrame, key: Sequence[str] = ("event_id",), stored_keys: DataFrame | None = None
+) -> DataFrame:
     """The rows to add to ``stored``, in which ``key`` and the position are each unique.
 
     Rows at a stored position go first, and only then does the lowest position of each key win, so a
     skipped copy never hides a later good one. ``rows`` is read more than once, but shuffled only once.
 
     The stored table is normally vast next to the new rows. Only its key columns are read, and they
-    are scanned in place, not shuffled, unless the new rows run into the millions.
+    are scanned in place, not shuffled, unless the new rows run into the millions. Given ``stored_keys``,
+    the keys are looked for there, and only the positions in ``stored``.
     """
+    stored_keys = stored if stored_keys is None else stored_keys
     claims = measure(rows.select(*dict.fromkeys([*key, *POSITION])))
     if claims.small:
         first_copies = lowest_position(_without_clashes(rows, stored, claims, POSITION), key)
-        return _without_clashes(first_copies, stored, claims, key)
+        return _without_clashes(first_copies, stored_keys, claims, key)
 
     first_copies = lowest_position(PositionSet.of(stored, within=rows).exclude_from(rows), key)
     # The first copies leave their aggregate partitioned and sorted by key, just as a merge join needs them.
-    stored_keys = possible_matches(stored.select(*key), claims, key).hint("merge")
-    return first_copies.join(stored_keys, list(key), "left_anti")
+    return first_copies.join(possible_matches(stored_keys.select(*key), claims, key).hint("merge"), [*key], "left_anti")
+
+
+def without_stored(rows: DataFrame, positions: DataFrame, stored_keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows at none of ``positions`` and with none of ``stored_keys``. Unlike ``unseen``, it keeps every copy."""
+    taken = materialize(possible_matches(stored_keys.select(*key), measure(rows.select(*key)), key).distinct())
+    return lookup(PositionSet.of(positions).exclude_from(rows), taken, key, "left_anti", keys_from=rows)
 
 
 def _without_clashes(rows: DataFrame, stored: DataFrame, few_claims: Measured, columns: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillstream.operators.frequent import frequent_values
 from tillstream.session import fits_broadcast, shuffle_partitions
-from tillstream.workspace import Measured
+from tillstream.workspace import Measured, materialize
 
 _SALT = "_salt"
 
@@ -32,20 +32,30 @@ def join_on(
 
 
 def lookup(
-    rows: DataFrame, table: Measured, keys: Sequence[str], how: str = "inner", nulls_match: bool = False
+    rows: DataFrame,
+    table: Measured,
+    keys: Sequence[str],
+    how: str = "inner",
+    nulls_match: bool = False,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` that has one row per key.
 
     A table that measures small is broadcast. Otherwise a sketch finds the keys too heavy for one
     task; their rows are salted over all tasks and their table rows repeated once per salt. Spark's
     own skew handling is not enough, as it stands back when an aggregate on the same key follows.
+
+    ``rows`` is computed only once. The sketch reads ``keys_from``, stored data in which the keys are
+    about as frequent as in ``rows``. Without it, ``rows`` is stored first.
     """
     if table.small:
         return join_on(rows, table.for_join(), keys, how, nulls_match)
 
+    if keys_from is None:
+        rows = keys_from = materialize(rows).frame
     tasks = shuffle_partitions(rows.sparkSession)
     key_hash = _key_hash(rows, keys)
-    hot_hashes = _hot_hashes(rows, key_hash, share=max(0.5 / tasks, _LEAST_HOT_SHARE))
+    hot_hashes = _hot_hashes(keys_from, key_hash, share=max(0.5 / tasks, _LEAST_HOT_SHARE))
     if not hot_hashes:
         return join_on(rows, table.frame, keys, how, nulls_match)
 

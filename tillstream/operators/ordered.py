@@ -122,7 +122,7 @@ class SortedGroups:
 
     def scan(self, **figures: Running) -> SortedGroups:
         """Add a column for each running figure."""
-        slice_keys = [_IS_CUT, _SLICE] if _SLICE in self.sliced.columns else []
+        slice_keys = [_IS_CUT, _SLICE] if self._is_sliced else []
         in_slice = Window.partitionBy(*self.keys, *slice_keys).orderBy(*self.order)
         own = self.sliced.withColumns({name: figure.over(figure.value, in_slice) for name, figure in figures.items()})
         if not slice_keys:
@@ -140,6 +140,14 @@ class SortedGroups:
     def rows(self) -> DataFrame:
         return self.sliced.drop(_WHOLE, _IS_CUT, _SLICE)
 
+    def with_slice_number(self, name: str) -> DataFrame:
+        """The rows, each with the number from 0 of its slice within its group."""
+        return replace(self, sliced=self.sliced.withColumn(name, F.expr(_SLICE if self._is_sliced else "0"))).rows
+
+    @property
+    def _is_sliced(self) -> bool:
+        return _SLICE in self.sliced.columns
+
     def _carries(self, figures: Mapping[str, Running]) -> DataFrame:
         """For each slice of a cut group, what the group's other slices contribute to each figure."""
         place = F.struct(*self.order)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillstream.functions import offsets
+from tillstream.functions.literals import text_literal
 from tillstream.operators.joins import lookup
 from tillstream.schemas import PARTITION, POSITION
 from tillstream.workspace import Measured, materialize
@@ -21,6 +23,16 @@ def offset_spans(rows: DataFrame) -> DataFrame:
     )
 
 
+def within_spans(spans: Sequence[Row]) -> Column:
+    """Whether a position lies in one of the ``offset_spans``. Literal bounds let a Parquet scan skip row groups."""
+    tests = [
+        f"(kafka_topic = {text_literal(topic)} AND kafka_partition = {partition} "
+        f"AND kafka_offset >= {first}L AND kafka_offset <= {last}L)"
+        for topic, partition, first, last in spans
+    ]
+    return F.expr(" OR ".join(tests) or "false")
+
+
 @dataclass(frozen=True)
 class PositionSet:
     """An exact set of positions, packed 64 offsets to a row."""
@@ -35,7 +47,7 @@ class PositionSet:
         """
         positions = stored.select(*POSITION)
         if within is not None:
-            spanned = lookup(positions, materialize(offset_spans(within)), PARTITION)
+            spanned = lookup(positions, materialize(offset_spans(within)), PARTITION, keys_from=positions)
             positions = spanned.where("kafka_offset BETWEEN first_offset AND last_offset")
         words = positions.groupBy(*PARTITION, offsets.word("kafka_offset").alias("_word"))
         return cls(materialize(words.agg(offsets.bits("kafka_offset").alias("_bits"))))

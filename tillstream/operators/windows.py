@@ -34,10 +34,11 @@ def estimated_sales(
     size: timedelta = utc.MINUTE,
     lateness: timedelta | None = None,
     orders_error: float = metrics.ORDERS_ERROR,
+    keys: Sequence[str] = (),
 ) -> DataFrame:
     """Estimated orders, items and revenue per window. Its state per window has a fixed size."""
     figures = [metrics.orders_estimate(orders_error), metrics.items_count(), metrics.revenue()]
-    return by_window(sales, figures, size=size, lateness=lateness)
+    return by_window(sales, figures, keys=keys, size=size, lateness=lateness)
 
 
 def exact_sales(sales: DataFrame, size: timedelta = utc.MINUTE, lateness: timedelta | None = None) -> DataFrame:

@@ -182,3 +182,12 @@ def linked_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     after its lowest customer id.
     """
     return customers.linked_customers(Snapshot(spark, data_dir).raw)
+
+
+def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each day's revenue differs from that of a week before: volume, price, new products or lapsed ones.
+
+    One row per day with sales. The week before, plus the volume and price effects and the new revenue,
+    less the lapsed revenue, is the day's revenue to the cent.
+    """
+    return sales.revenue_change(Snapshot(spark, data_dir).log)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.sources.snapshot import Snapshot
 from tillstream.streaming import dashboards
 from tillstream.streaming.order_state import ORDER_STATE, start_order_state
+from tillstream.streaming.payment_bursts import PAYMENT_BURSTS, start_payment_bursts
 from tillstream.streaming.payment_matching import PAYMENT_MATCHES, start_payment_matching
 from tillstream.streaming.price_check import PRICE_ALERTS, start_price_check
 from tillstream.streaming.runner import BACKLOG
@@ -69,7 +70,17 @@ def customer_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per visit, with its events and the amount paid. More than 15 minutes of silence end a session;
     those that may still go on are included.
     """
-    return _caught_up(Snapshot(spark, data_dir), start_customer_sessions, CUSTOMER_SESSIONS).drop("spark_batch_id")
+    sessions = _caught_up(Snapshot(spark, data_dir), start_customer_sessions, CUSTOMER_SESSIONS)
+    return sessions.drop("stream_id", "spark_batch_id")
+
+
+def payment_burst_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payments that are a customer's third or later for different orders within ten minutes.
+
+    One alert per customer and order, to stop a stolen card or account while it is in use. Each says how
+    many orders were paid in those minutes, ties included, and when the first of them was.
+    """
+    return _caught_up(Snapshot(spark, data_dir), start_payment_bursts, PAYMENT_BURSTS)
 
 
 def price_check_stream(spark: SparkSession, data_dir: str) -> DataFrame:

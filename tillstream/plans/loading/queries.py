@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +32,9 @@ from tillstream.streaming.minute_sales import (
     start_sales_changelog,
 )
 from tillstream.streaming.replay import CrashDrill, replay_live, replay_with_restarts
-from tillstream.streaming.runner import BACKLOG
-from tillstream.tables import specs
+from tillstream.streaming.runner import BACKLOG, run_side_by_side
+from tillstream.tables import open_table, specs
+from tillstream.tables.database import scratch_database
 from tillstream.workspace import materialize
 
 
@@ -220,3 +223,29 @@ def event_log_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
             metrics.amount("line_total").alias("amount"),
         )
     )
+
+
+def shared_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each hour holds in database tables of events and minute sales that are loaded side by side.
+
+    A trial of the database path before other writers come to depend on it. The tables are new ones in the
+    scratch database. They skip or replace conflicting keys, and fill in the load time if a writer omits it.
+    """
+    data, database = Snapshot(spark, data_dir), scratch_database(spark)
+    raw, mart = (
+        open_table(spark, database, replace(spec, name=f"{spec.name}_{uuid4().hex}"))
+        for spec in (specs.RAW_EVENTS, specs.MINUTE_SALES)
+    )
+    quarantine = data.new_table(specs.QUARANTINE)
+    run_side_by_side(
+        partial(start_raw_landing, data.topic, raw, quarantine, f"{data.checkpoint}/events", trigger=BACKLOG),
+        partial(start_minute_sales, data.topic, mart, f"{data.checkpoint}/sales", trigger=BACKLOG),
+    )
+    events = raw.read().selectExpr("event_time AS time", "line_total")
+    rows = events.unionByName(mart.read().selectExpr("window_start AS time", "revenue"), allowMissingColumns=True)
+    return rows.groupBy(utc.floor_to("time", utc.HOUR).alias("hour_start")).agg(
+        F.count("line_total").alias("events_stored"),
+        metrics.amount("line_total").alias("amount_stored"),
+        F.count("revenue").alias("minutes_stored"),
+        metrics.amount("revenue").alias("mart_revenue"),
+    )

@@ -1,10 +1,13 @@
 WITH steps AS (
     SELECT
         consumer_group,
-        lag(committed_at) OVER (PARTITION BY consumer_group ORDER BY committed_at) AS paused_at,
-        committed_at AS resumed_at
+        committed_at AS paused_at,
+        lead(committed_at) OVER (PARTITION BY consumer_group ORDER BY committed_at) AS resumed_at,
+        max(committed_at) OVER () AS last_commit
     FROM offset_commits
 )
-SELECT *, (epoch_us(resumed_at) - epoch_us(paused_at)) // 1000000 AS pause_seconds
+SELECT
+    consumer_group, paused_at, resumed_at,
+    (epoch_us(coalesce(resumed_at, last_commit)) - epoch_us(paused_at)) // 1000000 AS pause_seconds
 FROM steps
-WHERE resumed_at > paused_at + INTERVAL 30 MINUTE
+WHERE coalesce(resumed_at, last_commit) > paused_at + INTERVAL 30 MINUTE

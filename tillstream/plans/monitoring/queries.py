@@ -144,8 +144,8 @@ def pending_event_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def future_dated_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events dated after their own sending, and which of them can make the mart drop punctual sales.
 
-    One row per position. A sender's wrong clock is harmless in the event tables, but a sale that is over
-    two minutes ahead closes minutes that have not ended yet.
+    One row per position. A sender's wrong clock is harmless in the event tables, but a sale dated two
+    minutes or more past the end of its send minute closes that minute early.
     """
     return lateness.future_dated_events(Snapshot(spark, data_dir).messages)
 
@@ -219,7 +219,7 @@ def consumer_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
 def consumer_pauses(spark: SparkSession, data_dir: str) -> DataFrame:
     """When a consumer group committed nothing for over half an hour, which points to an outage.
 
-    One row per silence between two commits of a group, on whichever partitions.
+    One row per silence of a group, on whichever partitions. If it has not come back, ``resumed_at`` is null.
     """
     return consumers.consumer_pauses(Snapshot(spark, data_dir).commits)
 
@@ -227,8 +227,8 @@ def consumer_pauses(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_start_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where to start reading each partition in order to recompute the sales from a given hour on.
 
-    One row per partition and hour with a sale. Unlike a seek by send time, it also reaches the sales that
-    were dated ahead.
+    One row per hour with a sale and partition with a sale then or later. Unlike a seek by send time, it also
+    reaches the sales that were dated ahead.
     """
     return consumers.replay_offsets(Snapshot(spark, data_dir).messages)
 

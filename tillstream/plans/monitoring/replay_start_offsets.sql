@@ -1,7 +1,4 @@
-SELECT
-    *,
-    (
-        SELECT min(kafka_offset) FROM sales
-        WHERE kafka_topic = hours.kafka_topic AND kafka_partition = hours.kafka_partition AND event_time >= hour_start
-    ) AS next_offset
-FROM (SELECT DISTINCT kafka_topic, kafka_partition, date_trunc('hour', event_time) AS hour_start FROM sales) hours
+SELECT kafka_topic, kafka_partition, hour_start, min(kafka_offset) AS next_offset
+FROM (SELECT DISTINCT date_trunc('hour', event_time) AS hour_start FROM sales) hours
+JOIN sales ON event_time >= hour_start
+GROUP BY ALL

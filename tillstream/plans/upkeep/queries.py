@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.jobs import consolidation
+from tillstream.jobs import consolidation, retention
 from tillstream.jobs.archive import archive_by_day
 from tillstream.jobs.backfill import backfill_minute_sales
 from tillstream.jobs.compaction import snapshot_latest_per_key
+from tillstream.jobs.offsets_import import import_offsets
 from tillstream.jobs.publishing import republish
 from tillstream.jobs.quarantine import recover_rejects
 from tillstream.operators import decoding
@@ -84,7 +85,7 @@ def event_archive_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     the files as written, and the row total must equal the log's.
     """
     data = Snapshot(spark, data_dir)
-    return archive_by_day(data.log, f"{data.scratch}/archive").drop("run")
+    return archive_by_day(data.log, f"{data.scratch}/archive")
 
 
 def topic_latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,3 +97,25 @@ def topic_latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Snapshot(spark, data_dir)
     latest = snapshot_latest_per_key(data.messages, f"{data.scratch}/latest_per_key")
     return decoding.with_lineage(latest).select(*decoding.LINEAGE, "msg_key", "msg_value", "superseded")
+
+
+def consumer_offsets_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where raw landing would start for each consumer group, after the groups' exported commits were imported.
+
+    One row per group and partition, to be looked over before a takeover. The verdict tells whether the
+    latest commit could be used, or why the start is the partition's first message or there is none.
+    """
+    data = Snapshot(spark, data_dir)
+    return import_offsets(data.path_of(specs.OFFSET_COMMITS.name), data.topic, data.new_table(specs.OFFSET_COMMITS))
+
+
+def raw_table_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays in the raw table and what goes to cold storage when orders finished two weeks ago are moved.
+
+    One row per date of receipt. An order moves whole or not at all, and ``resends_blocked`` counts the
+    messages on the topic that only the cold table keeps from being stored a second time.
+    """
+    data = Snapshot(spark, data_dir)
+    raw, cold = data.copy_of(specs.RAW_EVENTS), data.new_table(retention.COLD_EVENTS)
+    retention.move_expired_orders(raw, cold)
+    return retention.retention_summary(raw.read(), cold.read(), data.messages)

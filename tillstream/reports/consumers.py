@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tillstream.functions import offsets, utc
 from tillstream.operators import decoding
 from tillstream.operators.joins import lookup
-from tillstream.operators.ordered import SortedGroups, previous
+from tillstream.operators.ordered import SortedGroups, following, previous, rows_before
 from tillstream.schemas import PARTITION
-from tillstream.sources.commits import latest_commits
+from tillstream.sources.commits import for_every_group, latest_commits
 from tillstream.workspace import materialize
 
 
@@ -25,9 +25,7 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     latest = materialize(latest_commits(commits)).frame
     stretches = materialize(_stretches(messages, latest)).frame
 
-    all_groups = latest.agg(F.collect_set("consumer_group")).scalar()
-    partitions = stretches.groupBy(*PARTITION).agg(*_stretch_totals()).withColumn("groups", all_groups)
-    places = partitions.withColumn("consumer_group", F.explode("groups"))
+    places = for_every_group(stretches.groupBy(*PARTITION).agg(*_stretch_totals()), latest)
     return places.join(_unread_since_commit(latest, stretches), ["consumer_group", *PARTITION], "left").selectExpr(
         "consumer_group",
         *PARTITION,
@@ -42,7 +40,8 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
 def _stretches(messages: DataFrame, latest: DataFrame) -> DataFrame:
     """The distinct messages from each committed ``next_offset`` up to the next; it is null before the first."""
     marks = materialize(latest.groupBy(*PARTITION).agg(F.collect_set("next_offset").alias("marks")))
-    marked = lookup(decoding.with_lineage(messages).select(*decoding.LINEAGE), marks, PARTITION, "left")
+    lineage = decoding.with_lineage(messages).select(*decoding.LINEAGE)
+    marked = lookup(lineage, marks, PARTITION, "left", keys_from=lineage)
     stretch = F.expr("array_max(filter(marks, mark -> mark <= kafka_offset)) AS next_offset")
     words = marked.groupBy(*PARTITION, stretch, offsets.word("kafka_offset")).agg(
         F.bit_count(offsets.bits("kafka_offset")).alias("messages"),
@@ -84,29 +83,43 @@ def consumer_rewinds(commits: DataFrame) -> DataFrame:
 
 
 def consumer_pauses(commits: DataFrame, silence: timedelta = timedelta(minutes=30)) -> DataFrame:
-    """The periods longer than ``silence`` between two commits of a group, on whichever partitions.
+    """The periods longer than ``silence`` in which a group committed nothing, on whichever partitions.
 
-    No such period fits within one stretch of the clock that is ``silence`` long, so only each stretch's
-    first and last commit are put in order.
+    A group that has not come back has a null ``resumed_at``, and its pause counts up to the last commit
+    of any group. No pause fits within one stretch of the clock that is ``silence`` long, so only each
+    stretch's first and last commit are put in order.
     """
     stretches = commits.groupBy("consumer_group", utc.period_number("committed_at", silence).alias("stretch")).agg(
         F.min("committed_at").alias("first_commit"),
         F.max("committed_at").alias("last_commit"),
     )
-    ordered = SortedGroups.of(materialize(stretches), ["consumer_group"], ["stretch"])
-    pauses = ordered.scan(before=previous("last_commit")).rows.selectExpr(
-        "consumer_group", "before.last_commit AS paused_at", "first_commit AS resumed_at"
+    stretches = materialize(stretches, end=F.max(F.unix_micros("last_commit")))
+    ordered = SortedGroups.of(stretches, ["consumer_group"], ["stretch"])
+    pauses = ordered.scan(after=following("first_commit")).rows.selectExpr(
+        "consumer_group", "last_commit AS paused_at", "after.first_commit AS resumed_at"
     )
-    long_pauses = pauses.where(utc.micros_between("paused_at", "resumed_at") > utc.micros(silence))
-    return long_pauses.withColumn("pause_seconds", utc.whole_periods_between("paused_at", "resumed_at", utc.SECOND))
+    until = F.coalesce("resumed_at", utc.instant(stretches.figures["end"]))
+    long_pauses = pauses.where(utc.micros_between("paused_at", until) > utc.micros(silence))
+    return long_pauses.withColumn("pause_seconds", utc.whole_periods_between("paused_at", until, utc.SECOND))
 
 
 def replay_offsets(messages: DataFrame) -> DataFrame:
-    """Per partition and hour with a sale, the offset to read from to meet all sales of that hour and later.
+    """For each hour with a sale anywhere, the offsets to read from to meet all sales of that hour and later.
 
-    A broker can only seek by send time, which misses the sales that were dated ahead of their sending.
+    A partition has a row for every such hour up to that of its own last sale. A broker can only seek by
+    send time, which misses the sales that were dated ahead of their sending.
     """
     hour = utc.floor_to("event_time", utc.HOUR).alias("hour_start")
-    hours = decoding.sales(messages).groupBy(*PARTITION, hour).agg(F.min("kafka_offset").alias("next_offset"))
-    this_and_later = Window.partitionBy(*PARTITION).orderBy(F.desc("hour_start"))
-    return hours.withColumn("next_offset", F.min("next_offset").over(this_and_later))
+    own_hours = decoding.sales(messages).groupBy(*PARTITION, hour).agg(F.min("kafka_offset").alias("next_offset"))
+    own_hours = materialize(own_hours).frame
+    all_hours = SortedGroups.whole(own_hours.select("hour_start").distinct(), ["hour_start"])
+    numbers = materialize(all_hours.scan(number=rows_before()).rows)
+
+    backwards = Window.partitionBy(*PARTITION).orderBy(F.desc("number"))
+    stretches = lookup(own_hours, numbers, ["hour_start"], keys_from=own_hours).select(
+        *PARTITION,
+        F.min("next_offset").over(backwards).alias("next_offset"),
+        F.sequence(F.lead("number", default=-1).over(backwards) + 1, "number").alias("served"),
+    )
+    carried = lookup(stretches.withColumn("number", F.explode("served")).drop("served"), numbers, ["number"])
+    return carried.select(*PARTITION, "hour_start", "next_offset")

@@ -31,7 +31,7 @@ def lateness_tradeoff(
     cells = materialize(_sales_by_batch_and_minute(messages, trigger)).frame
     is_lost = utc.micros_between("window_end", "clock") >= F.expr("allowance_seconds * 1000000L")
     per_window = (
-        lookup(cells, _clocks(cells), ["batch"])
+        lookup(cells, _clocks(cells), ["batch"], keys_from=cells)
         .withColumn("allowance_seconds", F.explode(F.lit(list(allowances))))
         .groupBy("allowance_seconds", "window_end")
         .agg(
@@ -71,11 +71,12 @@ def _clocks(cells: DataFrame) -> Measured:
 def future_dated_events(messages: DataFrame, lateness: timedelta = DEFAULT_LATENESS) -> DataFrame:
     """The messages whose event is dated after its own sending, which points to a sender's wrong clock.
 
-    A sale that is ahead by more than ``lateness`` ``endangers_mart``: it can close minutes that have
-    not ended yet, and their punctual sales are then dropped.
+    A sale ``endangers_mart`` if its time less ``lateness`` reaches the end of the minute in which it was
+    sent: it then closes that minute early, and punctual sales are dropped.
     """
     lead = utc.micros_between("kafka_timestamp", "event_time")
-    endangers_mart = F.coalesce(rules.is_sale() & (lead > utc.micros(lateness)), F.lit(False))
+    minute_end = utc.shifted(utc.floor_to("kafka_timestamp", utc.MINUTE), utc.MINUTE)
+    endangers_mart = F.coalesce(rules.is_sale() & (utc.shifted("event_time", -lateness) >= minute_end), F.lit(False))
     ahead = decoding.decode(messages, rules.SALE_FIELDS).where(lead > 0)
     described = [lead.alias("lead_micros"), endangers_mart.alias("endangers_mart")]
     return ahead.select(*decoding.LINEAGE, "event_id", "status", "event_time", *described).distinct()

@@ -112,7 +112,8 @@ def funnel(events: DataFrame) -> DataFrame:
         *(last_time(status).alias(f"last_{status}") for status in ("shipped", "delivered", "cancelled")),
     )
     orders = materialize(orders.where("created_at IS NOT NULL").withColumn("created_date", utc.date_of("created_at")))
-    steps = lookup(events.where(has_status("paid", "shipped")), orders, ["order_id"])
+    under_way = events.where(has_status("paid", "shipped"))
+    steps = lookup(under_way, orders, ["order_id"], keys_from=under_way)
     progress = steps.groupBy("order_id", "created_date", "last_shipped").agg(
         F.expr("min(IF(status = 'paid' AND event_time >= created_at, event_time, NULL)) AS paid_at"),
         F.expr("max(IF(status = 'shipped' AND event_time <= last_delivered, event_time, NULL)) AS last_arrived"),

@@ -51,8 +51,10 @@ def bought_together(events: DataFrame, min_orders: int = 3) -> DataFrame:
     popularity = materialize(contents.groupBy("item").count())
     all_orders = contents.agg(F.count_distinct("basket")).scalar()
 
-    pairs = frequent_pairs(contents, min_orders).toDF("product_a", "product_b", "both_orders")
+    found = materialize(frequent_pairs(contents, min_orders).toDF("product_a", "product_b", "both_orders")).frame
+    pairs = found
     for side in "ab":
-        pairs = lookup(pairs.withColumn("item", F.col(f"product_{side}")), popularity, ["item"])
+        item = F.col(f"product_{side}").alias("item")
+        pairs = lookup(pairs.select("*", item), popularity, ["item"], keys_from=found.select(item))
         pairs = pairs.withColumnRenamed("count", f"{side}_orders").drop("item")
     return pairs.withColumn("lift", F.expr("double(both_orders)") * all_orders / F.expr("double(a_orders) * b_orders"))

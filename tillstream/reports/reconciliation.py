@@ -85,7 +85,11 @@ def revenue_gap(messages: DataFrame) -> DataFrame:
     earlier message. What remains is clean.
     """
     clean = metrics.or_zero("stored_revenue")
-    both = _counted_revenue(messages).join(_stored_revenue(messages), "hour_start", "left")
+    sale_hour = F.when(rules.is_sale(), utc.floor_to("event_time", utc.HOUR)).alias("hour_start")
+    events = decoding.with_canonical_id(decoding.decode(messages).withColumn("storable", rules.is_storable()))
+    events = events.select("event_id", *POSITION, sale_hour, "line_total", "storable")
+    events = materialize(events.where("storable OR hour_start IS NOT NULL")).frame
+    both = _counted_revenue(events).join(_stored_revenue(events), "hour_start", "left")
     return both.select(
         "hour_start",
         "mart_revenue",
@@ -96,12 +100,11 @@ def revenue_gap(messages: DataFrame) -> DataFrame:
     )
 
 
-def _counted_revenue(messages: DataFrame) -> DataFrame:
+def _counted_revenue(events: DataFrame) -> DataFrame:
     """Each hour's sales as the mart counts them, split into repeated rows and unstorable and storable messages."""
-    hour = utc.floor_to("event_time", utc.HOUR).alias("hour_start")
     per_position = (
-        decoding.sales(messages, EVENT_FIELDS)
-        .groupBy(*POSITION, hour, "line_total", rules.is_storable().alias("storable"))
+        events.where("hour_start IS NOT NULL")
+        .groupBy(*POSITION, "hour_start", "line_total", "storable")
         .agg(F.count("*").alias("copies"))
     )
     return per_position.groupBy("hour_start").agg(
@@ -112,8 +115,7 @@ def _counted_revenue(messages: DataFrame) -> DataFrame:
     )
 
 
-def _stored_revenue(messages: DataFrame) -> DataFrame:
+def _stored_revenue(events: DataFrame) -> DataFrame:
     """Each hour's sales as an event table would hold them. A first copy of any status keeps later ones out."""
-    sale_hour = F.when(rules.is_sale(), utc.floor_to("event_time", utc.HOUR)).alias("hour_start")
-    copies = decoding.storable_events(messages).select("event_id", *POSITION, sale_hour, "line_total")
+    copies = events.where("storable").drop("storable")
     return lowest_position(copies).groupBy("hour_start").agg(metrics.amount("line_total").alias("stored_revenue"))

@@ -80,7 +80,8 @@ def net_revenue_daily(events: DataFrame) -> DataFrame:
     """Daily revenue less the payments whose order line was cancelled then or at any later time."""
     line = ["order_id", "product_id"]
     cancellations = events.where(has_status("cancelled")).groupBy(*line).agg(F.max("event_time").alias("cancelled_at"))
-    payments = lookup(events.where(has_status("paid")), materialize(cancellations), line, "left")
+    paid = events.where(has_status("paid"))
+    payments = lookup(paid, materialize(cancellations), line, "left", keys_from=paid)
     is_reversed = F.expr("coalesce(cancelled_at >= event_time, false)")
     return payments.groupBy(utc.date_of("event_time").alias("sale_date")).agg(
         metrics.amount("line_total").alias("gross_revenue"),
@@ -129,3 +130,29 @@ def _orders_in_each_hour(log: DataFrame, hours: range) -> DataFrame:
     zeros = log.sparkSession.range(hours.start, hours.stop).selectExpr("id AS hour", "0L AS orders_count")
     both = zeros.union(counted.where(F.col("hour").between(hours.start, hours.stop - 1)))
     return both.groupBy("hour").agg(F.sum("orders_count").alias("orders_count"))
+
+
+def revenue_change(events: DataFrame) -> DataFrame:
+    """Each day's paid revenue against that of a week before, and four parts that add up to the change.
+
+    A product sold on both days has a volume effect, its change in quantity at the earlier average price,
+    and a price effect, which is the rest. One sold on only one of them is new or lapsed revenue.
+    """
+    paid = events.where(has_status("paid")).groupBy(utc.date_of("event_time").alias("sale_date"), "product_id")
+    daily = paid.agg(F.struct(F.sum("quantity").alias("quantity"), metrics.revenue(TOTAL_AMOUNT)).alias("sold"))
+    both_roles = daily.selectExpr("*", "explode(array(0, 7)) AS shift")
+    compared = both_roles.groupBy(F.date_add("sale_date", "shift").alias("sale_date"), "product_id").agg(
+        F.expr("max(IF(shift = 0, sold, NULL)) AS now"), F.expr("max(IF(shift = 0, NULL, sold)) AS before")
+    )
+    now, before = F.col("now.revenue"), F.col("before.revenue")
+    volume = metrics.scaled_amount(before, F.expr("now.quantity - before.quantity"), F.col("before.quantity"))
+    days = compared.groupBy("sale_date").agg(
+        metrics.amount(now).alias("revenue"),
+        metrics.amount(before).alias("week_before_revenue"),
+        metrics.amount(volume).alias("volume_effect"),
+        metrics.amount(now - before - volume).alias("price_effect"),
+        metrics.amount(now, before.isNull()).alias("new_revenue"),
+        metrics.amount(before, now.isNull()).alias("lapsed_revenue"),
+        F.count(now).alias("products"),
+    )
+    return days.where("products > 0").drop("products")

@@ -5,8 +5,8 @@ from __future__ import annotations
 import json
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from typing import ClassVar
 from uuid import uuid4
 
@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.files import Files
+from tillstream.operators.ordered import SortedGroups
 from tillstream.schemas import MESSAGE
-from tillstream.workspace import Measured
+from tillstream.workspace import Measured, run_folder
 
 DEFAULT_TOPIC = "order-events"
 
@@ -40,6 +41,13 @@ class Topic(ABC):
     def publish(self, records: DataFrame, order: Sequence[str] = ()) -> None:
         """Add ``msg_key`` and ``msg_value`` records. Equal keys share a partition, where offsets rise by ``order``."""
 
+    @abstractmethod
+    def unlimited(self) -> Topic:
+        """The same topic without a limit on the size of a batch, which every stream that judges lateness must use.
+
+        A limit cuts a backlog into pieces that are not in time order, and each would make the next look late.
+        """
+
     @abstractmethod
     def _subscribe(self, start: Measured | None) -> DataFrame:
         """A stream that begins no later than ``start``."""
@@ -79,11 +87,12 @@ class KafkaTopic(Topic):
         return _from_kafka(self.spark.read.format(self.connector).load(**self.read_options()))
 
     def publish(self, records: DataFrame, order: Sequence[str] = ()) -> None:
-        if order:
-            # A broker numbers messages as they arrive, so a key's order survives only with one sender per key.
-            records = records.repartition("msg_key").sortWithinPartitions(*order)
-        records = records.selectExpr("msg_key AS key", "msg_value AS value")
-        records.write.format(self.connector).save(mode="append", **self.write_options())
+        for turn in _in_turns(records, order) if order else [records]:
+            messages = turn.selectExpr("msg_key AS key", "msg_value AS value")
+            messages.write.format(self.connector).save(mode="append", **self.write_options())
+
+    def unlimited(self) -> KafkaTopic:
+        return replace(self, max_messages_per_batch=None)
 
     def read_options(self, start: Measured | None = None) -> dict[str, str]:
         options = {
@@ -113,6 +122,21 @@ class KafkaTopic(Topic):
         return {number: committed.get(number, _KAFKA_EARLIEST) for number in range(self.partitions)}
 
 
+def _in_turns(records: DataFrame, order: Sequence[str]) -> Iterator[DataFrame]:
+    """Sorted records to send one after the other. No task of a turn holds more than a slice of any key.
+
+    A broker numbers messages as they arrive, so a key's order survives only with one sender at a time.
+    The first turn has all usual keys whole, and each further one the next slice of the hot keys.
+    """
+    spark = records.sparkSession
+    folder = f"{run_folder(spark)}/turns"
+    SortedGroups.of(records, ["msg_key"], order).with_slice_number("turn").write.partitionBy("turn").parquet(folder)
+    names = Files(spark, folder).names(folder)
+    for turn in sorted(int(name.removeprefix("turn=")) for name in names if name.startswith("turn=")):
+        slices = spark.read.schema(records.schema).parquet(f"{folder}/turn={turn}")
+        yield slices.repartition("msg_key").sortWithinPartitions(*order)
+
+
 def _from_kafka(records: DataFrame) -> DataFrame:
     return records.select(*_KAFKA_COLUMNS).toDF(*MESSAGE.names)
 
@@ -156,6 +180,9 @@ class FolderTopic(Topic):
         messages.select(*MESSAGE.names).write.parquet(draft)
         self.receive(draft)
 
+    def unlimited(self) -> FolderTopic:
+        return replace(self, max_files_per_batch=None)
+
     def receive(self, folder: str) -> None:
         """Move a finished folder of messages into the topic, so that readers get all of them at once."""
         Files(self.spark, self.path).move(folder, f"{self.path}/messages-{uuid4().hex}")

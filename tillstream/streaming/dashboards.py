@@ -16,7 +16,7 @@ from tillstream.schemas import INSTANT, INT, LONG, TEXT, WINDOW_AMOUNT, WINDOW_C
 from tillstream.sources.topics import Topic
 from tillstream.streaming.runner import SALES_TRIGGER, BatchWriter, Reporter, log_report, start_stream, upsert_into
 from tillstream.streaming.tuning import State
-from tillstream.tables import Table, TableSpec
+from tillstream.tables import Partitioning, Table, TableSpec
 from tillstream.workspace import cached
 
 CITY_SALES = TableSpec(
@@ -26,18 +26,21 @@ CITY_SALES = TableSpec(
         nullable=("city",),
     ),
     key=("window_start", "city"),
+    partitioning=Partitioning.by_days("window_start"),
 )
 
 TOP_PRODUCTS = TableSpec(
     "top_products",
     record({"window_start": INSTANT, "place": INT, "product_id": LONG, "items_count": LONG, "revenue": WINDOW_AMOUNT}),
     key=("window_start", "place"),
+    partitioning=Partitioning.by_days("window_start", 32),
 )
 
 TOPIC_HEALTH = TableSpec(
     "topic_health",
     record({"minute_start": INSTANT, "category": TEXT, "messages": LONG, "value_bytes": LONG, "late_messages": LONG}),
     key=("minute_start", "category"),
+    partitioning=Partitioning.by_days("minute_start", 8),
 )
 
 
@@ -54,7 +57,7 @@ def start_city_sales(
 ) -> StreamingQuery:
     """Keep sales per city over a sliding window current. Sales without a city are a group of their own."""
     figures = [F.count("*").alias("sale_count"), metrics.items_count(), metrics.revenue()]
-    sales = decoding.sales(source.read_stream(), ["city"])
+    sales = decoding.sales(source.unlimited().read_stream(), ["city"])
     return start_stream(
         by_window(sales, figures, keys=["city"], size=window, slide=slide, lateness=lateness),
         upsert_into(target),
@@ -79,7 +82,7 @@ def start_top_products(
     report: Reporter = log_report,
 ) -> StreamingQuery:
     """Keep a leaderboard of each window's products with the most revenue, ties going to the lowest id."""
-    sales = decoding.sales(source.read_stream(), ["product_id"]).where("product_id IS NOT NULL")
+    sales = decoding.sales(source.unlimited().read_stream(), ["product_id"]).where("product_id IS NOT NULL")
     figures = [metrics.items_count(), metrics.revenue()]
     return start_stream(
         by_window(sales, figures, keys=["product_id"], size=window, lateness=lateness).drop("window_end"),

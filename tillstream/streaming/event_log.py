@@ -30,7 +30,7 @@ def start_event_log(
     """
     quarantine = quarantine or open_table(source.spark, checkpoint, EVENT_LOG_QUARANTINE)
     return start_stream(
-        decoding.triage(source.read_stream()).where(rules.is_loggable()),
+        decoding.triage(source.read_stream(), target.refuses).where(rules.is_loggable()),
         land_into(target, quarantine),
         job="event_log",
         checkpoint=checkpoint,

@@ -2,32 +2,41 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions import metrics, utc
 from tillstream.operators import decoding, windows
 from tillstream.operators.dedup import lowest_position
-from tillstream.operators.joins import lookup
-from tillstream.schemas import EVENT_COLUMNS, POSITION_COLUMNS, SALES_FIGURES, WINDOW, record
+from tillstream.schemas import EVENT_COLUMNS, INSTANT, POSITION, POSITION_COLUMNS, SALES_FIGURES, TEXT, WINDOW, record
 from tillstream.sources.topics import Topic
 from tillstream.streaming.runner import BACKLOG, Reporter, log_report, start_stream
-from tillstream.tables import REMOVED, Table, TableSpec, open_table
+from tillstream.streaming.tuning import State
+from tillstream.tables import REMOVED, Partitioning, Table, TableSpec, open_table
 from tillstream.tables.specs import MINUTE_SALES
 from tillstream.workspace import cached
 
 EXACT_MINUTE_SALES = replace(MINUTE_SALES, name="minute_sales_exact")
 
-_COUNTED_FIELDS = ("event_id", "order_id", "quantity", "line_total", "event_time")
+_COUNTED_FIELDS = ("order_id", "quantity", "line_total", "event_time")
 
-# The copy of each sale that counts. It is the job's memory, so it lives in the checkpoint folder.
+# The job's memory, kept in its checkpoint folder: for each minute that has a copy of an event, the copy that
+# counts. A better copy or a replay only adds rows, and the one with the lowest position is then in force.
 _COUNTED_SALES = TableSpec(
     "counted_sales",
-    record({**{name: EVENT_COLUMNS[name] for name in _COUNTED_FIELDS}, **POSITION_COLUMNS}, nullable=("order_id",)),
-    key=("event_id",),
+    record(
+        {
+            "minute": INSTANT,
+            "event_id": TEXT,
+            **POSITION_COLUMNS,
+            **{name: EVENT_COLUMNS[name] for name in _COUNTED_FIELDS},
+        },
+        nullable=("order_id",),
+    ),
+    partitioning=Partitioning.by_days("minute"),
 )
 
 
@@ -38,47 +47,36 @@ def start_exact_rebuild(
 
     Of the sales that share an event id, the one at the lowest position counts, however far apart they
     lie. It may come in a later batch than a copy it displaces, so the minutes of both are totalled
-    again, and a minute that is left without sales is removed.
+    again, and a minute that is left without sales is removed. Spark's state store finds each id's earlier
+    copies, and a batch reads only the days of the minutes that it touches.
     """
-    rebuild = _Rebuild(target.create(), open_table(source.spark, checkpoint, _COUNTED_SALES))
+    mart, counted = target.create(), open_table(source.spark, checkpoint, _COUNTED_SALES)
+
+    def write(claims: DataFrame, batch_id: int) -> dict[str, int]:
+        with cached(claims) as batch, cached(batch.frame.select("minute").distinct()) as touched:
+            counted.append(batch.frame)
+            in_force = lowest_position(counted.read_matching(touched, "minute"), ["minute", "event_id"])
+            totals = windows.exact_sales(in_force.where(F.col("minute") == _minute()))
+            return {"upserted": mart.upsert(_or_removed(touched.frame.toDF("window_start"), totals), batch_id)}
+
     sales = decoding.with_canonical_id(decoding.sales(source.read_stream(), ["order_id"]))
+    events = sales.groupBy("event_id").agg(
+        F.min(F.struct(*POSITION, *_COUNTED_FIELDS)).alias("counting"), F.collect_set(_minute()).alias("minutes")
+    )
     return start_stream(
-        sales.select(*_COUNTED_SALES.schema.names),
-        rebuild.write,
+        events.select(F.explode("minutes").alias("minute"), "event_id", "counting.*"),
+        write,
         job="exact_rebuild",
         checkpoint=checkpoint,
         trigger=trigger,
+        mode="update",
+        state=State.PER_KEY,
         report=report,
     )
 
 
-@dataclass(frozen=True)
-class _Rebuild:
-    mart: Table
-    counted: Table
-
-    def write(self, sales: DataFrame, batch_id: int) -> dict[str, int]:
-        count = self._count_more if batch_id else self._count_first
-        return {"upserted": count(sales, batch_id)}
-
-    def _count_first(self, sales: DataFrame, batch_id: int) -> int:
-        self.counted.replace(lowest_position(sales))
-        return self.mart.upsert(windows.exact_sales(self.counted.read()), batch_id)
-
-    def _count_more(self, sales: DataFrame, batch_id: int) -> int:
-        """Let the batch's sales compete with the counted copies, and total the minutes of both again."""
-        minute = utc.floor_to("event_time", utc.MINUTE).alias("window_start")
-        with cached(lowest_position(sales)) as batch:
-            rivals = batch.frame.unionByName(self.counted.read_matching(batch, "event_id"))
-            winners = lowest_position(rivals)
-            unchallenged = self.counted.read().join(batch.for_join("event_id"), "event_id", "left_anti")
-            counting = unchallenged.unionByName(winners).select("*", minute)
-            with cached(rivals.select(minute).distinct()) as touched:
-                totals = windows.exact_sales(lookup(counting, touched, ["window_start"]))
-                # The mart goes first: a replay must still find the displaced copies to know their minutes.
-                written = self.mart.upsert(_or_removed(touched.frame, totals), batch_id)
-            self.counted.upsert(winners)
-        return written
+def _minute() -> Column:
+    return utc.floor_to("event_time", utc.MINUTE)
 
 
 def _or_removed(minutes: DataFrame, totals: DataFrame) -> DataFrame:

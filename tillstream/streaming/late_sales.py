@@ -17,13 +17,16 @@ from tillstream.schemas import INSTANT, LINE_AMOUNT, LONG, POSITION, POSITION_CO
 from tillstream.sources.deliveries import DELIVERY_PERIOD
 from tillstream.sources.topics import Topic
 from tillstream.streaming.runner import BACKLOG, Reporter, log_report, start_stream
-from tillstream.tables import Table, TableSpec, open_table
+from tillstream.tables import Partitioning, Table, TableSpec, open_table
 from tillstream.workspace import Measured, cached, materialize
 
 _SALE = {**POSITION_COLUMNS, "event_id": TEXT, "event_time": INSTANT, "line_total": LINE_AMOUNT}
 
 LATE_SALES = TableSpec(
-    "late_sales", record({**_SALE, "window_start": INSTANT, "cutoff": INSTANT, "copies": LONG}), key=POSITION
+    "late_sales",
+    record({**_SALE, "window_start": INSTANT, "cutoff": INSTANT, "copies": LONG}),
+    key=POSITION,
+    partitioning=Partitioning.by_serial("kafka_offset"),
 )
 
 # The job's memory, kept in its checkpoint folder: the newest sale of each delivery so far.
@@ -56,7 +59,7 @@ def start_late_sales(
             newest_sales.replace(seen.groupBy("delivery").agg(F.max("newest").alias("newest")))
             return {"dropped": target.upsert(_dropped(batch.frame, _cutoffs(newest_sales.read(), lateness)), batch_id)}
 
-    stream = decoding.sales(source.read_stream()).select(
+    stream = decoding.sales(source.unlimited().read_stream()).select(
         *_SALE,
         utc.floor_to("event_time", utc.MINUTE).alias("window_start"),
         utc.period_number("kafka_timestamp", DELIVERY_PERIOD).alias("delivery"),
@@ -70,5 +73,6 @@ def _cutoffs(newest_sales: DataFrame, lateness: timedelta) -> Measured:
 
 
 def _dropped(sales: DataFrame, cutoffs: Measured) -> DataFrame:
-    too_late = lookup(sales, cutoffs, ["delivery"]).where(utc.shifted("window_start", utc.MINUTE) <= F.col("cutoff"))
+    with_cutoff = lookup(sales, cutoffs, ["delivery"], keys_from=sales)
+    too_late = with_cutoff.where(utc.shifted("window_start", utc.MINUTE) <= F.col("cutoff"))
     return too_late.groupBy(*_SALE, "window_start", "cutoff").agg(F.count("*").alias("copies"))

@@ -15,7 +15,7 @@ from tillstream.operators import decoding
 from tillstream.schemas import INSTANT, LONG, TEXT, record
 from tillstream.sources.topics import Topic
 from tillstream.streaming.runner import EVENT_TRIGGER, Reporter, log_report, start_stream
-from tillstream.tables import Table, TableSpec
+from tillstream.tables import Partitioning, Table, TableSpec
 from tillstream.workspace import cached
 
 _TIMES = ("first_event_time", "last_event_time", "paid_at")
@@ -24,6 +24,7 @@ ORDER_STATE = TableSpec(
     "order_state",
     record({"order_id": LONG, "status": TEXT, "customer_id": LONG, **dict.fromkeys(_TIMES, INSTANT)}, ("paid_at",)),
     key=("order_id",),
+    partitioning=Partitioning.by_id("order_id"),
 )
 _COLUMNS = ORDER_STATE.schema.names
 

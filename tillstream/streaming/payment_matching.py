@@ -20,21 +20,27 @@ from tillstream.operators.joins import lookup
 from tillstream.schemas import INSTANT, LONG, TEXT, record
 from tillstream.sources.topics import Topic
 from tillstream.streaming.runner import EVENT_TRIGGER, Reporter, log_report, start_stream
-from tillstream.tables import Table, TableSpec, open_table
+from tillstream.tables import Partitioning, Table, TableSpec, open_table
 from tillstream.workspace import Measured, cached
 
 PAYMENT_MATCHES = TableSpec(
     "payment_matches",
     record({"order_id": LONG, "created_at": INSTANT, "paid_at": INSTANT, "outcome": TEXT}, nullable=("paid_at",)),
     key=("order_id",),
+    partitioning=Partitioning.by_id("order_id"),
 )
 
 # The job's memory, kept in its checkpoint folder. Every payment time stays, because an earlier
 # creation may yet arrive and make another payment the first. Only minima and maxima are taken from
 # these tables, so the rows that a replay adds do no harm.
-_PAYMENTS = TableSpec("payment_times", record({"order_id": LONG, "paid_at": INSTANT}))
+_PAYMENTS = TableSpec(
+    "payment_times", record({"order_id": LONG, "paid_at": INSTANT}), partitioning=Partitioning.by_id("order_id")
+)
 _CLOCK = TableSpec("topic_clock", record({"sent_micros": LONG}))
 
+# The few orders that time alone can change, kept apart so that no batch has to search the settled ones.
+_WAITING = TableSpec("waiting_orders", record({"order_id": LONG, "created_at": INSTANT}))
+
 
 def start_payment_matching(
     source: Topic,
@@ -53,6 +59,7 @@ def start_payment_matching(
     matcher = _Matcher(
         matches=target.create(),
         payments=open_table(source.spark, checkpoint, _PAYMENTS),
+        waiting=open_table(source.spark, checkpoint, _WAITING),
         clock=open_table(source.spark, checkpoint, _CLOCK),
         time_to_pay=time_to_pay,
     )
@@ -74,6 +81,7 @@ def start_payment_matching(
 class _Matcher:
     matches: Table
     payments: Table
+    waiting: Table
     clock: Table
     time_to_pay: timedelta
 
@@ -93,9 +101,14 @@ class _Matcher:
             with (
                 cached(events.groupBy("order_id").agg(first_time("created").alias("created_at"))) as touched,
                 cached(self._orders_to_judge(touched, overdue)) as orders,
+                cached(self._with_first_payment(orders).withColumn("outcome", outcome)) as judged,
             ):
-                judged = self._with_first_payment(orders).withColumn("outcome", outcome)
-                return {"changed": self.matches.upsert(judged, batch_id)}
+                # The outcomes go first: until they are stored, a replay must find the expiring orders waiting.
+                changed = self.matches.upsert(judged.frame, batch_id)
+                undisturbed = self.waiting.read().join(orders.for_join("order_id"), "order_id", "left_anti")
+                newly_waiting = judged.frame.where("outcome = 'waiting'").select(*undisturbed.columns)
+                self.waiting.replace(undisturbed.union(newly_waiting))
+                return {"changed": changed}
 
     def _advance_clock(self, sent_micros: int) -> Column:
         """Record a send time if it is the newest so far, and return the newest."""
@@ -107,13 +120,12 @@ class _Matcher:
 
     def _orders_to_judge(self, touched: Measured, overdue: Column) -> DataFrame:
         """The first creation of each order that the batch has an event of, or whose time has just run out."""
-        known = self.matches.read_matching(touched, "order_id")
-        expiring = self.matches.read().where((F.col("outcome") == "waiting") & overdue)
-        creations = known.union(expiring).select("order_id", "created_at").union(touched.frame).dropna()
+        known = self.matches.read_matching(touched, "order_id").select("order_id", "created_at")
+        creations = known.union(self.waiting.read().where(overdue)).union(touched.frame).dropna()
         return creations.groupBy("order_id").agg(F.min("created_at").alias("created_at"))
 
     def _with_first_payment(self, orders: Measured) -> DataFrame:
-        payments = lookup(self.payments.read(), orders, ["order_id"])
+        payments = lookup(self.payments.read_matching(orders, "order_id"), orders, ["order_id"])
         in_time = payments.where(F.col("paid_at").between(F.col("created_at"), self._deadline))
         paid_or_not = in_time.unionByName(orders.frame, allowMissingColumns=True)
         return paid_or_not.groupBy("order_id", "created_at").agg(F.min("paid_at").alias("paid_at"))

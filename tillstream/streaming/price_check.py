@@ -13,12 +13,17 @@ from tillstream.operators.quantiles import exact_percentiles
 from tillstream.schemas import LONG, POSITION, POSITION_COLUMNS, PRICE, TEXT, record
 from tillstream.sources.topics import Topic
 from tillstream.streaming.runner import EVENT_TRIGGER, Reporter, log_report, start_stream
-from tillstream.tables import Table, TableSpec
+from tillstream.tables import Partitioning, Table, TableSpec
 from tillstream.workspace import materialize
 
 _PAYMENT = {**POSITION_COLUMNS, "event_id": TEXT, "product_id": LONG, "unit_price": PRICE}
 
-PRICE_ALERTS = TableSpec("price_alerts", record({**_PAYMENT, "usual_price": PRICE, "direction": TEXT}), key=POSITION)
+PRICE_ALERTS = TableSpec(
+    "price_alerts",
+    record({**_PAYMENT, "usual_price": PRICE, "direction": TEXT}),
+    key=POSITION,
+    partitioning=Partitioning.by_serial("kafka_offset"),
+)
 
 
 def usual_prices(events: DataFrame, min_payments: int = 3) -> DataFrame:

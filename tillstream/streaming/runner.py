@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -10,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillstream.files import Files
 from tillstream.streaming.tuning import State, stream_settings, while_starting
 from tillstream.tables import Table
 
@@ -22,6 +24,8 @@ BACKLOG = "backlog"
 EVENT_TRIGGER = "5 seconds"
 SALES_TRIGGER = "10 seconds"
 
+_WATCH_SECONDS = 1
+
 
 @dataclass(frozen=True)
 class BatchReport:
@@ -47,6 +51,12 @@ def upsert_into(table: Table) -> BatchWriter:
     return lambda batch, batch_id: {"upserted": table.upsert(batch, batch_id)}
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str | None:
+    """The id that Spark gave the checkpoint at its first start. Batch ids are unique only together with it."""
+    files, metadata = Files(spark, checkpoint), f"{checkpoint}/metadata"
+    return json.loads(files.read_text(metadata))["id"] if files.exists(metadata) else None
+
+
 def start_stream(
     stream: DataFrame,
     write: BatchWriter,
@@ -89,6 +99,19 @@ def _launch(
         return writer.start()
 
 
+def run_side_by_side(*starts: Callable[[], StreamingQuery]) -> None:
+    """Run streams until all have ended. If one fails, stop the others and raise its error."""
+    running: list[StreamingQuery] = []
+    try:
+        for start in starts:
+            running.append(start())
+        while running:
+            running = [stream for stream in running if not stream.awaitTermination(_WATCH_SECONDS)]
+    finally:
+        for stream in running:
+            stream.stop()
+
+
 def run_to_end(start: Callable[[], StreamingQuery], restarts: int = 2) -> None:
     """Run a stream until it stops by itself. After a failure, start it again from its checkpoint."""
     for restarts_left in range(restarts, -1, -1):

@@ -17,10 +17,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.functions import metrics, utc
 from tillstream.functions.lifecycle import has_status
 from tillstream.operators import decoding
-from tillstream.schemas import INSTANT, LONG, TOTAL_AMOUNT, record
+from tillstream.schemas import INSTANT, LONG, TEXT, TOTAL_AMOUNT, record
 from tillstream.sources.topics import Topic
-from tillstream.streaming.runner import EVENT_TRIGGER, Reporter, log_report, start_stream
-from tillstream.tables import REMOVED, Table, TableSpec
+from tillstream.streaming.runner import EVENT_TRIGGER, Reporter, log_report, start_stream, stream_id
+from tillstream.tables import REMOVED, Partitioning, Table, TableSpec
 from tillstream.workspace import cached
 
 CUSTOMER_SESSIONS = TableSpec(
@@ -32,10 +32,12 @@ CUSTOMER_SESSIONS = TableSpec(
             "session_end": INSTANT,
             "event_count": LONG,
             "paid_amount": TOTAL_AMOUNT,
+            "stream_id": TEXT,
             "spark_batch_id": LONG,
         }
     ),
     key=("customer_id", "session_start"),
+    partitioning=Partitioning.by_id("customer_id"),
 )
 
 
@@ -51,9 +53,12 @@ def start_customer_sessions(
     """Keep all sessions current, open ones included. A silence longer than ``gap`` ends a session.
 
     A late event can join two sessions, and the later one's row then goes. A replayed batch is
-    recognised by its id in the table, so the table and the checkpoint belong together.
+    recognised by its id in the table, so the table and the checkpoint belong together. Any other
+    checkpoint would count the events again, and is refused with a ``ValueError``.
     """
-    target.create()
+    written = target.create().read().select("stream_id").first()
+    if written and written.stream_id != stream_id(source.spark, checkpoint):
+        raise ValueError(f"{target.spec.name} was not filled from {checkpoint}; use its own checkpoint or a new table")
 
     def write(events: DataFrame, batch_id: int) -> dict[str, int]:
         with cached(_spans(events, gap)) as spans:
@@ -61,6 +66,7 @@ def start_customer_sessions(
                 return {"changed": 0}
             stored = target.read_matching(spans, "customer_id")
             pieces = stored.unionByName(spans.frame, allowMissingColumns=True)
+            pieces = pieces.withColumn("stream_id", F.lit(stream_id(source.spark, checkpoint)))
             return {"changed": target.upsert(_changed_sessions(pieces, gap, batch_id), batch_id)}
 
     events = decoding.storable_events(source.read_stream(), ["created", "paid"])

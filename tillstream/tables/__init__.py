@@ -1,9 +1,19 @@
 """Tables with declared schemas and keys, kept in a folder or in a database."""
 
-from tillstream.tables.base import REMOVED, Table, TableSpec
+from tillstream.tables.base import REMOVED, Partitioning, Table, TableSpec
 from tillstream.tables.database import Database
 from tillstream.tables.folder import FolderTable
 from tillstream.tables.jdbc import JdbcTable
 from tillstream.tables.store import Store, open_table
 
-__all__ = ["REMOVED", "Database", "FolderTable", "JdbcTable", "Store", "Table", "TableSpec", "open_table"]
+__all__ = [
+    "REMOVED",
+    "Database",
+    "FolderTable",
+    "JdbcTable",
+    "Partitioning",
+    "Store",
+    "Table",
+    "TableSpec",
+    "open_table",
+]

@@ -7,10 +7,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillstream.operators.dedup import without_stored
 from tillstream.workspace import Measured
 
 # An optional boolean column of the rows given to ``upsert``: where it is true, the key is deleted.
@@ -21,6 +22,45 @@ BATCH_ID = "spark_batch_id"
 # The batch id of rows that no stream wrote. Streams number their batches from 0.
 NO_BATCH = -1
 
+# Partition numbers wrap around here, which bounds every list of them.
+_MOST_PARTITIONS = 16_384
+
+
+@dataclass(frozen=True)
+class Partitioning:
+    """How a folder table is split: into ranges of ``width`` numbers, or seconds, of ``column``; or not at all."""
+
+    column: str | None = None
+    width: int = 1
+
+    @classmethod
+    def by_days(cls, column: str, days: int = 1) -> Partitioning:
+        return cls(column, days * 24 * 3600)
+
+    @classmethod
+    def by_id(cls, column: str) -> Partitioning:
+        """Ids that are handed out in sequence are mostly active together, and then share few partitions."""
+        return cls(column, 1 << 18)
+
+    @classmethod
+    def by_serial(cls, column: str) -> Partitioning:
+        """All appends go to the newest partitions."""
+        return cls(column, 1 << 24)
+
+    @property
+    def number(self) -> Column:
+        return F.expr(f"bigint({self.column or 0})")
+
+    @property
+    def name(self) -> Column:
+        """The partition of a row."""
+        return F.pmod(F.call_function("div", self.number, F.lit(self.width)), F.lit(_MOST_PARTITIONS)).cast("string")
+
+    def names_between(self, first: int, last: int) -> set[str]:
+        """The partitions of the numbers from ``first`` to ``last``."""
+        low, high = (abs(number) // self.width * (-1 if number < 0 else 1) for number in (first, last))
+        return {str(step % _MOST_PARTITIONS) for step in range(low, high + 1)[:_MOST_PARTITIONS]}
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -29,7 +69,7 @@ class TableSpec:
     ``key`` identifies a row and ``also_unique`` is an independent second key. The table itself fills
     in ``serial`` (a unique number), ``load_time`` and, if the schema has it, ``spark_batch_id``.
     ``checks`` maps a column to the comparison it must meet, and ``uuids`` lists the UUID columns.
-    ``sort_by`` is what readers filter on, if that is not the key. Merged files are kept in its order.
+    In a folder, the table is split by ``partitioning``, and sorted by ``sort_by`` for looking up single values.
     """
 
     name: str
@@ -40,6 +80,7 @@ class TableSpec:
     load_time: str | None = None
     checks: Mapping[str, str] = field(default_factory=dict)
     uuids: tuple[str, ...] = ()
+    partitioning: Partitioning = Partitioning()
     sort_by: tuple[str, ...] = ()
 
     @property
@@ -64,7 +105,7 @@ class Table(ABC):
 
     @abstractmethod
     def read_matching(self, wanted: Measured, column: str) -> DataFrame:
-        """The current rows whose ``column``, which must be part of the key, has a value found in ``wanted``."""
+        """The current rows whose ``column`` has a value found in ``wanted``."""
 
     @abstractmethod
     def append(self, rows: DataFrame, batch_id: int = NO_BATCH) -> int:
@@ -86,6 +127,18 @@ class Table(ABC):
     def replace(self, rows: DataFrame, batch_id: int = NO_BATCH) -> int:
         """Make ``rows`` the table's whole content."""
 
+    @abstractmethod
+    def stored_near(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Parts of the stored positions and of the stored keys that hold all those which ``rows`` has too."""
+
+    def not_stored(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key and position are both absent from the table. ``rows`` is read more than once."""
+        return without_stored(rows, *self.stored_near(rows), self.spec.key)
+
+    def refuses(self, text: Column) -> Column:
+        """Whether the table cannot hold this text unchanged. Never null."""
+        return F.lit(False)
+
     def check_unique_keys(self) -> None:
         """Raise ``ValueError`` if any key occurs twice."""
         rows = self.read()

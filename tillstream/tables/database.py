@@ -8,12 +8,17 @@ from dataclasses import dataclass, field
 from typing import Any
 from uuid import uuid4
 
+from py4j.java_gateway import is_instance_of
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from tillstream.session import is_local
 
 SCRATCH_DATABASE_SETTING = "spark.tillstream.scratchDatabase.url"
 
+# The SQL states of a transaction that lost to another writer: a key taken meanwhile, a deadlock, a lock timeout.
+_LOST_RACE_STATES = ("23505", "40001", "40P01", "40XL1")
+
 
 @dataclass(frozen=True)
 class Dialect:
@@ -23,7 +28,10 @@ class Dialect:
     types: Mapping[str, str]
     uuid: str
     staged_nullable_text: str
+    now: str
+    has_on_conflict: bool = False
     stores_nul_characters: bool = True
+    longest_text: int | None = None
 
 
 DIALECTS = {
@@ -32,6 +40,8 @@ DIALECTS = {
         {"string": "TEXT", "binary": "BYTEA", "timestamp": "TIMESTAMPTZ", "double": "DOUBLE PRECISION"},
         uuid="UUID",
         staged_nullable_text="TEXT",
+        now="NOW()",
+        has_on_conflict=True,
         stores_nul_characters=False,
     ),
     # Spark sends null text to Derby as a CLOB, which a VARCHAR column refuses.
@@ -40,6 +50,8 @@ DIALECTS = {
         {"string": "VARCHAR(32672)", "binary": "BLOB"},
         uuid="VARCHAR(36)",
         staged_nullable_text="CLOB",
+        now="CURRENT_TIMESTAMP",
+        longest_text=32_672,
     ),
 }
 
@@ -75,10 +87,20 @@ class Database:
             stored_name = name.upper() if catalog.storesUpperCaseIdentifiers() else name.lower()
             return catalog.getTables(None, connection.getSchema(), stored_name, None).next()
 
-    def execute(self, spark: SparkSession, statements: Sequence[str]) -> list[int]:
-        """Run statements in one transaction, and return the number of rows that each one changed."""
-        with self._transaction(spark) as connection, closing(connection.createStatement()) as runner:
-            return [runner.executeLargeUpdate(statement) for statement in statements]
+    def execute(self, spark: SparkSession, statements: Sequence[str], retries: int = 0) -> list[int]:
+        """Run statements in one transaction, and return the number of rows that each one changed.
+
+        A transaction that loses a race with another writer is run again, up to ``retries`` times.
+        """
+        try:
+            with self._transaction(spark) as connection, closing(connection.createStatement()) as runner:
+                return [runner.executeLargeUpdate(statement) for statement in statements]
+        except Py4JJavaError as error:
+            cause = error.java_exception
+            from_database = is_instance_of(spark.sparkContext._gateway, cause, "java.sql.SQLException")
+            if not (retries and from_database and cause.getSQLState() in _LOST_RACE_STATES):
+                raise
+        return self.execute(spark, statements, retries - 1)
 
     @contextmanager
     def _transaction(self, spark: SparkSession) -> Iterator[Any]:

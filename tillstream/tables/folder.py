@@ -1,8 +1,7 @@
-"""A table kept as Parquet files in a folder.
+"""A table kept as partitioned Parquet in a folder.
 
-Every write is one Spark job into a new subfolder of ``data``, followed by a new manifest. It costs
-as much as its own rows, however large the table is: an upsert is stored as a set of changes, which
-``read`` lays over the older rows with an anti join.
+Every write is one Spark job into a new subfolder of ``data``, followed by a new marker. An append adds
+files to its partitions, and an upsert rewrites the partitions that it touches. Reading is a plain scan.
 """
 
 from __future__ import annotations
@@ -10,47 +9,40 @@ from __future__ import annotations
 import dataclasses
 import time
 from collections import deque
-from collections.abc import Callable
-from typing import NamedTuple
+from collections.abc import Collection
+from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillstream.files import Files, OwnFolders
 from tillstream.operators.dedup import lowest_position, unseen
 from tillstream.operators.joins import join_on
 from tillstream.session import shuffle_partitions
 from tillstream.tables.base import NO_BATCH, REMOVED, Table, TableSpec, stamp
-from tillstream.tables.manifest import Manifest, ManifestFolder, Part
-from tillstream.workspace import Measured
+from tillstream.tables.marker import Marker, Markers
+from tillstream.tables.stored_keys import StoredKeys
+from tillstream.workspace import Measured, cached
 
-# A stream adds a part per batch. Beyond this many, the newest are merged.
-MAX_PARTS = 24
+# A stream adds a folder per batch. Once a partition has this many small ones, they are written as one.
+MAX_SMALL_FOLDERS = 24
+_SMALL_FOLDER_BYTES = 64 * 1024 * 1024
 
-# How long readers may go on using a part after it has left the table.
-RETENTION_SECONDS = 24 * 3600
+# How long readers may go on using a folder after it has left the table.
+RETENTION_SECONDS = 3600
 
-# Changes are folded into the base rows once they have grown to this share of them.
-_COMPACTION_SHARE = 0.25
+_PARTITION = "part"
 
-# Each changed row carries the version of the table that it was written for.
-_VERSION = "_version"
-_CHANGE_MARKS = (T.StructField(REMOVED, T.BooleanType()), T.StructField(_VERSION, T.LongType()))
-
-# The manifest says that a folder is complete, so it needs no marker of its own.
+# The marker says that a folder is complete, so the folder need not.
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+# A reader skips whole pages by their least and greatest value, so small pages make for cheap lookups.
+_SORTED_WRITE_OPTIONS = {**_WRITE_OPTIONS, "parquet.page.row.count.limit": "500", "parquet.enable.dictionary": "false"}
+
 # The bits of ``monotonically_increasing_id`` that count the rows within a task.
 _ROW_IN_TASK_BITS = 2**33 - 1
 
 
-class _Written(NamedTuple):
-    parts: tuple[Part, ...]
-    rows: int
-    last_serial: int | None
-
-
 class FolderTable(Table):
     """A table in the folder ``path``. It takes one writer at a time, and any number of readers."""
 
@@ -58,60 +50,107 @@ class FolderTable(Table):
         super().__init__(spark, spec)
         self.path = path.rstrip("/")
         self._files = OwnFolders(spark, f"{self.path}/data")
-        self._manifests = ManifestFolder(self._files, f"{self.path}/_manifests")
-        self._change_schema = T.StructType([*spec.schema, *_CHANGE_MARKS])
+        self._markers = Markers(spark, f"{self.path}/_markers")
         self._retired: deque[tuple[float, str]] = deque()
 
     @property
     def version(self) -> int:
         """Rises with every write that changes the table; -1 while the table is absent."""
-        return self._manifests.latest().version
+        return self._markers.current().version
 
     def create(self) -> FolderTable:
         if self.version < 0:
-            self._publish(Manifest())
+            if self._files.names(f"{self.path}/data"):
+                raise ValueError(f"{self.path} holds data but no marker, so it is not a table that can be opened")
+            self._markers.publish(Marker(version=0))
         return self
 
     def create_from(self, parquet_path: str) -> FolderTable:
         """If the table is absent, create it as a copy of existing Parquet data.
 
-        No data moves: the files are read where they lie and are never changed, so they must stay.
+        The files are never changed. They are read where they lie, and so must stay, until the first
+        upsert or ``compact`` has dealt their rows to the table's partitions.
         """
         if self.version < 0:
-            files = Files(self.spark, parquet_path)
-            original = Part(files.absolute(parquet_path), files.size(parquet_path))
-            self._publish(Manifest(), base=(original,), last_serial=None)
+            original = Files(self.spark, parquet_path).absolute(parquet_path)
+            self._markers.publish(Marker(version=0, original=original, last_serial=None))
         return self
 
     def read(self) -> DataFrame:
-        return self._rows(self._manifests.latest())
+        return self._rows(self._markers.current())
 
     def read_matching(self, wanted: Measured, column: str) -> DataFrame:
-        """The parts are narrowed before they are overlaid, so a small batch never shuffles a large table."""
-        return self._rows(self._manifests.latest(), lambda rows: rows.join(wanted.for_join(column), column, "semi"))
+        rows = self.read_partitions_of(wanted.frame) if column == self.spec.partitioning.column else self.read()
+        return rows.join(wanted.for_join(column), column, "left_semi").select(*self.spec.schema.names)
+
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The partitions that ``rows`` would fall into, from their least value of the partitioning column on."""
+        current, partitioning = self._markers.current(), self.spec.partitioning
+        if current.is_empty:
+            return self._rows(current)
+        partitions, least = rows.agg(F.collect_set(partitioning.name), F.min(partitioning.number)).first()
+        column = self.spec.schema[partitioning.column]
+        return self._rows(current, partitions).where(F.col(column.name) >= F.lit(least).cast(column.dataType))
+
+    def read_added(self, after_serial: int) -> DataFrame:
+        """The rows with a greater serial number, from just the partitions that can hold them."""
+        current = self._markers.current()
+        partitions = self.spec.partitioning.names_between(after_serial, current.last_serial or after_serial)
+        return self._rows(current, partitions).where(F.col(self.spec.serial) > after_serial)
 
     def append(self, rows: DataFrame, batch_id: int = NO_BATCH) -> int:
-        return self._add(self._manifests.latest(), rows, batch_id, replacing=False)
+        current = self._markers.current()
+        written = self._commit(current, _without_removals(self._stamped(current, rows, batch_id)))
+        self._merge_small_folders(current)
+        return written
+
+    def stored_near(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return self._stored_keys.near(rows)
+
+    def new_rows(self, rows: DataFrame) -> DataFrame:
+        """What ``insert_new`` would add."""
+        if self._markers.current().is_empty:
+            return lowest_position(rows, self.spec.key)
+        positions, keys = self.stored_near(rows)
+        return unseen(rows, positions, self.spec.key, stored_keys=keys)
+
+    def not_stored(self, rows: DataFrame) -> DataFrame:
+        return rows if self._markers.current().is_empty else super().not_stored(rows)
 
     def insert_new(self, rows: DataFrame, batch_id: int = NO_BATCH) -> int:
-        current, key = self._manifests.latest(), self.spec.key
-        new_rows = unseen(rows, self._rows(current), key) if current.parts else lowest_position(rows, key)
-        return self._add(current, new_rows, batch_id, replacing=False)
+        self._stored_keys.catch_up_if_due()
+        return self.append(self.new_rows(rows), batch_id)
 
     def upsert(self, rows: DataFrame, batch_id: int = NO_BATCH) -> int:
-        current = self._manifests.latest()
-        return self._add(current, rows, batch_id, replacing=bool(current.parts))
+        current, key = self._markers.current(), self.spec.key
+        if current.is_empty:
+            return self.append(rows, batch_id)
+        partitioning, nulls_match = self.spec.partitioning, any(self.spec.schema[name].nullable for name in key)
+        with cached(self._stamped(current, rows, batch_id), partitions=F.collect_set(partitioning.name)) as changes:
+            if not changes.rows:
+                return 0
+            touched = changes.figures["partitions"]
+            if partitioning.column not in (None, *key):
+                displaced = join_on(self._rows(current), changes.for_join(*key), key, "left_semi", nulls_match)
+                touched = displaced.agg(F.collect_set(partitioning.name)).first()[0]
+            staying = join_on(self._rows(current, touched), changes.for_join(*key), key, "left_anti", nulls_match)
+            merged = staying.unionByName(_without_removals(changes.frame))
+            self._commit(dataclasses.replace(current, original=None), merged, replaced=current.folders(touched))
+        return changes.rows
 
     def replace(self, rows: DataFrame, batch_id: int = NO_BATCH) -> int:
-        current = self._manifests.latest()
-        written = self._write(_without_removals(self._stamped(current, rows, batch_id)))
-        self._publish(current, base=written.parts, changes=(), last_serial=written.last_serial)
-        return written.rows
+        current = self._markers.current()
+        stamped = _without_removals(self._stamped(current, rows, batch_id))
+        return self._commit(dataclasses.replace(current, original=None), stamped, replaced=current.folders())
 
     def compact(self) -> None:
-        """Rewrite the table as one part, which then reads as plain Parquet with nothing to overlay."""
-        current = self._manifests.latest()
-        self._publish(current, base=self._write(self._sorted(self._rows(current))).parts, changes=())
+        """Rewrite each partition that lies in several folders, and bring the list of stored ids up to date."""
+        current = self._markers.current()
+        scattered = [name for name, folders in current.partitions.items() if len(folders) > 1 or current.original]
+        if scattered or current.original:
+            rows = self._rows(current, scattered)
+            self._commit(dataclasses.replace(current, original=None), rows, current.folders(scattered), same_rows=True)
+        self._stored_keys.rebuild()
 
     def unused_folders(self) -> list[str]:
         """Data folders outside the current version.
@@ -119,53 +158,26 @@ class FolderTable(Table):
         A writer clears away only what it wrote itself, so those of earlier runs are listed here for
         an operator to remove while no job is using the table.
         """
-        in_use = {part.location for part in self._manifests.latest().parts}
-        return [self._folder(name) for name in self._files.names(f"{self.path}/data") if name not in in_use]
-
-    # Reading
-
-    def _rows(self, manifest: Manifest, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        schema, key = self.spec.schema, self.spec.key
-        base = narrow(self._scan(manifest.base, schema))
-        if not manifest.changes:
-            return base.select(*schema.names)
-        changes = narrow(self._scan(manifest.changes, self._change_schema))
-        has_null_keys = any(schema[name].nullable for name in key)
-        untouched = join_on(base, changes.select(*key), key, "left_anti", nulls_match=has_null_keys)
-        changed = _without_removals(self._newest(changes) if len(manifest.changes) > 1 else changes)
-        return untouched.select(*schema.names).union(changed.select(*schema.names))
-
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        """The last change of each key. A key has at most one row in each part."""
-        newest_first = Window.partitionBy(*self.spec.key).orderBy(F.desc(_VERSION))
-        return changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
-
-    def _scan(self, parts: tuple[Part, ...], schema: T.StructType) -> DataFrame:
-        if not parts:
-            nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in schema]
+        in_use, data = set(self._markers.current().folders()), f"{self.path}/data"
+        names = self._files.names
+        folders = [f"{write}/{partition}" for write in names(data) for partition in names(f"{data}/{write}")]
+        return [f"{data}/{folder}" for folder in folders if folder not in in_use]
+
+    @cached_property
+    def _stored_keys(self) -> StoredKeys:
+        return StoredKeys(self, lambda spec: FolderTable(self.spark, f"{self.path}/{spec.name}", spec))
+
+    def _rows(self, marker: Marker, partitions: Collection[str] | None = None) -> DataFrame:
+        return self._scan(marker.folders(partitions), marker.original)
+
+    def _scan(self, folders: Collection[str], original: str | None = None) -> DataFrame:
+        paths = [f"{self.path}/data/{folder}" for folder in folders] + ([original] if original else [])
+        if not paths:
+            nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in self.spec.schema]
             return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
-        return self.spark.read.schema(schema).parquet(*(self._folder(part.location) for part in parts))
-
-    def _folder(self, location: str) -> str:
-        return location if "/" in location else f"{self.path}/data/{location}"
-
-    # Writing
-
-    def _add(self, current: Manifest, rows: DataFrame, batch_id: int, replacing: bool) -> int:
-        """Add rows to the base, or to the changes if they may replace a stored row or follow its removal."""
-        stamped = self._stamped(current, rows, batch_id)
-        base, changes = current.base, current.changes
-        if replacing or changes:
-            written = self._write(stamped.withColumn(_VERSION, F.lit(current.version + 1).cast("long")))
-            changes += written.parts
-        else:
-            written = self._write(_without_removals(stamped))
-            base += written.parts
-        if written.rows:
-            self._merge_small_parts(self._publish(current, base=base, changes=changes, last_serial=written.last_serial))
-        return written.rows
-
-    def _stamped(self, current: Manifest, rows: DataFrame, batch_id: int) -> DataFrame:
+        return self.spark.read.schema(self.spec.schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _stamped(self, current: Marker, rows: DataFrame, batch_id: int) -> DataFrame:
         """Stamp the rows and number them. Of n tasks each takes every n-th number, so none waits for another."""
         stamped, serial = stamp(rows, self.spec, batch_id), self.spec.serial
         if serial is None:
@@ -177,62 +189,57 @@ class FolderTable(Table):
         row_in_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_BITS)
         return stamped.coalesce(tasks).withColumn(serial, row_in_task * tasks + F.spark_partition_id() + (last + 1))
 
-    def _write(self, rows: DataFrame) -> _Written:
-        """Write rows to a new data folder, which is not yet part of the table and is dropped if empty."""
-        name, observation = self._files.new_name(), Observation()
-        figures = F.expr("count(1) AS written"), F.expr(f"max({self.spec.serial or '0L'}) AS last_serial")
-        rows.observe(observation, *figures).write.options(**_WRITE_OPTIONS).parquet(self._folder(name))
-        observed = observation.get
-        if not observed["written"]:
-            self._files.discard(name)
-            return _Written((), 0, None)
-        part = Part(name, self._files.size(self._folder(name)))
-        return _Written((part,), observed["written"], observed["last_serial"])
-
-    def _publish(self, current: Manifest, **changed) -> Manifest:
-        """Make the version after ``current`` visible, and clear away own parts that left the table long ago."""
-        following = dataclasses.replace(current, version=current.version + 1, **changed)
-        self._manifests.publish(following)
-
+    def _commit(
+        self, current: Marker, rows: DataFrame, replaced: Collection[str] | None = None, same_rows: bool = False
+    ) -> int:
+        """Write ``rows`` and publish them, in place of the ``replaced`` folders if any are given."""
+        write = self._files.new_name()
+        written, last_serial = self._write(rows, f"{self.path}/data/{write}", regroup=replaced is not None)
+        gone = set(replaced or ())
+        partitions = {name: [f for f in folders if f not in gone] for name, folders in current.partitions.items()}
+        for folder in self._files.names(f"{self.path}/data/{write}"):
+            partitions.setdefault(folder.removeprefix(f"{_PARTITION}="), []).append(f"{write}/{folder}")
+        if not written:
+            self._files.discard(write)
+        if replaced is not None and not same_rows:
+            self._stored_keys.forget()
+        if written or replaced is not None:
+            serials = [serial for serial in (current.last_serial, last_serial) if serial is not None]
+            filled = {name: folders for name, folders in partitions.items() if folders}
+            self._markers.publish(Marker(current.version + 1, filled, current.original, max(serials, default=None)))
+            self._retire(gone)
+        return written
+
+    def _write(self, rows: DataFrame, folder: str, regroup: bool) -> tuple[int, int | None]:
+        """Write a subfolder per partition, and return the number of rows and their greatest serial number."""
+        spec, observation = self.spec, Observation()
+        rows = rows.withColumn(_PARTITION, spec.partitioning.name)
+        if spec.sort_by:
+            rows = rows.orderBy(_PARTITION, *spec.sort_by)
+        elif regroup or spec.partitioning.column not in (None, spec.serial):
+            # Gives each partition few files, and still splits a huge one over many tasks.
+            rows = rows.hint("rebalance", _PARTITION)
+        rows = rows.observe(observation, F.expr("count(1) AS written"), F.expr(f"max({spec.serial or '0L'}) AS serial"))
+        options = _SORTED_WRITE_OPTIONS if spec.sort_by else _WRITE_OPTIONS
+        rows.write.options(**options).partitionBy(_PARTITION).parquet(folder)
+        return observation.get["written"], observation.get["serial"]
+
+    def _retire(self, folders: Collection[str]) -> None:
+        """Note that ``folders`` have left the table, and clear away own ones that left it long ago."""
         now = time.monotonic()
-        self._retired.extend((now, part.location) for part in current.parts if part not in following.parts)
+        self._retired.extend((now, folder) for folder in folders)
         while self._retired and now - self._retired[0][0] >= RETENTION_SECONDS:
             self._files.discard(self._retired.popleft()[1])
-        return following
-
-    def _merge_small_parts(self, current: Manifest) -> None:
-        """Keep a stream's small files from piling up."""
-        if len(current.base) > MAX_PARTS:
-            large, small = _split_off_small(current.base)
-            merged = self._write(self._sorted(self._scan(small, self.spec.schema)))
-            self._publish(current, base=large + merged.parts)
-        elif len(current.changes) > MAX_PARTS:
-            if _size(current.changes) >= _COMPACTION_SHARE * _size(current.base):
-                self.compact()
-            else:
-                large, small = _split_off_small(current.changes)
-                merged = self._write(self._newest(self._scan(small, self._change_schema)))
-                self._publish(current, changes=large + merged.parts)
-
-    def _sorted(self, rows: DataFrame) -> DataFrame:
-        """Files of even size that each cover a narrow range, so that Parquet statistics let filters skip most."""
-        order = self.spec.sort_by or self.spec.key
-        return rows.orderBy(*order) if order else rows.hint("rebalance")
+
+    def _merge_small_folders(self, before: Marker) -> None:
+        """Look at a partition each time that it has grown by ``MAX_SMALL_FOLDERS`` folders."""
+        current, small = self._markers.current(), []
+        for name, folders in current.partitions.items():
+            if len(folders) % MAX_SMALL_FOLDERS == 0 and folders != before.partitions.get(name):
+                small += [f for f in folders if self._files.size(f"{self.path}/data/{f}") < _SMALL_FOLDER_BYTES]
+        if len(small) > 1:
+            self._commit(current, self._scan(small), replaced=small, same_rows=True)
 
 
 def _without_removals(rows: DataFrame) -> DataFrame:
     return rows.where(f"NOT {REMOVED}").drop(REMOVED)
-
-
-def _size(parts: tuple[Part, ...]) -> int:
-    return sum(part.size for part in parts)
-
-
-def _split_off_small(parts: tuple[Part, ...]) -> tuple[tuple[Part, ...], tuple[Part, ...]]:
-    """Split before the oldest part that is no larger than all newer ones together.
-
-    Merging from there at least doubles that part, so a row is rewritten only a logarithmic number
-    of times over the life of the table.
-    """
-    start = next((at for at, part in enumerate(parts) if part.size <= _size(parts[at + 1 :])), len(parts) - 2)
-    return parts[:start], parts[start:]

@@ -1,5 +1,7 @@
 """The tables that the loading jobs write. Other jobs declare theirs next to their own code."""
 
+from dataclasses import replace
+
 from tillstream.functions.rules import RANGES
 from tillstream.schemas import (
     BYTES,
@@ -15,14 +17,11 @@ from tillstream.schemas import (
     WINDOW_COLUMNS,
     record,
 )
-from tillstream.tables.base import TableSpec
+from tillstream.tables.base import Partitioning, TableSpec
 
 _STORED_EVENT = {**EVENT_COLUMNS, "id": LONG, **POSITION_COLUMNS}
 LOAD_COLUMNS = {"spark_batch_id": LONG, "loaded_at": INSTANT}
 
-# The id lets events of one instant be spread over several files.
-_BY_TIME = ("event_time", "event_id")
-
 RAW_EVENTS = TableSpec(
     "raw_order_events",
     record({**_STORED_EVENT, "received_at": INSTANT}, nullable=("city",)),
@@ -32,7 +31,7 @@ RAW_EVENTS = TableSpec(
     load_time="received_at",
     checks=RANGES,
     uuids=("event_id",),
-    sort_by=_BY_TIME,
+    partitioning=Partitioning.by_serial("id"),
 )
 
 EVENT_LOG = TableSpec(
@@ -44,7 +43,7 @@ EVENT_LOG = TableSpec(
     load_time="loaded_at",
     checks=RANGES,
     uuids=("event_id",),
-    sort_by=_BY_TIME,
+    partitioning=Partitioning.by_serial("id"),
 )
 
 MINUTE_SALES = TableSpec(
@@ -52,6 +51,7 @@ MINUTE_SALES = TableSpec(
     record({**WINDOW_COLUMNS, **SALES_FIGURE_COLUMNS, **LOAD_COLUMNS}),
     key=WINDOW,
     load_time="loaded_at",
+    partitioning=Partitioning.by_days("window_start", 32),
 )
 
 QUARANTINE = TableSpec(
@@ -61,9 +61,10 @@ QUARANTINE = TableSpec(
         nullable=("field_name", "payload"),
     ),
     key=POSITION,
+    partitioning=Partitioning.by_serial("kafka_offset"),
 )
 
-EVENT_LOG_QUARANTINE = TableSpec("event_log_quarantine", QUARANTINE.schema, key=POSITION)
+EVENT_LOG_QUARANTINE = replace(QUARANTINE, name="event_log_quarantine")
 
 OFFSET_COMMITS = TableSpec(
     "offset_commits",

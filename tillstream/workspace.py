@@ -28,7 +28,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not is_local(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="tillstream-")
+        local_disk = tempfile.gettempdir()
+        folder = Files(spark, local_disk).make_temporary_folder(local_disk, "tillstream")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
