@@ -27,7 +27,7 @@ from tillstream.session import shuffle_partitions
 from tillstream.workspace import materialize_pass, run_folder
 
 
-def drop_common_lines(docs: DataFrame, min_documents: int = 10, batches: int = 4) -> DataFrame:
+def drop_common_lines(docs: DataFrame, min_documents: int = 10, batches: int = 3) -> DataFrame:
     """Remove from all of ``docs`` each line whose key at least ``min_documents`` of them hold.
 
     The corpus enters a new index in ``batches`` batches, which divides the size of each shuffle and
@@ -69,7 +69,7 @@ class LineIndex:
     repeated one.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, min_documents: int = 10, runs_per_level: int = 3):
+    def __init__(self, spark: SparkSession, folder: str, min_documents: int = 10, runs_per_level: int = 2):
         if runs_per_level < 2:
             raise ValueError("A level must hold at least two runs")
         self._spark, self._files = spark, OwnFolders(spark, f"{folder}/data")
@@ -103,7 +103,7 @@ class LineIndex:
         stay, and a text that loses all its lines becomes empty.
         """
         places = hashed.select("row_key", F.posexplode("hashes").alias("place", "line")).dropna(subset="line")
-        common = lookup(places, materialize_pass(self.common_lines()), ["line"])
+        common = lookup(places, materialize_pass(self.common_lines()), ["line"], keys_from=places)
         drops = materialize_pass(common.groupBy("row_key").agg(F.collect_set("place").alias("dropped")))
 
         rows = docs.select(F.struct("*").alias("row"), row_key()).join(drops.for_join(), "row_key", "left")
@@ -128,9 +128,17 @@ class LineIndex:
         return counts.where(F.col("documents") >= self._min_documents).select("line")
 
     def _merged(self, runs: Sequence[Run]) -> DataFrame:
+        """The summed counts. The newest runs go first, so that only their small sums are ever shuffled.
+
+        These are joins because Spark 4.1 takes a union of bucketed scans to be bucketed, and then sums each alone.
+        """
         if not runs:
             return self._spark.range(0).selectExpr("binary(NULL) AS line", "id AS documents")
-        return reduce(DataFrame.union, map(self._read, runs)).groupBy("line").agg(F.sum("documents").alias("documents"))
+        merged = self._read(runs[-1])
+        for run in reversed(runs[:-1]):
+            both = merged.join(self._read(run).toDF("line", "earlier").hint("merge"), "line", "full")
+            merged = both.selectExpr("line", "coalesce(documents, 0) + coalesce(earlier, 0) AS documents")
+        return merged
 
     def _write(self, counts: DataFrame, first: int, last: int, level: int) -> Run:
         """Write a run and then the marker that makes it count."""
