@@ -52,8 +52,8 @@ def decode_ids(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     They are bytes because a slice of a text's ids can end inside a character.
     """
 
-    @F.arrow_udf("binary", F.ArrowUDFType.SCALAR)
-    def decode(id_lists):
+    @F.arrow_udf("binary")
+    def decode(id_lists: pa.Array) -> pa.Array:
         return vocabulary.decode(id_lists)
 
     return decode(token_ids)

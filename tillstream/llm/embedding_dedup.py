@@ -153,7 +153,7 @@ def _counted(nodes: DataFrame, roots: DataFrame, min_cosine: float, block_rows:
     )
     along = F.expr("aggregate(zip_with(unit, centre, (a, b) -> a * b), 0D, (total, x) -> total + x)")
     is_core = along > F.col("norm") * (math.sqrt((1 + min_cosine) / 2) + _SLACK)
-    marked = lookup(members, materialize_pass(centres), ["group"]).withColumn("core", is_core)
+    marked = lookup(members, materialize_pass(centres), ["group"], keys_from=members).withColumn("core", is_core)
     marked = materialize_pass(marked.drop("first_id", "centre", "norm").withColumn("load", F.lit(1 / block_rows))).frame
 
     def count_tile(tile: pa.Table) -> pa.Table:
@@ -170,7 +170,8 @@ def _counted(nodes: DataFrame, roots: DataFrame, min_cosine: float, block_rows:
     compared = tiled.applyInArrow(count_tile, "node bigint, component_id bigint, links bigint")
     core = marked.where("core")
     core_rows = materialize_pass(core.groupBy("group").agg(F.sum("copies").alias("core_rows")))
-    certain = lookup(core, core_rows, ["group"]).selectExpr("node", "component_id", "core_rows - copies AS links")
+    certain = lookup(core, core_rows, ["group"], keys_from=core)
+    certain = certain.selectExpr("node", "component_id", "core_rows - copies AS links")
     return materialize_pass(compared.union(certain).groupBy("node", "component_id").agg(F.sum("links").alias("links")))
 
 
@@ -207,7 +208,7 @@ def _report(rows: DataFrame, nodes: DataFrame, linked: Measured) -> DataFrame:
     outcomes = grouped.selectExpr(
         "digest", "copies - 1 + coalesce(links, 0) AS n_links", "coalesce(component_id, first_id) AS component_id"
     )
-    judged = lookup(rows.select("vec_id", "digest"), materialize_pass(outcomes), ["digest"], "left").selectExpr(
+    judged = lookup(rows, materialize_pass(outcomes), ["digest"], "left", keys_from=rows).selectExpr(
         "vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(component_id, vec_id) AS component_id"
     )
     return judged.selectExpr("*", "vec_id <=> component_id AS kept")

@@ -57,7 +57,7 @@ def _verdicts(docs: DataFrame, similarity: Similarity, block_rows: int) -> DataF
     nodes = _distinct_sets(rows)
     clusters = materialize_pass(components(_candidate_links(nodes, similarity, block_rows)))
     links = _confirmed_links(texts, nodes.join(clusters.for_join(), "node"), similarity, block_rows)
-    judged = lookup(rows.drop("signature"), _winners(nodes, components(links)), ["digest"], "left")
+    judged = lookup(rows.drop("signature"), _winners(nodes, components(links)), ["digest"], "left", keys_from=rows)
     judged = judged.withColumn("winner", F.coalesce("winner", "row_key"))
     return judged.withColumn("kept", F.col("row_key") == F.col("winner"))
 
@@ -88,7 +88,8 @@ def _candidate_links(nodes: DataFrame, similarity: Similarity, block_rows: int)
     shared = entries.groupBy("group").agg(*roster).where("size > 1")
     buckets = shared.groupBy("size", "least", "checksum").agg(F.min("group").alias("group")).select("group")
 
-    members = lookup(entries, materialize_pass(buckets), ["group"]).withColumn("load", F.lit(1 / block_rows))
+    members = lookup(entries, materialize_pass(buckets), ["group"], keys_from=entries)
+    members = members.withColumn("load", F.lit(1 / block_rows))
     signatures = nodes.select("node", F.col("signature").alias("payload"))
     agree = partial(signatures_agree, similarity.least_agreement)
     return spanning_links(materialize_pass(members).frame, signatures, agree)

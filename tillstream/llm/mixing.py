@@ -44,7 +44,8 @@ class Mix:
 
     def _with_copies(self, rows: DataFrame) -> DataFrame:
         copies = F.expr("int(IF(size = 0, 0, passes + IF(draw <= last_draw, 1, 0)))")
-        return lookup(rows, self.rules, _CLASS, "left", nulls_match=True).withColumn("copies", copies)
+        ruled = lookup(rows, self.rules, _CLASS, "left", nulls_match=True, keys_from=self.sized)
+        return ruled.withColumn("copies", copies)
 
 
 def plan_mix(docs: DataFrame, weights: DataFrame, total: float = 1.5, max_repeats: int = 2, seed: int = 0) -> Mix:
@@ -59,11 +60,11 @@ def plan_mix(docs: DataFrame, weights: DataFrame, total: float = 1.5, max_repeat
     sized = materialize_pass(docs.select("doc_id", *_sizes_and_draws(seed)))
     classes = materialize_pass(sized.frame.groupBy(*_CLASS).agg(F.count("*").alias("documents"))).frame
     sources = _targets(classes, weights, total, max_repeats)
-    quotas = materialize_pass(_quotas(lookup(classes, sources, ["source"], nulls_match=True), seed))
+    quotas = materialize_pass(_quotas(lookup(classes, sources, ["source"], nulls_match=True, keys_from=classes), seed))
 
     # One source and length can hold a large part of the corpus, so its draws are ranked in slices.
     ranked = SortedGroups.of(sized, _CLASS, ["draw"]).scan(rank=rows_before()).rows
-    last_drawn = lookup(ranked, quotas, _CLASS, nulls_match=True).where("rank + 1 = quota")
+    last_drawn = lookup(ranked, quotas, _CLASS, nulls_match=True, keys_from=sized.frame).where("rank + 1 = quota")
     last_draws = last_drawn.select(*_CLASS, F.col("draw").alias("last_draw"))
     rules = join_on(quotas.frame, last_draws, _CLASS, "left", nulls_match=True)
     return Mix(sized.frame, materialize_pass(rules.drop("documents", "rest", "quota")), seed)

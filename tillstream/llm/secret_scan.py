@@ -90,7 +90,8 @@ def scan_secrets(
 
     is_example = f"owners >= {example_owners} OR owners > 1 AND repositories >= {example_repositories}"
     verdict = f"CASE WHEN {is_example} THEN 'example' WHEN placeholder THEN 'placeholder' ELSE 'live' END"
-    judged = lookup(candidates, _ownership(candidates), ["digest"]).withColumn("verdict", F.expr(verdict))
+    judged = lookup(candidates, _ownership(candidates), ["digest"], keys_from=candidates)
+    judged = judged.withColumn("verdict", F.expr(verdict))
     span = "struct(kind, start, end, base, lower(hex(digest)) AS value_sha256, repositories, owners, verdict)"
     reported = f"collect_list(IF(base OR verdict = 'live', struct(start, detector, {span} AS span), NULL))"
     found = judged.groupBy("row").agg(F.expr(f"sort_array({reported}).span AS spans"))

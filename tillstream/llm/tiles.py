@@ -33,7 +33,8 @@ def tiles(members: DataFrame) -> DataFrame:
     blocks = members.groupBy("group").agg(
         F.expr("ceil(sum(IF(core, 0, load))) AS fringe_blocks"), F.expr("ceil(sum(IF(core, load, 0))) AS core_blocks")
     )
-    placed = lookup(members, materialize_pass(blocks.where("fringe_blocks > 0")), ["group"]).selectExpr(
+    fringed = materialize_pass(blocks.where("fringe_blocks > 0"))
+    placed = lookup(members, fringed, ["group"], keys_from=members).selectExpr(
         *members.columns,
         "IF(core, fringe_blocks + pmod(xxhash64(node), core_blocks), pmod(xxhash64(node), fringe_blocks)) AS block",
         "explode(sequence(0, fringe_blocks - 1 + IF(core, 0, core_blocks))) AS partner",
@@ -58,7 +59,7 @@ def spanning_links(members: DataFrame, payloads: DataFrame, similar: Similar) ->
     large = materialize_pass(sizes.where("blocks > 1"))
     is_pivot = f"coalesce(pmod(xxhash64(group, node), members) < {_PIVOTS}, false)"
     own_block = "coalesce(pmod(xxhash64(node), blocks), 0)"
-    blocks = lookup(members, large, ["group"], "left").selectExpr(
+    blocks = lookup(members, large, ["group"], "left", keys_from=members).selectExpr(
         "group",
         "node",
         "load",
@@ -108,5 +109,5 @@ def _with_cores(rooted: DataFrame) -> DataFrame:
     """Each member once, marked as ``core`` if it has the commonest root of its group."""
     counts = rooted.groupBy("group", "root").count()
     cores = materialize_pass(counts.groupBy("group").agg(F.expr("max(struct(count, root)).root AS core_root")))
-    marked = lookup(rooted, cores, ["group"]).groupBy("group", "node", "load")
+    marked = lookup(rooted, cores, ["group"], keys_from=rooted).groupBy("group", "node", "load")
     return materialize_pass(marked.agg(F.expr("bool_or(root = core_root) AS core"))).frame

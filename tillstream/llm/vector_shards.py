@@ -34,7 +34,7 @@ def overlapping_shards(points: DataFrame, shard_rows: int, seed: int) -> DataFra
     finished = []
     while True:
         large = materialize_pass(pending.groupBy("shard").count().where(F.col("count") > shard_rows))
-        sized = lookup(pending, large, ["shard"], "left")
+        sized = lookup(pending, large, ["shard"], "left", keys_from=pending)
         finished.append(sized.where("count IS NULL").drop("home", "count"))
         if not large.rows:
             return reduce(DataFrame.union, finished)
