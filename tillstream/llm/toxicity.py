@@ -50,12 +50,13 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_features: int = 4096, penalty: float = 0.2, max_examples: int = 30_000
+    docs: DataFrame, labels: DataFrame, max_features: int = 4096, penalty: float = 10.0, max_examples: int = 30_000
 ) -> ToxicityModel:
     """Learn from up to ``max_examples`` of ``labels`` (``doc_id``, ``label``), where 1 is toxic and 0 is clean.
 
     The fit holds ``max_examples`` times ``max_features`` bits, 15 MB by default. ``penalty`` weighs the
-    L1 norm against the summed loss. Without toxic examples every text scores 0, and with nothing else, 1.
+    squared weights against the summed loss, in which the rare toxic texts together count as much as the
+    clean ones. Without toxic examples every text scores 0, and with nothing else, 1.
     See ``training_examples`` for null, unmatched and repeated rows.
     """
     examples = materialize_pass(training_examples(docs, labels, max_examples))
@@ -140,12 +141,13 @@ def _logistic_regression(
 ) -> tuple[np.ndarray, float]:
     """Non-negative weights and a bias, by projected AdaGrad on seeded mini-batches."""
     random = np.random.default_rng(0)
-    weights, bias = np.zeros(len(ratios)), float(np.log(labels.mean() / (1 - labels.mean())))
+    importance = np.where(labels == 1, (1 - labels.mean()) / labels.mean(), 1)
+    weights, bias = np.zeros(len(ratios)), 0.0
     weight_squares, bias_squares = np.full(len(ratios), 1e-2), 1e-4
     for _ in range(_STEPS):
         batch = random.choice(len(labels), min(_STEP_EXAMPLES, len(labels)), replace=False)
         features = np.unpackbits(bits[batch], axis=1, count=len(ratios)) * ratios
-        errors = _logistic(features @ weights + bias) - labels[batch]
+        errors = (_logistic(features @ weights + bias) - labels[batch]) * importance[batch]
         slopes = errors @ features / len(batch) + penalty / len(labels)
         weight_squares += slopes**2
         bias_squares += errors.mean() ** 2
