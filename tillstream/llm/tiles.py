@@ -20,8 +20,7 @@ from tillstream.workspace import materialize_pass
 # Given payloads and two lists of places among them, the matrix that says which pairs are similar.
 Similar = Callable[[list[bytes], np.ndarray, np.ndarray], np.ndarray]
 
-# About this many members of a large group visit all its blocks, and so tie them together.
-_PIVOTS = 16
+_ROOTED = "group bigint, node bigint, load double, root bigint"
 
 
 def tiles(members: DataFrame) -> DataFrame:
@@ -51,40 +50,16 @@ def sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 def spanning_links(members: DataFrame, payloads: DataFrame, similar: Similar) -> DataFrame:
     """Links ``(node, root)`` that connect exactly what the similar pairs within the groups connect.
 
-    ``payloads`` has a binary ``payload`` for each ``node``. First each block of a group is linked in
-    itself and to a few pivots, which settles a group of mutual near copies in linear time. The
-    largest connected part is then the core, and whatever is left outside it is compared in tiles.
+    ``payloads`` has a binary ``payload`` for each ``node``. First each block is linked in itself, which
+    is all that a small group needs. In a large one, the member with the most links then visits every
+    block, and all that it connects form the core. That settles near copies of one text in linear time,
+    even if they resemble only the original. Whatever is left outside the core is compared in tiles.
     """
-    sizes = members.groupBy("group").agg(F.expr("ceil(sum(load)) AS blocks"), F.count("*").alias("members"))
-    large = materialize_pass(sizes.where("blocks > 1"))
-    is_pivot = f"coalesce(pmod(xxhash64(group, node), members) < {_PIVOTS}, false)"
-    own_block = "coalesce(pmod(xxhash64(node), blocks), 0)"
-    blocks = lookup(members, large, ["group"], "left", keys_from=members).selectExpr(
-        "group",
-        "node",
-        "load",
-        "blocks IS NOT NULL AS split",
-        f"{is_pivot} AS pivot",
-        f"explode(IF({is_pivot}, sequence(0, blocks - 1), array({own_block}))) AS block",
-    )
-
-    def link_block(block: pa.Table) -> pa.Table:
-        block = block.sort_by([("pivot", "descending"), ("node", "ascending")])
-        everyone = np.arange(block.num_rows)
-        return _rooted(block, similar, everyone, everyone).select(["group", "node", "load", "split", "root"])
-
-    def link_tile(tile: pa.Table) -> pa.Table:
-        return _rooted(tile, similar, *sides(tile)).select(["node", "root"])
-
-    rooted = materialize_pass(
-        blocks.join(payloads, "node")
-        .groupBy("group", "block")
-        .applyInArrow(link_block, "group bigint, node bigint, load double, split boolean, root bigint")
-    ).frame
-    links = rooted.select("node", "root")
-    if large.rows:
-        rest = tiles(_with_cores(rooted.where("split"))).join(payloads, "node").groupBy("group", "low", "high")
-        links = links.union(rest.applyInArrow(link_tile, "node bigint, root bigint"))
+    rooted = materialize_pass(_link_blocks(members, payloads, similar), split=F.count_if(F.col("blocks") > 1))
+    links = rooted.frame.where("blocks = 1").select("node", "root")
+    if rooted.figures["split"]:
+        visited = materialize_pass(_link_to_hubs(rooted.frame.where("blocks > 1"), payloads, similar)).frame
+        links = links.union(visited.select("node", "root")).union(_link_tiles(visited, payloads, similar))
     return links.where("node != root")
 
 
@@ -99,15 +74,46 @@ def first_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
     return root
 
 
-def _rooted(rows: pa.Table, similar: Similar, left: np.ndarray, right: np.ndarray) -> pa.Table:
-    at_left, at_right = np.nonzero(similar(rows["payload"].to_pylist(), left, right))
-    roots = first_connected(rows.num_rows, left[at_left], right[at_right])
-    return rows.append_column("root", rows["node"].take(roots))
+def _link_blocks(members: DataFrame, payloads: DataFrame, similar: Similar) -> DataFrame:
+    """Each member with its group's number of ``blocks``, its own ``block``, and its ``root`` and ``degree`` there."""
+
+    def link(block: pa.Table) -> pa.Table:
+        block, everyone = block.sort_by("node"), np.arange(block.num_rows)
+        linked = similar(block["payload"].to_pylist(), everyone, everyone)
+        roots = block["node"].take(first_connected(block.num_rows, *np.nonzero(linked)))
+        return block.drop_columns("payload").append_column("root", roots).append_column("degree", [linked.sum(axis=1)])
+
+    large = materialize_pass(members.groupBy("group").agg(F.expr("ceil(sum(load)) AS blocks")).where("blocks > 1"))
+    sized = lookup(members, large, ["group"], "left", keys_from=members).fillna({"blocks": 1})
+    placed = sized.selectExpr("group", "node", "load", "blocks", "pmod(xxhash64(node), blocks) AS block")
+    blocks = placed.join(payloads, "node").groupBy("group", "block")
+    return blocks.applyInArrow(link, f"{_ROOTED}, blocks bigint, block bigint, degree bigint")
+
+
+def _link_to_hubs(rooted: DataFrame, payloads: DataFrame, similar: Similar) -> DataFrame:
+    """Mark as ``core``, and give the hub as their root, the members that their block connects with the group's hub."""
+
+    def link(block: pa.Table) -> pa.Table:
+        block = block.sort_by("root", null_placement="at_start")
+        hub, hosts = block["node"][0].as_py(), block.slice(1)
+        (is_near,) = similar(block["payload"].to_pylist(), np.array([0]), np.arange(1, block.num_rows))
+        roots = hosts["root"].to_numpy()
+        core = np.isin(roots, roots[is_near])
+        marked = hosts.select(["group", "node", "load"]).append_column("root", [np.where(core, hub, roots)])
+        return marked.append_column("core", [core])
+
+    hubs = rooted.groupBy("group", "blocks").agg(F.expr("max(struct(degree, node)).node AS node"))
+    visits = hubs.selectExpr("group", "node", "explode(sequence(0, blocks - 1)) AS block")
+    blocks = rooted.unionByName(visits, allowMissingColumns=True).join(payloads, "node").groupBy("group", "block")
+    return blocks.applyInArrow(link, f"{_ROOTED}, core boolean")
+
 
+def _link_tiles(members: DataFrame, payloads: DataFrame, similar: Similar) -> DataFrame:
+    def link(tile: pa.Table) -> pa.Table:
+        left, right = sides(tile)
+        at_left, at_right = np.nonzero(similar(tile["payload"].to_pylist(), left, right))
+        roots = first_connected(tile.num_rows, left[at_left], right[at_right])
+        return tile.select(["node"]).append_column("root", tile["node"].take(roots))
 
-def _with_cores(rooted: DataFrame) -> DataFrame:
-    """Each member once, marked as ``core`` if it has the commonest root of its group."""
-    counts = rooted.groupBy("group", "root").count()
-    cores = materialize_pass(counts.groupBy("group").agg(F.expr("max(struct(count, root)).root AS core_root")))
-    marked = lookup(rooted, cores, ["group"], keys_from=rooted).groupBy("group", "node", "load")
-    return materialize_pass(marked.agg(F.expr("bool_or(root = core_root) AS core"))).frame
+    tiled = tiles(members).join(payloads, "node").groupBy("group", "low", "high")
+    return tiled.applyInArrow(link, "node bigint, root bigint")
