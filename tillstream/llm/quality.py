@@ -59,7 +59,7 @@ class QualityModel:
 
 
 def fit_quality(
-    docs: DataFrame, labels: DataFrame, pooling: float = 0.1, shrinkage: float = 0.1, max_examples: int = 30_000
+    docs: DataFrame, labels: DataFrame, pooling: float = 0.5, shrinkage: float = 0.05, max_examples: int = 30_000
 ) -> QualityModel:
     """Learn from up to ``max_examples`` of ``labels`` (``doc_id``, ``label``), where 1 is good and 0 is junk.
 
