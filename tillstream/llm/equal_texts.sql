@@ -1,6 +1,7 @@
 WITH digested AS (
     SELECT doc_id,
-           sha256(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')) AS text_sha256
+           sha256(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'))
+               AS text_sha256
     FROM documents
 )
 SELECT doc_id,
