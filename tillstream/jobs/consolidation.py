@@ -45,7 +45,8 @@ def merge_event_tables(raw: DataFrame, log: DataFrame, merged: Table, skipped: T
     rows = raw.selectExpr(*common, "'raw' AS origin", "received_at AS stored_at", "0 AS turn").union(
         log.selectExpr(*common, "'log'", "loaded_at", "1")
     )
-    judged = first_insert_wins(rows, (["event_id"], POSITION), order=["stored_at", "turn", "event_id"])
+    # Each table holds a position once, and the merged one is checked below in any case.
+    judged = first_insert_wins(rows, (["event_id"], POSITION), order=["stored_at", "turn", "event_id"], verify=False)
     written = merged.replace(judged.where("kept")), skipped.replace(judged.where("NOT kept"))
     merged.check_unique_keys()
     return written

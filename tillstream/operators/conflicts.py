@@ -16,14 +16,17 @@ from pyspark.sql import functions as F
 from tillstream.workspace import materialize, materialize_pass
 
 
-def first_insert_wins(rows: DataFrame, keys: tuple[Sequence[str], Sequence[str]], order: Sequence[str]) -> DataFrame:
+def first_insert_wins(
+    rows: DataFrame, keys: tuple[Sequence[str], Sequence[str]], order: Sequence[str], verify: bool = True
+) -> DataFrame:
     """``rows`` with a column ``kept``: false if an earlier kept row shares either of the two ``keys``.
 
-    The ``order`` columns must identify a row. Raises ``ValueError`` if a key value occurs thrice.
+    The ``order`` columns must identify a row. Raises ``ValueError`` if a key value occurs thrice. For the
+    second key that check takes a shuffle of its own, which a caller who knows better can skip with ``verify``.
     """
     first_key, second_key = keys
     paired = materialize(_with_first_rival(rows, first_key, second_key, order), crowded=F.expr("bool_or(_nth > 2)"))
-    if paired.figures["crowded"] or not rows.groupBy(*second_key).count().where("count > 2").isEmpty():
+    if paired.figures["crowded"] or (verify and not rows.groupBy(*second_key).count().where("count > 2").isEmpty()):
         raise ValueError("Some rows are the third or later with their key")
 
     # Most clashes are twins: one event stored twice under both keys. They clash with no other row,

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.functions import metrics, rules, wire
 from tillstream.jobs.publishing import publish_pending
 from tillstream.operators import decoding, encoding, windows
-from tillstream.operators.dedup import unseen
+from tillstream.operators.dedup import lowest_position, unseen
 from tillstream.reports import stored
 from tillstream.schemas import EVENT_FIELDS, PARTITION, POSITION, SALES_FIGURES, WINDOW
 from tillstream.sources.snapshot import Snapshot
@@ -114,10 +114,10 @@ def stamp_load_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_jdbc_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic's exact minute totals, appended to a new table in the scratch database and read back."""
-    mart = open_table(spark, scratch_database(spark), replace(specs.MINUTE_SALES, name=f"sales_{uuid4().hex}"))
-    mart.append(windows.exact_sales(_sales(Snapshot(spark, data_dir))))
-    return mart.read().select(*WINDOW, *SALES_FIGURES)
+    """The topic's events, each once, appended to a new event log in the scratch database and read back."""
+    log = open_table(spark, scratch_database(spark), replace(specs.EVENT_LOG, name=f"events_{uuid4().hex}"))
+    log.append(lowest_position(decoding.storable_events(Snapshot(spark, data_dir).messages)))
+    return log.read().select(*EVENT_FIELDS, *decoding.LINEAGE)
 
 
 def sink_insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,7 @@ def start_payment_bursts(
 
 
 def recent_payments(payments: DataFrame, within: timedelta) -> DataFrame:
-    """For each customer and ``paid_at``: ``recent_orders`` from ``within`` before it up to it, and their ``burst_start``.
+    """Per customer and ``paid_at``: ``recent_orders`` in the period ``within`` that ends then, and ``burst_start``.
 
     Each instant puts a mark at both ends of its period. Going back in time, the period's payments are
     the difference of a running total between the two marks. That needs no pairs of payments, and a busy
@@ -112,5 +112,5 @@ def _differences(stored: DataFrame, due: DataFrame) -> DataFrame:
     """The alerts to write or remove so that ``stored`` becomes ``due``."""
     figures = F.struct("paid_at", "recent_orders", "burst_start")
     both = stored.select(*_KEY, figures.alias("old")).join(due.select(*_KEY, figures.alias("new")), list(_KEY), "full")
-    changed = both.where("NOT old <=> new").selectExpr(*_KEY, "coalesce(new, old) AS alert", f"new IS NULL AS {REMOVED}")
-    return changed.select(*_KEY, "alert.*", REMOVED)
+    changed = both.where("NOT old <=> new").withColumn("alert", F.coalesce("new", "old"))
+    return changed.select(*_KEY, "alert.*", F.isnull("new").alias(REMOVED))
