@@ -1,6 +1,6 @@
 """Scoring toxicity with a linear classifier over character n-grams, scaled by naive Bayes.
 
-A feature is the presence of a hashed n-gram times its log-count ratio between toxic and clean texts,
+A feature is a hashed n-gram's count, up to 3, times its log-count ratio between toxic and clean texts,
 after Wang and Manning, "Baselines and Bigrams" (2012). Only n-grams that clearly lean towards toxic
 texts are used. So harmless text neither adds up to a verdict nor waters one down, however long it is.
 
@@ -24,6 +24,9 @@ from tillstream.workspace import Measured, materialize_pass
 _SHORTEST, _LONGEST = 4, 8
 _HASH_BITS = 22
 
+# One occurrence may be chance and a few are not, so counts stop at what two bits hold.
+_MOST_COUNTED = 3
+
 # The prime nearest to 2^32 divided by the golden ratio, a usual multiplier for hashing.
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
@@ -39,14 +42,14 @@ _STEPS, _STEP_EXAMPLES, _STEP_SIZE = 600, 512, 0.5
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ascending hashes of the n-grams in use, and what each one's presence adds to the log-odds ``bias``."""
+    """The ascending hashes of the n-grams in use, and what each occurrence adds to the log-odds ``bias``."""
 
     grams: np.ndarray
     weights: np.ndarray
     bias: float
 
     def scores(self, texts: list[str]) -> np.ndarray:
-        return _logistic(self.bias + np.array([self.weights[held].sum() for held in _held(texts, self.grams)]))
+        return _logistic(self.bias + np.array([self.weights @ counts for counts in _counts(texts, self.grams)]))
 
 
 def fit_toxicity(
@@ -54,7 +57,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from up to ``max_examples`` of ``labels`` (``doc_id``, ``label``), where 1 is toxic and 0 is clean.
 
-    The fit holds ``max_examples`` times ``max_features`` bits, 15 MB by default. ``penalty`` weighs the
+    The fit holds two bits for each example and feature, 31 MB by default. ``penalty`` weighs the
     squared weights against the summed loss, in which the rare toxic texts together count as much as the
     clean ones. Without toxic examples every text scores 0, and with nothing else, 1.
     See ``training_examples`` for null, unmatched and repeated rows.
@@ -66,7 +69,7 @@ def fit_toxicity(
     grams, ratios = _telling_grams(examples, toxic, max_features)
 
     def encode(texts: list[str]) -> list[list[bytes]]:
-        return [[np.packbits(held).tobytes() for held in _held(texts, grams)]]
+        return [[np.packbits(divmod(counts, 2)).tobytes() for counts in _counts(texts, grams)]]
 
     texts = examples.frame.withColumn("text", F.col("text").cast("string"))
     encoded = map_texts(texts, encode, "bits binary", ["label"]).toArrow()
@@ -96,14 +99,13 @@ def _gram_hashes(text: str) -> np.ndarray:
     return np.concatenate(hashes, dtype=np.intp)
 
 
-def _held(texts: list[str], grams: np.ndarray) -> Iterator[np.ndarray]:
-    """For each text, which of ``grams`` it holds."""
+def _counts(texts: list[str], grams: np.ndarray) -> Iterator[np.ndarray]:
+    """For each text, how often it holds each of ``grams``."""
     in_use = np.zeros(1 << _HASH_BITS, dtype=bool)
     in_use[grams] = True
     for hashes in map(_gram_hashes, texts):
-        held = np.zeros(len(grams), dtype=bool)
-        held[np.searchsorted(grams, hashes[in_use[hashes]])] = True
-        yield held
+        found = np.searchsorted(grams, hashes[in_use[hashes]])
+        yield np.minimum(np.bincount(found, minlength=len(grams)), _MOST_COUNTED)
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,9 +148,10 @@ def _logistic_regression(
     weight_squares, bias_squares = np.full(len(ratios), 1e-2), 1e-4
     for _ in range(_STEPS):
         batch = random.choice(len(labels), min(_STEP_EXAMPLES, len(labels)), replace=False)
-        features = np.unpackbits(bits[batch], axis=1, count=len(ratios)) * ratios
+        twos, ones = np.hsplit(np.unpackbits(bits[batch], axis=1, count=2 * len(ratios)), 2)
+        features = (2 * twos + ones) * ratios
         errors = (_logistic(features @ weights + bias) - labels[batch]) * importance[batch]
-        slopes = errors @ features / len(batch) + penalty / len(labels)
+        slopes = errors @ features / len(batch) + penalty * weights / len(labels)
         weight_squares += slopes**2
         bias_squares += errors.mean() ** 2
         weights = np.maximum(weights - _STEP_SIZE * slopes / np.sqrt(weight_squares), 0)
