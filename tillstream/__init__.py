@@ -12,4 +12,4 @@ packages, from the bottom up:
 * ``plans``: every job and report, ready to run on a snapshot folder.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillstream.files import Files
 from tillstream.operators.ordered import SortedGroups
 from tillstream.schemas import MESSAGE
+from tillstream.sources.parquet import spread
 from tillstream.workspace import Measured, run_folder
 
 DEFAULT_TOPIC = "order-events"
@@ -24,9 +25,6 @@ DEFAULT_TOPIC = "order-events"
 _KAFKA_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
 _KAFKA_EARLIEST = -2
 
-# Below this many bytes of Parquet, decoding costs less than a task of its own.
-_BYTES_WORTH_A_TASK = 512 * 1024
-
 
 class Topic(ABC):
     """Messages with the ``MESSAGE`` schema."""
@@ -159,7 +157,7 @@ class FolderTopic(Topic):
         return self
 
     def read(self) -> DataFrame:
-        return self._spread(self.spark.read.schema(MESSAGE).parquet(self.path, recursiveFileLookup=True))
+        return spread(self.spark.read.schema(MESSAGE).parquet(self.path, recursiveFileLookup=True), self.path)
 
     def publish(self, records: DataFrame, order: Sequence[str] = ()) -> None:
         """Publish all records or none. Each task numbers its own messages, so offsets jump between tasks."""
@@ -195,17 +193,9 @@ class FolderTopic(Topic):
         reader = self.spark.readStream.schema(MESSAGE).option("recursiveFileLookup", True)
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        return self._spread(reader.parquet(path))
+        return spread(reader.parquet(path), self.path)
 
     def _next_offset(self) -> int:
         if not Files(self.spark, self.path).names(self.path):
             return 0
         return self.read().agg(F.expr("coalesce(max(msg_offset) + 1, 0)")).first()[0]
-
-    def _spread(self, messages: DataFrame) -> DataFrame:
-        """Deal out the messages of a single file that has too few row groups to keep the cores decoding."""
-        files = Files(self.spark, self.path)
-        if not files.is_file(self.path):
-            return messages
-        tasks = min(self.spark.sparkContext.defaultParallelism, files.size(self.path) // _BYTES_WORTH_A_TASK)
-        return messages.repartition(tasks) if tasks > 2 * files.row_groups(self.path) else messages
