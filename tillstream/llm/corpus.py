@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.sources.parquet import spread
+
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 # Dealt to the sources in turn.
@@ -52,4 +54,5 @@ class Corpus:
         return self._read("labels").where(~holdout.is_held_out).select("doc_id", F.col(holdout.label).alias("label"))
 
     def _read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{table}.parquet")
+        path = f"{self.folder}/{table}.parquet"
+        return spread(self.spark.read.parquet(path), path)
