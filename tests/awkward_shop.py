@@ -94,6 +94,16 @@ def _messages(dice):
         sent_message = message(_payload(dice, sent_event), offsets[home] + 200, partition, sent, key, topic)
         messages += [sent_message] * dice.choice([1] * 20 + [2, 5])
     dice.shuffle(messages)
+    return messages + _spending_spree(offsets["order-events", 0] + 300)
+
+
+def _spending_spree(first_offset):
+    """The busy customer pays for sixty orders within two hours, some twice."""
+    dice, messages = random.Random(0), []
+    for number in range(80):
+        time = OPENING + dice.randint(0, 120) * MINUTE + timedelta(microseconds=dice.choice([0, 0, 1]))
+        payment = event(2000 + number, order_id=300 + number % 60, customer_id=1, event_time=time)
+        messages.append(message(payment, first_offset + number, sent=time + MINUTE))
     return messages
 
 

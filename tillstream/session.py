@@ -6,11 +6,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Caches live for one batch and hold mostly random ids, so compressing them doubles their cost for little gain.
-BATCH_CACHE_SETTINGS = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+# The longest IN list whose values Parquet looks up one by one. Of a longer one it uses only the two ends.
+PUSHED_VALUES = 512
+
+BATCH_SETTINGS = {
+    # Caches live for one batch and hold mostly random ids, so compressing them doubles their cost for little gain.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(PUSHED_VALUES),
+}
 
 SETTINGS = {
-    **BATCH_CACHE_SETTINGS,
+    **BATCH_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",

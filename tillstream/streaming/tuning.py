@@ -10,7 +10,7 @@ from enum import Enum, auto
 from pyspark.sql import SparkSession
 
 from tillstream.files import Files
-from tillstream.session import BATCH_CACHE_SETTINGS, is_local, shuffle_partitions
+from tillstream.session import BATCH_SETTINGS, is_local, shuffle_partitions
 
 # On a local disk, the default checkpoint manager starts some twenty shell processes per state file,
 # and its checksum files only repeat those that the local file system writes anyway.
@@ -49,7 +49,7 @@ def stream_settings(spark: SparkSession, checkpoint: str, state: State) -> dict[
 
     A checkpoint keeps the state store and the number of state partitions of its first run for life.
     """
-    preferred = dict(BATCH_CACHE_SETTINGS)
+    preferred = dict(BATCH_SETTINGS)
     if state is State.PER_KEY:
         preferred |= _STATE_ON_DISK_SETTINGS
     if Files(spark, checkpoint).is_local:

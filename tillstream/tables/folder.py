@@ -37,7 +37,12 @@ _PARTITION = "part"
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 # A reader skips whole pages by their least and greatest value, so small pages make for cheap lookups.
-_SORTED_WRITE_OPTIONS = {**_WRITE_OPTIONS, "parquet.page.row.count.limit": "500", "parquet.enable.dictionary": "false"}
+_SORTED_WRITE_OPTIONS = {
+    **_WRITE_OPTIONS,
+    "parquet.page.row.count.limit": "200",
+    "parquet.columnindex.truncate.length": "12",
+    "parquet.enable.dictionary": "false",
+}
 
 # The bits of ``monotonically_increasing_id`` that count the rows within a task.
 _ROW_IN_TASK_BITS = 2**33 - 1
@@ -79,18 +84,19 @@ class FolderTable(Table):
     def read(self) -> DataFrame:
         return self._rows(self._markers.current())
 
-    def read_matching(self, wanted: Measured, column: str) -> DataFrame:
-        rows = self.read_partitions_of(wanted.frame) if column == self.spec.partitioning.column else self.read()
-        return rows.join(wanted.for_join(column), column, "left_semi").select(*self.spec.schema.names)
+    def read_partitions(self, names: Collection[str]) -> DataFrame:
+        return self._rows(self._markers.current(), names)
 
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The partitions that ``rows`` would fall into, from their least value of the partitioning column on."""
+    def read_matching(self, wanted: Measured, column: str) -> DataFrame:
+        """If the table is partitioned by ``column``, only the wanted partitions are read, from the least value on."""
         current, partitioning = self._markers.current(), self.spec.partitioning
-        if current.is_empty:
-            return self._rows(current)
-        partitions, least = rows.agg(F.collect_set(partitioning.name), F.min(partitioning.number)).first()
-        column = self.spec.schema[partitioning.column]
-        return self._rows(current, partitions).where(F.col(column.name) >= F.lit(least).cast(column.dataType))
+        if current.is_empty or column != partitioning.column:
+            rows = self._rows(current)
+        else:
+            names, least = wanted.frame.agg(F.collect_set(partitioning.name), F.min(partitioning.number)).first()
+            bound = F.lit(least).cast(self.spec.schema[column].dataType)
+            rows = self._rows(current, names).where(F.col(column) >= bound)
+        return rows.join(wanted.for_join(column), column, "left_semi").select(*self.spec.schema.names)
 
     def read_added(self, after_serial: int) -> DataFrame:
         """The rows with a greater serial number, from just the partitions that can hold them."""

@@ -9,6 +9,7 @@ is exact however old a stored event is, and however far the two tables lag behin
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import TYPE_CHECKING
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.literals import text_literal
 from tillstream.operators.positions import offset_spans, within_spans
 from tillstream.schemas import INT, LONG, PARTITION, TEXT, record
+from tillstream.session import PUSHED_VALUES
 from tillstream.tables.base import Partitioning, TableSpec
 
 if TYPE_CHECKING:
@@ -27,8 +29,8 @@ if TYPE_CHECKING:
 # The number of writes to the event table after which the narrow tables follow.
 CATCH_UP_WRITES = 16
 
-# Up to this many ids go to the Parquet reader as a filter. More would touch most pages anyway.
-_MOST_PUSHED_IDS = 20_000
+# Up to this many ids go to the Parquet reader as filters: as many as it takes for each hexadecimal digit.
+_MOST_PUSHED_IDS = 16 * PUSHED_VALUES
 
 _IDS = TableSpec(
     "stored_ids", record({"event_id": TEXT, "prefix": LONG}), partitioning=Partitioning("prefix"), sort_by=("event_id",)
@@ -96,11 +98,17 @@ class StoredKeys:
         self._offsets.replace(highest.withColumn("version", F.lit(version)))
 
     def _listed_ids(self, rows: DataFrame) -> DataFrame:
-        listed = self._ids.read_partitions_of(_with_prefix(rows)).select("event_id")
-        wanted = rows.select("event_id").take(_MOST_PUSHED_IDS + 1)
-        if not 0 < len(wanted) <= _MOST_PUSHED_IDS:
-            return listed
-        return listed.where(f"event_id IN ({', '.join(text_literal(row.event_id) for row in wanted)})")
+        """Each partition of the id table that ``rows`` falls into, with the ids sought there as its filter."""
+        wanted = _with_prefix(rows).take(_MOST_PUSHED_IDS + 1)
+        if len(wanted) > _MOST_PUSHED_IDS:
+            return self._ids.read().select("event_id")
+        by_prefix = defaultdict(list)
+        for event_id, prefix in wanted:
+            by_prefix[str(prefix)].append(text_literal(event_id))
+        listed = self._ids.read_partitions([])
+        for prefix, literals in by_prefix.items():
+            listed = listed.union(self._ids.read_partitions([prefix]).where(f"event_id IN ({', '.join(literals)})"))
+        return listed.select("event_id")
 
     def _reach(self) -> _Reach | None:
         version = self._offsets.version if self._is_followed else -1
