@@ -1,25 +1,34 @@
-"""The labelled texts that a classifier learns from."""
+"""Bounded samples, and the labelled texts that a classifier learns from."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.columns import whole_text
 from tillstream.workspace import materialize_pass
 
+# The text that one task learns from. Each task ends with a summary of its own, so fewer tasks shuffle less.
+_TASK_BYTES = 16 << 20
+
+
+def lowest_hashes(rows: DataFrame, row_hash: Column, count: int) -> DataFrame:
+    """The ``count`` rows with the lowest 64-bit ``row_hash``: a sample that is the same in every run."""
+    # The filter spares the task that takes the first rows from reading that many of every partition.
+    likely = rows.where((row_hash / 2.0**64 + 0.5) * rows.count() <= 1.2 * count + 100)
+    return likely.orderBy(row_hash).limit(count)
+
 
 def training_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """Distinct pairs of ``label`` and UTF-8 ``text`` for up to ``max_examples`` of ``labels`` (``doc_id``, ``label``).
+    """Up to ``max_examples`` stored pairs of ``label`` and UTF-8 ``text``, for ``labels`` (``doc_id``, ``label``).
 
-    Labels other than 0 and 1, and labels without a document, are ignored. The sample goes by a hash
-    of the id, so it is the same in every run. Copies of a text count once, so that no mass of copies
-    can stand for its class, and of several texts under one id the least is taken.
+    Labels other than 0 and 1, and labels without a document, are ignored. Copies of a text count once,
+    so that no mass of copies can stand for its class. A label holds for every text under its id.
     """
     usable = labels.select("doc_id", F.col("label").cast("int")).where("doc_id IS NOT NULL AND label IN (0, 1)")
-    drawn = usable.distinct().withColumn("draw", F.xxhash64("doc_id") / 2.0**64 + 0.5)
-    # The filter spares the task that takes the first rows from reading that many of every partition.
-    likely = drawn.where(F.col("draw") * drawn.count() <= 2 * max_examples + 100)
-    sample = materialize_pass(likely.orderBy("draw", "doc_id", "label").limit(max_examples).drop("draw"))
+    sample = materialize_pass(lowest_hashes(usable.distinct(), F.xxhash64("doc_id", "label"), max_examples))
     texts = docs.select("doc_id", whole_text().cast("binary").alias("text")).join(sample.for_join(), "doc_id")
-    return texts.groupBy("doc_id", "label").agg(F.min("text").alias("text")).select("label", "text").distinct()
+    examples = materialize_pass(texts.select("label", "text").distinct())
+    if examples.rows > max_examples:
+        examples = materialize_pass(lowest_hashes(examples.frame, F.xxhash64("label", "text"), max_examples))
+    return examples.frame.coalesce(examples.size // _TASK_BYTES + 1)

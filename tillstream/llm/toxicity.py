@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.examples import training_examples
 from tillstream.llm.tasks import code_points, map_texts, text_chunks
-from tillstream.workspace import Measured, materialize_pass
 
 _SHORTEST, _LONGEST = 4, 8
 _HASH_BITS = 22
@@ -62,16 +61,16 @@ def fit_toxicity(
     clean ones. Without toxic examples every text scores 0, and with nothing else, 1.
     See ``training_examples`` for null, unmatched and repeated rows.
     """
-    examples = materialize_pass(training_examples(docs, labels, max_examples))
-    toxic = examples.frame.where("label = 1").count()
-    if toxic in (0, examples.rows):
+    examples = training_examples(docs, labels, max_examples)
+    clean, toxic = examples.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
+    if not (clean and toxic):
         return ToxicityModel(np.zeros(0, dtype=np.int64), np.zeros(0), np.inf if toxic else -np.inf)
-    grams, ratios = _telling_grams(examples, toxic, max_features)
+    grams, ratios = _telling_grams(examples, clean, toxic, max_features)
 
     def encode(texts: list[str]) -> list[list[bytes]]:
         return [[np.packbits(divmod(counts, 2)).tobytes() for counts in _counts(texts, grams)]]
 
-    texts = examples.frame.withColumn("text", F.col("text").cast("string"))
+    texts = examples.withColumn("text", F.col("text").cast("string"))
     encoded = map_texts(texts, encode, "bits binary", ["label"]).toArrow()
     encoded = encoded.sort_by([("label", "ascending"), ("bits", "ascending")])
     bits = np.frombuffer(b"".join(encoded["bits"].to_pylist()), dtype=np.uint8).reshape(encoded.num_rows, -1)
@@ -119,14 +118,13 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"gram": grams, "clean": counts[0, grams], "toxic": counts[1, grams]})
 
 
-def _telling_grams(examples: Measured, all_toxic: int, most: int) -> tuple[np.ndarray, np.ndarray]:
+def _telling_grams(examples: DataFrame, all_clean: int, all_toxic: int, most: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``most`` n-grams with the strongest evidence of toxicity, ascending, and their log-count ratios."""
-    all_clean = examples.rows - all_toxic
-    counts = examples.frame.mapInArrow(_count_grams, "gram bigint, clean int, toxic int").groupBy("gram")
+    counts = examples.mapInArrow(_count_grams, "gram bigint, clean int, toxic int").groupBy("gram")
     counts = counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
 
     clean, toxic = F.col("clean"), F.col("toxic")
-    share = (clean + toxic) / examples.rows
+    share = (clean + toxic) / (all_clean + all_toxic)
     cells = [(clean, share * all_clean), (toxic, share * all_toxic)]
     cells += [(all_clean - clean, (1 - share) * all_clean), (all_toxic - toxic, (1 - share) * all_toxic)]
     evidence = 2 * sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0) for seen, expected in cells)
