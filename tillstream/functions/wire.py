@@ -38,7 +38,10 @@ def amount(field: str, kind: DecimalType, text: Column) -> Column:
     as_sent = F.regexp_extract(text, rf'"{field}"\s*+:\s*+(-?[0-9][0-9.eE+-]{{0,{_LONGEST_NUMBER}}})', 1)
     is_doubtful = (F.abs(size * 100 % 1 - 0.5) < 0.05) & (as_sent.try_cast("double") == roughly)
     cents = F.when(size < 0.004, F.lit("0")).when(is_doubtful, as_sent).otherwise(parsed).try_cast(kind)
-    return F.when((F.octet_length(parsed) <= _LONGEST_NUMBER) & (size < 10.0**kind.precision), cents)
+    # Nearly all amounts end within two places of their point, which leaves no room for either trouble.
+    is_plain = F.length(parsed) - F.instr(parsed, ".") <= 2
+    exact = F.when(is_plain, parsed.try_cast(kind)).when(size < 10.0**kind.precision, cents)
+    return F.when(F.octet_length(parsed) <= _LONGEST_NUMBER, exact)
 
 
 def checked_event_time(parsed: Column, text: Column) -> Column:
