@@ -46,6 +46,7 @@ def awkward_shop(seed):
         "minute_sales_agg": _mart(dice),
         "offset_commits": _commits(dice),
         "pending_order_events": _pending(dice),
+        "kiosk_topic": _kiosk_messages(dice),
     }
 
 
@@ -97,6 +98,14 @@ def _messages(dice):
     return messages + _spending_spree(offsets["order-events", 0] + 300)
 
 
+def _kiosk_messages(dice):
+    """Some are sent before their events happen, by a minute exactly, by just over it, or by an hour."""
+    leads = [timedelta(0)] * 12 + [MINUTE, MINUTE + timedelta(microseconds=1), 60 * MINUTE]
+    messages = _messages(dice)
+    lead_at = {offset: dice.choice(leads) for offset in sorted({row["msg_offset"] for row in messages})}
+    return [row | {"msg_timestamp": row["msg_timestamp"] - lead_at[row["msg_offset"]]} for row in messages]
+
+
 def _spending_spree(first_offset):
     """The busy customer pays for sixty orders within two hours, some twice."""
     dice, messages = random.Random(0), []

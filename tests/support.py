@@ -22,6 +22,7 @@ from tillstream.tables import open_table, specs
 
 SNAPSHOT_SCHEMAS = {
     "order_topic": MESSAGE,
+    "kiosk_topic": MESSAGE,
     "pending_order_events": PENDING_EVENT,
     **{s.name: s.schema for s in (specs.RAW_EVENTS, specs.EVENT_LOG, specs.MINUTE_SALES, specs.OFFSET_COMMITS)},
 }

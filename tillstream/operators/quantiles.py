@@ -37,7 +37,7 @@ def exact_percentiles(
     wanted = materialize(_wanted_bands(_histogram(banded, keys, counts), percentiles), fullest=F.max("_in_band"))
 
     band = [*keys, "_band"]
-    in_wanted_bands = lookup(banded.select(*band, value), wanted, band, nulls_match=True)
+    in_wanted_bands = lookup(banded.select(*band, value), wanted, band, nulls_match=True, keys_from=banded)
     distinct_values = in_wanted_bands.groupBy(*in_wanted_bands.columns).count()
     if (wanted.figures["fullest"] or 0) > _ROWS_FOR_ONE_TASK:
         in_order = SortedGroups.of(materialize(distinct_values), band, [value])

@@ -10,9 +10,15 @@ _USES_SHARED_VIEWS = re.compile(r"\b(decoded|storable|sales|delivered_sales|late
 
 
 def cross_check_sql(name: str) -> str:
-    """The statement for the plan ``name``, over views that are named after the snapshot's tables."""
+    """The statement for the plan ``name``, over views that are named after the snapshot's tables.
+
+    The shared views decode the order topic, or the kiosk topic for a plan whose name says so.
+    """
     (path,) = _FOLDER.glob(f"*/{name}.sql")
     statement = path.read_text()
     if not _USES_SHARED_VIEWS.search(statement):
         return statement
-    return f"{(_FOLDER / 'shared_views.sql').read_text()}SELECT * FROM (\n{statement})"
+    views = (_FOLDER / "shared_views.sql").read_text()
+    if name.startswith("kiosk_"):
+        views = views.replace("order_topic", "kiosk_topic")
+    return f"{views}SELECT * FROM (\n{statement})"

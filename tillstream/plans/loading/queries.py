@@ -25,6 +25,7 @@ from tillstream.streaming.exact_sales import start_exact_rebuild
 from tillstream.streaming.landing import start_raw_landing
 from tillstream.streaming.late_sales import LATE_SALES, start_late_sales
 from tillstream.streaming.minute_sales import (
+    FUTURE_SALES,
     SALES_CHANGELOG,
     read_closed_windows,
     start_closed_windows,
@@ -155,6 +156,27 @@ def minute_sales_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.read().select(*WINDOW, *SALES_FIGURES)
 
 
+def kiosk_minute_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new mart of the kiosks' sales, loaded hour by hour with a guard against their wrong clocks.
+
+    Unguarded, one sale dated next year would close every minute until then. So sales dated over a minute
+    after their sending go to a side table. One row per minute gives the items and revenue that the mart
+    counts, and the ``set_aside_revenue`` that was sent in that minute and waits to be booked by hand.
+    """
+    data = Snapshot(spark, data_dir)
+    topic, mart, left_out = data.new_topic(), data.new_table(specs.MINUTE_SALES), data.new_table(FUTURE_SALES)
+    start = partial(start_minute_sales, topic, mart, data.checkpoint, max_lead=utc.MINUTE, left_out=left_out)
+    replay_live(data.kiosk_messages, topic, start)
+    sent_in = utc.floor_to("kafka_timestamp", utc.MINUTE).alias("window_start")
+    set_aside = left_out.read().select(sent_in, F.col("revenue").alias("set_aside"))
+    minutes = mart.read().unionByName(set_aside, allowMissingColumns=True).groupBy("window_start")
+    return minutes.agg(
+        metrics.or_zero(F.sum("items_count")).alias("items_count"),
+        metrics.amount("revenue").alias("revenue"),
+        metrics.amount("set_aside").alias("set_aside_revenue"),
+    )
+
+
 def minute_sales_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running totals of every minute that each hour's delivery changed.
 

@@ -37,7 +37,7 @@ def linked_customers(events: DataFrame) -> DataFrame:
     seen_on = events.select("order_id", "customer_id")
     shared = seen_on.groupBy("order_id").agg(F.min("customer_id").alias("least"), F.max("customer_id").alias("most"))
     shared = materialize(shared.where("least < most").drop("most"))
-    roots = least_connected(lookup(seen_on, shared, ["order_id"]).select("customer_id", "least"))
+    roots = least_connected(lookup(seen_on, shared, ["order_id"], keys_from=seen_on).select("customer_id", "least"))
 
     customers = seen_on.select("customer_id").distinct().join(roots.toDF("customer_id", "root"), "customer_id", "left")
     grouped = customers.selectExpr("customer_id", "coalesce(root, customer_id) AS group_id")

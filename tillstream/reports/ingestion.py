@@ -100,7 +100,8 @@ def takeover_summary(
 
 def _messages_read(messages: DataFrame, resumed_from: Measured) -> DataFrame:
     """Each partition's ``resume_offset``, and the number of distinct offsets that are ``read`` from there."""
-    started = lookup(decoding.with_lineage(messages).select(*POSITION), resumed_from, PARTITION, "left")
+    positions = decoding.with_lineage(messages).select(*POSITION)
+    started = lookup(positions, resumed_from, PARTITION, "left", keys_from=positions)
     was_read = F.expr("next_offset IS NULL OR kafka_offset >= next_offset")
     return (
         started.groupBy(*PARTITION, F.col("next_offset").alias("resume_offset"), offsets.word("kafka_offset"))

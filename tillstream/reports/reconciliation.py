@@ -67,14 +67,15 @@ def raw_against_log(raw: DataFrame, log: DataFrame) -> DataFrame:
 
 def lost_messages(messages: DataFrame, commits: DataFrame, raw: DataFrame, group: str = LANDING_GROUP) -> DataFrame:
     """Storable messages that ``group`` has committed past, but whose events are not in the raw table."""
-    committed = lookup(decoding.with_lineage(messages), materialize(latest_commits(commits, group)), PARTITION)
+    placed = decoding.with_lineage(messages)
+    committed = lookup(placed, materialize(latest_commits(commits, group)), PARTITION, keys_from=placed)
     passed = decoding.storable_events(committed.where("kafka_offset < next_offset"))
     columns = [*POSITION, "event_id", "order_id", "status", "line_total"]
     expected = materialize(passed.select(*columns).distinct())
 
     stored_ids = possible_matches(raw.select("event_id"), expected, ["event_id"])
     lost_ids = materialize(expected.frame.select("event_id").distinct().join(stored_ids, "event_id", "left_anti"))
-    lost = lookup(expected.frame, lost_ids, ["event_id"]).select(*columns)
+    lost = lookup(expected.frame, lost_ids, ["event_id"], keys_from=expected.frame).select(*columns)
     return PositionSet.of(raw, within=expected.frame).mark(lost, "position_taken")
 
 

@@ -71,7 +71,7 @@ def resent_events(messages: DataFrame) -> DataFrame:
     events = materialize(decoding.storable_events(messages)).frame
     recurring = materialize(events.groupBy("event_id").count().where("count > 1").drop("count"))
     return (
-        lookup(events, recurring, ["event_id"])
+        lookup(events, recurring, ["event_id"], keys_from=events)
         .groupBy("event_id")
         .agg(
             F.count_distinct(*POSITION).alias("copies"),

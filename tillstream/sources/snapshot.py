@@ -15,6 +15,7 @@ from tillstream.tables import FolderTable, TableSpec, specs
 from tillstream.workspace import run_folder
 
 TOPIC_FILE = "order_topic"
+KIOSK_FILE = "kiosk_topic"
 PENDING_FILE = "pending_order_events"
 
 
@@ -37,6 +38,11 @@ class Snapshot:
     def messages(self) -> DataFrame:
         return self.topic.read()
 
+    @property
+    def kiosk_messages(self) -> DataFrame:
+        """A second topic, from senders whose clocks cannot be trusted."""
+        return FolderTopic(self.spark, self.path_of(KIOSK_FILE)).read()
+
     @property
     def raw(self) -> DataFrame:
         return self.read(specs.RAW_EVENTS)
