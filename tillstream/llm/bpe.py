@@ -35,7 +35,8 @@ def encode_texts(
     """The ``keep`` columns of each row and its ``token_ids``, none for a null or empty text.
 
     There are no special tokens. With ``round_trip``, the same task also decodes the ids again, into
-    the binary column ``decoded``.
+    the binary column ``decoded``. Texts are encoded whole. Repeated rows and null ids each get their
+    token ids, and no rows give none.
     """
     encoder = Encoder(vocabulary)
 

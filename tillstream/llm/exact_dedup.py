@@ -23,7 +23,7 @@ def exact_duplicates(docs: DataFrame, counters: int = 8192) -> DataFrame:
 
     Texts are equal if they are identical after lower-casing A to Z; null equals empty. The greatest
     id of a group stays, and a null id only if there is no other. Repeated rows each count in
-    ``group_size`` and share one verdict.
+    ``group_size`` and share one verdict. Texts count whole, further columns are ignored, and no rows give none.
 
     ``counters``, at most 10,000, is the size of the summary. It bounds the broadcast, and no group of
     more than one in ``counters`` rows is shuffled. The result does not depend on it.
@@ -52,6 +52,7 @@ def drop_exact_duplicates(docs: DataFrame, counters: int = 8192) -> DataFrame:
 def frequent_winners(digests: Measured, counters: int) -> DataFrame:
     """``(digest, winner, group_size)`` of the duplicated digests that fill over one in ``counters`` rows."""
     labelled = digests.frame.withColumn("label", F.xxhash64("digest"))
+    # This is Spark's Misra-Gries summary. It misses no frequent value, but also lists rare ones.
     summary = labelled.coalesce(_MOST_SUMMARIES).freqItems(["label"], support=1 / counters)
     candidates = summary.select(F.explode("label_freqItems").alias("label"))
     counted = (

@@ -100,7 +100,8 @@ class LineIndex:
 
         Every row stays, with ``text`` rewritten and with ``n_lines`` (before) and ``n_dropped`` added in
         place of any columns of those names. A null or empty text is one empty line. Blank lines always
-        stay, and a text that loses all its lines becomes empty.
+        stay, and a text that loses all its lines becomes empty. Repeated rows and null ids are stripped like
+        any others, texts may have any length, and no rows give none.
         """
         places = hashed.select("row_key", F.posexplode("hashes").alias("place", "line")).dropna(subset="line")
         common = lookup(places, materialize_pass(self.common_lines()), ["line"], keys_from=places)

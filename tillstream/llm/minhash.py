@@ -37,7 +37,9 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = USUAL_SIMILARITY,
     Words are separated by ASCII white space and compared with A to Z lower-cased. A component holds
     all texts that chains of similar pairs connect. Its least id names it and is kept; a null id only
     if there is no other. A text without words is a component of its own. Repeated rows share one
-    verdict. ``block_rows`` is the number of texts that a task compares with as many others.
+    verdict. Texts count whole, further columns are ignored, and no rows give none.
+
+    ``block_rows`` is the number of texts that a task compares with as many others.
     """
     verdicts = _verdicts(docs, similarity, block_rows)
     return verdicts.select("row_key.doc_id", "n_shingles", F.col("winner.doc_id").alias("component_id"), "kept")

@@ -55,7 +55,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, total: float = 1.5, max_repeat
     the others by weight. Null is a source like any other. A source without a positive weight, and a
     document without words, is not taken. Rows that repeat id, source and text are taken or left
     together, which can overshoot a target by those repeats. The plan depends on the rows and the
-    ``seed``, and not on their order or partitioning.
+    ``seed``, and not on their order, partitioning or further columns. An empty corpus gives an empty mix.
     """
     sized = materialize_pass(docs.select("doc_id", *_sizes_and_draws(seed)))
     classes = materialize_pass(sized.frame.groupBy(*_CLASS).agg(F.count("*").alias("documents"))).frame

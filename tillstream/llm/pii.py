@@ -28,6 +28,7 @@ def find_personal_data(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> Da
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and tells whether its
     kind is a ``base`` one. Spans come by start, and then in the order of ``PARSERS``. Those of one kind
     are leftmost and never overlap, and a match that fails its validation is not tried again in part.
+    Texts are searched whole. Repeated rows and null ids each get their spans, and no rows give none.
     """
     finder = Finder()
     return map_texts(docs, lambda texts: [[finder.spans(text) for text in texts]], _SPANS, keep)

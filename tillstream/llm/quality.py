@@ -74,7 +74,8 @@ def fit_quality(
 def score_quality(docs: DataFrame, model: QualityModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The ``keep`` columns of each row and its ``score`` from 0 to 1, which depends on the text alone.
 
-    Null and empty texts are scored by their statistics like any other.
+    Null, empty and very long texts are scored by their statistics like any other. Repeated rows and
+    null ids each get their score, and no rows give none.
     """
     return map_texts(docs, lambda texts: [model.scores(texts)], "score double", keep)
 

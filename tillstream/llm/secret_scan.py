@@ -75,7 +75,7 @@ def scan_secrets(
 
     Spans of the base kinds are always reported, and the others only if live. Matches of one kind are
     leftmost and never overlap. A null or empty text has no spans. Repeated rows each get theirs and
-    add nothing to the counts.
+    add nothing to the counts. Texts are searched whole, further columns are ignored, and no rows give none.
     """
     matches = F.concat(*(_matches(whole_text(), number, detector) for number, detector in enumerate(DETECTORS)))
     scanned = docs.select(

@@ -81,7 +81,8 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The ``keep`` columns of each row and its ``score`` from 0 to 1, which depends on the text alone.
 
-    Null and empty texts get the lowest score that the model gives.
+    Null and empty texts get the lowest score that the model gives, and long ones are read whole. Repeated
+    rows and null ids each get their score, and no rows give none.
     """
     return map_texts(docs, lambda texts: [model.scores(texts)], "score double", keep)
 
