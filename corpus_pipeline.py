@@ -3,8 +3,9 @@
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py CORPUS OUTPUT
 
 Each stage takes the session, what the stage before it kept, and the corpus folder. All but the last
-return the columns of ``documents`` and drop any others. No rows in give no rows out, and a null text
-counts as an empty one.
+return the columns of ``documents`` and drop any others. No rows in give no rows out, a null text
+counts as an empty one, and long texts count whole. Other nulls pass through. Repeated rows are
+treated alike until the third stage leaves one of them.
 """
 
 from __future__ import annotations
