@@ -112,7 +112,7 @@ def _spending_spree(first_offset):
     for number in range(80):
         time = OPENING + dice.randint(0, 120) * MINUTE + timedelta(microseconds=dice.choice([0, 0, 1]))
         payment = event(2000 + number, order_id=300 + number % 60, customer_id=1, event_time=time)
-        messages.append(message(payment, first_offset + number, sent=time + MINUTE))
+        messages.append(message(payment, first_offset + number, sent=time + timedelta(milliseconds=number + 1)))
     return messages
 
 

@@ -71,7 +71,7 @@ def customer_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     those that may still go on are included.
     """
     sessions = _caught_up(Snapshot(spark, data_dir), start_customer_sessions, CUSTOMER_SESSIONS)
-    return sessions.drop("stream_id", "spark_batch_id")
+    return sessions.drop("filed_under", "stream_id", "spark_batch_id")
 
 
 def payment_burst_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def payment_burst_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     One alert per customer and order, to stop a stolen card or account while it is in use. Each says how
     many orders were paid in those minutes, ties included, and when the first of them was.
     """
-    return _caught_up(Snapshot(spark, data_dir), start_payment_bursts, PAYMENT_BURSTS)
+    return _caught_up(Snapshot(spark, data_dir), start_payment_bursts, PAYMENT_BURSTS).drop("paid_hour")
 
 
 def price_check_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BooleanType
 
 from tillstream.functions import utc
 from tillstream.operators import decoding
@@ -22,15 +23,24 @@ from tillstream.workspace import Measured, cached, materialize
 _PAYMENT = {"customer_id": LONG, "order_id": LONG, "paid_at": INSTANT}
 _KEY = ("customer_id", "order_id")
 
+# Hours are numbered from the epoch, and a partition holds a day of them.
+_BY_DAY = Partitioning("paid_hour", 24)
+_CUSTOMER_HOUR = ("customer_id", "paid_hour")
+
 PAYMENT_BURSTS = TableSpec(
     "payment_bursts",
-    record({**_PAYMENT, "recent_orders": LONG, "burst_start": INSTANT}),
-    key=_KEY,
-    partitioning=Partitioning.by_id("customer_id"),
+    record({**_PAYMENT, "recent_orders": LONG, "burst_start": INSTANT, "paid_hour": LONG}),
+    key=(*_CUSTOMER_HOUR, "order_id"),
+    partitioning=_BY_DAY,
 )
 
-# The job's memory, kept in its checkpoint folder. Only minima are taken from it, so a replay's rows do no harm.
-_PAYMENTS = TableSpec("customer_payments", record(_PAYMENT), partitioning=Partitioning.by_id("customer_id"))
+# The job's memory, kept in its checkpoint folder: each time that has been an order's first payment, once by
+# order and once by time. Both only grow. A time counts until a row says that it is superseded, so the rows
+# that a replay adds do no harm.
+_BY_ORDER = TableSpec("payments_by_order", record(_PAYMENT), partitioning=Partitioning.by_id("order_id"))
+_BY_TIME = TableSpec(
+    "payments_by_time", record({**_PAYMENT, "paid_hour": LONG, "superseded": BooleanType()}), partitioning=_BY_DAY
+)
 
 
 def start_payment_bursts(
@@ -48,7 +58,8 @@ def start_payment_bursts(
     A payment is a customer's first ``paid`` event for an order. Nothing is late: an older payment that
     arrives afterwards raises, corrects or withdraws the alerts that follow it.
     """
-    watch = _BurstWatch(target.create(), open_table(source.spark, checkpoint, _PAYMENTS), within, min_orders)
+    by_order, by_time = (open_table(source.spark, checkpoint, spec) for spec in (_BY_ORDER, _BY_TIME))
+    watch = _BurstWatch(target.create(), by_order, by_time, within, min_orders)
     paid = decoding.storable_events(source.read_stream(), ["paid"]).selectExpr(*_KEY, "event_time AS paid_at")
     return start_stream(paid, watch.write, job="payment_bursts", checkpoint=checkpoint, trigger=trigger, report=report)
 
@@ -79,38 +90,58 @@ def recent_payments(payments: DataFrame, within: timedelta) -> DataFrame:
 @dataclass(frozen=True)
 class _BurstWatch:
     alerts: Table
-    payments: Table
+    by_order: Table
+    by_time: Table
     within: timedelta
     min_orders: int
 
     def write(self, paid: DataFrame, batch_id: int) -> dict[str, int]:
-        """Work out the alerts again from each customer's earliest payment in the batch, and write the differences."""
-        with cached(_first_payments(paid)) as batch:
-            if not batch.rows:
-                return {"changed": 0}
-            self.payments.append(batch.frame)
-            touched = materialize(batch.frame.groupBy("customer_id").agg(F.min("paid_at").alias("since")))
-        stored = _of_customers(self.alerts, touched).where("paid_at >= since")
-        return {"changed": self.alerts.upsert(_differences(stored, self._due_alerts(touched)), batch_id)}
-
-    def _due_alerts(self, touched: Measured) -> DataFrame:
-        firsts = _first_payments(_of_customers(self.payments, touched), "since")
-        payments = materialize(firsts.where(F.col("paid_at") >= utc.shifted("since", -self.within))).frame
+        """Work out the alerts again for the customers and hours that the batch affects, and write the differences."""
+        with cached(paid.groupBy(*_KEY).agg(F.min("paid_at").alias("paid_at"))) as batch:
+            news = materialize(self._news(batch))
+        if not news.rows:
+            return {"changed": 0}
+        # A replay must find every time that was ever put on the timeline, so the order's entry goes first.
+        self.by_order.append(news.frame.where("NOT superseded"))
+        self.by_time.append(news.frame)
+
+        affected = _hours(news.frame, F.col("paid_hour"), _hour_of(utc.shifted("paid_at", self.within)))
+        stored = self.alerts.read_matching(affected, *_CUSTOMER_HOUR)
+        return {"changed": self.alerts.upsert(_differences(stored, self._due_alerts(affected)), batch_id)}
+
+    def _news(self, batch: Measured) -> DataFrame:
+        """The batch's times that are their order's first, and the known ones that these supersede."""
+        known = self.by_order.read_matching(batch, *_KEY).distinct().withColumn("is_new", F.lit(False))
+        times = known.unionByName(batch.frame.withColumn("is_new", F.lit(True)))
+        firsts = times.groupBy(*_KEY).agg(
+            F.min("paid_at").alias("first"), F.expr("min(IF(is_new, paid_at, NULL)) AS first_new")
+        )
+        news = times.join(firsts.where("first = first_new"), list(_KEY))
+        hour, superseded = _hour_of("paid_at").alias("paid_hour"), F.expr("paid_at > first AS superseded")
+        return news.select(*_PAYMENT, hour, superseded).distinct()
+
+    def _due_alerts(self, affected: Measured) -> DataFrame:
+        earliest = utc.shifted(utc.period_start(F.col("paid_hour"), utc.HOUR), -self.within)
+        needed = _hours(affected.frame, _hour_of(earliest), F.col("paid_hour"))
+        times = self.by_time.read_matching(needed, *_CUSTOMER_HOUR).groupBy(*_PAYMENT, "paid_hour")
+        payments = materialize(times.agg(F.bool_or("superseded").alias("superseded")).where("NOT superseded")).frame
         bursts = materialize(recent_payments(payments, self.within).where(F.col("recent_orders") >= self.min_orders))
-        return lookup(payments.where("paid_at >= since"), bursts, ["customer_id", "paid_at"], keys_from=payments)
+        due = lookup(payments, bursts, ["customer_id", "paid_at"], keys_from=payments)
+        return lookup(due, affected, _CUSTOMER_HOUR, "left_semi", keys_from=payments)
 
 
-def _first_payments(paid: DataFrame, *carried: str) -> DataFrame:
-    return paid.groupBy(*_KEY, *carried).agg(F.min("paid_at").alias("paid_at"))
+def _hour_of(time: Column | str) -> Column:
+    return utc.period_number(time, utc.HOUR)
 
 
-def _of_customers(table: Table, touched: Measured) -> DataFrame:
-    return lookup(table.read_matching(touched, "customer_id"), touched, ["customer_id"])
+def _hours(rows: DataFrame, first: Column, last: Column) -> Measured:
+    """Each row's customer with every hour from ``first`` to ``last``."""
+    return materialize(rows.select("customer_id", F.explode(F.sequence(first, last)).alias("paid_hour")).distinct())
 
 
 def _differences(stored: DataFrame, due: DataFrame) -> DataFrame:
     """The alerts to write or remove so that ``stored`` becomes ``due``."""
-    figures = F.struct("paid_at", "recent_orders", "burst_start")
-    both = stored.select(*_KEY, figures.alias("old")).join(due.select(*_KEY, figures.alias("new")), list(_KEY), "full")
+    key, figures = list(PAYMENT_BURSTS.key), F.struct("paid_at", "recent_orders", "burst_start")
+    both = stored.select(*key, figures.alias("old")).join(due.select(*key, figures.alias("new")), key, "full")
     changed = both.where("NOT old <=> new").withColumn("alert", F.coalesce("new", "old"))
-    return changed.select(*_KEY, "alert.*", F.isnull("new").alias(REMOVED))
+    return changed.select(*key, "alert.*", F.isnull("new").alias(REMOVED))

@@ -4,6 +4,9 @@ Spark's ``session_window`` shows a session only once it has closed, and sorts al
 rows in one task. Here the rows are first reduced to one span per customer and gap-long stretch of
 the clock, inside which no session can break. So even the busiest customer has under a hundred spans
 a day, and only those are put in order and merged with the stored sessions.
+
+Sessions are filed under the day they start, and the few that last longer than a day are filed apart.
+A batch therefore reads only the days around its events, however long the history is.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from tillstream.schemas import INSTANT, LONG, TEXT, TOTAL_AMOUNT, record
 from tillstream.sources.topics import Topic
 from tillstream.streaming.runner import EVENT_TRIGGER, Reporter, log_report, start_stream, stream_id
 from tillstream.tables import REMOVED, Partitioning, Table, TableSpec
-from tillstream.workspace import cached
+from tillstream.workspace import cached, materialize
 
 CUSTOMER_SESSIONS = TableSpec(
     "customer_sessions",
@@ -32,14 +35,18 @@ CUSTOMER_SESSIONS = TableSpec(
             "session_end": INSTANT,
             "event_count": LONG,
             "paid_amount": TOTAL_AMOUNT,
+            "filed_under": LONG,
             "stream_id": TEXT,
             "spark_batch_id": LONG,
         }
     ),
-    key=("customer_id", "session_start"),
-    partitioning=Partitioning.by_id("customer_id"),
+    key=("customer_id", "session_start", "filed_under"),
+    partitioning=Partitioning("filed_under"),
 )
 
+# Stands in for the day of a session that lasts longer than one. No date has this number.
+_LONG_SESSIONS = -1_000_000
+
 
 def start_customer_sessions(
     source: Topic,
@@ -64,8 +71,7 @@ def start_customer_sessions(
         with cached(_spans(events, gap)) as spans:
             if not spans.rows:
                 return {"changed": 0}
-            stored = target.read_matching(spans, "customer_id")
-            pieces = stored.unionByName(spans.frame, allowMissingColumns=True)
+            pieces = _sessions_near(spans.frame, target, gap).unionByName(spans.frame, allowMissingColumns=True)
             pieces = pieces.withColumn("stream_id", F.lit(stream_id(source.spark, checkpoint)))
             return {"changed": target.upsert(_changed_sessions(pieces, gap, batch_id), batch_id)}
 
@@ -85,6 +91,15 @@ def _spans(events: DataFrame, gap: timedelta) -> DataFrame:
     return spans.drop("stretch")
 
 
+def _sessions_near(spans: DataFrame, sessions: Table, gap: timedelta) -> DataFrame:
+    """The stored sessions of the same customers that are filed where one within ``gap`` of a span would be."""
+    first_day = utc.period_number(utc.shifted("session_start", -gap - utc.DAY), utc.DAY)
+    last_day = utc.period_number(utc.shifted("session_end", gap), utc.DAY)
+    days = F.array_append(F.sequence(first_day, last_day), _LONG_SESSIONS)
+    places = materialize(spans.select("customer_id", F.explode(days).alias("filed_under")).distinct())
+    return sessions.read_matching(places, "customer_id", "filed_under")
+
+
 def _numbered(pieces: DataFrame, gap: timedelta) -> DataFrame:
     """Add the number of the ``session`` that each piece belongs to, and whether the piece ``opens`` it."""
     in_order = Window.partitionBy("customer_id").orderBy("session_start", "spark_batch_id")
@@ -96,18 +111,24 @@ def _numbered(pieces: DataFrame, gap: timedelta) -> DataFrame:
 def _changed_sessions(pieces: DataFrame, gap: timedelta, batch_id: int) -> DataFrame:
     """Merge new spans, which have no batch id, and stored sessions. Returns the rows to write or remove.
 
-    The piece that opens a session carries its totals, and stored sessions that start later are removed.
+    The piece that opens a session carries its totals, and stored sessions under another key are removed.
     """
     session = Window.partitionBy("customer_id", "session")
     is_new = F.col("spark_batch_id").isNull()
     already_counted = F.bool_or(F.col("spark_batch_id").eqNullSafe(batch_id)).over(session)
+    start, end = F.min("session_start").over(session), F.max("session_end").over(session)
+    is_long = utc.micros_between(start, end) > utc.micros(utc.DAY)
+    filed_under = F.when(is_long, _LONG_SESSIONS).otherwise(utc.period_number(start, utc.DAY))
     merged = _numbered(pieces, gap).withColumns(
         {
             "grows": F.bool_or(is_new).over(session) & ~already_counted,
-            REMOVED: ~is_new & (F.col("session_start") > F.min("session_start").over(session)),
-            "session_end": F.max("session_end").over(session),
+            "leaves": ~is_new & ((F.col("session_start") > start) | (F.col("filed_under") != filed_under)),
+            "now_under": filed_under,
+            "session_end": end,
             "event_count": F.sum("event_count").over(session),
             "paid_amount": F.sum("paid_amount").over(session),
         }
     )
-    return merged.where(f"grows AND (opens OR {REMOVED})")
+    roles = F.expr("explode(array_compact(array(IF(opens, false, NULL), IF(leaves, true, NULL))))")
+    changes = merged.where("grows").withColumn(REMOVED, roles)
+    return changes.withColumn("filed_under", F.expr(f"IF({REMOVED}, filed_under, now_under)"))

@@ -104,8 +104,8 @@ class Table(ABC):
         """The current rows, with the declared schema."""
 
     @abstractmethod
-    def read_matching(self, wanted: Measured, column: str) -> DataFrame:
-        """The current rows whose ``column`` has a value found in ``wanted``."""
+    def read_matching(self, wanted: Measured, *columns: str) -> DataFrame:
+        """The current rows that agree in ``columns`` with a row of ``wanted``."""
 
     @abstractmethod
     def append(self, rows: DataFrame, batch_id: int = NO_BATCH) -> int:

@@ -87,16 +87,16 @@ class FolderTable(Table):
     def read_partitions(self, names: Collection[str]) -> DataFrame:
         return self._rows(self._markers.current(), names)
 
-    def read_matching(self, wanted: Measured, column: str) -> DataFrame:
-        """If the table is partitioned by ``column``, only the wanted partitions are read, from the least value on."""
+    def read_matching(self, wanted: Measured, *columns: str) -> DataFrame:
+        """If one of ``columns`` partitions the table, only the wanted partitions are read, from the least value on."""
         current, partitioning = self._markers.current(), self.spec.partitioning
-        if current.is_empty or column != partitioning.column:
+        if current.is_empty or partitioning.column not in columns:
             rows = self._rows(current)
         else:
             names, least = wanted.frame.agg(F.collect_set(partitioning.name), F.min(partitioning.number)).first()
-            bound = F.lit(least).cast(self.spec.schema[column].dataType)
-            rows = self._rows(current, names).where(F.col(column) >= bound)
-        return rows.join(wanted.for_join(column), column, "left_semi").select(*self.spec.schema.names)
+            bound = F.lit(least).cast(self.spec.schema[partitioning.column].dataType)
+            rows = self._rows(current, names).where(F.col(partitioning.column) >= bound)
+        return rows.join(wanted.for_join(*columns), list(columns), "left_semi").select(*self.spec.schema.names)
 
     def read_added(self, after_serial: int) -> DataFrame:
         """The rows with a greater serial number, from just the partitions that can hold them."""
