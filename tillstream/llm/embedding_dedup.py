@@ -23,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.llm.examples import lowest_hashes
 from tillstream.llm.groups import components
 from tillstream.llm.tasks import as_lists, as_matrix
 from tillstream.llm.tiles import first_connected, sides, tiles
@@ -177,7 +178,7 @@ def _counted(nodes: DataFrame, roots: DataFrame, min_cosine: float, block_rows:
 
 def _true_links(nodes: DataFrame, min_cosine: float, search: GraphSearch) -> DataFrame:
     """``(node, true_links)`` by brute force, for those of the audit's queries that have links."""
-    drawn = nodes.orderBy(F.xxhash64(F.lit(search.seed), "digest")).limit(search.audit_queries)
+    drawn = lowest_hashes(nodes, F.xxhash64(F.lit(search.seed), "digest"), search.audit_queries)
     queries = drawn.select("space", "node", "unit").toArrow()
     by_space = {space: _in_space(queries, space) for space in queries["space"].unique().to_pylist()}
 
