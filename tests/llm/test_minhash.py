@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import ascii_lower, corpus, least_reachable, words, words_of
-from tests.support import bag, records
+from tests.support import bag, frame, records
+from tillstream.llm import minhash
 from tillstream.llm.minhash import drop_near_duplicates, near_duplicates
+from tillstream.llm.rare_shingles import possible_links
 from tillstream.llm.shingles import Similarity
 from tillstream.llm.tiles import spanning_links, tiles
 
@@ -17,6 +19,12 @@ def shingles(text, length):
     return {tuple(sequence[at : at + length]) for at in range(max(len(sequence) - length + 1, 1)) if sequence}
 
 
+def similar_pairs(sets, threshold):
+    shared = {(a, b): len(sets[a] & sets[b]) for a, b in combinations(range(len(sets)), 2)}
+    share = Fraction(threshold)
+    return [(a, b) for (a, b), both in shared.items() if both and both >= share * (len(sets[a]) + len(sets[b]) - both)]
+
+
 def edited(random, sequence, edits):
     places = random.sample(range(len(sequence)), edits)
     return [f"edit{random.random()}" if place in places else word for place, word in enumerate(sequence)]
@@ -41,15 +49,56 @@ def test_components_equal_those_of_all_pairs(spark, request, length, threshold,
         request.getfixturevalue("as_if_huge")
     texts = planted_texts()
     sets = [shingles(text, length) for text in texts]
-    shared = {(a, b): len(sets[a] & sets[b]) for a, b in combinations(range(len(sets)), 2)}
-    share = Fraction(threshold)
-    links = [(a, b) for (a, b), both in shared.items() if both and both >= share * (len(sets[a]) + len(sets[b]) - both)]
-    least = least_reachable(range(len(sets)), links)
+    least = least_reachable(range(len(sets)), similar_pairs(sets, threshold))
 
     found = near_duplicates(corpus(spark, enumerate(texts)), Similarity(length, float(threshold)), block_rows)
     assert sorted(bag(found).elements()) == [(one, len(sets[one]), least[one], one == least[one]) for one in least]
 
 
+def test_copies_are_found_in_a_crowd_that_shares_a_passage(spark, monkeypatch):
+    random, handed_over = Random(2), []
+    passage = words(random, 100)
+    crowd = [passage + words(random, random.randint(12, 16)) for _ in range(500)]
+    texts = list(map(" ".join, crowd + [edited(random, sequence, random.randint(1, 4)) for sequence in crowd[:30]]))
+    least = least_reachable(range(len(texts)), similar_pairs([shingles(text, 3) for text in texts], "0.85"))
+
+    def counting(crowded, similarity):
+        handed_over.append(crowded.count())
+        return possible_links(crowded, similarity)
+
+    monkeypatch.setattr(minhash, "possible_links", counting)
+    found = near_duplicates(corpus(spark, enumerate(texts)), Similarity(3, 0.85), block_rows=48)
+    assert {row.doc_id: row.component_id for row in found.collect()} == least
+    assert 500 < len(set(least.values())) < 530 and max(handed_over) > 400
+
+
+def test_copies_are_found_in_buckets_that_a_passage_crowds(spark):
+    random = Random(3)
+    passage = words(random, 100)
+    tails = [*(random.randint(30, 40) for _ in range(400)), *range(0, 24, 2)]
+    texts = [" ".join(passage + words(random, tail)) for tail in tails]
+    least = least_reachable(range(len(texts)), similar_pairs([shingles(text, 5) for text in texts], "0.8"))
+    found = near_duplicates(corpus(spark, enumerate(texts)), block_rows=8)
+    assert {row.doc_id: row.component_id for row in found.collect()} == least
+
+
+def test_rare_shingles_keep_every_similar_pair_together(spark, any_size):
+    random = Random(4)
+    originals = [words(random, random.randint(1, 30)) for _ in range(60)]
+    texts = [" ".join(word for word in original if random.random() < 0.9) for original in originals * 3]
+    texts += [" ".join(map(str, range(count))) for count in (100, 85)] + [None, ""]
+    links = possible_links(frame(spark, "node bigint, text string", list(enumerate(texts))), Similarity(1, 0.85))
+    least = least_reachable(range(len(texts)), links.collect())
+    pairs = similar_pairs([shingles(text, 1) for text in texts], "0.85")
+    assert (180, 181) in pairs and all(least[a] == least[b] for a, b in pairs)
+
+
+def test_a_passage_links_nothing_that_stays_just_below_the_threshold(spark):
+    passage = " ".join(map(str, range(100)))
+    rows = [(node, passage + "".join(f" {node}-{word}" for word in range(9))) for node in range(300)]
+    assert possible_links(frame(spark, "node bigint, text string", rows), Similarity(1, 0.85)).isEmpty()
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked():
     texts = [" ".join(map(str, range(count))).encode() for count in (100, 85, 84)]
     assert Similarity(1, 0.85).sets_overlap(texts, np.array([0]), np.array([1, 2])).tolist() == [[True, False]]

@@ -7,7 +7,8 @@
    full sets reach the threshold.
 
 Steps 3 and 4 pass on spanning links and not pairs, and each ends in connected components. No bucket
-or cluster is capped: ``tiles`` spreads the large ones over many tasks.
+or cluster is capped: ``tiles`` spreads the large ones over many tasks, and ``rare_shingles`` takes
+apart those that only a common passage holds together.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.columns import row_key, whole_text
 from tillstream.llm.groups import components, keep_rows
+from tillstream.llm.rare_shingles import possible_links
 from tillstream.llm.shingles import Similarity, signatures_agree
 from tillstream.llm.tasks import map_texts
 from tillstream.llm.tiles import spanning_links
@@ -57,7 +59,7 @@ def _verdicts(docs: DataFrame, similarity: Similarity, block_rows: int) -> DataF
     sketched = map_texts(texts, similarity.sketch, "n_shingles bigint, digest binary, signature binary", ["row_key"])
     rows = materialize_pass(sketched).frame
     nodes = _distinct_sets(rows)
-    clusters = materialize_pass(components(_candidate_links(nodes, similarity, block_rows)))
+    clusters = materialize_pass(components(_candidate_links(texts, nodes, similarity, block_rows)))
     links = _confirmed_links(texts, nodes.join(clusters.for_join(), "node"), similarity, block_rows)
     judged = lookup(rows.drop("signature"), _winners(nodes, components(links)), ["digest"], "left", keys_from=rows)
     judged = judged.withColumn("winner", F.coalesce("winner", "row_key"))
@@ -79,7 +81,7 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
     return materialize_pass(nodes.withColumn("node", F.monotonically_increasing_id())).frame
 
 
-def _candidate_links(nodes: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
+def _candidate_links(texts: DataFrame, nodes: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
     width = similarity.band_width
     starts = range(1, similarity.hashes - width + 2, width)
     bands = F.array(*(F.xxhash64(F.lit(start), F.substring("signature", start, width)) for start in starts))
@@ -94,15 +96,31 @@ def _candidate_links(nodes: DataFrame, similarity: Similarity, block_rows: int)
     members = members.withColumn("load", F.lit(1 / block_rows))
     signatures = nodes.select("node", F.col("signature").alias("payload"))
     agree = partial(signatures_agree, similarity.least_agreement)
-    return spanning_links(materialize_pass(members).frame, signatures, agree)
+
+    def link_crowds(crowded: DataFrame) -> DataFrame:
+        wanted = materialize_pass(nodes.select("node", "row_key").join(crowded, "node", "left_semi"))
+        return possible_links(_node_texts(texts, wanted), similarity)
+
+    return spanning_links(materialize_pass(members).frame, signatures, agree, link_crowds)
 
 
 def _confirmed_links(texts: DataFrame, clustered: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
     load = F.least(F.greatest(F.col("n_shingles") / _SHINGLES_PER_ROW, F.lit(1.0)) / block_rows, F.lit(1.0))
     members = materialize_pass(clustered.select(F.col("root").alias("group"), "node", load.alias("load"), "row_key"))
-    wanted = texts.join(members.for_join("row_key", "node"), "row_key")
-    payloads = wanted.groupBy("node").agg(F.any_value(whole_text().cast("binary")).alias("payload"))
-    return spanning_links(members.frame, materialize_pass(payloads).frame, similarity.sets_overlap)
+    stored = materialize_pass(_node_texts(texts, members)).frame
+    payloads = stored.selectExpr("node", "binary(text) AS payload")
+
+    def link_crowds(crowded: DataFrame) -> DataFrame:
+        parts = components(possible_links(stored.join(crowded, "node", "left_semi"), similarity))
+        regrouped = materialize_pass(crowded.join(parts.toDF("node", "group"), "node")).frame
+        return spanning_links(regrouped, payloads, similarity.sets_overlap)
+
+    return spanning_links(members.frame, payloads, similarity.sets_overlap, link_crowds)
+
+
+def _node_texts(texts: DataFrame, nodes: Measured) -> DataFrame:
+    wanted = texts.join(nodes.for_join("row_key", "node"), "row_key")
+    return wanted.groupBy("node").agg(F.any_value(whole_text()).alias("text"))
 
 
 def _winners(nodes: DataFrame, roots: DataFrame) -> Measured:

@@ -6,9 +6,13 @@ import math
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
+from typing import TypeVar
 
 import numpy as np
 import xxhash
+from pyspark.sql import Column
+
+Sizes = TypeVar("Sizes", np.ndarray, Column)
 
 # The odd 64-bit number nearest to 2^64 divided by the golden ratio, a usual multiplier for mixing hashes.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -89,8 +93,12 @@ class Similarity:
         sets = [self.shingles(text) for text in texts]
         sizes = np.array([len(shingles) for shingles in sets])
         shared = _intersections(sets, sizes, left, right)
+        return self.reached(shared, sizes[left, None] + sizes[right] - shared)
+
+    def reached(self, intersection: Sizes, union: Sizes) -> Sizes:
+        """Whether sets of these sizes reach the threshold, worked out in whole numbers."""
         least = Fraction(self.threshold).limit_denominator(1_000_000)
-        return shared * least.denominator >= (sizes[left, None] + sizes[right] - shared) * least.numerator
+        return intersection * least.denominator >= union * least.numerator
 
 
 def signatures_agree(least: int, signatures: list[bytes], left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 Members come as ``(group, node, load)``, where ``load`` is the part of a task's block that a member
 fills. A group's *core* is a set of members that need not be compared with each other; the rest are
-its *fringe*.
+its *fringe*. A *crowd* is a group whose fringe fills more than a few blocks.
 """
 
 from __future__ import annotations
@@ -15,11 +15,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.joins import lookup
-from tillstream.workspace import materialize_pass
+from tillstream.workspace import Measured, materialize_pass
 
 # Given payloads and two lists of places among them, the matrix that says which pairs are similar.
 Similar = Callable[[list[bytes], np.ndarray, np.ndarray], np.ndarray]
 
+# Given ``(node, load)`` of the members of all crowds, the links ``(node, root)`` among them.
+LinkCrowds = Callable[[DataFrame], DataFrame]
+
+# Tiles send a group through the shuffle about twice for each block of its fringe.
+_MOST_FRINGE_BLOCKS = 4
+
 _ROOTED = "group bigint, node bigint, load double, root bigint"
 
 
@@ -47,18 +53,25 @@ def sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(block == tile["low"][0].as_py()), np.flatnonzero(block == tile["high"][0].as_py())
 
 
-def spanning_links(members: DataFrame, payloads: DataFrame, similar: Similar) -> DataFrame:
+def spanning_links(
+    members: DataFrame, payloads: DataFrame, similar: Similar, link_crowds: LinkCrowds | None = None
+) -> DataFrame:
     """Links ``(node, root)`` that connect exactly what the similar pairs within the groups connect.
 
     ``payloads`` has a binary ``payload`` for each ``node``. First each block is linked in itself, which
     is all that a small group needs. In a large one, the member with the most links then visits every
     block, and all that it connects form the core. That settles near copies of one text in linear time,
     even if they resemble only the original. Whatever is left outside the core is compared in tiles.
+    For crowds that would take quadratic time, so they get the links of ``link_crowds`` if it is given.
     """
     rooted = materialize_pass(_link_blocks(members, payloads, similar), split=F.count_if(F.col("blocks") > 1))
     links = rooted.frame.where("blocks = 1").select("node", "root")
     if rooted.figures["split"]:
         visited = materialize_pass(_link_to_hubs(rooted.frame.where("blocks > 1"), payloads, similar)).frame
+        if link_crowds and (crowds := _crowds(visited)).rows:
+            marked = lookup(visited, crowds, ["group"], "left", keys_from=visited)
+            links = links.union(link_crowds(marked.where("fringe IS NOT NULL").select("node", "load").distinct()))
+            visited = marked.where("fringe IS NULL").drop("fringe")
         links = links.union(visited.select("node", "root")).union(_link_tiles(visited, payloads, similar))
     return links.where("node != root")
 
@@ -108,6 +121,11 @@ def _link_to_hubs(rooted: DataFrame, payloads: DataFrame, similar: Similar) -> D
     return blocks.applyInArrow(link, f"{_ROOTED}, core boolean")
 
 
+def _crowds(members: DataFrame) -> Measured:
+    fringes = members.where("NOT core").groupBy("group").agg(F.sum("load").alias("fringe"))
+    return materialize_pass(fringes.where(F.col("fringe") > _MOST_FRINGE_BLOCKS))
+
+
 def _link_tiles(members: DataFrame, payloads: DataFrame, similar: Similar) -> DataFrame:
     def link(tile: pa.Table) -> pa.Table:
         left, right = sides(tile)
