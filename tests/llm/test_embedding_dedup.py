@@ -33,7 +33,7 @@ def test_the_search_finds_nearly_all_pairs_in_range_and_no_others():
 
 def test_shards_are_bounded_and_overlap_even_for_a_clump_of_almost_equal_vectors(spark):
     points = np.vstack([planted(1), units(1 + np.random.default_rng(1).normal(0, 1e-12, (150, 24)))])
-    rows = frame(spark, "space long, node long, unit array<double>", [(0, *row) for row in enumerate(points.tolist())])
+    rows = frame(spark, "space long, node long, vector array<double>", [(0, *at) for at in enumerate(points.tolist())])
     shards = records(overlapping_shards(rows, shard_rows=100, seed=0).drop("unit"))
     assert max(bag(shards, "shard").values()) <= 100
     assert len(bag(shards, "node")) == len(points) and min(bag(shards, "node").values()) >= 2
@@ -56,6 +56,15 @@ def test_links_and_components_equal_brute_force(spark, any_size):
     assert sorted(bag(embedding_duplicates(vectors, search=GraphSearch(shard_rows=64))).elements()) == expected
 
 
+def test_single_precision_vectors_are_compared_in_double_precision(spark):
+    edge = np.float32(np.sqrt(1 / 0.98**2 - 1))
+    slopes = [float(edge + step * np.spacing(edge)) for step in range(-3, 4)]
+    rows = [(2 * at + side, [1.0, side * slope], at) for at, slope in enumerate(slopes) for side in (0, 1)]
+    expected = {(vec_id, int(1 / np.hypot(1, slopes[at]) >= 0.98)): 1 for vec_id, _, at in rows}
+    found = embedding_duplicates(frame(spark, VECTOR.replace("double", "float"), rows))
+    assert bag(found, "vec_id", "n_links") == expected and {links for _, links in expected} == {0, 1}
+
+
 def test_null_ids_and_repeated_rows(spark):
     vectors = frame(spark, VECTOR, [(4, [1.0, 0.0], 0)] * 2 + [(None, [1.0, 0.01], 0), (None, [0.0, 1.0], 0)])
     expected = {(4, 2, 4, True): 2, (None, 2, 4, False): 1, (None, 0, None, True): 1}

@@ -8,6 +8,8 @@
    links are then counted exactly, without being listed.
 5. An audit compares some nodes with all others. If the search has missed too many of their links,
    it runs again on other shards with a wider beam, and adds what it finds.
+
+Vectors are stored and shuffled in the precision they come in. Tasks widen and normalise them.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.examples import lowest_hashes
 from tillstream.llm.groups import components
-from tillstream.llm.tasks import as_lists, as_matrix
+from tillstream.llm.tasks import as_lists, as_units
 from tillstream.llm.tiles import first_connected, sides, tiles
 from tillstream.llm.vector_graph import cosines, range_search, robust_pruned_graph
 from tillstream.llm.vector_shards import overlapping_shards
@@ -35,6 +37,10 @@ from tillstream.workspace import Measured, materialize_pass
 # Room for rounding errors wherever a bound stands in for the cosine itself.
 _SLACK = 1e-9
 
+# The size of a vector's largest component. NaN counts as the largest.
+_PEAK = "double(greatest(array_max(vector), -array_min(vector)))"
+_HAS_DIRECTION = f"{_PEAK} > 0 AND {_PEAK} < double('inf') AND forall(vector, x -> x IS NOT NULL)"
+
 
 @dataclass(frozen=True)
 class GraphSearch:
@@ -68,8 +74,9 @@ def embedding_duplicates(vectors: DataFrame, min_cosine: float = 0.98, search: G
 
     Raises ``RuntimeError`` rather than return a result that fails the audit.
     """
-    rows = materialize_pass(_directions(vectors)).frame
-    nodes = _distinct_directions(rows)
+    directions = _directions(vectors)
+    rows = materialize_pass(directions.select("vec_id", "digest")).frame
+    nodes = _distinct_directions(directions)
     truth = _true_links(nodes, min_cosine, search)
     found = []
     for attempt in range(search.attempts):
@@ -83,23 +90,29 @@ def embedding_duplicates(vectors: DataFrame, min_cosine: float = 0.98, search: G
 
 
 def _directions(vectors: DataFrame) -> DataFrame:
-    """Each row's ``unit`` vector, the ``space`` it is compared in, and a 128-bit ``digest`` of both, if it has them."""
-    values = vectors.selectExpr("vec_id", "label", "CAST(embedding AS array<double>) AS v")
-    # Dividing by the largest component first keeps the squares from overflowing. NaN counts as the largest.
-    values = values.selectExpr("*", "array_max(transform(v, x -> abs(x))) AS peak")
-    usable = "label IS NOT NULL AND peak > 0 AND peak < double('inf') AND forall(v, x -> x IS NOT NULL)"
-    scaled = values.selectExpr("vec_id", "label", f"IF({usable}, transform(v, x -> x / peak), NULL) AS v")
-    scaled = scaled.selectExpr("*", "sqrt(aggregate(v, 0D, (total, x) -> total + x * x)) AS norm")
-    units = scaled.selectExpr(
-        "vec_id", "xxhash64(label, size(v)) AS space", "IF(norm > 0, transform(v, x -> x / norm), NULL) AS unit"
+    """Each row's ``vector``, the ``space`` it is compared in, and a 128-bit ``digest`` of any direction it has."""
+    kind = "array<float>" if vectors.select("embedding").dtypes[0][1] == "array<float>" else "array<double>"
+    labelled = vectors.selectExpr(
+        "vec_id",
+        "xxhash64(label, size(embedding)) AS space",
+        f"IF(label IS NULL, NULL, CAST(embedding AS {kind})) AS vector",
     )
     digest = "struct(xxhash64(space, unit) AS high, xxhash64(unit, space) AS low)"
-    return units.selectExpr("*", f"IF(unit IS NULL, NULL, {digest}) AS digest")
+    return _with_unit(labelled).selectExpr(*labelled.columns, f"IF(unit IS NULL, NULL, {digest}) AS digest")
+
+
+def _with_unit(rows: DataFrame) -> DataFrame:
+    """Add ``unit``, the ``vector`` at length 1 in double precision, or null if it has no direction."""
+    # Dividing by the largest component first keeps the squares from overflowing.
+    peaked = rows.selectExpr("*", f"IF({_HAS_DIRECTION}, {_PEAK}, NULL) AS peak")
+    scaled = peaked.selectExpr("*", "IF(peak > 0, transform(vector, x -> x / peak), NULL) AS scaled")
+    scaled = scaled.selectExpr("*", "sqrt(aggregate(scaled, 0D, (total, x) -> total + x * x)) AS norm")
+    return scaled.selectExpr(*rows.columns, "IF(norm > 0, transform(scaled, x -> x / norm), NULL) AS unit")
 
 
 def _distinct_directions(rows: DataFrame) -> DataFrame:
-    directions = rows.where("digest IS NOT NULL").groupBy("digest", "space")
-    nodes = directions.agg(F.expr("min(vec_id) AS first_id"), F.expr("count(1) AS copies"), F.expr("first(unit) unit"))
+    directions = rows.where(_HAS_DIRECTION).groupBy("digest", "space")
+    nodes = directions.agg(*map(F.expr, ["min(vec_id) AS first_id", "count(1) AS copies", "min(vector) AS vector"]))
     return materialize_pass(nodes.withColumn("node", F.monotonically_increasing_id())).frame
 
 
@@ -109,31 +122,33 @@ def _search(shards: DataFrame, min_cosine: float, search: GraphSearch, beam: int
     def build(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("draw")
         nodes = shard["node"].to_numpy()
-        graph = robust_pruned_graph(as_matrix(shard["unit"]), search.degree, search.alpha)
+        graph = robust_pruned_graph(as_units(shard["vector"]), search.degree, search.alpha)
         is_edge = graph != np.arange(len(nodes))[:, None]
-        return pa.table({"node": nodes, "edges": as_lists(nodes[graph[is_edge]], is_edge.sum(axis=1))})
+        return shard.select(["shard", "node"]).append_column("edges", as_lists(nodes[graph[is_edge]], is_edge.sum(1)))
 
-    def walk(shard: pa.Table) -> pa.Table:
+    def walk(shard: pa.Table, adjacency: pa.Table) -> pa.Table:
         shard = shard.sort_by("draw")
-        nodes, units = shard["node"].to_numpy(), as_matrix(shard["unit"])
-        left, right = range_search(units, _local_graph(shard), 2 - 2 * min_cosine + _SLACK, beam)
+        nodes, units = shard["node"].to_numpy(), as_units(shard["vector"])
+        left, right = range_search(units, _local_graph(nodes, adjacency), 2 - 2 * min_cosine + _SLACK, beam)
         verified = cosines(units, left, right) >= min_cosine
         return pa.table({"node": nodes, "root": nodes[first_connected(len(nodes), left[verified], right[verified])]})
 
-    lists = shards.groupBy("shard").applyInArrow(build, "node bigint, edges array<bigint>")
-    united = lists.groupBy("node").agg(F.expr("array_distinct(flatten(collect_list(edges))) AS edges"))
-    links = shards.join(united, "node").groupBy("shard").applyInArrow(walk, "node bigint, root bigint")
-    return links.where("node != root")
+    lists = shards.groupBy("shard").applyInArrow(build, "shard bigint, node bigint, edges array<bigint>")
+    united = lists.groupBy("node").agg(
+        F.collect_list("shard").alias("shards"), F.expr("array_distinct(flatten(collect_list(edges))) AS edges")
+    )
+    returned = united.selectExpr("explode(shards) AS shard", "node", "edges").groupBy("shard")
+    return shards.groupBy("shard").cogroup(returned).applyInArrow(walk, "node long, root long").where("node != root")
 
 
-def _local_graph(shard: pa.Table) -> np.ndarray:
-    """The united edges that stay within the shard, as row numbers."""
-    edges = shard["edges"].combine_chunks()
+def _local_graph(nodes: np.ndarray, adjacency: pa.Table) -> np.ndarray:
+    """The united edges that stay among a shard's ``nodes``, as row numbers."""
+    edges = adjacency["edges"].take(pc.index_in(nodes, value_set=adjacency["node"].combine_chunks())).combine_chunks()
     sources = pc.list_parent_indices(edges).to_numpy()
-    targets = pc.index_in(edges.flatten(), value_set=shard["node"].combine_chunks()).fill_null(-1).to_numpy()
+    targets = pc.index_in(edges.flatten(), value_set=pa.array(nodes)).fill_null(-1).to_numpy()
     sources, targets = sources[targets >= 0], targets[targets >= 0]
     slots = np.arange(len(sources)) - np.searchsorted(sources, sources)
-    graph = np.repeat(np.arange(shard.num_rows)[:, None], slots.max(initial=0) + 1, axis=1)
+    graph = np.repeat(np.arange(len(nodes))[:, None], slots.max(initial=0) + 1, axis=1)
     graph[sources, slots] = targets
     return graph
 
@@ -145,7 +160,9 @@ def _counted(nodes: DataFrame, roots: DataFrame, min_cosine: float, block_rows:
     linked with each other. They form the core, and only the others need comparing.
     """
     members = materialize_pass(nodes.join(roots.toDF("node", "group"), "node").drop("digest", "space")).frame
-    axes = members.select("group", "first_id", F.posexplode("unit").alias("axis", "x"))
+    units = _with_unit(members)
+    # From a plain explode Spark infers a filter, in which it would work the norm out anew for every component.
+    axes = units.select("group", "first_id", F.posexplode_outer("unit").alias("axis", "x"))
     sums = axes.groupBy("group", "axis").agg(F.sum("x").alias("x"), F.min("first_id").alias("first_id"))
     centres = sums.groupBy("group").agg(
         F.min("first_id").alias("component_id"),
@@ -154,11 +171,12 @@ def _counted(nodes: DataFrame, roots: DataFrame, min_cosine: float, block_rows:
     )
     along = F.expr("aggregate(zip_with(unit, centre, (a, b) -> a * b), 0D, (total, x) -> total + x)")
     is_core = along > F.col("norm") * (math.sqrt((1 + min_cosine) / 2) + _SLACK)
-    marked = lookup(members, materialize_pass(centres), ["group"], keys_from=members).withColumn("core", is_core)
-    marked = materialize_pass(marked.drop("first_id", "centre", "norm").withColumn("load", F.lit(1 / block_rows))).frame
+    marked = lookup(units, materialize_pass(centres), ["group"], keys_from=members).withColumn("core", is_core)
+    marked = marked.drop("first_id", "unit", "centre", "norm").withColumn("load", F.lit(1 / block_rows))
+    marked = materialize_pass(marked).frame
 
     def count_tile(tile: pa.Table) -> pa.Table:
-        units, copies, (left, right) = as_matrix(tile["unit"]), tile["copies"].to_numpy(), sides(tile)
+        units, copies, (left, right) = as_units(tile["vector"]), tile["copies"].to_numpy(), sides(tile)
         linked = units[left] @ units[right].T >= min_cosine
         if tile["low"][0] == tile["high"][0]:
             linked = np.triu(linked, 1)
@@ -179,18 +197,18 @@ def _counted(nodes: DataFrame, roots: DataFrame, min_cosine: float, block_rows:
 def _true_links(nodes: DataFrame, min_cosine: float, search: GraphSearch) -> DataFrame:
     """``(node, true_links)`` by brute force, for those of the audit's queries that have links."""
     drawn = lowest_hashes(nodes, F.xxhash64(F.lit(search.seed), "digest"), search.audit_queries)
-    queries = drawn.select("space", "node", "unit").toArrow()
+    queries = drawn.select("space", "node", "vector").toArrow()
     by_space = {space: _in_space(queries, space) for space in queries["space"].unique().to_pylist()}
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for space in by_space.keys() & set(batch["space"].unique().to_pylist()):
                 asked, block = by_space[space], _in_space(batch, space)
-                linked = as_matrix(asked["unit"]) @ as_matrix(block["unit"]).T >= min_cosine
+                linked = as_units(asked["vector"]) @ as_units(block["vector"]).T >= min_cosine
                 linked &= asked["node"].to_numpy()[:, None] != block["node"].to_numpy()
                 yield pa.record_batch({"node": asked["node"].to_numpy(), "links": linked @ block["copies"].to_numpy()})
 
-    counts = nodes.select("space", "node", "unit", "copies").mapInArrow(compare, "node bigint, links bigint")
+    counts = nodes.select("space", "node", "vector", "copies").mapInArrow(compare, "node bigint, links bigint")
     return materialize_pass(counts.where("links > 0").groupBy("node").agg(F.sum("links").alias("true_links"))).frame
 
 

@@ -56,9 +56,12 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), dtype="<u4")
 
 
-def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long lists, with one row for each."""
-    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
+def as_units(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty column of equally long, non-zero vectors, as rows of length 1 in double precision."""
+    points = pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1).astype(np.float64)
+    points /= np.abs(points).max(axis=1, keepdims=True)
+    # A running sum adds in the same order as Spark's ``aggregate``, so both arrive at the same bits.
+    return points / np.sqrt(np.square(points).cumsum(axis=1)[:, -1:])
 
 
 def as_lists(values: np.ndarray, lengths: Sequence[int]) -> pa.ListArray:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.tasks import as_matrix
+from tillstream.llm.tasks import as_units
 from tillstream.llm.vector_graph import medoid, squared_distances
 from tillstream.operators.joins import lookup
 from tillstream.workspace import materialize_pass
@@ -23,14 +23,15 @@ _ASSIGN_ROWS = 8192
 
 
 def overlapping_shards(points: DataFrame, shard_rows: int, seed: int) -> DataFrame:
-    """``(shard, node, unit, draw)`` for distinct ``points`` ``(space, node, unit)``, in shards of up to ``shard_rows``.
+    """``(shard, node, vector, draw)`` for ``points`` ``(space, node, vector)`` whose directions all differ.
 
-    Each space starts as one shard. A shard that is too large is split around centres fitted on a
+    Each space starts as one shard. A shard of over ``shard_rows`` is split around centres fitted on a
     sample of about 8,192 rows at most, again and again. A point is at home in its nearest cell and a
     guest in the second nearest. Guests move on to one cell only, so each level adds one copy of a point.
     ``draw`` is a seeded order of the rows that does not depend on the partitioning.
     """
-    pending = points.selectExpr("space AS shard", "node", "unit", f"xxhash64({seed}, unit) AS draw", "true AS home")
+    draw = f"xxhash64({seed}, vector) AS draw"
+    pending = points.selectExpr("space AS shard", "node", "vector", draw, "true AS home")
     finished = []
     while True:
         large = materialize_pass(pending.groupBy("shard").count().where(F.col("count") > shard_rows))
@@ -42,17 +43,18 @@ def overlapping_shards(points: DataFrame, shard_rows: int, seed: int) -> DataFra
 
 
 def _split(rows: DataFrame, shard_rows: int) -> DataFrame:
+    vector = f"vector {rows.schema['vector'].dataType.simpleString()}"
     # With two copies of each row, this many cells are half full on average.
     sample = rows.selectExpr("*", f"least(ceil(4 * count / {shard_rows}), {_MOST_CELLS}) AS cells")
     sample = sample.where(f"pmod(xxhash64(shard, draw), count) < cells * {_SAMPLE_PER_CELL}")
-    centres = sample.groupBy("shard").applyInArrow(_centres, "shard long, count long, draw long, unit array<double>")
+    centres = sample.groupBy("shard").applyInArrow(_centres, f"shard long, count long, draw long, {vector}")
 
     parts = f"ceil(count / {_ASSIGN_ROWS})"
     centres = materialize_pass(centres).frame.repartition("shard", "draw")
     offered = centres.selectExpr("*", f"explode(sequence(0, {parts} - 1)) AS part").groupBy("shard", "part")
     waiting = rows.selectExpr("*", f"pmod(draw, {parts}) AS part").groupBy("shard", "part")
     assigned = waiting.cogroup(offered).applyInArrow(
-        _assign, "shard long, node long, unit array<double>, draw long, home boolean, cell long"
+        _assign, f"shard long, node long, {vector}, draw long, home boolean, cell long"
     )
     return assigned.withColumn("shard", F.xxhash64("shard", "cell")).drop("cell")
 
@@ -60,21 +62,21 @@ def _split(rows: DataFrame, shard_rows: int) -> DataFrame:
 def _centres(sample: pa.Table) -> pa.Table:
     """The medoids of k-means cells. As each is a point of the shard, no cell stays empty and splitting ends."""
     sample = sample.sort_by("draw")
-    points = as_matrix(sample["unit"])
+    points = as_units(sample["vector"])
     points = points - points[0]
     means = points[: sample["cells"][0].as_py()]
     for _ in range(_KMEANS_PASSES):
         nearest = squared_distances(points, means).argmin(axis=1)
         cells = [np.flatnonzero(nearest == cell) for cell in np.unique(nearest)]
         means = np.array([points[cell].mean(axis=0) for cell in cells])
-    return sample.take([cell[medoid(points[cell])] for cell in cells]).select(["shard", "count", "draw", "unit"])
+    return sample.take([cell[medoid(points[cell])] for cell in cells]).select(["shard", "count", "draw", "vector"])
 
 
 def _assign(rows: pa.Table, centres: pa.Table) -> pa.Table:
     centres = centres.sort_by("draw")
-    choices = np.argsort(squared_distances(as_matrix(rows["unit"]), as_matrix(centres["unit"])), axis=1)[:, :2]
+    choices = np.argsort(squared_distances(as_units(rows["vector"]), as_units(centres["vector"])), axis=1)[:, :2]
     at_home = rows["home"].to_numpy()
     visiting = np.flatnonzero(at_home)
-    copies = rows.select(["shard", "node", "unit", "draw"]).take(np.concatenate([np.arange(len(at_home)), visiting]))
+    copies = rows.select(["shard", "node", "vector", "draw"]).take(np.concatenate([np.arange(len(at_home)), visiting]))
     copies = copies.append_column("home", pa.array(np.concatenate([at_home, np.zeros(len(visiting), dtype=bool)])))
     return copies.append_column("cell", pa.array(np.concatenate([choices[:, 0], choices[visiting, -1]])))
