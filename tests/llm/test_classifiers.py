@@ -72,6 +72,16 @@ def test_insults_are_recognised_in_texts_without_a_label_however_long(spark):
     assert found[None] == found[-1] == min(found.values())
 
 
+def test_a_word_that_clean_texts_use_too_does_not_add_up_in_a_long_one(spark):
+    random = Random(2)
+    rows = [(n, prose(random) + " rubbish" * (3 if n % 4 == 0 else n % 20 == 1)) for n in range(400)]
+    long = " rubbish ".join(prose(random, 500) for _ in range(6))
+    docs = corpus(spark, [*rows, (401, long), (404, prose(random) + " rubbish" * 3)])
+    model = fit_toxicity(docs, frame(spark, LABEL, [(n, int(n % 4 == 0)) for n in range(400)]))
+    found = scores(score_toxicity(docs, model))
+    assert found[401] < 0.3 and found[404] >= 0.7
+
+
 @pytest.mark.parametrize("labels, quality, toxicity", [([], 1, 0), ([(1, 0)], 0, 0), ([(1, 1)], 1, 1)])
 def test_with_fewer_than_two_classes_every_text_scores_alike(spark, labels, quality, toxicity):
     docs, labels = corpus(spark, [(1, "one"), (2, None)]), frame(spark, LABEL, labels)

@@ -2,7 +2,8 @@
 
 A feature is a hashed n-gram's count, up to 3, times its log-count ratio between toxic and clean texts,
 after Wang and Manning, "Baselines and Bigrams" (2012). Only n-grams that clearly lean towards toxic
-texts are used. So harmless text neither adds up to a verdict nor waters one down, however long it is.
+texts are used. Those that clean texts hold too count for less in a long text, where they turn up by
+chance, and the others always count in full. So length alone neither makes a verdict nor waters one down.
 
 Spark counts the n-grams and encodes the examples; only the final fit sees them together, as bits.
 """
@@ -32,23 +33,32 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 # Which code points separate words; the last entry stands for all beyond ASCII.
 _SEPARATES = np.array([*(not chr(point).isalnum() for point in range(128)), False])
 
-# An n-gram must be about seven times likelier in toxic texts, and pass a G-test at one in ten thousand.
-_LEAST_RATIO = 2.0
+# An n-gram must be about three times likelier in toxic texts, and pass a G-test at one in ten thousand.
+_LEAST_RATIO = 1.1
 _LEAST_EVIDENCE = 15.1
 
+# An n-gram counts half where this share of equally long clean texts would hold it.
+_HALVING_CHANCE = 0.01
+
 _STEPS, _STEP_EXAMPLES, _STEP_SIZE = 600, 512, 0.5
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ascending hashes of the n-grams in use, and what each occurrence adds to the log-odds ``bias``."""
+    """The ascending hashes of the n-grams in use, and what each occurrence adds to the log-odds ``bias``.
+
+    ``rates`` says how often each turns up in clean text, per character.
+    """
 
     grams: np.ndarray
+    rates: np.ndarray
     weights: np.ndarray
     bias: float
 
     def scores(self, texts: list[str]) -> np.ndarray:
-        return _logistic(self.bias + np.array([self.weights @ counts for counts in _counts(texts, self.grams)]))
+        counted = zip(_counts(texts, self.grams), map(len, texts))
+        evidence = [self.weights @ _discounted(counts, self.rates, length) for counts, length in counted]
+        return _logistic(self.bias + np.array(evidence))
 
 
 def fit_toxicity(
@@ -62,20 +72,24 @@ def fit_toxicity(
     See ``training_examples`` for null, unmatched and repeated rows.
     """
     examples = training_examples(docs, labels, max_examples)
-    clean, toxic = examples.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
+    clean, toxic, clean_characters = examples.selectExpr(
+        "count_if(label = 0)", "count_if(label = 1)", "sum(IF(label = 0, length(string(text)), 0))"
+    ).first()
     if not (clean and toxic):
-        return ToxicityModel(np.zeros(0, dtype=np.int64), np.zeros(0), np.inf if toxic else -np.inf)
-    grams, ratios = _telling_grams(examples, clean, toxic, max_features)
+        return ToxicityModel(np.zeros(0, dtype=np.int64), np.zeros(0), np.zeros(0), np.inf if toxic else -np.inf)
+    telling = _telling_grams(examples, clean, toxic, max_features)
+    grams, ratios = telling["gram"].to_numpy(), telling["ratio"].to_numpy()
+    rates = telling["clean"].to_numpy() / max(clean_characters, 1)
 
-    def encode(texts: list[str]) -> list[list[bytes]]:
-        return [[np.packbits(divmod(counts, 2)).tobytes() for counts in _counts(texts, grams)]]
+    def encode(texts: list[str]) -> tuple[list[bytes], list[int]]:
+        return [np.packbits(divmod(counts, 2)).tobytes() for counts in _counts(texts, grams)], list(map(len, texts))
 
     texts = examples.withColumn("text", F.col("text").cast("string"))
-    encoded = map_texts(texts, encode, "bits binary", ["label"]).toArrow()
-    encoded = encoded.sort_by([("label", "ascending"), ("bits", "ascending")])
-    bits = np.frombuffer(b"".join(encoded["bits"].to_pylist()), dtype=np.uint8).reshape(encoded.num_rows, -1)
-    weights, bias = _logistic_regression(bits, encoded["label"].to_numpy(), ratios, penalty)
-    return ToxicityModel(grams[weights > 0], (weights * ratios)[weights > 0], bias)
+    encoded = map_texts(texts, encode, "bits binary, length bigint", ["label"]).toArrow()
+    encoded = encoded.sort_by([(name, "ascending") for name in encoded.column_names])
+    weights, bias = _logistic_regression(encoded, ratios, rates, penalty)
+    used = weights > 0
+    return ToxicityModel(grams[used], rates[used], (weights * ratios)[used], bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -108,6 +122,10 @@ def _counts(texts: list[str], grams: np.ndarray) -> Iterator[np.ndarray]:
         yield np.minimum(np.bincount(found, minlength=len(grams)), _MOST_COUNTED)
 
 
+def _discounted(counts: np.ndarray, rates: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+    return counts / (1 + rates * (lengths / _HALVING_CHANCE))
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many of a task's clean and toxic texts each n-gram occurs."""
     counts = np.zeros((2, 1 << _HASH_BITS), dtype=np.int32)
@@ -119,8 +137,8 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"gram": grams, "clean": counts[0, grams], "toxic": counts[1, grams]})
 
 
-def _telling_grams(examples: DataFrame, all_clean: int, all_toxic: int, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``most`` n-grams with the strongest evidence of toxicity, ascending, and their log-count ratios."""
+def _telling_grams(examples: DataFrame, all_clean: int, all_toxic: int, most: int) -> pa.Table:
+    """The ``most`` n-grams that best show toxicity, ascending, with their log-count ``ratio`` and ``clean`` texts."""
     counts = examples.mapInArrow(_count_grams, "gram bigint, clean int, toxic int").groupBy("gram")
     counts = counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
 
@@ -131,16 +149,17 @@ def _telling_grams(examples: DataFrame, all_clean: int, all_toxic: int, most: in
     evidence = 2 * sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0) for seen, expected in cells)
     ratio = F.log((toxic + 1) / (all_toxic + 2)) - F.log((clean + 1) / (all_clean + 2))
 
-    rated = counts.select("gram", ratio.alias("ratio"), evidence.alias("evidence"))
+    rated = counts.select("gram", "clean", ratio.alias("ratio"), evidence.alias("evidence"))
     telling = rated.where(f"ratio >= {_LEAST_RATIO} AND evidence >= {_LEAST_EVIDENCE}")
-    chosen = telling.orderBy(F.desc("evidence"), "gram").limit(most).toArrow().sort_by("gram")
-    return chosen["gram"].to_numpy(), chosen["ratio"].to_numpy()
+    return telling.orderBy(F.desc("evidence"), "gram").limit(most).toArrow().sort_by("gram")
 
 
 def _logistic_regression(
-    bits: np.ndarray, labels: np.ndarray, ratios: np.ndarray, penalty: float
+    examples: pa.Table, ratios: np.ndarray, rates: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, float]:
     """Non-negative weights and a bias, by projected AdaGrad on seeded mini-batches."""
+    bits = np.frombuffer(b"".join(examples["bits"].to_pylist()), dtype=np.uint8).reshape(examples.num_rows, -1)
+    labels, lengths = examples["label"].to_numpy(), examples["length"].to_numpy()
     random = np.random.default_rng(0)
     importance = np.where(labels == 1, (1 - labels.mean()) / labels.mean(), 1)
     weights, bias = np.zeros(len(ratios)), 0.0
@@ -148,7 +167,7 @@ def _logistic_regression(
     for _ in range(_STEPS):
         batch = random.choice(len(labels), min(_STEP_EXAMPLES, len(labels)), replace=False)
         twos, ones = np.hsplit(np.unpackbits(bits[batch], axis=1, count=2 * len(ratios)), 2)
-        features = (2 * twos + ones) * ratios
+        features = _discounted(2 * twos + ones, rates, lengths[batch, None]) * ratios
         errors = (_logistic(features @ weights + bias) - labels[batch]) * importance[batch]
         slopes = errors @ features / len(batch) + penalty * weights / len(labels)
         weight_squares += slopes**2
