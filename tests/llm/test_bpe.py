@@ -55,6 +55,14 @@ def test_a_corpus_survives_the_round_trip(spark):
         assert row.decoded == row.again == (row.text or "").encode()
 
 
+def test_a_kept_text_comes_back_unchanged_even_if_it_is_null_or_no_utf8(spark):
+    # The broken bytes are made up for the test.
+    docs = frame(spark, "raw binary", [(b"a\xffb",), (None,), (b"",)]).selectExpr("string(raw) AS text")
+    encoded = encode_texts(docs, load_vocabulary(), keep=["text"], round_trip=True)
+    found = dict(encoded.selectExpr("binary(text)", "decoded").collect())
+    assert found == {b"a\xffb": "a\ufffdb".encode(), None: b"", b"": b""}
+
+
 def test_ids_that_spell_nothing_decode_to_null(spark):
     ids = frame(spark, "ids array<int>", [([],), ([64, 65],), (None,), ([64, None],), ([-1],), ([50_256],)])
     assert [row[0] for row in ids.select(decode_ids("ids", load_vocabulary())).collect()] == [b"", b"ab", *[None] * 4]

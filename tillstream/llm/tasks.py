@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from tillstream.llm.columns import whole_text
-
 # The text that a task works on at a time, unless a single document is longer.
 _CHUNK_BYTES = 1 << 20
 
@@ -25,31 +23,33 @@ def map_texts(
     """The ``keep`` columns of each row, then the columns of ``schema``, which replace any of the same name.
 
     ``compute`` takes a chunk of texts and returns one sequence of values per new column. Each task
-    has its own copy of it. Nothing is shuffled.
+    has its own copy of it. Nothing is shuffled, and a text that is also kept goes to Python only once.
     """
     added = StructType.fromDDL(schema)
     kinds = [to_arrow_type(field.dataType) for field in added]
     kept = [name for name in keep if name.lower() not in added.names]
     names = [*kept, *added.names]
+    inputs = kept if "text" in kept else [*kept, "text"]
+    text_last = [*range(len(kept)), inputs.index("text")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for passed, texts in text_chunks(batches):
+        for passed, texts in text_chunks(batch.select(text_last) for batch in batches):
             computed = [pa.array(values, kind) for values, kind in zip(compute(texts), kinds, strict=True)]
             yield pa.record_batch([*passed, *computed], names=names)
 
-    inputs = [*(F.col("`" + name.replace("`", "``") + "`") for name in kept), whole_text().cast("binary")]
-    source = docs.select(*(column.alias(f"input_{at}") for at, column in enumerate(inputs)))
+    columns = [F.col("`" + name.replace("`", "``") + "`") for name in inputs]
+    source = docs.select(*(column.alias(f"input_{at}") for at, column in enumerate(columns)))
     return source.mapInArrow(run, StructType([*(docs.schema[name] for name in kept), *added]))
 
 
 def text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[pa.Array], list[str]]]:
-    """Cut batches whose last column holds UTF-8 into small chunks of the other columns and the texts."""
+    """Cut batches whose last column holds UTF-8 or null into small chunks of the other columns and the texts."""
     for batch in batches:
-        offsets = np.cumsum(pc.binary_length(batch.columns[-1]).to_numpy(), dtype=np.int64)
+        offsets = np.cumsum(pc.binary_length(batch.columns[-1]).fill_null(0).to_numpy(), dtype=np.int64)
         starts = np.unique(offsets // _CHUNK_BYTES, return_index=True)[1].tolist()
         for start, end in pairwise([*starts, batch.num_rows]):
             *others, texts = batch.slice(start, end - start).columns
-            yield others, [text.decode(errors="replace") for text in texts.to_pylist()]
+            yield others, [(text or b"").decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist()]
 
 
 def code_points(text: str) -> np.ndarray:
