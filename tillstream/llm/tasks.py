@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 # The text that a task works on at a time, unless a single document is longer.
 _CHUNK_BYTES = 1 << 20
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def map_texts(
     docs: DataFrame, compute: Callable[[list[str]], Sequence], schema: str, keep: Sequence[str] = ("doc_id",)
@@ -25,6 +27,7 @@ def map_texts(
     ``compute`` takes a chunk of texts and returns one sequence of values per new column. Each task
     has its own copy of it. Nothing is shuffled, and a text that is also kept goes to Python only once.
     """
+    _prefer_small_batches(docs.sparkSession)
     added = StructType.fromDDL(schema)
     kinds = [to_arrow_type(field.dataType) for field in added]
     kept = [name for name in keep if name.lower() not in added.names]
@@ -42,6 +45,16 @@ def map_texts(
     return source.mapInArrow(run, StructType([*(docs.schema[name] for name in kept), *added]))
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send a few chunks to Python at a time, unless it has a batch size of its own.
+
+    Each task holds several copies of a batch outside the heap, and by default a batch grows to 64 MB.
+    Spark reads the setting only when a job runs, so it has to stay set. It changes no result.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(4 * _CHUNK_BYTES))
+
+
 def text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[pa.Array], list[str]]]:
     """Cut batches whose last column holds UTF-8 or null into small chunks of the other columns and the texts."""
     for batch in batches:
