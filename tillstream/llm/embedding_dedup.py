@@ -37,6 +37,9 @@ from tillstream.workspace import Measured, materialize_pass
 # Room for rounding errors wherever a bound stands in for the cosine itself.
 _SLACK = 1e-9
 
+# The same for the search, which steers in single precision.
+_SEARCH_SLACK = 1e-4
+
 # The size of a vector's largest component. NaN counts as the largest.
 _PEAK = "double(greatest(array_max(vector), -array_min(vector)))"
 _HAS_DIRECTION = f"{_PEAK} > 0 AND {_PEAK} < double('inf') AND forall(vector, x -> x IS NOT NULL)"
@@ -129,7 +132,8 @@ def _search(shards: DataFrame, min_cosine: float, search: GraphSearch, beam: int
     def walk(shard: pa.Table, adjacency: pa.Table) -> pa.Table:
         shard = shard.sort_by("draw")
         nodes, units = shard["node"].to_numpy(), as_units(shard["vector"])
-        left, right = range_search(units, _local_graph(nodes, adjacency), 2 - 2 * min_cosine + _SLACK, beam)
+        reach = 2 - 2 * min_cosine + _SEARCH_SLACK
+        left, right = range_search(units.astype(np.float32), _local_graph(nodes, adjacency), reach, beam)
         verified = cosines(units, left, right) >= min_cosine
         return pa.table({"node": nodes, "root": nodes[first_connected(len(nodes), left[verified], right[verified])]})
 

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import numpy as np
 
-# Vector components gathered at a time.
-_GATHER_CELLS = 1 << 18
+# Vector components gathered at a time, few enough to stay in the processor's cache.
+_GATHER_CELLS = 1 << 15
 
 
 def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -35,15 +35,19 @@ def robust_pruned_graph(points: np.ndarray, degree: int, alpha: float) -> np.nda
     np.fill_diagonal(distances, 0)
     to_chosen = np.full_like(distances, np.inf)
     np.fill_diagonal(to_chosen, 0)
-    factors = np.ones((len(points), 1), dtype=np.float32)
+    covered_within = distances.copy()
+    # Distances order as their bits do. Counted down from the top, a product can rule points out without branching.
+    closeness = np.iinfo(np.int32).max - np.abs(distances).view(np.int32)
+    in_first_turn = np.ones(len(points), dtype=bool)
     graph = np.repeat(everyone[:, None], degree, axis=1)
     for slot in range(degree):
-        uncovered = np.where(factors * to_chosen > distances, distances, np.inf)
-        nearest = uncovered.argmin(axis=1)
-        found = np.isfinite(uncovered[everyone, nearest])
+        uncovered = closeness * (to_chosen > covered_within)
+        nearest = uncovered.argmax(axis=1)
+        found = uncovered[everyone, nearest] > 0
         graph[found, slot] = nearest[found]
-        np.minimum(to_chosen, distances[nearest], out=to_chosen, where=found[:, None])
-        factors[~found] = alpha**2
+        np.minimum(to_chosen, distances.take(graph[:, slot], axis=0), out=to_chosen)
+        covered_within[in_first_turn & ~found] /= alpha**2
+        in_first_turn &= found
     return graph
 
 
@@ -55,14 +59,14 @@ def range_search(points: np.ndarray, graph: np.ndarray, reach: float, beam: int)
     there is no limit to what one query can find. All queries advance together.
     """
     count = len(points)
-    seen = np.full((count, count), np.inf)
+    seen = np.full((count, count), np.inf, dtype=points.dtype)
     followed = np.zeros((count, count), dtype=bool)
     reached = np.zeros((count, count), dtype=bool)
     reached[:, medoid(points)] = True
     widths = np.full(count, beam)
     active = np.arange(count)
     while len(active):
-        rows, found = np.nonzero(reached & np.isinf(seen[active]))
+        rows, found = _cells(reached & np.isinf(seen[active]))
         seen[active[rows], found] = 2 - 2 * cosines(points, active[rows], found)
 
         distances = seen[active]
@@ -70,21 +74,26 @@ def range_search(points: np.ndarray, graph: np.ndarray, reach: float, beam: int)
         while (crowded := 2 * within > widths[active]).any():
             widths[active[crowded]] *= 2
         edge = np.sort(distances, axis=1)[np.arange(len(active)), np.minimum(widths[active], count) - 1]
-        rows, frontier = np.nonzero((distances <= edge[:, None]) & np.isfinite(distances) & ~followed[active])
+        rows, frontier = _cells((distances <= edge[:, None]) & np.isfinite(distances) & ~followed[active])
         followed[active[rows], frontier] = True
 
         active, rows = np.unique(active[rows], return_inverse=True)
         reached = np.zeros((len(active), count), dtype=bool)
         for neighbours in graph.T:
             reached[rows, neighbours[frontier]] = True
-    return np.nonzero(seen <= reach)
+    return _cells(seen <= reach)
+
+
+def _cells(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of a matrix's true cells, sooner than ``np.nonzero`` gives them."""
+    return np.divmod(np.flatnonzero(marked), marked.shape[1])
 
 
 def cosines(units: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The cosine of each listed pair of unit vectors."""
-    result = np.empty(len(left))
+    result = np.empty(len(left), dtype=units.dtype)
     step = max(_GATHER_CELLS // units.shape[1], 1)
     for start in range(0, len(left), step):
         pairs = slice(start, start + step)
-        result[pairs] = np.einsum("ij,ij->i", units[left[pairs]], units[right[pairs]])
+        result[pairs] = np.einsum("ij,ij->i", units.take(left[pairs], axis=0), units.take(right[pairs], axis=0))
     return result
