@@ -6,7 +6,7 @@ from tests.llm.corpora import least_reachable
 from tests.support import bag, frame, records
 from tillstream.llm.embedding_dedup import GraphSearch, embedding_duplicates
 from tillstream.llm.vector_graph import range_search, robust_pruned_graph
-from tillstream.llm.vector_shards import overlapping_shards
+from tillstream.llm.vector_shards import covering_shards, overlapping_shards
 
 VECTOR = "vec_id bigint, embedding array<double>, label int"
 
@@ -24,6 +24,19 @@ def planted(seed, scattered=150):
     return units(np.vstack([base, chain, *(near + random.normal(0, noise, near.shape) for near, noise in noisy)]))
 
 
+def winding(count, seed=0):
+    """A closed curve some 200 times as long as the distance at which vectors link."""
+    angles = np.linspace(0, 2 * np.pi, count, endpoint=False)[:, None] * [1, 3, 7, 11]
+    curve = units(np.hstack([np.cos(angles), np.sin(angles)]))
+    return units(curve + np.random.default_rng(seed).normal(0, 0.004, curve.shape))
+
+
+def regions_of(spark, points, home_rows):
+    rows = [(0, node, point, True) for node, point in enumerate(points.tolist())]
+    placed = frame(spark, "shard long, node long, vector array<double>, home boolean", rows)
+    return records(covering_shards(placed, radius=0.2, home_rows=home_rows, seed=0).drop("vector"))
+
+
 def test_the_search_finds_nearly_all_pairs_in_range_and_no_others():
     points = planted(0, scattered=800)
     truth = set(zip(*np.nonzero(points @ points.T >= 0.98)))
@@ -39,6 +52,30 @@ def test_shards_are_bounded_and_overlap_even_for_a_clump_of_almost_equal_vectors
     assert len(bag(shards, "node")) == len(points) and min(bag(shards, "node").values()) >= 2
 
 
+def test_regions_hold_all_neighbours_of_their_own_points_and_few_other_points(spark, any_size):
+    points = winding(3000)
+    regions = regions_of(spark, points, home_rows=200)
+    homes, held, sizes = [row for row in regions if row["home"]], bag(regions, "shard", "node"), bag(regions, "shard")
+    assert sorted(row["node"] for row in homes) == list(range(len(points)))
+    for row in homes:
+        assert all(held[row["shard"], near] == 1 for near in np.flatnonzero(points @ points[row["node"]] >= 0.98))
+    assert sum(sizes[row["shard"],] for row in homes) < len(points) ** 2 / 10
+
+
+def test_a_dense_clump_is_not_cut_into_regions(spark):
+    clump = units(1 + np.random.default_rng(0).normal(0, 0.15, (500, 24)))
+    assert bag(regions_of(spark, clump, home_rows=100), "shard", "home") == {(0, True): 500}
+
+
+def test_a_sprawling_component_with_a_core_and_copies_equals_brute_force(spark):
+    curve = winding(600)
+    points = np.vstack([curve, curve[::50], units(curve[0] + np.random.default_rng(1).normal(0, 0.01, (40, 8)))])
+    n_links = (points @ points.T >= 0.98).sum(axis=1) - 1
+    vectors = frame(spark, VECTOR, [(vec_id, point, 0) for vec_id, point in enumerate(points.tolist())])
+    found = embedding_duplicates(vectors, search=GraphSearch(shard_rows=64))
+    assert bag(found, "vec_id", "n_links", "component_id") == {(*links, 0): 1 for links in enumerate(n_links.tolist())}
+
+
 def test_links_and_components_equal_brute_force(spark, any_size):
     points = planted(2)
     points = np.vstack([points, points[[5] * 30], 3e200 * points[[5]], points[[6, 7]]])

@@ -5,7 +5,7 @@
 3. A node's adjacency lists from all its shards are united. In every shard, each node is looked for
    from the medoid along those edges, with a beam that grows until it holds all nodes in range.
 4. What is found is verified in double precision and joined into components. Within components,
-   links are then counted exactly, without being listed.
+   links are then counted exactly, without being listed, and only between regions that touch.
 5. An audit compares some nodes with all others. If the search has missed too many of their links,
    it runs again on other shards with a wider beam, and adds what it finds.
 
@@ -30,7 +30,7 @@ from tillstream.llm.groups import components
 from tillstream.llm.tasks import as_lists, as_units
 from tillstream.llm.tiles import first_connected, sides, tiles
 from tillstream.llm.vector_graph import cosines, range_search, robust_pruned_graph
-from tillstream.llm.vector_shards import overlapping_shards
+from tillstream.llm.vector_shards import covering_shards, overlapping_shards
 from tillstream.operators.joins import lookup
 from tillstream.workspace import Measured, materialize_pass
 
@@ -85,7 +85,7 @@ def embedding_duplicates(vectors: DataFrame, min_cosine: float = 0.98, search: G
     for attempt in range(search.attempts):
         shards = overlapping_shards(nodes, search.shard_rows, search.seed + attempt)
         found.append(materialize_pass(_search(shards, min_cosine, search, search.beam << attempt)).frame)
-        linked = _counted(nodes, components(reduce(DataFrame.union, found)), min_cosine, search.shard_rows)
+        linked = _counted(nodes, components(reduce(DataFrame.union, found)), min_cosine, search)
         recall = _recall(truth, linked.frame)
         if recall >= search.min_recall:
             return _report(rows, nodes, linked).withColumn("audit_recall", F.lit(recall))
@@ -157,7 +157,7 @@ def _local_graph(nodes: np.ndarray, adjacency: pa.Table) -> np.ndarray:
     return graph
 
 
-def _counted(nodes: DataFrame, roots: DataFrame, min_cosine: float, block_rows: int) -> Measured:
+def _counted(nodes: DataFrame, roots: DataFrame, min_cosine: float, search: GraphSearch) -> Measured:
     """For each linked ``node``, its ``component_id`` and its exact number of ``links`` to other nodes' rows.
 
     Nodes within half the threshold's angle of their component's mean direction are certain to be
@@ -176,9 +176,24 @@ def _counted(nodes: DataFrame, roots: DataFrame, min_cosine: float, block_rows:
     along = F.expr("aggregate(zip_with(unit, centre, (a, b) -> a * b), 0D, (total, x) -> total + x)")
     is_core = along > F.col("norm") * (math.sqrt((1 + min_cosine) / 2) + _SLACK)
     marked = lookup(units, materialize_pass(centres), ["group"], keys_from=members).withColumn("core", is_core)
-    marked = marked.drop("first_id", "unit", "centre", "norm").withColumn("load", F.lit(1 / block_rows))
+    marked = marked.drop("first_id", "unit", "centre", "norm").withColumn("load", F.lit(1 / search.shard_rows))
     marked = materialize_pass(marked).frame
 
+    compared = _fringe_links(marked, min_cosine, search)
+    core = marked.where("core")
+    core_rows = materialize_pass(core.groupBy("group").agg(F.sum("copies").alias("core_rows")))
+    certain = lookup(core, core_rows, ["group"], keys_from=core)
+    certain = certain.selectExpr("node", "component_id", "core_rows - copies AS links")
+    return materialize_pass(compared.union(certain).groupBy("node", "component_id").agg(F.sum("links").alias("links")))
+
+
+def _fringe_links(members: DataFrame, min_cosine: float, search: GraphSearch) -> DataFrame:
+    """Partial counts ``(node, component_id, links)`` of the links that have an end outside the ``core``.
+
+    A component that sprawls is cut into regions first, so its far ends are never compared. A node outside
+    the core counts its links where it is at home, and one of the core wherever it is a guest.
+    """
+
     def count_tile(tile: pa.Table) -> pa.Table:
         units, copies, (left, right) = as_units(tile["vector"]), tile["copies"].to_numpy(), sides(tile)
         linked = units[left] @ units[right].T >= min_cosine
@@ -187,15 +202,15 @@ def _counted(nodes: DataFrame, roots: DataFrame, min_cosine: float, block_rows:
         links = np.zeros_like(copies)
         links[left] += linked @ copies[right]
         links[right] += copies[left] @ linked
-        return tile.select(["node", "component_id"]).append_column("links", pa.array(links))
-
-    tiled = tiles(marked).groupBy("group", "low", "high")
-    compared = tiled.applyInArrow(count_tile, "node bigint, component_id bigint, links bigint")
-    core = marked.where("core")
-    core_rows = materialize_pass(core.groupBy("group").agg(F.sum("copies").alias("core_rows")))
-    certain = lookup(core, core_rows, ["group"], keys_from=core)
-    certain = certain.selectExpr("node", "component_id", "core_rows - copies AS links")
-    return materialize_pass(compared.union(certain).groupBy("node", "component_id").agg(F.sum("links").alias("links")))
+        return tile.select(["node", "component_id"]).append_column("links", pa.array(links)).filter(tile["counts"])
+
+    placed = members.withColumnRenamed("group", "shard").withColumn("home", ~F.col("core"))
+    regions = covering_shards(placed, math.sqrt(2 - 2 * min_cosine + _SLACK), 2 * search.shard_rows, search.seed)
+    # A region's guests need not be compared with each other, so to the tiles they are its core.
+    roles = ["shard AS group", "NOT home AS core", "home OR core AS counts"]
+    grouped = regions.selectExpr(*roles, "node", "load", "vector", "copies", "component_id")
+    tiled = tiles(grouped).groupBy("group", "low", "high")
+    return tiled.applyInArrow(count_tile, "node bigint, component_id bigint, links bigint")
 
 
 def _true_links(nodes: DataFrame, min_cosine: float, search: GraphSearch) -> DataFrame:

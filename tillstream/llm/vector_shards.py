@@ -1,18 +1,25 @@
-"""Cutting a set of vectors into overlapping clusters that each fit one task."""
+"""Cutting a set of vectors into overlapping clusters.
+
+A shard that is too large is split around centres fitted on a sample of about 8,192 rows at most, again
+and again. A row moves on to its nearest cell, and visits some others as a guest. ``draw`` is a seeded
+order of the rows that does not depend on the partitioning.
+"""
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.tasks import as_units
+from tillstream.llm.tasks import as_lists, as_units
 from tillstream.llm.vector_graph import medoid, squared_distances
 from tillstream.operators.joins import lookup
-from tillstream.workspace import materialize_pass
+from tillstream.workspace import Measured, materialize_pass
 
 _MOST_CELLS = 256
 _SAMPLE_PER_CELL = 32
@@ -21,45 +28,119 @@ _KMEANS_PASSES = 4
 # Rows that one task assigns to a shard's centres at a time.
 _ASSIGN_ROWS = 8192
 
+# Guests add to the shuffle, so a cut pays only if it leaves at most this share of the pairs to compare.
+_WORTHWHILE_SHARE = 1 / 3
+
+# Far more than the rounding error of a squared distance between unit vectors.
+_ROUNDING = 1e-12
+
+
+@dataclass(frozen=True)
+class _Placing:
+    """How rows lie among ``centres``. ``excess`` is what the squared distance to each other one adds to the least."""
+
+    centres: np.ndarray
+    nearest: np.ndarray
+    excess: np.ndarray
+    at_home: np.ndarray
+
+
+@dataclass(frozen=True)
+class _Cut:
+    """Splits shards with over ``most_rows`` rows that are ``counted``, if that leaves ``most_pairs`` of their pairs.
+
+    ``visits`` gives the matrix that says which rows are guests in which cells.
+    """
+
+    visits: Callable[[_Placing], np.ndarray]
+    most_rows: int
+    counted: str = "true"
+    most_pairs: float = 1.0
+
+    def place(self, rows: pa.Table, centres: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's nearest cell, and the matrix of all the cells that it goes to."""
+        units = as_units(centres.sort_by("draw")["vector"])
+        distances = squared_distances(as_units(rows["vector"]), units)
+        nearest = distances.argmin(axis=1)
+        is_nearest = np.arange(len(units)) == nearest[:, None]
+        excess = np.where(is_nearest, np.inf, distances - distances.min(axis=1, keepdims=True))
+        return nearest, is_nearest | self.visits(_Placing(units, nearest, excess, rows["home"].to_numpy()))
+
+    def pays(self, sample: pa.Table, centres: pa.Table) -> bool:
+        nearest, goes_to = self.place(sample, centres)
+        return goes_to.sum(axis=0)[nearest].sum() <= self.most_pairs * sample.num_rows**2
+
 
 def overlapping_shards(points: DataFrame, shard_rows: int, seed: int) -> DataFrame:
     """``(shard, node, vector, draw)`` for ``points`` ``(space, node, vector)`` whose directions all differ.
 
-    Each space starts as one shard. A shard of over ``shard_rows`` is split around centres fitted on a
-    sample of about 8,192 rows at most, again and again. A point is at home in its nearest cell and a
-    guest in the second nearest. Guests move on to one cell only, so each level adds one copy of a point.
-    ``draw`` is a seeded order of the rows that does not depend on the partitioning.
+    Each space starts as one shard, and no shard ends with over ``shard_rows``. A point is at home in its
+    nearest cell and a guest in the second nearest. Guests move on to one cell only, so each level adds
+    one copy of a point. Most near pairs share a shard, but not all.
     """
-    draw = f"xxhash64({seed}, vector) AS draw"
-    pending = points.selectExpr("space AS shard", "node", "vector", draw, "true AS home")
-    finished = []
-    while True:
-        large = materialize_pass(pending.groupBy("shard").count().where(F.col("count") > shard_rows))
-        sized = lookup(pending, large, ["shard"], "left", keys_from=pending)
-        finished.append(sized.where("count IS NULL").drop("home", "count"))
-        if not large.rows:
-            return reduce(DataFrame.union, finished)
-        pending = materialize_pass(_split(sized.where("count IS NOT NULL"), shard_rows)).frame
-
-
-def _split(rows: DataFrame, shard_rows: int) -> DataFrame:
-    vector = f"vector {rows.schema['vector'].dataType.simpleString()}"
-    # With two copies of each row, this many cells are half full on average.
-    sample = rows.selectExpr("*", f"least(ceil(4 * count / {shard_rows}), {_MOST_CELLS}) AS cells")
-    sample = sample.where(f"pmod(xxhash64(shard, draw), count) < cells * {_SAMPLE_PER_CELL}")
-    centres = sample.groupBy("shard").applyInArrow(_centres, f"shard long, count long, draw long, {vector}")
-
-    parts = f"ceil(count / {_ASSIGN_ROWS})"
-    centres = materialize_pass(centres).frame.repartition("shard", "draw")
-    offered = centres.selectExpr("*", f"explode(sequence(0, {parts} - 1)) AS part").groupBy("shard", "part")
-    waiting = rows.selectExpr("*", f"pmod(draw, {parts}) AS part").groupBy("shard", "part")
-    assigned = waiting.cogroup(offered).applyInArrow(
-        _assign, f"shard long, node long, {vector}, draw long, home boolean, cell long"
+    rows = points.selectExpr("space AS shard", "node", "vector", "true AS home")
+    return _shards(rows, _Cut(_second_nearest, shard_rows), seed).drop("home")
+
+
+def covering_shards(rows: DataFrame, radius: float, home_rows: int, seed: int) -> DataFrame:
+    """``rows`` ``(shard, vector, home, ...)`` in smaller shards that lose no neighbour of a row that is at ``home``.
+
+    Such a row stays at home in exactly one shard, which also holds every row within ``radius`` of it.
+    Shards with over ``home_rows`` at home are split unless that saves little, as in one dense clump.
+    """
+    cut = _Cut(partial(_bordering, radius), home_rows, counted="home", most_pairs=_WORTHWHILE_SHARE)
+    return _shards(rows, cut, seed).drop("draw")
+
+
+def _second_nearest(placing: _Placing) -> np.ndarray:
+    return placing.at_home[:, None] & (np.arange(len(placing.centres)) == placing.excess.argmin(axis=1)[:, None])
+
+
+def _bordering(radius: float, placing: _Placing) -> np.ndarray:
+    """A row can have a neighbour in another cell only if it is within ``radius`` of the plane between the centres."""
+    apart = np.sqrt(squared_distances(placing.centres, placing.centres) + _ROUNDING)
+    return placing.excess <= 2 * radius * apart[placing.nearest]
+
+
+def _shards(rows: DataFrame, cut: _Cut, seed: int) -> DataFrame:
+    pending, finished = rows.withColumn("draw", F.xxhash64(F.lit(seed), "vector")), []
+    while centres := _fit_centres(pending, cut):
+        splitting = materialize_pass(centres.frame.select("shard", "parts").distinct())
+        marked = lookup(pending, splitting, ["shard"], "left", keys_from=pending)
+        finished.append(marked.where("parts IS NULL").drop("parts"))
+
+        # A row is stored once with the list of its cells, and is copied only as it is read.
+        placed = materialize_pass(_with_cells(marked.where("parts IS NOT NULL"), centres, cut)).frame
+        copies = placed.withColumn("cell", F.explode("cells"))
+        moved = copies.withColumns({"shard": F.xxhash64("shard", "cell"), "home": F.expr("home AND cell = nearest")})
+        pending = moved.select(*pending.columns)
+    return reduce(DataFrame.unionByName, finished, pending)
+
+
+def _fit_centres(rows: DataFrame, cut: _Cut) -> Measured | None:
+    """``(shard, parts, draw, vector)`` for the centres of the shards that are to be split, if there are any."""
+    sizes = rows.groupBy("shard").agg(
+        F.expr(f"count_if({cut.counted}) AS size"), F.expr(f"ceil(count(1) / {_ASSIGN_ROWS}) AS parts")
     )
-    return assigned.withColumn("shard", F.xxhash64("shard", "cell")).drop("cell")
+    large = materialize_pass(sizes.where(F.col("size") > cut.most_rows))
+    if not large.rows:
+        return None
+
+    # With two copies of each row, this many cells are half full on average.
+    cells = f"least(ceil(4 * size / {cut.most_rows}), {_MOST_CELLS}) AS cells"
+    sample = lookup(rows.where(cut.counted), large, ["shard"], keys_from=rows).selectExpr("*", cells)
+    sample = sample.where(f"pmod(xxhash64(shard, draw), size) < cells * {_SAMPLE_PER_CELL}")
+    schema = sample.select("shard", "parts", "draw", "vector").schema.toNullable()
 
+    def fit(drawn: pa.Table) -> pa.Table:
+        centres = _medoids(drawn).select(schema.names)
+        return centres if cut.pays(drawn, centres) else centres.slice(0, 0)
 
-def _centres(sample: pa.Table) -> pa.Table:
+    centres = materialize_pass(sample.groupBy("shard").applyInArrow(fit, schema))
+    return centres if centres.rows else None
+
+
+def _medoids(sample: pa.Table) -> pa.Table:
     """The medoids of k-means cells. As each is a point of the shard, no cell stays empty and splitting ends."""
     sample = sample.sort_by("draw")
     points = as_units(sample["vector"])
@@ -69,14 +150,19 @@ def _centres(sample: pa.Table) -> pa.Table:
         nearest = squared_distances(points, means).argmin(axis=1)
         cells = [np.flatnonzero(nearest == cell) for cell in np.unique(nearest)]
         means = np.array([points[cell].mean(axis=0) for cell in cells])
-    return sample.take([cell[medoid(points[cell])] for cell in cells]).select(["shard", "count", "draw", "vector"])
+    return sample.take([cell[medoid(points[cell])] for cell in cells])
+
+
+def _with_cells(rows: DataFrame, centres: Measured, cut: _Cut) -> DataFrame:
+    """Add each row's ``nearest`` cell and all its ``cells``."""
+    schema = f"{rows.schema.toNullable().toDDL()}, nearest int, cells array<int>"
+    names = rows.columns
 
+    def assign(block: pa.Table, own_centres: pa.Table) -> pa.Table:
+        nearest, goes_to = cut.place(block, own_centres)
+        cells = as_lists(np.nonzero(goes_to)[1].astype(np.int32), goes_to.sum(axis=1))
+        return block.select(names).append_column("nearest", [nearest.astype(np.int32)]).append_column("cells", cells)
 
-def _assign(rows: pa.Table, centres: pa.Table) -> pa.Table:
-    centres = centres.sort_by("draw")
-    choices = np.argsort(squared_distances(as_units(rows["vector"]), as_units(centres["vector"])), axis=1)[:, :2]
-    at_home = rows["home"].to_numpy()
-    visiting = np.flatnonzero(at_home)
-    copies = rows.select(["shard", "node", "vector", "draw"]).take(np.concatenate([np.arange(len(at_home)), visiting]))
-    copies = copies.append_column("home", pa.array(np.concatenate([at_home, np.zeros(len(visiting), dtype=bool)])))
-    return copies.append_column("cell", pa.array(np.concatenate([choices[:, 0], choices[visiting, -1]])))
+    offered = centres.frame.repartition("shard", "draw").selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
+    waiting = rows.selectExpr("*", "pmod(draw, parts) AS part").groupBy("shard", "part")
+    return waiting.cogroup(offered.groupBy("shard", "part")).applyInArrow(assign, schema)
