@@ -122,12 +122,10 @@ def _distinct_directions(rows: DataFrame) -> DataFrame:
 def _search(shards: DataFrame, min_cosine: float, search: GraphSearch, beam: int) -> DataFrame:
     """Links ``(node, root)`` that span the verified pairs found in each shard."""
 
-    def build(shard: pa.Table) -> pa.Table:
+    def build(shard: pa.Table, whereabouts: pa.Table) -> pa.Table:
         shard = shard.sort_by("draw")
-        nodes = shard["node"].to_numpy()
         graph = robust_pruned_graph(as_units(shard["vector"]), search.degree, search.alpha)
-        is_edge = graph != np.arange(len(nodes))[:, None]
-        return shard.select(["shard", "node"]).append_column("edges", as_lists(nodes[graph[is_edge]], is_edge.sum(1)))
+        return _addressed_edges(shard["node"].to_numpy(), graph, whereabouts)
 
     def walk(shard: pa.Table, adjacency: pa.Table) -> pa.Table:
         shard = shard.sort_by("draw")
@@ -137,20 +135,35 @@ def _search(shards: DataFrame, min_cosine: float, search: GraphSearch, beam: int
         verified = cosines(units, left, right) >= min_cosine
         return pa.table({"node": nodes, "root": nodes[first_connected(len(nodes), left[verified], right[verified])]})
 
-    lists = shards.groupBy("shard").applyInArrow(build, "shard bigint, node bigint, edges array<bigint>")
-    united = lists.groupBy("node").agg(
-        F.collect_list("shard").alias("shards"), F.expr("array_distinct(flatten(collect_list(edges))) AS edges")
-    )
-    returned = united.selectExpr("explode(shards) AS shard", "node", "edges").groupBy("shard")
-    return shards.groupBy("shard").cogroup(returned).applyInArrow(walk, "node long, root long").where("node != root")
+    held = shards.groupBy(F.col("node").alias("member")).agg(F.collect_list("shard").alias("shards"))
+    whereabouts = held.selectExpr("explode(shards) AS shard", "member", "shards").groupBy("shard")
+    by_shard = shards.groupBy("shard")
+    lists = by_shard.cogroup(whereabouts).applyInArrow(build, "shard long, node long, edges array<long>")
+    return by_shard.cogroup(lists.groupBy("shard")).applyInArrow(walk, "node long, root long").where("node != root")
+
+
+def _addressed_edges(nodes: np.ndarray, graph: np.ndarray, whereabouts: pa.Table) -> pa.Table:
+    """A shard's ``graph`` as rows ``(shard, node, edges)``, each edge going to all shards that hold both its ends."""
+    places = pc.index_in(nodes, value_set=whereabouts["member"].combine_chunks())
+    shards_of = whereabouts["shards"].take(places).combine_chunks()
+    sources, shards = pc.list_parent_indices(shards_of).to_numpy(), shards_of.flatten().to_numpy()
+    distinct, columns = np.unique(shards, return_inverse=True)
+    is_held = np.zeros((len(nodes), len(distinct)), dtype=bool)
+    is_held[sources, columns] = True
+
+    targets = graph[sources]
+    is_sent = is_held[targets, columns[:, None]] & (targets != sources[:, None])
+    edges = as_lists(nodes[targets[is_sent]], is_sent.sum(axis=1))
+    return pa.table({"shard": shards, "node": nodes[sources], "edges": edges}).filter(is_sent.any(axis=1))
 
 
 def _local_graph(nodes: np.ndarray, adjacency: pa.Table) -> np.ndarray:
-    """The united edges that stay among a shard's ``nodes``, as row numbers."""
-    edges = adjacency["edges"].take(pc.index_in(nodes, value_set=adjacency["node"].combine_chunks())).combine_chunks()
-    sources = pc.list_parent_indices(edges).to_numpy()
-    targets = pc.index_in(edges.flatten(), value_set=pa.array(nodes)).fill_null(-1).to_numpy()
-    sources, targets = sources[targets >= 0], targets[targets >= 0]
+    """The union of the adjacency lists that were sent to a shard, as row numbers among its ``nodes``."""
+    edges, known = adjacency["edges"].combine_chunks(), pa.array(nodes)
+    ends = adjacency["node"].combine_chunks().take(pc.list_parent_indices(edges)), edges.flatten()
+    is_edge = np.zeros((len(nodes), len(nodes)), dtype=bool)
+    is_edge[tuple(pc.index_in(end, value_set=known).to_numpy() for end in ends)] = True
+    sources, targets = np.nonzero(is_edge)
     slots = np.arange(len(sources)) - np.searchsorted(sources, sources)
     graph = np.repeat(np.arange(len(nodes))[:, None], slots.max(initial=0) + 1, axis=1)
     graph[sources, slots] = targets

@@ -7,7 +7,7 @@ order of the rows that does not depend on the partitioning.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -163,6 +163,25 @@ def _with_cells(rows: DataFrame, centres: Measured, cut: _Cut) -> DataFrame:
         cells = as_lists(np.nonzero(goes_to)[1].astype(np.int32), goes_to.sum(axis=1))
         return block.select(names).append_column("nearest", [nearest.astype(np.int32)]).append_column("cells", cells)
 
+    # Centres that measure small go to the rows, which then need no shuffle.
+    if centres.small:
+        all_centres = centres.frame.toArrow()
+
+        def assign_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            centres_of = dict(_by_shard(all_centres))
+            for batch in batches:
+                for shard, block in _by_shard(pa.table(batch)):
+                    yield from assign(block, centres_of[shard]).to_batches()
+
+        return rows.mapInArrow(assign_in_place, schema)
+
     offered = centres.frame.repartition("shard", "draw").selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
     waiting = rows.selectExpr("*", "pmod(draw, parts) AS part").groupBy("shard", "part")
     return waiting.cogroup(offered.groupBy("shard", "part")).applyInArrow(assign, schema)
+
+
+def _by_shard(rows: pa.Table) -> Iterator[tuple[int, pa.Table]]:
+    shards = rows["shard"].to_numpy()
+    order = np.argsort(shards, kind="stable")
+    names, starts = np.unique(shards[order], return_index=True)
+    return zip(names.tolist(), map(rows.combine_chunks().take, np.split(order, starts[1:])))
