@@ -26,6 +26,14 @@ def insulted(random, text):
     return " ".join(parts)
 
 
+def littered(random, sentences, times):
+    """Prose with a word scattered over it, always in the same setting, so that only its frequency tells."""
+    parts = prose(random, sentences).split(" ")
+    for place in random.sample(range(len(parts)), times):
+        parts[place] += " and the rubbish and the"
+    return " ".join(parts)
+
+
 def test_examples_are_bounded_distinct_and_the_same_in_every_run(spark):
     docs = corpus(spark, [*((n, f"text {n}") for n in range(50)), (50, "text 0"), (1, "text 1"), (None, "x")])
     labels = frame(spark, LABEL, [*((n, 1) for n in range(51)), (1, 1), (2, None), (3, 7), (None, 0), (99, 0)])
@@ -82,6 +90,24 @@ def test_a_word_that_clean_texts_use_too_does_not_add_up_in_a_long_one(spark):
     assert found[401] < 0.3 and found[404] >= 0.7
 
 
+def test_a_toxic_text_stays_toxic_when_repeated_although_clean_texts_use_its_word_too(spark):
+    random = Random(2)
+    rows = [(n, littered(random, 12, 3 if n % 4 == 0 else n % 8 == 1)) for n in range(400)]
+    toxic, clean = littered(random, 12, 3), prose(random)
+    docs = corpus(spark, [*rows, (401, toxic), (402, " ".join([toxic] * 100)), (403, " ".join([clean] * 100))])
+    model = fit_toxicity(docs, frame(spark, LABEL, [(n, int(n % 4 == 0)) for n in range(400)]))
+    found = scores(score_toxicity(docs, model))
+    assert found[402] >= found[401] >= 0.7 and found[403] < 0.3
+
+
+def test_long_examples_are_told_apart_by_their_full_counts(spark):
+    random = Random(3)
+    docs = corpus(spark, [(n, littered(random, 100, 60 if n % 4 == 0 else 3 * (n % 8 == 1))) for n in range(240)])
+    model = fit_toxicity(docs, frame(spark, LABEL, [(n, int(n % 4 == 0)) for n in range(200)]))
+    found = scores(score_toxicity(docs, model))
+    assert [n for n in range(200, 240) if found[n] >= 0.7] == list(range(200, 240, 4))
+
+
 @pytest.mark.parametrize("labels, quality, toxicity", [([], 1, 0), ([(1, 0)], 0, 0), ([(1, 1)], 1, 1)])
 def test_with_fewer_than_two_classes_every_text_scores_alike(spark, labels, quality, toxicity):
     docs, labels = corpus(spark, [(1, "one"), (2, None)]), frame(spark, LABEL, labels)

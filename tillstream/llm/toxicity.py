@@ -1,11 +1,11 @@
 """Scoring toxicity with a linear classifier over character n-grams, scaled by naive Bayes.
 
-A feature is a hashed n-gram's count, up to 3, times its log-count ratio between toxic and clean texts,
-after Wang and Manning, "Baselines and Bigrams" (2012). Only n-grams that clearly lean towards toxic
-texts are used. Those that clean texts hold too count for less in a long text, where they turn up by
-chance, and the others always count in full. So length alone neither makes a verdict nor waters one down.
+A feature is a hashed n-gram's strength times its log-count ratio between toxic and clean texts, after
+Wang and Manning, "Baselines and Bigrams" (2012). Only n-grams that clearly lean towards toxic texts are
+used. The strength is the full count, discounted for what a clean text of that length holds by chance, and
+only then saturated at 3. So a text loses no evidence by growing, as long as its n-grams stay as frequent.
 
-Spark counts the n-grams and encodes the examples; only the final fit sees them together, as bits.
+Spark counts the n-grams and encodes the examples; only the final fit sees them together, as sparse rows.
 """
 
 from __future__ import annotations
@@ -24,8 +24,11 @@ from tillstream.llm.tasks import code_points, map_texts, text_chunks
 _SHORTEST, _LONGEST = 4, 8
 _HASH_BITS = 22
 
-# One occurrence may be chance and a few are not, so counts stop at what two bits hold.
-_MOST_COUNTED = 3
+# One occurrence may be chance and a few are not, so a discounted count says no more beyond this.
+_FULL_STRENGTH = 3
+
+# An n-gram that a text holds: its place among those in use, and how often it occurs.
+_HELD = np.dtype([("place", "<u4"), ("count", "<u4")])
 
 # The prime nearest to 2^32 divided by the golden ratio, a usual multiplier for hashing.
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -57,7 +60,7 @@ class ToxicityModel:
 
     def scores(self, texts: list[str]) -> np.ndarray:
         counted = zip(_counts(texts, self.grams), map(len, texts))
-        evidence = [self.weights @ _discounted(counts, self.rates, length) for counts, length in counted]
+        evidence = [self.weights[held["place"]] @ _strengths(held, self.rates, length) for held, length in counted]
         return _logistic(self.bias + np.array(evidence))
 
 
@@ -66,7 +69,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from up to ``max_examples`` of ``labels`` (``doc_id``, ``label``), where 1 is toxic and 0 is clean.
 
-    The fit holds two bits for each example and feature, 31 MB by default. ``penalty`` weighs the
+    The fit holds eight bytes for each feature that occurs in an example. ``penalty`` weighs the
     squared weights against the summed loss, in which the rare toxic texts together count as much as the
     clean ones. Without toxic examples every text scores 0, and with nothing else, 1.
     See ``training_examples`` for null, unmatched and repeated rows.
@@ -82,10 +85,10 @@ def fit_toxicity(
     rates = telling["clean"].to_numpy() / max(clean_characters, 1)
 
     def encode(texts: list[str]) -> tuple[list[bytes], list[int]]:
-        return [np.packbits(divmod(counts, 2)).tobytes() for counts in _counts(texts, grams)], list(map(len, texts))
+        return [held.tobytes() for held in _counts(texts, grams)], list(map(len, texts))
 
     texts = examples.withColumn("text", F.col("text").cast("string"))
-    encoded = map_texts(texts, encode, "bits binary, length bigint", ["label"]).toArrow()
+    encoded = map_texts(texts, encode, "held binary, length bigint", ["label"]).toArrow()
     encoded = encoded.sort_by([(name, "ascending") for name in encoded.column_names])
     weights, bias = _logistic_regression(encoded, ratios, rates, penalty)
     used = weights > 0
@@ -114,16 +117,18 @@ def _gram_hashes(text: str) -> np.ndarray:
 
 
 def _counts(texts: list[str], grams: np.ndarray) -> Iterator[np.ndarray]:
-    """For each text, how often it holds each of ``grams``."""
+    """For each text, those of ``grams`` that it holds, as ``_HELD`` records."""
     in_use = np.zeros(1 << _HASH_BITS, dtype=bool)
     in_use[grams] = True
     for hashes in map(_gram_hashes, texts):
-        found = np.searchsorted(grams, hashes[in_use[hashes]])
-        yield np.minimum(np.bincount(found, minlength=len(grams)), _MOST_COUNTED)
+        found, counts = np.unique(hashes[in_use[hashes]], return_counts=True)
+        held = np.empty(len(found), dtype=_HELD)
+        held["place"], held["count"] = np.searchsorted(grams, found), counts
+        yield held
 
 
-def _discounted(counts: np.ndarray, rates: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
-    return counts / (1 + rates * (lengths / _HALVING_CHANCE))
+def _strengths(held: np.ndarray, rates: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+    return np.minimum(held["count"] / (1 + rates[held["place"]] * (lengths / _HALVING_CHANCE)), _FULL_STRENGTH)
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,7 +163,8 @@ def _logistic_regression(
     examples: pa.Table, ratios: np.ndarray, rates: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, float]:
     """Non-negative weights and a bias, by projected AdaGrad on seeded mini-batches."""
-    bits = np.frombuffer(b"".join(examples["bits"].to_pylist()), dtype=np.uint8).reshape(examples.num_rows, -1)
+    encoded = examples["held"].to_pylist()
+    sizes = np.array([len(example) // _HELD.itemsize for example in encoded])
     labels, lengths = examples["label"].to_numpy(), examples["length"].to_numpy()
     random = np.random.default_rng(0)
     importance = np.where(labels == 1, (1 - labels.mean()) / labels.mean(), 1)
@@ -166,10 +172,13 @@ def _logistic_regression(
     weight_squares, bias_squares = np.full(len(ratios), 1e-2), 1e-4
     for _ in range(_STEPS):
         batch = random.choice(len(labels), min(_STEP_EXAMPLES, len(labels)), replace=False)
-        twos, ones = np.hsplit(np.unpackbits(bits[batch], axis=1, count=2 * len(ratios)), 2)
-        features = _discounted(2 * twos + ones, rates, lengths[batch, None]) * ratios
-        errors = (_logistic(features @ weights + bias) - labels[batch]) * importance[batch]
-        slopes = errors @ features / len(batch) + penalty * weights / len(labels)
+        held = np.frombuffer(b"".join(encoded[example] for example in batch), dtype=_HELD)
+        rows, places = np.repeat(np.arange(len(batch)), sizes[batch]), held["place"]
+        features = _strengths(held, rates, lengths[batch][rows]) * ratios[places]
+        evidence = np.bincount(rows, features * weights[places], minlength=len(batch))
+        errors = (_logistic(evidence + bias) - labels[batch]) * importance[batch]
+        loss_slopes = np.bincount(places, errors[rows] * features, minlength=len(ratios))
+        slopes = loss_slopes / len(batch) + penalty * weights / len(labels)
         weight_squares += slopes**2
         bias_squares += errors.mean() ** 2
         weights = np.maximum(weights - _STEP_SIZE * slopes / np.sqrt(weight_squares), 0)
