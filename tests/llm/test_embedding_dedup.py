@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import least_reachable
 from tests.support import bag, frame, records
+from tillstream.llm import embedding_dedup
 from tillstream.llm.embedding_dedup import GraphSearch, embedding_duplicates
 from tillstream.llm.vector_graph import range_search, robust_pruned_graph
 from tillstream.llm.vector_shards import covering_shards, overlapping_shards
@@ -112,3 +113,32 @@ def test_a_result_that_fails_the_audit_is_not_returned(spark):
     vectors = frame(spark, VECTOR, [(vec_id, point, 0) for vec_id, point in enumerate(planted(3).tolist())])
     with pytest.raises(RuntimeError, match="recall"):
         embedding_duplicates(vectors, search=GraphSearch(degree=1, attempts=1))
+
+
+@pytest.fixture
+def hard_border(monkeypatch):
+    """Makes the first search miss every link between vectors whose second components differ in sign."""
+
+    def shards(nodes, shard_rows, seed):
+        halves = nodes.selectExpr("bigint(vector[1] > 0) AS shard", "node", "vector", "xxhash64(vector) AS draw")
+        return overlapping_shards(nodes, shard_rows, seed) if seed else halves
+
+    monkeypatch.setattr(embedding_dedup, "overlapping_shards", shards)
+
+
+def test_the_audit_draws_on_until_it_meets_a_rare_link(spark, hard_border):
+    points = units(np.random.default_rng(4).normal(size=(600, 24)))
+    points[1] = points[0]
+    points[:2, 1] = 0.01, -0.01
+    vectors = frame(spark, VECTOR, [(vec_id, point, 0) for vec_id, point in enumerate(points.tolist())])
+    with pytest.raises(RuntimeError, match="recall"):
+        embedding_duplicates(vectors, search=GraphSearch(audit_queries=16, attempts=1))
+
+
+@pytest.mark.parametrize("attempts, recall", [(2, 1.0), (1, 39 / 40)])
+def test_a_lost_bridge_is_searched_for_again_or_else_taken_from_the_audit(spark, hard_border, attempts, recall):
+    angles = 0.15 * (np.arange(40) - 19.5)
+    chain = np.column_stack([np.cos(angles), np.sin(angles)])
+    vectors = frame(spark, VECTOR, [(vec_id, point, 0) for vec_id, point in enumerate(chain.tolist())])
+    found = embedding_duplicates(vectors, search=GraphSearch(attempts=attempts))
+    assert bag(found, "n_links", "component_id", "audit_recall") == {(1, 0, recall): 2, (2, 0, recall): 38}

@@ -6,8 +6,9 @@
    from the medoid along those edges, with a beam that grows until it holds all nodes in range.
 4. What is found is verified in double precision and joined into components. Within components,
    links are then counted exactly, without being listed, and only between regions that touch.
-5. An audit compares some nodes with all others. If the search has missed too many of their links,
-   it runs again on other shards with a wider beam, and adds what it finds.
+5. An audit compares nodes with all others, until it has met enough linked ones or has tried them all.
+   If one of their links joins two components, the search runs again on other shards with a wider beam,
+   and adds what it finds. Audited links that even the last search misses are added as well.
 
 Vectors are stored and shuffled in the precision they come in. Tasks widen and normalise them.
 """
@@ -15,17 +16,16 @@ Vectors are stored and shuffled in the precision they come in. Tasks widen and n
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.examples import lowest_hashes
 from tillstream.llm.groups import components
 from tillstream.llm.tasks import as_lists, as_units
 from tillstream.llm.tiles import first_connected, sides, tiles
@@ -40,17 +40,25 @@ _SLACK = 1e-9
 # The same for the search, which steers in single precision.
 _SEARCH_SLACK = 1e-4
 
+# The audit sends about this many nodes to the tasks at a time, which compare them a few hundred at once.
+_MOST_DRAWN, _MOST_COMPARED = 8192, 256
+
 # The size of a vector's largest component. NaN counts as the largest.
 _PEAK = "double(greatest(array_max(vector), -array_min(vector)))"
 _HAS_DIRECTION = f"{_PEAK} > 0 AND {_PEAK} < double('inf') AND forall(vector, x -> x IS NOT NULL)"
 
+# Given some nodes, a block of others and the matrix of the links between them, the rows to return.
+_Summarise = Callable[[np.ndarray, pa.RecordBatch, np.ndarray], pa.RecordBatch]
+
 
 @dataclass(frozen=True)
 class GraphSearch:
     """How the graph is built, searched and audited.
 
-    A task holds a few square matrices of ``shard_rows`` rows. ``audit_queries`` seeded nodes are
-    broadcast for the audit, and the search is tried up to ``attempts`` times to reach ``min_recall``.
+    A task holds a few square matrices of ``shard_rows`` rows. The audit draws seeded nodes until
+    ``audit_queries`` of them have links, so the rarer links are, the more it compares: with fewer linked
+    nodes than that, all pairs. The search is tried up to ``attempts`` times to find every audited link,
+    and must reach ``min_recall``.
     """
 
     shard_rows: int = 1024
@@ -73,7 +81,8 @@ def embedding_duplicates(vectors: DataFrame, min_cosine: float = 0.98, search: G
     ``min_cosine``. One that is null, zero, or has a null or non-finite component links with nothing.
     A component is named by its least id, and the rows with that id are kept; a null id only if there
     is no other. Repeated rows link with each other and share one verdict. ``audit_recall`` is the mean
-    share of an audited node's true links that were found, the same in all rows.
+    share of an audited node's true links that the search found, the same in all rows. It rests on no link
+    only if all pairs of distinct directions were compared and none is linked; nothing is missed then, and it is 1.
 
     Raises ``RuntimeError`` rather than return a result that fails the audit.
     """
@@ -81,15 +90,22 @@ def embedding_duplicates(vectors: DataFrame, min_cosine: float = 0.98, search: G
     rows = materialize_pass(directions.select("vec_id", "digest")).frame
     nodes = _distinct_directions(directions)
     truth = _true_links(nodes, min_cosine, search)
-    found = []
+    found, recall = [], 0.0
     for attempt in range(search.attempts):
         shards = overlapping_shards(nodes, search.shard_rows, search.seed + attempt)
         found.append(materialize_pass(_search(shards, min_cosine, search, search.beam << attempt)).frame)
         linked = _counted(nodes, components(reduce(DataFrame.union, found)), min_cosine, search)
-        recall = _recall(truth, linked.frame)
-        if recall >= search.min_recall:
-            return _report(rows, nodes, linked).withColumn("audit_recall", F.lit(recall))
-    raise RuntimeError(f"The search stayed below a recall of {search.min_recall}; raise its degree, beam or attempts")
+        recall, cut_off = _audit(truth, linked.frame)
+        if not cut_off:
+            break
+    if recall < search.min_recall:
+        raise RuntimeError(
+            f"The search stayed below a recall of {search.min_recall}; raise its degree, beam or attempts"
+        )
+    if cut_off:
+        found.append(materialize_pass(_links_of(nodes, cut_off, min_cosine)).frame)
+        linked = _counted(nodes, components(reduce(DataFrame.union, found)), min_cosine, search)
+    return _report(rows, nodes, linked).withColumn("audit_recall", F.lit(recall))
 
 
 def _directions(vectors: DataFrame) -> DataFrame:
@@ -226,32 +242,69 @@ def _fringe_links(members: DataFrame, min_cosine: float, search: GraphSearch) ->
     return tiled.applyInArrow(count_tile, "node bigint, component_id bigint, links bigint")
 
 
-def _true_links(nodes: DataFrame, min_cosine: float, search: GraphSearch) -> DataFrame:
-    """``(node, true_links)`` by brute force, for those of the audit's queries that have links."""
-    drawn = lowest_hashes(nodes, F.xxhash64(F.lit(search.seed), "digest"), search.audit_queries)
-    queries = drawn.select("space", "node", "vector").toArrow()
-    by_space = {space: _in_space(queries, space) for space in queries["space"].unique().to_pylist()}
+def _true_links(nodes: DataFrame, min_cosine: float, search: GraphSearch) -> dict[int, int]:
+    """The true number of links of ``audit_queries`` or more seeded nodes that have any, or else of all such nodes."""
+
+    def count(asked: np.ndarray, block: pa.RecordBatch, linked: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"node": asked, "links": linked @ block["copies"].to_numpy()})
+
+    total = nodes.count()
+    turn = F.pmod(F.xxhash64(F.lit(search.seed), "digest"), F.lit(total))
+    truth, drawn, size = {}, 0, search.audit_queries
+    while drawn < total and len(truth) < search.audit_queries:
+        size = min(size, _MOST_DRAWN)
+        counts = _compared(nodes, turn.between(drawn, drawn + size - 1), min_cosine, count, "node long, links long")
+        truth.update(counts.groupBy("node").agg(F.sum("links")).collect())
+        drawn += size
+        # A quarter more than the share of linked nodes so far calls for, so that one more draw is mostly enough.
+        size = math.ceil(1.25 * drawn * search.audit_queries / max(len(truth), 1)) - drawn
+    return truth
+
+
+def _links_of(nodes: DataFrame, chosen: list[int], min_cosine: float) -> DataFrame:
+    """Links ``(node, root)`` that connect the ``chosen`` nodes with all their true neighbours."""
+
+    def pair(asked: np.ndarray, block: pa.RecordBatch, linked: np.ndarray) -> pa.RecordBatch:
+        ends, (left, right) = np.concatenate([asked, block["node"].to_numpy()]), np.nonzero(linked)
+        return pa.record_batch({"node": ends, "root": ends[first_connected(len(ends), left, len(asked) + right)]})
+
+    return _compared(nodes, F.col("node").isin(chosen), min_cosine, pair, "node long, root long").where("node != root")
+
+
+def _compared(nodes: DataFrame, is_asked: Column, min_cosine: float, summarise: _Summarise, schema: str) -> DataFrame:
+    """Compare a few of ``nodes`` with all the others by brute force, block by block and without a shuffle."""
+    queries = nodes.where(is_asked).select("space", "node", "vector").toArrow()
+    by_space = {space: _in_space(queries, space).combine_chunks() for space in queries["space"].unique().to_pylist()}
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for space in by_space.keys() & set(batch["space"].unique().to_pylist()):
-                asked, block = by_space[space], _in_space(batch, space)
-                linked = as_units(asked["vector"]) @ as_units(block["vector"]).T >= min_cosine
-                linked &= asked["node"].to_numpy()[:, None] != block["node"].to_numpy()
-                yield pa.record_batch({"node": asked["node"].to_numpy(), "links": linked @ block["copies"].to_numpy()})
+                block = _in_space(batch, space)
+                units = as_units(block["vector"])
+                for asked in by_space[space].to_batches(_MOST_COMPARED):
+                    linked = as_units(asked["vector"]) @ units.T >= min_cosine
+                    linked &= asked["node"].to_numpy()[:, None] != block["node"].to_numpy()
+                    if (has_links := linked.any(axis=1)).any():
+                        yield summarise(asked["node"].to_numpy()[has_links], block, linked[has_links])
 
-    counts = nodes.select("space", "node", "vector", "copies").mapInArrow(compare, "node bigint, links bigint")
-    return materialize_pass(counts.where("links > 0").groupBy("node").agg(F.sum("links").alias("true_links"))).frame
+    return nodes.select("space", "node", "vector", "copies").mapInArrow(compare, schema)
 
 
 def _in_space(rows: pa.Table | pa.RecordBatch, space: int) -> pa.Table | pa.RecordBatch:
     return rows.filter(pc.equal(rows["space"], space))
 
 
-def _recall(truth: DataFrame, linked: DataFrame) -> float:
-    audited = truth.count()
-    found = linked.join(F.broadcast(truth), "node").agg(F.expr("sum(links / true_links)")).first()[0]
-    return (found or 0.0) / audited if audited else 1.0
+def _audit(truth: dict[int, int], linked: DataFrame) -> tuple[float, list[int]]:
+    """The recall, and the audited nodes that are cut off from a neighbour.
+
+    Links within a component are counted exactly, so any that a node lacks lead to another component.
+    """
+    if not truth:
+        return 1.0, []
+    audited = linked.sparkSession.createDataFrame(pa.table({"node": list(truth)}))
+    found = dict(linked.join(F.broadcast(audited), "node").select("node", "links").collect())
+    shares = {node: found.get(node, 0) / links for node, links in truth.items()}
+    return math.fsum(shares.values()) / len(shares), [node for node, share in shares.items() if share < 1]
 
 
 def _report(rows: DataFrame, nodes: DataFrame, linked: Measured) -> DataFrame:
