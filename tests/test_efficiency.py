@@ -6,8 +6,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame
-from tillstream.operators import decoding
+from tests.support import bag, frame, stored
+from tillstream.operators import decoding, dedup
 from tillstream.operators.components import least_connected
 from tillstream.operators.dedup import unseen
 from tillstream.operators.joins import lookup
@@ -16,6 +16,7 @@ from tillstream.reports import sales
 from tillstream.sources.snapshot import Snapshot
 from tillstream.streaming.tuning import State, stream_settings
 from tillstream.tables.database import SCRATCH_DATABASE_SETTING, scratch_database
+from tillstream.tables.specs import EVENT_LOG
 from tillstream.workspace import materialize, measure, run_folder, shared_folder
 
 
@@ -46,6 +47,23 @@ def test_a_small_batch_is_checked_without_shuffling_the_stored_table(data, confi
     assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["1000", "4000"])
+def test_a_large_batch_shuffles_whole_rows_only_for_its_repeated_keys(spark, configure, monkeypatch, broadcast_bytes):
+    configure("spark.tillstream.broadcastBytes", broadcast_bytes)
+    shuffled, pick = [], dedup.lowest_position
+    monkeypatch.setattr(dedup, "lowest_position", lambda rows, key: shuffled.append(rows.count()) or pick(rows, key))
+    old = [stored(1, 1), stored(2, 2), stored(0, 3, event_id=None)]
+    first_copies = [stored(3, 10), stored(4, 12), stored(0, 14, event_id=None)]
+    later_copies = [stored(3, 11), stored(4, 12), stored(0, 15, event_id=None)]
+    clashing = [stored(1, 20), stored(2, 21), stored(2, 22), stored(100, 2)]
+    single = [stored(number, number) for number in range(100, 200)]
+    batch = frame(spark, EVENT_LOG.schema, later_copies + first_copies + clashing + single)
+
+    added = unseen(batch, frame(spark, EVENT_LOG.schema, old))
+    assert bag(added, *EVENT_LOG.schema.names) == bag(first_copies + single, *EVENT_LOG.schema.names)
+    assert shuffled == [len(first_copies + later_copies)]
+
+
 def test_a_table_is_broadcast_only_while_it_measures_small(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "1")
     configure("spark.tillstream.broadcastBytes", "1000")

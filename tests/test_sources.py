@@ -5,6 +5,8 @@ import re
 from collections import Counter
 from datetime import timedelta
 
+from pyspark.sql import functions as F
+
 from tests.support import at, bag, frame, message, records
 from tillstream.functions import rules
 from tillstream.functions.lifecycle import STATUSES
@@ -40,6 +42,18 @@ def test_deliveries_arrive_one_hour_at_a_time_oldest_first(spark, feed):
     assert held == [bag(messages[:1]), bag(messages[:3]), bag(messages)]
 
 
+def test_several_tasks_share_an_hour_that_one_task_recorded(spark, feed, configure):
+    configure("spark.sql.files.maxPartitionBytes", "4m")
+    # The payloads are made up for the test, from digests so that they do not compress.
+    payload = F.expr("unhex(array_join(transform(sequence(1, 8), n -> sha2(concat(msg_offset, '/', n), 512)), ''))")
+    offsets = F.explode(F.sequence(F.lit(1), F.lit(32_000).cast("long")))
+    one_hour = frame(spark, MESSAGE, [message(b"")]).coalesce(1).withColumn("msg_offset", offsets)
+    assert len(list(hourly_deliveries(one_hour.withColumn("msg_value", payload), feed.topic))) == 1
+
+    shares = [row["count"] for row in feed.topic.read().groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 32_000 and max(shares) < 16_000
+
+
 def test_kafka_is_read_from_the_start_and_written_with_full_acknowledgement(spark):
     topic = KafkaTopic(spark, "broker:9092", max_messages_per_batch=500, options={"kafka.security.protocol": "SSL"})
     shared = {"kafka.bootstrap.servers": "broker:9092", "kafka.security.protocol": "SSL"}

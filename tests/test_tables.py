@@ -98,6 +98,17 @@ def test_positions_are_told_apart_by_topic_whatever_its_name(spark, store):
     assert bag(raw.read(), "event_id", "kafka_topic") == {(uuid(1), "it's \\ old"): 1, (uuid(2), "order-events"): 1}
 
 
+def test_positions_of_many_partitions_are_found_without_a_condition_for_each(spark, tmp_path):
+    raw, partitions = open_table(spark, str(tmp_path), RAW_EVENTS), range(100)
+    raw.append(events(spark, *(stored(3 * n + i, n + i, kafka_partition=n) for n in partitions for i in range(3))))
+    clashing = [stored(1000 + n, n + 1, kafka_partition=n) for n in partitions]
+    positions, _ = raw.stored_near(events(spark, *clashing))
+
+    assert bag(positions, "kafka_partition", "kafka_offset") == {(n, n + 1): 1 for n in partitions}
+    assert positions._jdf.queryExecution().optimizedPlan().toString().count("kafka_offset") < len(partitions)
+    assert raw.insert_new(events(spark, *clashing, stored(2000, 50, kafka_partition=0))) == 1
+
+
 def test_payloads_are_kept_byte_for_byte(spark, store):
     rejects = [("t", 0, 0, "not_object", None, b"\xc3\x00\xff"), ("t", 0, 1, "not_object", None, None)]
     table = open_table(spark, store, QUARANTINE)

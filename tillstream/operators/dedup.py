@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.operators.joins import lookup, possible_matches
+from tillstream.operators.joins import join_on, lookup, possible_matches
 from tillstream.operators.positions import PositionSet
 from tillstream.schemas import POSITION
 from tillstream.workspace import Measured, materialize, measure
@@ -32,7 +32,7 @@ def unseen(
     """The rows to add to ``stored``, in which ``key`` and the position are each unique.
 
     Rows at a stored position go first, and only then does the lowest position of each key win, so a
-    skipped copy never hides a later good one. ``rows`` is read more than once, but shuffled only once.
+    skipped copy never hides a later good one. ``rows`` is read more than once, but shuffled whole at most once.
 
     The stored table is normally vast next to the new rows. Only its key columns are read, and they
     are scanned in place, not shuffled, unless the new rows run into the millions. Given ``stored_keys``,
@@ -44,9 +44,8 @@ def unseen(
         first_copies = lowest_position(_without_clashes(rows, stored, claims, POSITION), key)
         return _without_clashes(first_copies, stored_keys, claims, key)
 
-    first_copies = lowest_position(PositionSet.of(stored, within=rows).exclude_from(rows), key)
-    # The first copies leave their aggregate partitioned and sorted by key, just as a merge join needs them.
-    return first_copies.join(possible_matches(stored_keys.select(*key), claims, key).hint("merge"), [*key], "left_anti")
+    at_free_positions = PositionSet.of(stored, within=rows).exclude_from(rows)
+    return _first_new_copies(at_free_positions, possible_matches(stored_keys.select(*key), claims, key), key)
 
 
 def without_stored(rows: DataFrame, positions: DataFrame, stored_keys: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -55,6 +54,25 @@ def without_stored(rows: DataFrame, positions: DataFrame, stored_keys: DataFrame
     return lookup(PositionSet.of(positions).exclude_from(rows), taken, key, "left_anti", keys_from=rows)
 
 
+def _first_new_copies(rows: DataFrame, stored_keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The row at the lowest position for each key that is not among ``stored_keys``.
+
+    Nearly every event is new and comes once. So the keys are shuffled alone, to find those that are
+    repeated or stored, and while these fit a broadcast, the rows of all other keys stay where they are.
+    """
+    both = rows.selectExpr(*key, "false AS _old").union(stored_keys.dropna().selectExpr(*key, "true AS _old"))
+    tally = both.groupBy(*key).agg(F.expr("count_if(NOT _old) AS _copies"), F.expr("bool_or(_old) AS _stored"))
+    contested = materialize(tally.where("_copies > 1 OR (_copies = 1 AND _stored)").drop("_copies"))
+    if not contested.small:
+        # The first copies leave their aggregate partitioned and sorted by key, just as a merge join needs them.
+        taken = contested.frame.where("_stored").select(*key).hint("merge")
+        return lowest_position(rows, key).join(taken, [*key], "left_anti")
+
+    repeated = F.broadcast(contested.frame.where("NOT _stored").select(*key))
+    single = join_on(rows, contested.for_join(*key), key, "left_anti", nulls_match=True)
+    return single.unionByName(lowest_position(join_on(rows, repeated, key, "left_semi", nulls_match=True), key))
+
+
 def _without_clashes(rows: DataFrame, stored: DataFrame, few_claims: Measured, columns: Sequence[str]) -> DataFrame:
     """Drop the rows whose ``columns`` are stored.
 

@@ -14,6 +14,9 @@ from tillstream.operators.joins import lookup
 from tillstream.schemas import PARTITION, POSITION
 from tillstream.workspace import Measured, materialize
 
+# A filter tries its spans one after the other on every row, so any more than these are looked up by a join.
+_MOST_SPANS_IN_FILTER = 16
+
 
 def offset_spans(rows: DataFrame) -> DataFrame:
     """The ``first_offset`` and ``last_offset`` that ``rows`` has in each topic partition."""
@@ -23,6 +26,16 @@ def offset_spans(rows: DataFrame) -> DataFrame:
     )
 
 
+def positions_near(stored: DataFrame, rows: DataFrame, spans: Sequence[Row]) -> DataFrame:
+    """The part of ``stored`` that lies within ``spans``, which are the collected ``offset_spans`` of ``rows``."""
+    if len(spans) <= _MOST_SPANS_IN_FILTER:
+        return stored.where(within_spans(spans))
+    first, last = min(span.first_offset for span in spans), max(span.last_offset for span in spans)
+    bounded = stored.where(F.col("kafka_offset").between(first, last))
+    spanned = bounded.join(F.broadcast(offset_spans(rows)), list(PARTITION))
+    return spanned.where("kafka_offset BETWEEN first_offset AND last_offset").select(*stored.columns)
+
+
 def within_spans(spans: Sequence[Row]) -> Column:
     """Whether a position lies in one of the ``offset_spans``. Literal bounds let a Parquet scan skip row groups."""
     tests = [

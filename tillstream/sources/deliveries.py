@@ -17,6 +17,9 @@ from tillstream.sources.topics import FolderTopic
 
 DELIVERY_PERIOD = utc.HOUR
 
+# Messages recorded in time order leave an hour in one or two files, and tasks can share a file only by row groups.
+_ROW_GROUP_BYTES = 2 * 1024 * 1024
+
 
 def hourly_deliveries(messages: DataFrame, topic: FolderTopic) -> Iterator[int]:
     """Add the messages, unchanged, to ``topic``: one UTC hour of send time per step, oldest first.
@@ -25,7 +28,7 @@ def hourly_deliveries(messages: DataFrame, topic: FolderTopic) -> Iterator[int]:
     """
     waiting = f"{topic.path}/_waiting-{uuid4().hex}"
     by_hour = messages.withColumn("hour", utc.period_number("msg_timestamp", DELIVERY_PERIOD))
-    by_hour.write.partitionBy("hour").parquet(waiting)
+    by_hour.write.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy("hour").parquet(waiting)
 
     names = Files(topic.spark, waiting).names(waiting)
     for hour in sorted(int(name.removeprefix("hour=")) for name in names if name.startswith("hour=")):

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.literals import text_literal
-from tillstream.operators.positions import offset_spans, within_spans
+from tillstream.operators.positions import offset_spans, positions_near
 from tillstream.schemas import INT, LONG, PARTITION, TEXT, record
 from tillstream.session import PUSHED_VALUES
 from tillstream.tables.base import Partitioning, TableSpec
@@ -65,10 +65,10 @@ class StoredKeys:
         spans, reach = offset_spans(rows).collect(), self._reach()
         if reach is None:
             stored = self._table.read()
-            return stored.where(within_spans(spans)), stored
+            return positions_near(stored, rows, spans), stored
         recent = self._table.read_added(reach.serial)
         goes_back = any(span.first_offset <= reach.last_offsets.get(span[:2], -math.inf) for span in spans)
-        positions = (self._table.read() if goes_back else recent).where(within_spans(spans))
+        positions = positions_near(self._table.read() if goes_back else recent, rows, spans)
         return positions, self._listed_ids(rows).union(recent.select("event_id"))
 
     def catch_up_if_due(self) -> None:
